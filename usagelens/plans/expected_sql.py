@@ -65,7 +65,7 @@ FROM usage_reports"""
 
 REPORT_APP_PAIRS_SQL = """
 SELECT userId AS user_id, endtime AS end_time,
-       list_transform(data, e -> {'package': e.package, 'active_time': e.activetime}) AS pairs
+       list_transform(data, lambda e: {'package': e.package, 'active_time': e.activetime}) AS pairs
 FROM usage_reports"""
 
 RECENT_REPORTS_SQL = """
@@ -75,3 +75,88 @@ SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end,
 FROM (SELECT (epoch_us(arrived) // 1000000 // 60 - i) * 60 AS ws, *
       FROM usage_reports, range(60) t(i))
 WHERE epoch_us(arrived) < (ws + 3600) * 1000000"""
+
+_DAILY = USAGE_ROWS_SQL + """, daily AS (
+  SELECT day, package, sum(active_time)::BIGINT AS active_time FROM usage GROUP BY day, package)
+"""
+
+TOP_APPS_PER_DAY_SQL = _DAILY + """
+SELECT day, rank::INTEGER AS rank, package, active_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY active_time DESC, package) AS rank
+  FROM daily WHERE package IS NOT NULL AND active_time IS NOT NULL)
+WHERE rank <= 10"""
+
+USER_TOP_APP_PER_DAY_SQL = USAGE_ROWS_SQL + """, ud AS (
+  SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
+  FROM usage GROUP BY user_id, day, package)
+SELECT user_id, day, package, active_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, day ORDER BY active_time DESC, package) AS r
+  FROM ud WHERE package IS NOT NULL AND active_time IS NOT NULL)
+WHERE r = 1"""
+
+APP_SHARE_OF_DAY_SQL = _DAILY + """
+SELECT day, package, active_time, day_total,
+       CASE WHEN day_total <> 0 THEN active_time::DOUBLE / day_total::DOUBLE END AS share
+FROM (SELECT *, (sum(active_time) OVER (PARTITION BY day))::BIGINT AS day_total FROM daily)"""
+
+DISTINCT_USERS_PER_APP_DAILY_SQL = USAGE_ROWS_SQL + """
+SELECT day, package, count(DISTINCT user_id) AS users FROM usage GROUP BY day, package"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT day, count(DISTINCT userId) AS users, count(*) AS reports,
+       sum(coalesce(len(data), 0))::BIGINT AS usage_rows
+FROM usage_reports GROUP BY day"""
+
+APP_USAGE_ROLLUP_SQL = USAGE_ROWS_SQL + """
+SELECT CASE grouping(day, package) WHEN 0 THEN 'day_package' WHEN 1 THEN 'day' ELSE 'all' END
+         AS level, day, package, sum(active_time)::BIGINT AS active_time
+FROM usage GROUP BY ROLLUP (day, package)"""
+
+APP_USAGE_HOUR_OVER_HOUR_SQL = USAGE_ROWS_SQL + """, hourly AS (
+  SELECT to_timestamp(epoch_us(end_time) // 3600000000 * 3600) AS window_start, package,
+         sum(active_time)::BIGINT AS active_time
+  FROM usage WHERE end_time IS NOT NULL GROUP BY 1, 2)
+SELECT c.window_start, c.package, c.active_time, p.active_time AS prev_active_time,
+       c.active_time - p.active_time AS change
+FROM hourly c LEFT JOIN hourly p
+  ON p.window_start = c.window_start - INTERVAL 1 HOUR
+ AND p.package IS NOT DISTINCT FROM c.package"""
+
+USER_RUNNING_DAILY_TOTAL_SQL = """
+WITH r AS (
+  SELECT userId AS user_id, day, endtime AS end_time, source_file,
+         (SELECT sum(e.activetime) FROM (SELECT unnest(data) AS e))::BIGINT AS report_time
+  FROM usage_reports WHERE endtime IS NOT NULL)
+SELECT user_id, day, end_time, source_file, report_time,
+       (sum(report_time) OVER (PARTITION BY user_id, day ORDER BY end_time
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
+         AS running_time
+FROM r"""
+
+APP_COOCCURRENCE_SQL = """
+WITH s AS (
+  SELECT list_sort(list_distinct(list_filter(list_transform(data, lambda e: e.package),
+                                             lambda p: p IS NOT NULL))) AS apps
+  FROM usage_reports),
+p AS (SELECT a.x AS package_a, b.y AS package_b
+      FROM (SELECT apps, unnest(apps) AS x FROM s) a, LATERAL (SELECT unnest(a.apps) AS y) b
+      WHERE a.x < b.y)
+SELECT package_a, package_b, count(*) AS reports FROM p GROUP BY package_a, package_b"""
+
+FIRST_SEEN_APPS_SQL = USAGE_ROWS_SQL + """
+SELECT package, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days
+FROM usage WHERE package IS NOT NULL AND day IS NOT NULL GROUP BY package"""
+
+APP_USAGE_SESSION_WINDOWS_SQL = USAGE_ROWS_SQL + """, marked AS (
+  SELECT *, CASE WHEN lag(end_time) OVER w IS NULL
+                   OR end_time >= lag(end_time) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+  FROM usage WHERE end_time IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id, package ORDER BY end_time)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY user_id, package ORDER BY end_time
+                           ROWS UNBOUNDED PRECEDING) AS sid
+  FROM marked)
+SELECT user_id, package, min(end_time) AS session_start,
+       max(end_time) + INTERVAL 30 MINUTE AS session_end, count(*) AS entries,
+       sum(active_time)::BIGINT AS active_time
+FROM numbered GROUP BY user_id, package, sid"""

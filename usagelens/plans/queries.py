@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reshape, usage, windows
+from ..operators import analytics, reshape, usage, windows
 from ..sources.tables import read_table, spread
 
 
@@ -96,3 +96,57 @@ def assign_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_reports(spark: SparkSession, folder: str) -> DataFrame:
     return windows.recent_reports(_reports(spark, folder))
+
+
+# --- analytics ----------------------------------------------------------------------------
+
+def top_apps_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_apps_per_day(usage.app_usage_daily(_usage(spark, folder)), 10)
+
+
+def user_top_app_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.user_top_app_per_day(usage.user_app_usage_daily(_usage(spark, folder)))
+
+
+def app_share_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.app_share_of_day(usage.app_usage_daily(_usage(spark, folder)))
+
+
+def distinct_users_per_app_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_users_per_app_daily(_usage(spark, folder))
+
+
+def approx_distinct_users_per_app_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_users_per_app_daily(_usage(spark, folder))
+
+
+def active_time_quantiles_per_app(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.active_time_quantiles_per_app(_usage(spark, folder))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_active_users(_reports(spark, folder))
+
+
+def app_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.app_usage_rollup(_usage(spark, folder))
+
+
+def app_usage_hour_over_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.app_usage_hour_over_hour(usage.app_usage_hourly(_usage(spark, folder)))
+
+
+def user_running_daily_total(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.user_running_daily_total(_reports(spark, folder))
+
+
+def app_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.app_cooccurrence(_reports(spark, folder))
+
+
+def first_seen_apps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.first_seen_apps(_usage(spark, folder))
+
+
+def app_usage_session_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.app_usage_session_windows(_usage(spark, folder))
