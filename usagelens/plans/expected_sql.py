@@ -160,3 +160,155 @@ SELECT user_id, package, min(end_time) AS session_start,
        max(end_time) + INTERVAL 30 MINUTE AS session_end, count(*) AS entries,
        sum(active_time)::BIGINT AS active_time
 FROM numbered GROUP BY user_id, package, sid"""
+
+# Lenient parse of report lines: the rules of ``usagelens.functions.decode`` in DuckDB's JSON
+# functions. ``state`` is blank, null, corrupt or ok.
+_PARSED_LINES = """
+WITH src AS (SELECT file_name, line_no, modified, line FROM log_lines),
+st AS (
+  SELECT *,
+    CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
+         WHEN regexp_matches(line, '^\\s*null\\s*$') THEN 'null'
+         WHEN NOT json_valid(line) THEN 'corrupt'
+         WHEN json_type(line) <> 'OBJECT' THEN 'corrupt'
+         WHEN coalesce(json_type(line, '$.data'), 'NULL') NOT IN ('ARRAY', 'NULL') THEN 'corrupt'
+         WHEN json_type(line, '$.data') = 'ARRAY' AND list_bool_or(list_transform(
+                CAST(json_extract(line, '$.data') AS JSON[]),
+                lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) THEN 'corrupt'
+         ELSE 'ok' END AS state
+  FROM src),
+txt AS (
+  SELECT *, CASE WHEN state = 'ok' THEN line->>'$.userId' END AS user_id,
+         CASE WHEN state = 'ok' THEN line->>'$.day' END AS day,
+         CASE WHEN state = 'ok' THEN line->>'$.begintime' END AS b,
+         CASE WHEN state = 'ok' THEN line->>'$.endtime' END AS e,
+         CASE WHEN state = 'ok' AND json_type(line, '$.data') = 'ARRAY'
+              THEN CAST(json_extract(line, '$.data') AS JSON[]) END AS d
+  FROM st),
+nums AS (
+  SELECT *, CASE WHEN regexp_matches(b, '^-?[0-9]+$') THEN TRY_CAST(b AS BIGINT) END AS bn,
+            CASE WHEN regexp_matches(e, '^-?[0-9]+$') THEN TRY_CAST(e AS BIGINT) END AS en
+  FROM txt),
+parsed AS (
+  SELECT file_name, line_no, modified, line, state, user_id, day,
+    CASE WHEN bn < 100000000000 AND bn >= -62135596800 THEN make_timestamp(bn * 1000000)
+         WHEN bn >= 100000000000 AND bn <= 253402300799999 THEN make_timestamp(bn * 1000)
+    END::TIMESTAMPTZ AS begin_time,
+    CASE WHEN en < 100000000000 AND en >= -62135596800 THEN make_timestamp(en * 1000000)
+         WHEN en >= 100000000000 AND en <= 253402300799999 THEN make_timestamp(en * 1000)
+    END::TIMESTAMPTZ AS end_time,
+    list_transform(d, lambda x: {'package': x->>'package',
+      'active_time': CASE WHEN regexp_matches(x->>'activetime', '^-?[0-9]+$')
+                          THEN TRY_CAST(x->>'activetime' AS BIGINT) END}) AS apps,
+    CASE WHEN state = 'corrupt' THEN line END AS corrupt_record
+  FROM nums)
+"""
+
+PARSE_REPORTS_LENIENT_SQL = _PARSED_LINES + """
+SELECT file_name, line_no, user_id, day, begin_time, end_time, apps, corrupt_record FROM parsed"""
+
+READ_LOG_FILES_SQL = _PARSED_LINES + """
+SELECT file_name, line_no, modified AS arrival_time, user_id, day, begin_time, end_time, apps,
+       corrupt_record FROM parsed"""
+
+READ_DAY_FILES_SQL = READ_LOG_FILES_SQL + " WHERE starts_with(file_name, '2025-03-10')"
+
+EPOCH_TO_TIMESTAMP_SQL = _PARSED_LINES + """
+SELECT file_name, line_no, begin_time, end_time FROM parsed"""
+
+_QUARANTINED = _PARSED_LINES + """, checked AS (
+  SELECT *, CASE
+    WHEN state = 'blank' THEN 'blank'
+    WHEN state = 'corrupt' THEN 'malformed'
+    WHEN state = 'null' OR (coalesce(json_type(line, '$.userId'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.day'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.begintime'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.endtime'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.data'), 'NULL') = 'NULL') THEN 'empty'
+    WHEN user_id IS NULL OR day IS NULL OR begin_time IS NULL OR end_time IS NULL
+         THEN 'missing_field'
+    WHEN coalesce(list_bool_or(list_transform(apps, lambda a: a.package IS NULL
+                                                   OR a.active_time IS NULL)), false)
+         THEN 'bad_entry'
+    END AS reason
+  FROM parsed)
+"""
+
+QUARANTINE_BAD_LINES_SQL = _QUARANTINED + """
+SELECT file_name, line_no, reason, line FROM checked WHERE reason IS NOT NULL"""
+
+LOG_FILE_QUALITY_SQL = _QUARANTINED + """
+SELECT file_name, max(modified) AS modified, count(*) AS lines,
+       count(reason) AS quarantined, count(*) - count(reason) AS valid_reports,
+       coalesce(sum(CASE WHEN reason IS NULL THEN coalesce(len(apps), 0) END), 0)::BIGINT
+         AS usage_rows
+FROM checked GROUP BY file_name"""
+
+REPORT_LOG_BACKFILL_SQL = _PARSED_LINES + """
+SELECT file_name, line_no, (generate_subscripts(apps, 1) - 1)::INTEGER AS pos,
+       modified AS arrival_time, user_id, day, end_time,
+       unnest(apps).package AS package, unnest(apps).active_time AS active_time
+FROM parsed"""
+
+PAYLOAD_TEXT_SQL = """
+SELECT topic, "partition", "offset", decode(value) AS value FROM topic_messages"""
+
+TOPIC_PAYLOAD_ECHO_SQL = PAYLOAD_TEXT_SQL + " WHERE topic = 'behavior'"
+
+READ_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_messages WHERE topic = 'behavior'"""
+
+DEDUP_REDELIVERED_MESSAGES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM (
+  SELECT *, row_number() OVER (PARTITION BY value
+                               ORDER BY "timestamp", topic, "partition", "offset") AS r
+  FROM topic_messages WHERE value IS NOT NULL)
+WHERE r = 1"""
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS gaps,
+       count(*) - count(value) AS null_values, min("timestamp") AS min_timestamp,
+       max("timestamp") AS max_timestamp, count(CASE WHEN back THEN 1 END) AS backward
+FROM (SELECT *, "timestamp" < lag("timestamp") OVER (PARTITION BY topic, "partition"
+                                                     ORDER BY "offset") AS back
+      FROM topic_messages)
+GROUP BY topic, "partition"
+"""
+
+COMPACT_CHANGELOG_SQL = """
+SELECT user_id, day, package, active_time, batch_id, written_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, day, package
+    ORDER BY batch_id DESC, written_at DESC, active_time DESC NULLS LAST) AS r
+  FROM daily_usage_store)
+WHERE r = 1"""
+
+MERGE_DAILY_TOTALS_SQL = USAGE_ROWS_SQL + """, new AS (
+  SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
+  FROM usage GROUP BY user_id, day, package),
+stored AS (""" + COMPACT_CHANGELOG_SQL + """)
+SELECT coalesce(n.user_id, s.user_id) AS user_id, coalesce(n.day, s.day) AS day,
+       coalesce(n.package, s.package) AS package,
+       CASE WHEN n.k THEN n.active_time ELSE s.active_time END AS active_time,
+       CASE WHEN n.k THEN 'new' ELSE 'stored' END AS origin
+FROM (SELECT *, true AS k FROM new) n FULL JOIN stored s
+  ON n.user_id IS NOT DISTINCT FROM s.user_id AND n.day IS NOT DISTINCT FROM s.day
+ AND n.package IS NOT DISTINCT FROM s.package"""
+
+REPORT_LATENESS_HISTOGRAM_SQL = """
+SELECT CAST(arrived AS DATE) AS arrival_date, bucket, count(*) AS reports FROM (
+  SELECT arrived, CASE
+    WHEN endtime IS NULL THEN 'unknown'
+    WHEN epoch_us(arrived) - epoch_us(endtime) < 0 THEN 'ahead'
+    WHEN epoch_us(arrived) - epoch_us(endtime) < 60000000 THEN 'under_1m'
+    WHEN epoch_us(arrived) - epoch_us(endtime) < 600000000 THEN '1m_10m'
+    WHEN epoch_us(arrived) - epoch_us(endtime) < 3600000000 THEN '10m_1h'
+    WHEN epoch_us(arrived) - epoch_us(endtime) < 86400000000 THEN '1h_24h'
+    ELSE 'over_24h' END AS bucket
+  FROM usage_reports)
+GROUP BY 1, 2"""
+
+IMPOSSIBLE_DAILY_USAGE_SQL = USAGE_ROWS_SQL + """
+SELECT user_id, day, sum(active_time)::BIGINT AS active_time, count(DISTINCT package) AS packages
+FROM usage GROUP BY user_id, day HAVING sum(active_time) > 86400"""

@@ -11,7 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, reshape, usage, windows
+from .. import tables_io
+from ..functions import keys
+from ..operators import (analytics, decoding, quality, reshape, topic, totals_store, usage,
+                         windows)
+from ..session import run_folder
 from ..sources.tables import read_table, spread
 
 
@@ -150,3 +154,119 @@ def first_seen_apps(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_usage_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.app_usage_session_windows(_usage(spark, folder))
+
+
+# --- keys and cells -----------------------------------------------------------------------
+
+def row_keys(spark: SparkSession, folder: str) -> DataFrame:
+    totals = usage.user_app_usage_sliding(_usage(spark, folder))
+    return totals.select(keys.row_key("window_start", "user_id", "day", "package")
+                         .alias("row_key"), "window_start", "user_id", "day", "package",
+                         "active_time")
+
+
+def to_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.to_cells(usage.user_app_usage_daily(_usage(spark, folder)))
+
+
+# --- log lines ----------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "log_lines"), spark)
+
+
+def parse_reports_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.parse_reports_lenient(_lines(spark, folder))
+
+
+def parse_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.parse_reports_strict(_lines(spark, folder))
+
+
+def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.epoch_times(_lines(spark, folder))
+
+
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.read_reports(_lines(spark, folder))
+
+
+def read_day_files(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
+    lines = read_table(spark, folder, "log_lines")
+    return decoding.read_reports(decoding.lines_of_day_files(lines, day))
+
+
+def read_log_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.read_reports(_lines(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid lines, written to their own table under the shared folder and read back."""
+    path = run_folder(spark, "quarantine")
+    decoding.quarantine_bad_lines(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.log_file_quality(_lines(spark, folder))
+
+
+def report_log_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """All log lines as flat usage rows, written partitioned by day label and read back."""
+    rows = decoding.backfill_rows(_lines(spark, folder))
+    path = run_folder(spark, "backfill")
+    tables_io.write_partitions(rows, path, ["day"])
+    return tables_io.read_partitions(spark, path, rows.schema).select(*rows.columns)
+
+
+# --- topic records ------------------------------------------------------------------------
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "topic_messages"), spark)
+
+
+def payload_text(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.payload_text(_records(spark, folder))
+
+
+def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return decoding.decode_envelope(_records(spark, folder))
+
+
+def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.dedup_redelivered(_records(spark, folder))
+
+
+def dedup_user_daily_usage_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    first = topic.dedup_redelivered(_records(spark, folder))
+    reports = decoding.topic_reports(first, keep=())
+    return usage.user_app_usage_daily(reshape.usage_from_parsed(reports))
+
+
+def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.partition_offsets(_records(spark, folder))
+
+
+# --- stored totals ------------------------------------------------------------------------
+
+def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    return totals_store.compact_changelog(read_table(spark, folder, "daily_usage_store"))
+
+
+def merge_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored totals with new ones upserted, published as a new table version and read back."""
+    stored = totals_store.compact_changelog(read_table(spark, folder, "daily_usage_store"))
+    new = usage.user_app_usage_daily(_usage(spark, folder))
+    root = run_folder(spark, "daily_totals")
+    tables_io.write_version(totals_store.merge_totals(stored, new), root)
+    return tables_io.read_current(spark, root)
+
+
+# --- report health ------------------------------------------------------------------------
+
+def report_lateness_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.report_lateness_histogram(_reports(spark, folder))
+
+
+def impossible_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.impossible_daily_usage(_usage(spark, folder))
