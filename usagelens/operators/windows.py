@@ -62,7 +62,9 @@ def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
     largest length that never straddles a window boundary, and the panes are then summed into
     windows (Li et al., "No pane, no gain", 2005). Each row is then hashed once instead of once
     per window, which pays off when many rows share a pane and key (dense input, many windows
-    per row). ``None`` picks panes when a row falls in more than ten windows.
+    per row). ``None`` picks panes when a row falls in more than ten windows and the input is
+    a batch; a stream accepts two chained aggregations only in append mode, so streams sum
+    windows directly.
 
     Null keys form their own groups; the sum skips null values and is null when all are.
     """
@@ -70,7 +72,7 @@ def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
     s = seconds(slide) if slide is not None else d
     per_row = math.ceil(d / s)
     if panes is None:
-        panes = per_row > 10
+        panes = per_row > 10 and not usage.isStreaming
     keys = list(keys)
     timed = usage.where(F.col(time).isNotNull())
     if panes and per_row > 1:

@@ -10,13 +10,17 @@ result read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import tables_io
 from ..functions import keys
-from ..operators import (analytics, decoding, quality, reshape, topic, totals_store, usage,
-                         windows)
+from ..operators import (analytics, decoding, quality, reshape, segments, topic, totals_store,
+                         usage, windows)
 from ..session import run_folder
-from ..sources.tables import read_table, spread
+from ..sources import topic as topic_source
+from ..sources.tables import read_table, spread, stream_table
+from ..streaming import aggregates, runner, sinks, stores
+from . import jobs
 
 
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,3 +274,236 @@ def report_lateness_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def impossible_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.impossible_daily_usage(_usage(spark, folder))
+
+
+# --- streaming ----------------------------------------------------------------------------
+#
+# Each streaming query runs its job over the whole input with an available-now trigger,
+# under a fresh folder in the shared folder (output and checkpoint side by side), and
+# returns the output read back: the current rows of a change log, the latest snapshot, the
+# archive or what the callbacks stored.
+
+def _stream_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, "usage_reports")
+
+
+def _stream_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.flatten_usage(_stream_reports(spark, folder))
+
+
+def _stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, "log_lines")
+
+
+def _stream_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    return topic_source.records_from_table(spark, folder, ["behavior"], stream=True)
+
+
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str],
+               mode: str = "update") -> DataFrame:
+    root = run_folder(spark, name)
+    out = f"{root}/changelog"
+    runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode=mode,
+                             write_batch=sinks.changelog_writer(out))
+    if not tables_io.exists(spark, out):
+        return _empty(spark, totals.schema)
+    return sinks.replay_changelog(spark, out, totals.schema, keys)
+
+
+def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
+    root = run_folder(spark, name)
+    out = f"{root}/snapshots"
+    runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
+                             write_batch=sinks.snapshot_writer(out))
+    return sinks.read_snapshot(spark, out, totals.schema).select(*totals.columns)
+
+
+def _file_sink(spark: SparkSession, rows: DataFrame, name: str, mode: str = "append",
+               partition_by: list[str] | None = None) -> DataFrame:
+    root = run_folder(spark, name)
+    out = f"{root}/table"
+    runner.run_until_drained(rows, name, f"{root}/checkpoint", output_mode=mode,
+                             sink_format="parquet", path=out, partition_by=partition_by)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+SLIDING_KEYS = ["window_start", "user_id", "day", "package"]
+
+
+def stream_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals per app, the whole table re-emitted on every batch."""
+    return _snapshots(spark, usage.app_usage_daily(_stream_usage(spark, folder)),
+                      "stream_complete")
+
+
+def stream_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user daily app totals; each batch emits only the groups it changed."""
+    return _changelog(spark, usage.user_app_usage_daily(_stream_usage(spark, folder)),
+                      "stream_update", ["user_id", "day", "package"])
+
+
+def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly app totals with no watermark: late reports still revise their hour."""
+    reports = stream_table(spark, folder, "usage_reports", max_files_per_trigger=1)
+    totals = usage.app_usage_hourly(reshape.flatten_usage(reports))
+    return _changelog(spark, totals, "stream_late_data", ["window_start", "package"])
+
+
+def watermarked_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """2-minute sliding per-user app totals with a 10-minute watermark, closed windows only."""
+    totals = aggregates.watermarked_sliding(_stream_usage(spark, folder),
+                                            ["user_id", "day", "package"],
+                                            "2 minutes", "1 minute", "10 minutes")
+    return _file_sink(spark, totals, "watermarked_usage")
+
+
+def continuous_job_runner(spark: SparkSession, folder: str) -> DataFrame:
+    """One named job over two sources: reports from the log files and from the topic,
+    totalled per user, day label and app, written as a change log."""
+    from_files = decoding.parse_reports_lenient(_stream_lines(spark, folder), keep=())
+    from_topic = decoding.topic_reports(
+        topic_source.records_from_table(spark, folder, stream=True), keep=())
+    reports = from_files.unionByName(from_topic)
+    totals = usage.user_app_usage_daily(reshape.usage_from_parsed(reports))
+    return _changelog(spark, totals, "continuous_job_runner", ["user_id", "day", "package"])
+
+
+def sink_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    return _changelog(spark, usage.user_app_usage_sliding(_stream_usage(spark, folder)),
+                      "sink_changelog", SLIDING_KEYS)
+
+
+def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshots(spark, usage.day_app_usage_trailing_hour(_stream_usage(spark, folder)),
+                      "sink_snapshots")
+
+
+def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _changelog(spark, usage.app_usage_sliding(_stream_usage(spark, folder)),
+                      "sink_upsert", ["window_start", "package"])
+
+
+def sink_console(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records printed batch by batch as text; returns the rows that were printed."""
+    records = topic_source.records_from_table(spark, folder, stream=True)
+    root = run_folder(spark, "sink_console")
+    jobs.console(decoding.payload_text(records), f"{root}/checkpoint", "sink_console")
+    return decoding.payload_text(topic_source.records_from_table(spark, folder))
+
+
+def sink_row_callback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usage row handed to a per-row callback that stores it; returns what it stored."""
+    rows = _stream_usage(spark, folder)
+    root = run_folder(spark, "sink_row_callback")
+    store = f"{root}/store"
+    (stores.as_json_rows(rows).writeStream.queryName("sink_row_callback")
+     .option("checkpointLocation", f"{root}/checkpoint")
+     .foreach(stores.FolderRowWriter(store)).trigger(availableNow=True).start()
+     .awaitTermination())
+    return stores.read_store(spark, store, rows.schema).select(*rows.columns)
+
+
+def sink_partition_callback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's wide row handed to a per-partition callback; returns what it stored."""
+    rows = reshape.report_wide_row(_stream_reports(spark, folder))
+    root = run_folder(spark, "sink_partition_callback")
+    store = stores.FolderStore(f"{root}/store")
+    writer = sinks.partition_callback(store.connect, store.send, store.close)
+    runner.run_until_drained(stores.as_json_rows(rows), "sink_partition_callback",
+                             f"{root}/checkpoint", output_mode="append", write_batch=writer)
+    return stores.read_store(spark, store.root, rows.schema).select(*rows.columns)
+
+
+def sink_report_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per report appended to an archive partitioned by day label."""
+    reports = _stream_reports(spark, folder)
+    rows = reports.select(F.col("userId").alias("user_id"), "day",
+                          F.col("endtime").alias("end_time"),
+                          F.col("arrived").alias("arrival_time"), "source_file",
+                          reshape.app_map(F.col("data")).alias("apps"))
+    return _file_sink(spark, rows, "sink_report_archive", partition_by=["day"])
+
+
+def hourly_report_archive(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "hourly_report_archive")
+    jobs.hourly_report_archive(_stream_behavior(spark, folder), f"{root}/archive",
+                               f"{root}/quarantine", f"{root}/checkpoint")
+    cols = ["window_start", "window_end", "topic", "partition", "offset", "user_id", "day",
+            "end_time", "apps"]
+    schema = ("window_start timestamp, window_end timestamp, topic string, partition int, "
+              "offset bigint, user_id string, end_time timestamp, "
+              "apps map<string,bigint>, batch_id bigint, day string")
+    return spark.read.schema(schema).parquet(f"{root}/archive").select(*cols)
+
+
+def user_daily_usage_updates(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "user_daily_usage_updates")
+    lines = _stream_lines(spark, folder)
+    jobs.user_daily_usage_updates(lines, f"{root}/changelog", f"{root}/checkpoint")
+    schema = usage.user_app_usage_sliding(
+        reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
+    return sinks.replay_changelog(spark, f"{root}/changelog", schema, SLIDING_KEYS)
+
+
+def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "app_usage_monitor")
+    lines = _stream_lines(spark, folder)
+    jobs.app_usage_monitor(lines, f"{root}/table", f"{root}/checkpoint")
+    schema = usage.app_usage_sliding(
+        reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
+    return sinks.replay_changelog(spark, f"{root}/table", schema, ["window_start", "package"])
+
+
+def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
+    root = run_folder(spark, "day_usage_snapshots")
+    lines = _stream_lines(spark, folder)
+    jobs.day_usage_snapshots(lines, day, f"{root}/snapshots", f"{root}/checkpoint")
+    schema = usage.day_app_usage_trailing_hour(
+        reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
+    return sinks.read_snapshot(spark, f"{root}/snapshots", schema).select(*schema.names)
+
+
+def user_trailing_hour_updates(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "user_trailing_hour_updates")
+    records = _stream_behavior(spark, folder)
+    jobs.user_trailing_hour_updates(records, f"{root}/changelog", f"{root}/checkpoint")
+    schema = usage.user_app_usage_trailing_hour(reshape.usage_from_parsed(
+        decoding.topic_reports(records, keep=()))).schema
+    return sinks.replay_changelog(spark, f"{root}/changelog", schema, SLIDING_KEYS)
+
+
+def topic_payload_echo(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of topic ``behavior`` printed as text per batch; returns what was printed."""
+    root = run_folder(spark, "topic_payload_echo")
+    jobs.topic_payload_echo(_stream_behavior(spark, folder), f"{root}/checkpoint",
+                            record_to=f"{root}/printed")
+    return (spark.read.schema("topic string, partition int, offset bigint, value string")
+            .parquet(f"{root}/printed").select("topic", "partition", "offset", "value"))
+
+
+def read_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of topic ``behavior`` from the earliest offsets, delivered through a checkpointed
+    stream into a table."""
+    return _file_sink(spark, _stream_behavior(spark, folder), "read_topic")
+
+
+def read_topic_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of ``behavior`` and ``behavior-replay`` appended after the job starts, as text.
+
+    The job starts at the end of each partition, so over an unchanging topic it delivers
+    nothing.
+    """
+    topics = ["behavior", "behavior-replay"]
+    ends = topic_source.end_offsets(topic_source.records_from_table(spark, folder, topics))
+    live = topic_source.records_from_table(spark, folder, topics, stream=True)
+    return _file_sink(spark, topic_source.as_text(topic_source.after_offsets(live, ends)),
+                      "read_topic_latest")
+
+
+def user_app_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Users in four segments by how their active time splits over the top 20 apps."""
+    return segments.user_app_profile_clusters(_usage(spark, folder), k=4, n_apps=20)

@@ -59,12 +59,23 @@ def records_from_table(spark: SparkSession, folder: str, topics: Sequence[str] |
     return df.where(F.col("topic").isin(list(topics))) if topics else df
 
 
-def after_start(records: DataFrame, at_start: DataFrame) -> DataFrame:
-    """Records after the end offsets of each partition as they were when the job started.
+def end_offsets(at_start: DataFrame) -> list[tuple[str, int, int]]:
+    """The last offset of every topic partition in ``at_start``.
 
-    ``at_start`` is the records present at start; its per-partition maximum offsets are few
-    (one row per topic partition), so they are broadcast to the stream.
+    One row per topic partition comes back to the driver, as the Kafka source itself keeps
+    starting offsets there.
     """
-    ends = at_start.groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
-    joined = records.join(F.broadcast(ends), ["topic", "partition"], "left")
-    return joined.where(F.col("_end").isNull() | (F.col("offset") > F.col("_end"))).drop("_end")
+    ends = at_start.groupBy("topic", "partition").agg(F.max("offset").alias("end"))
+    return [(r["topic"], r["partition"], r["end"]) for r in ends.collect()]
+
+
+def after_offsets(records: DataFrame, ends: list[tuple[str, int, int]]) -> DataFrame:
+    """Records past the given end offset of their partition; partitions not listed pass.
+
+    The offsets table has one row per topic partition, so it is broadcast.
+    """
+    spark = records.sparkSession
+    table = spark.createDataFrame(ends, "topic string, partition int, _end bigint")
+    joined = records.join(F.broadcast(table), ["topic", "partition"], "left")
+    return (joined.where(F.col("_end").isNull() | (F.col("offset") > F.col("_end")))
+            .select(*records.columns))

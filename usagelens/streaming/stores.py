@@ -1,0 +1,99 @@
+"""A folder standing in for an external store that callbacks write to.
+
+Each connection writes one JSON-lines file for one batch and partition, under
+``batch_id=<n>/``. The file is written under a hidden temporary name and renamed when the
+connection closes cleanly, so readers never see half a file, and a retried batch replaces
+its own files instead of adding copies. Rows are handed over already rendered as JSON by
+Spark (``to_json``), so they read back with exactly their types. Any file system that
+``pyarrow.fs`` reaches works (local, HDFS, S3, GCS).
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterable
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from .sinks import RowCallback
+
+# Callbacks run in Python workers, which need not have this package installed: their code
+# travels with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+JSON = "json"
+
+
+def as_json_rows(df: DataFrame) -> DataFrame:
+    """Each row rendered as one JSON text column, ready to hand to a callback."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias(JSON))
+
+
+class _File:
+    def __init__(self, root: str, batch_id: int, partition_id: int):
+        import pyarrow.fs as pafs
+        self.fs, base = pafs.FileSystem.from_uri(root.rstrip("/"))
+        folder = f"{base}/batch_id={batch_id}"
+        self.fs.create_dir(folder, recursive=True)
+        self.final = f"{folder}/part-{partition_id:05d}.jsonl"
+        self.temp = f"{folder}/.part-{partition_id:05d}.jsonl.tmp"
+        self.out = self.fs.open_output_stream(self.temp)
+
+    def write(self, text: str) -> None:
+        self.out.write((text + "\n").encode("utf-8"))
+
+    def finish(self, ok: bool) -> None:
+        self.out.close()
+        if ok:
+            self.fs.move(self.temp, self.final)
+        else:
+            self.fs.delete_file(self.temp)
+
+
+class FolderStore:
+    """Connect / send / close functions for ``sinks.partition_callback``."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def connect(self, batch_id: int, partition_id: int) -> _File:
+        return _File(self.root, batch_id, partition_id)
+
+    @staticmethod
+    def send(conn: _File, rows: Iterable[Row]) -> None:
+        for row in rows:
+            conn.write(row[JSON])
+        conn.ok = True
+
+    @staticmethod
+    def close(conn: _File) -> None:
+        conn.finish(getattr(conn, "ok", False))
+
+
+class FolderRowWriter(RowCallback):
+    """A per-row callback that stores each row in the folder store."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self.file = None
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.file = _File(self.root, epoch_id, partition_id)
+        return True
+
+    def process(self, row: Row) -> None:
+        self.file.write(row[JSON])
+
+    def close(self, error: BaseException | None) -> None:
+        if self.file is not None:
+            self.file.finish(error is None)
+
+
+def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Everything stored under ``root``, typed by ``schema``, with its ``batch_id``."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    return spark.read.schema(full).json(root)

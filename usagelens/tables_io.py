@@ -40,6 +40,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """``(version, finished)`` for each ``v=<n>`` folder under ``root``."""
     fs, jroot = _fs(spark, root)
