@@ -33,11 +33,31 @@ def test_matches_sql(spark, tables, scratch, name, build, sql):
     assert assert_same(build(u), sql, tables, scratch) > 0
 
 
-@pytest.mark.parametrize("panes", [True, False])
-def test_panes_and_direct_agree(spark, tables, scratch, panes):
+@pytest.mark.parametrize("strategy", ["direct", "panes", "prefix"])
+def test_strategies_agree_with_sql(spark, tables, scratch, strategy):
     u = reshape.flatten_usage(read_table(spark, tables, "usage_reports"))
-    got = windows.windowed_usage(u, ["day", "package"], "60 minutes", "1 minute", panes=panes)
+    got = windows.windowed_usage(u, ["day", "package"], "60 minutes", "1 minute",
+                                 strategy=strategy)
     assert_same(got, X.DAY_APP_USAGE_TRAILING_HOUR_SQL, tables, scratch)
+    got = windows.windowed_usage(u, ["user_id"], "10 minutes", "5 minutes", strategy=strategy)
+    assert_same(got, X.WINDOWED_USAGE_CUSTOM_SQL, tables, scratch)
+
+
+@pytest.mark.parametrize("d,s", [(600, 240), (3600, 600), (60, 60), (420, 180)])
+def test_strategies_agree_for_uneven_lengths(spark, d, s):
+    """Durations that are not a multiple of the slide use panes of gcd(duration, slide)."""
+    from datetime import datetime, timedelta
+    base = datetime(2025, 3, 3, 0, 0, 0)
+    rows = [(u, base + timedelta(seconds=t), v) for u, t, v in [
+        ("a", 0, 1), ("a", 59, 2), ("a", 60, None), ("a", 119, 4), ("a", 3599, 5),
+        ("b", 7, None), ("b", 7 + 600, 3), (None, 1234, 6), ("a", 86400 * 3 + 17, 7)]]
+    df = spark.createDataFrame(rows, "user_id string, end_time timestamp, active_time bigint")
+    results = [sorted(map(tuple, windows.windowed_usage(df, ["user_id"], d, s,
+                                                        strategy=st).collect()),
+                      key=lambda r: (r[0], r[2] or ""))
+               for st in ("direct", "panes", "prefix")]
+    assert results[0] == results[1] == results[2]
+    assert results[0]
 
 
 def test_sum_over_windows_is_input_times_windows_per_row(spark, tables):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -52,30 +52,92 @@ def assign_windows(rows: DataFrame, duration: str | int, slide: str | int,
                     *rows.columns))
 
 
+def _floor_div(x: Column, n: int) -> Column:
+    """Integer floor division of a long column by a positive constant, exact for negatives.
+
+    The numerator is an exact multiple of ``n`` before dividing, so the quotient is whole.
+    """
+    return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
+
+
+def _sliding_by_prefix_sums(timed: DataFrame, keys: list[str], d: int, s: int, time: str,
+                            value: str) -> DataFrame:
+    """Sliding sums from pane sums by a running sum over window indexes.
+
+    Pane ``p`` (length ``g = gcd(d, s)``) lies in the windows with index ``k`` (start
+    ``k * s``) from ``ceil((p - d + g) / s)`` to ``floor(p / s)``. Each pane becomes two
+    events, entering at the first index and leaving after the last; a running sum of events
+    per key, ordered by index, gives the total of every window at once. Windows holding no
+    pane are skipped, and windows are generated row-locally at the end, so the shuffles carry
+    panes and events, never a copy of every row per window. A key's events are bounded by its
+    distinct panes (time resolution), not by its number of rows.
+    """
+    g = math.gcd(d, s)
+    pane = F.unix_seconds(window_of(time, g).start)
+    panes = timed.groupBy(*keys, pane.alias("_p")).agg(
+        F.sum(value).alias("_v"), F.count(value).alias("_c"))
+    first = _floor_div(F.col("_p") - d + g + s - 1, s)
+    last = _floor_div(F.col("_p"), s)
+    v = F.coalesce(F.col("_v"), F.lit(0).cast("long"))
+    events = panes.select(*keys, F.inline(F.array(
+        F.struct(first.alias("k"), v.alias("dv"), F.lit(1).cast("long").alias("dn"),
+                 F.col("_c").alias("dc")),
+        F.struct((last + 1).alias("k"), (-v).alias("dv"), F.lit(-1).cast("long").alias("dn"),
+                 (-F.col("_c")).alias("dc")))))
+    order = Window.partitionBy(*keys).orderBy("k")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = events.select(*keys, "k",
+                         F.sum("dv").over(upto).alias("v"), F.sum("dn").over(upto).alias("n"),
+                         F.sum("dc").over(upto).alias("c"),
+                         F.lead("k").over(order).alias("next"))
+    live = runs.where((F.col("n") > 0) & (F.col("next") > F.col("k")))
+    out = live.select(*keys, F.explode(F.sequence("k", F.col("next") - 1)).alias("_k"),
+                      F.when(F.col("c") > 0, F.col("v")).alias(value))
+    start = F.col("_k") * s
+    return out.select(F.timestamp_seconds(start).alias("window_start"),
+                      F.timestamp_seconds(start + d).alias("window_end"), *keys, value)
+
+
 def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
                    duration: str | int, slide: str | int | None = None,
                    time: str = "end_time", value: str = "active_time",
-                   panes: bool | None = None) -> DataFrame:
+                   strategy: str | None = None, panes: bool | None = None) -> DataFrame:
     """Sum of ``value`` per sliding window and keys: ``window_start, window_end, *keys, value``.
 
-    With ``panes`` the rows are first summed into panes of ``gcd(duration, slide)``, the
-    largest length that never straddles a window boundary, and the panes are then summed into
-    windows (Li et al., "No pane, no gain", 2005). Each row is then hashed once instead of once
-    per window, which pays off when many rows share a pane and key (dense input, many windows
-    per row). ``None`` picks panes when a row falls in more than ten windows and the input is
-    a batch; a stream accepts two chained aggregations only in append mode, so streams sum
-    windows directly.
+    Strategies:
+
+    * ``direct``: Spark's ``window()``; every row is copied into each of its windows and
+      summed (partial sums before the shuffle). Works on streams.
+    * ``panes``: rows are first summed into panes of ``gcd(duration, slide)``, the largest
+      length that never straddles a window boundary, and panes are summed into windows (Li et
+      al., "No pane, no gain", 2005). Pays off when many rows share a pane and key.
+    * ``prefix``: pane sums turned into enter / leave events and a running sum per key
+      (batch only); no per-window copies are shuffled. Pays off when rows fall in many
+      windows.
+
+    ``None`` picks ``prefix`` for batch input whose rows fall in ten windows or more, else
+    ``direct``. (``panes=True`` is kept as a synonym of ``strategy="panes"``.)
 
     Null keys form their own groups; the sum skips null values and is null when all are.
     """
     d = seconds(duration)
     s = seconds(slide) if slide is not None else d
     per_row = math.ceil(d / s)
-    if panes is None:
-        panes = per_row > 10 and not usage.isStreaming
+    if strategy is None:
+        if panes is not None:
+            strategy = "panes" if panes else "direct"
+        elif not usage.isStreaming and per_row >= 10:
+            strategy = "prefix"
+        else:
+            strategy = "direct"
+    if usage.isStreaming and strategy != "direct":
+        # A stream accepts chained aggregations only in append mode, and no window functions.
+        strategy = "direct"
     keys = list(keys)
     timed = usage.where(F.col(time).isNotNull())
-    if panes and per_row > 1:
+    if strategy == "prefix" and per_row > 1:
+        return _sliding_by_prefix_sums(timed, keys, d, s, time, value)
+    if strategy == "panes" and per_row > 1:
         pane = math.gcd(d, s)
         pane_sums = (timed.groupBy(window_of(time, pane).start.alias("_pane"), *keys)
                      .agg(F.sum(value).alias(value)))
