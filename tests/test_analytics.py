@@ -65,7 +65,7 @@ def test_quantiles_within_rank_error(spark, tables):
     got = A.active_time_quantiles_per_app(_u(spark, tables)).collect()
     con = duck(tables)
     values = {}
-    for p, v in con.execute(X.USAGE_ROWS_SQL + """
+    for p, v in con.execute(X.USAGE_ROWS_CTE + """
             SELECT package, list(active_time ORDER BY active_time) FROM usage
             WHERE package IS NOT NULL AND active_time IS NOT NULL GROUP BY package""").fetchall():
         values[p] = v

@@ -7,14 +7,14 @@ written for a cluster, these for clarity.
 """
 
 # Flat usage rows: one per entry of a report's list.
-USAGE_ROWS_SQL = """
+USAGE_ROWS_CTE = """
 WITH usage AS (
   SELECT userId AS user_id, day, endtime AS end_time,
          e.package AS package, e.activetime AS active_time
   FROM (SELECT userId, day, endtime, unnest(data) AS e FROM usage_reports))
 """
 
-FLATTEN_USAGE_SQL = USAGE_ROWS_SQL + "SELECT * FROM usage"
+FLATTEN_USAGE_SQL = USAGE_ROWS_CTE + "SELECT * FROM usage"
 
 # Sliding windows of d seconds every s seconds, as a window start per row and window.
 _WINDOWS = """
@@ -28,7 +28,7 @@ windowed AS (
 
 
 def _windowed(d: int, s: int, keys: str) -> str:
-    return (USAGE_ROWS_SQL + ", " + _WINDOWS.format(d=d, s=s) +
+    return (USAGE_ROWS_CTE + ", " + _WINDOWS.format(d=d, s=s) +
             f"SELECT window_start, window_end, {keys}, sum(active_time)::BIGINT AS active_time "
             f"FROM windowed GROUP BY window_start, window_end, {keys}")
 
@@ -41,19 +41,19 @@ APP_USAGE_HOURLY_SQL = _windowed(3600, 3600, "package")
 USER_APP_USAGE_HOURLY_SQL = _windowed(3600, 3600, "user_id, day, package")
 WINDOWED_USAGE_CUSTOM_SQL = _windowed(600, 300, "user_id")
 
-ASSIGN_WINDOWS_SQL = USAGE_ROWS_SQL + ", " + _WINDOWS.format(d=300, s=60) + """
+ASSIGN_WINDOWS_SQL = USAGE_ROWS_CTE + ", " + _WINDOWS.format(d=300, s=60) + """
 SELECT window_start, window_end, user_id, day, end_time, package, active_time FROM windowed"""
 
-APP_USAGE_MINUTE_PANES_SQL = USAGE_ROWS_SQL + """
+APP_USAGE_MINUTE_PANES_SQL = USAGE_ROWS_CTE + """
 SELECT to_timestamp(p) AS window_start, to_timestamp(p + 60) AS window_end, package,
        count(*) AS entries, sum(active_time)::BIGINT AS active_time
 FROM (SELECT epoch_us(end_time) // 60000000 * 60 AS p, * FROM usage WHERE end_time IS NOT NULL)
 GROUP BY p, package"""
 
-APP_USAGE_DAILY_SQL = USAGE_ROWS_SQL + """
+APP_USAGE_DAILY_SQL = USAGE_ROWS_CTE + """
 SELECT day, package, sum(active_time)::BIGINT AS active_time FROM usage GROUP BY day, package"""
 
-USER_APP_USAGE_DAILY_SQL = USAGE_ROWS_SQL + """
+USER_APP_USAGE_DAILY_SQL = USAGE_ROWS_CTE + """
 SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
 FROM usage GROUP BY user_id, day, package"""
 
@@ -76,7 +76,7 @@ FROM (SELECT (epoch_us(arrived) // 1000000 // 60 - i) * 60 AS ws, *
       FROM usage_reports, range(60) t(i))
 WHERE epoch_us(arrived) < (ws + 3600) * 1000000"""
 
-_DAILY = USAGE_ROWS_SQL + """, daily AS (
+_DAILY = USAGE_ROWS_CTE + """, daily AS (
   SELECT day, package, sum(active_time)::BIGINT AS active_time FROM usage GROUP BY day, package)
 """
 
@@ -86,7 +86,7 @@ SELECT day, rank::INTEGER AS rank, package, active_time FROM (
   FROM daily WHERE package IS NOT NULL AND active_time IS NOT NULL)
 WHERE rank <= 10"""
 
-USER_TOP_APP_PER_DAY_SQL = USAGE_ROWS_SQL + """, ud AS (
+USER_TOP_APP_PER_DAY_SQL = USAGE_ROWS_CTE + """, ud AS (
   SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
   FROM usage GROUP BY user_id, day, package)
 SELECT user_id, day, package, active_time FROM (
@@ -99,7 +99,7 @@ SELECT day, package, active_time, day_total,
        CASE WHEN day_total <> 0 THEN active_time::DOUBLE / day_total::DOUBLE END AS share
 FROM (SELECT *, (sum(active_time) OVER (PARTITION BY day))::BIGINT AS day_total FROM daily)"""
 
-DISTINCT_USERS_PER_APP_DAILY_SQL = USAGE_ROWS_SQL + """
+DISTINCT_USERS_PER_APP_DAILY_SQL = USAGE_ROWS_CTE + """
 SELECT day, package, count(DISTINCT user_id) AS users FROM usage GROUP BY day, package"""
 
 DAILY_ACTIVE_USERS_SQL = """
@@ -107,12 +107,12 @@ SELECT day, count(DISTINCT userId) AS users, count(*) AS reports,
        sum(coalesce(len(data), 0))::BIGINT AS usage_rows
 FROM usage_reports GROUP BY day"""
 
-APP_USAGE_ROLLUP_SQL = USAGE_ROWS_SQL + """
+APP_USAGE_ROLLUP_SQL = USAGE_ROWS_CTE + """
 SELECT CASE grouping(day, package) WHEN 0 THEN 'day_package' WHEN 1 THEN 'day' ELSE 'all' END
          AS level, day, package, sum(active_time)::BIGINT AS active_time
 FROM usage GROUP BY ROLLUP (day, package)"""
 
-APP_USAGE_HOUR_OVER_HOUR_SQL = USAGE_ROWS_SQL + """, hourly AS (
+APP_USAGE_HOUR_OVER_HOUR_SQL = USAGE_ROWS_CTE + """, hourly AS (
   SELECT to_timestamp(epoch_us(end_time) // 3600000000 * 3600) AS window_start, package,
          sum(active_time)::BIGINT AS active_time
   FROM usage WHERE end_time IS NOT NULL GROUP BY 1, 2)
@@ -143,11 +143,11 @@ p AS (SELECT a.x AS package_a, b.y AS package_b
       WHERE a.x < b.y)
 SELECT package_a, package_b, count(*) AS reports FROM p GROUP BY package_a, package_b"""
 
-FIRST_SEEN_APPS_SQL = USAGE_ROWS_SQL + """
+FIRST_SEEN_APPS_SQL = USAGE_ROWS_CTE + """
 SELECT package, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days
 FROM usage WHERE package IS NOT NULL AND day IS NOT NULL GROUP BY package"""
 
-APP_USAGE_SESSION_WINDOWS_SQL = USAGE_ROWS_SQL + """, marked AS (
+APP_USAGE_SESSION_WINDOWS_SQL = USAGE_ROWS_CTE + """, marked AS (
   SELECT *, CASE WHEN lag(end_time) OVER w IS NULL
                    OR end_time >= lag(end_time) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
   FROM usage WHERE end_time IS NOT NULL
@@ -161,10 +161,10 @@ SELECT user_id, package, min(end_time) AS session_start,
        sum(active_time)::BIGINT AS active_time
 FROM numbered GROUP BY user_id, package, sid"""
 
-# Lenient parse of report lines: the rules of ``usagelens.functions.decode`` in DuckDB's JSON
-# functions. ``state`` is blank, null, corrupt or ok.
-_PARSED_LINES = """
-WITH src AS (SELECT file_name, line_no, modified, line FROM log_lines),
+# Lenient parse of report text: the rules of ``usagelens.functions.decode`` in DuckDB's JSON
+# functions. ``src`` yields the text as ``line`` beside any columns to carry; ``state`` is
+# blank, null, corrupt or ok.
+_PARSE_STEPS = """
 st AS (
   SELECT *,
     CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
@@ -190,7 +190,7 @@ nums AS (
             CASE WHEN regexp_matches(e, '^-?[0-9]+$') THEN TRY_CAST(e AS BIGINT) END AS en
   FROM txt),
 parsed AS (
-  SELECT file_name, line_no, modified, line, state, user_id, day,
+  SELECT * EXCLUDE (b, e, d, bn, en),
     CASE WHEN bn < 100000000000 AND bn >= -62135596800 THEN make_timestamp(bn * 1000000)
          WHEN bn >= 100000000000 AND bn <= 253402300799999 THEN make_timestamp(bn * 1000)
     END::TIMESTAMPTZ AS begin_time,
@@ -204,6 +204,9 @@ parsed AS (
   FROM nums)
 """
 
+_PARSED_LINES = ("WITH src AS (SELECT file_name, line_no, modified, line FROM log_lines),"
+                 + _PARSE_STEPS)
+
 PARSE_REPORTS_LENIENT_SQL = _PARSED_LINES + """
 SELECT file_name, line_no, user_id, day, begin_time, end_time, apps, corrupt_record FROM parsed"""
 
@@ -284,7 +287,7 @@ SELECT user_id, day, package, active_time, batch_id, written_at FROM (
   FROM daily_usage_store)
 WHERE r = 1"""
 
-MERGE_DAILY_TOTALS_SQL = USAGE_ROWS_SQL + """, new AS (
+MERGE_DAILY_TOTALS_SQL = USAGE_ROWS_CTE + """, new AS (
   SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
   FROM usage GROUP BY user_id, day, package),
 stored AS (""" + COMPACT_CHANGELOG_SQL + """)
@@ -309,6 +312,129 @@ SELECT CAST(arrived AS DATE) AS arrival_date, bucket, count(*) AS reports FROM (
   FROM usage_reports)
 GROUP BY 1, 2"""
 
-IMPOSSIBLE_DAILY_USAGE_SQL = USAGE_ROWS_SQL + """
+IMPOSSIBLE_DAILY_USAGE_SQL = USAGE_ROWS_CTE + """
 SELECT user_id, day, sum(active_time)::BIGINT AS active_time, count(DISTINCT package) AS packages
 FROM usage GROUP BY user_id, day HAVING sum(active_time) > 86400"""
+
+# The reason a parsed report is invalid, as in ``quarantine_reason``; needs ``parsed``.
+_REASON = """
+  CASE
+    WHEN state = 'blank' THEN 'blank'
+    WHEN state = 'corrupt' THEN 'malformed'
+    WHEN state = 'null' OR (coalesce(json_type(line, '$.userId'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.day'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.begintime'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.endtime'), 'NULL') = 'NULL'
+         AND coalesce(json_type(line, '$.data'), 'NULL') = 'NULL') THEN 'empty'
+    WHEN user_id IS NULL OR day IS NULL OR begin_time IS NULL OR end_time IS NULL
+         THEN 'missing_field'
+    WHEN coalesce(list_bool_or(list_transform(apps, lambda a: a.package IS NULL
+                                                   OR a.active_time IS NULL)), false)
+         THEN 'bad_entry'
+  END"""
+
+# A map from package to active time where the last entry of a package wins.
+_LAST_WINS_MAP = """coalesce(map_from_entries(list_transform(list_filter(
+    list_transform({l}, lambda x, i: {{'x': x, 'i': i}}),
+    lambda y: y.x.{p} IS NOT NULL AND NOT coalesce(list_bool_or(list_transform(
+        list_slice({l}, y.i + 1, len({l})), lambda z: z.{p} = y.x.{p})), false)),
+    lambda y: {{'k': y.x.{p}, 'v': y.x.{v}}})), MAP {{}}::MAP(VARCHAR, BIGINT))"""
+
+REPORT_WIDE_ROW_SQL = """
+SELECT userId AS user_id, day, endtime AS end_time, source_file, """ + _LAST_WINS_MAP.format(
+    l="data", p="package", v="activetime") + """ AS apps
+FROM usage_reports"""
+
+REPORT_PACKAGE_COLUMNS_SQL = """
+SELECT user_id, day, end_time, apps['com.app0'] AS app0, apps['com.app1'] AS app1,
+       apps['com.app9'] AS app9
+FROM (""" + REPORT_WIDE_ROW_SQL + ")"
+
+SINK_PARTITION_CALLBACK_SQL = REPORT_WIDE_ROW_SQL
+
+SINK_REPORT_ARCHIVE_SQL = """
+SELECT userId AS user_id, day, endtime AS end_time, arrived AS arrival_time, source_file,
+       """ + _LAST_WINS_MAP.format(l="data", p="package", v="activetime") + """ AS apps
+FROM usage_reports"""
+
+ROW_KEYS_SQL = """
+SELECT epoch_ms(window_start)::VARCHAR || '_' || to_json([user_id, day, package])::VARCHAR
+         AS row_key, window_start, user_id, day, package, active_time
+FROM (""" + USER_APP_USAGE_SLIDING_SQL + ")"
+
+TO_CELLS_SQL = """
+SELECT row_key, 'info' AS family, cell.q AS qualifier, cell.v AS value FROM (
+  SELECT to_json([user_id, day, package])::VARCHAR AS row_key,
+         unnest([{'q': 'userId', 'v': user_id}, {'q': 'day', 'v': day},
+                 {'q': 'packagename', 'v': package},
+                 {'q': 'activetime', 'v': active_time::VARCHAR}]) AS cell
+  FROM (""" + USER_APP_USAGE_DAILY_SQL + """))
+WHERE cell.v IS NOT NULL"""
+
+_PARSED_TOPIC = ("""WITH src AS (
+  SELECT key, topic, "partition", "offset", "timestamp", timestampType, value,
+         decode(value) AS line
+  FROM topic_messages),""" + _PARSE_STEPS)
+
+DECODE_ENVELOPE_SQL = _PARSED_TOPIC + """
+SELECT key, topic, "partition", "offset", "timestamp", timestampType,
+       CASE WHEN value IS NOT NULL THEN {'user_id': user_id, 'day': day,
+         'begin_time': begin_time, 'end_time': end_time, 'apps': apps,
+         'corrupt_record': corrupt_record} END AS report
+FROM parsed"""
+
+_TOPIC_USAGE = """, usage AS (
+  SELECT user_id, day, end_time, a.package AS package, a.active_time AS active_time
+  FROM (SELECT *, unnest(apps) AS a FROM parsed WHERE value IS NOT NULL {where}))
+"""
+
+DEDUP_USER_DAILY_USAGE_FROM_TOPIC_SQL = (
+    _PARSED_TOPIC + _TOPIC_USAGE.format(where="""AND ("topic", "partition", "offset") IN (
+      SELECT ("topic", "partition", "offset") FROM (""" + DEDUP_REDELIVERED_MESSAGES_SQL + "))")
+    + """
+SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
+FROM usage GROUP BY user_id, day, package""")
+
+USER_TRAILING_HOUR_UPDATES_SQL = (
+    _PARSED_TOPIC + _TOPIC_USAGE.format(where="AND topic = 'behavior'") + ", "
+    + _WINDOWS.format(d=3600, s=120) + """
+SELECT window_start, window_end, user_id, day, package, sum(active_time)::BIGINT AS active_time
+FROM windowed GROUP BY window_start, window_end, user_id, day, package""")
+
+HOURLY_REPORT_ARCHIVE_SQL = _PARSED_TOPIC + """, valid AS (
+  SELECT * FROM parsed WHERE topic = 'behavior' AND value IS NOT NULL AND (""" + _REASON + """
+  ) IS NULL)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, topic,
+       "partition", "offset", user_id, day, end_time, """ + _LAST_WINS_MAP.format(
+    l="apps", p="package", v="active_time") + """ AS apps
+FROM (SELECT (epoch_us("timestamp") // 1000000 // 60 - i) * 60 AS ws, *
+      FROM valid, range(60) t(i))
+WHERE epoch_us("timestamp") < (ws + 3600) * 1000000"""
+
+_LINE_USAGE = """, usage AS (
+  SELECT user_id, day, end_time, a.package AS package, a.active_time AS active_time
+  FROM (SELECT *, unnest(apps) AS a FROM parsed {where}))
+"""
+
+
+def _line_windows(d: int, s: int, keys: str, where: str = "") -> str:
+    return (_PARSED_LINES + _LINE_USAGE.format(where=where) + ", " + _WINDOWS.format(d=d, s=s)
+            + f"SELECT window_start, window_end, {keys}, sum(active_time)::BIGINT AS active_time "
+            f"FROM windowed GROUP BY window_start, window_end, {keys}")
+
+
+USER_DAILY_USAGE_UPDATES_SQL = _line_windows(120, 60, "user_id, day, package")
+APP_USAGE_MONITOR_SQL = _line_windows(300, 60, "package")
+DAY_USAGE_SNAPSHOTS_SQL = _line_windows(
+    3600, 60, "day, package", "WHERE starts_with(file_name, '2025-03-10')")
+
+READ_TOPIC_LATEST_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp"
+FROM topic_messages WHERE false"""
+
+CONTINUOUS_JOB_RUNNER_SQL = ("""WITH src AS (
+  SELECT line FROM log_lines
+  UNION ALL SELECT decode(value) AS line FROM topic_messages WHERE value IS NOT NULL),"""
+    + _PARSE_STEPS + _LINE_USAGE.format(where="") + """
+SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
+FROM usage GROUP BY user_id, day, package""")

@@ -19,6 +19,10 @@ SCHEMAS = {
 }
 
 
+# Session setting: files per micro-batch for table streams (default: all new files at once).
+MAX_FILES_CONF = "usagelens.stream.maxFilesPerTrigger"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -37,6 +41,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     """
     schema = SCHEMAS.get(name) or read_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema).format("parquet")
+    max_files_per_trigger = max_files_per_trigger or spark.conf.get(MAX_FILES_CONF, None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
