@@ -30,22 +30,23 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Stream checkpoints, change logs and intermediate tables live there, so they survive the
-    loss of an executor. Where the setting is missing (a local session), a fresh folder is
-    made and recorded in the session, so later calls share it.
+    It is the one the cluster names in ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder, if one was set at run time). Stream checkpoints, change logs and written tables
+    live there, so they survive the loss of an executor. Only where neither is set (a local
+    session) is a fresh local folder made and set as the context's checkpoint folder.
     """
-    folder = spark.conf.get(CHECKPOINT_CONF, None)
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="usagelens-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="usagelens-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
