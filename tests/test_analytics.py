@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
+
 from usagelens.operators import analytics as A
 from usagelens.operators import reshape, usage
 from usagelens.plans import expected_sql as X
@@ -105,3 +107,22 @@ def test_top_app_ties_go_to_smaller_name(spark):
     df = spark.createDataFrame([("u", "d", "b", 5), ("u", "d", "a", 5), ("u", "d", "c", None)],
                                "user_id string, day string, package string, active_time bigint")
     assert [tuple(r) for r in A.user_top_app_per_day(df).collect()] == [("u", "d", "a", 5)]
+
+
+@pytest.mark.parametrize("name,query,sql", [
+    ("retention", "app_retention_next_day", X.APP_RETENTION_NEXT_DAY_SQL),
+    ("peak_hour", "app_peak_hour", X.APP_PEAK_HOUR_SQL)], ids=["retention", "peak_hour"])
+def test_added_queries_match_sql(spark, tables, scratch, name, query, sql):
+    from usagelens.plans import queries as Q
+    assert assert_same(getattr(Q, query)(spark, tables), sql, tables, scratch) > 0
+
+
+def test_retention_counts_users_back_the_next_day(spark):
+    df = spark.createDataFrame(
+        [("u1", "2025-03-10", "a"), ("u1", "2025-03-11", "a"), ("u2", "2025-03-10", "a"),
+         ("u2", "2025-03-12", "a"), ("u3", "odd-label", "a"), ("u1", "2025-03-10", "a")],
+        "user_id string, day string, package string").withColumn("end_time", F.lit(None)
+                                                                  .cast("timestamp"))
+    got = {(r.day, r.users, r.retained) for r in A.app_retention_next_day(df).collect()}
+    assert got == {("2025-03-10", 2, 1), ("2025-03-11", 1, 0), ("2025-03-12", 1, 0),
+                   ("odd-label", 1, None)}

@@ -191,3 +191,50 @@ def app_usage_session_windows(usage: DataFrame, gap: str = "30 minutes") -> Data
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("active_time").alias("active_time"))
             .select("user_id", "package", F.col("s.start").alias("session_start"),
                     F.col("s.end").alias("session_end"), "entries", "active_time"))
+
+
+def app_retention_next_day(usage: DataFrame) -> DataFrame:
+    """Per app and day label: distinct users, how many of them used the app again on the next
+    day label, and that share.
+
+    Labels count as days only in ``yyyy-MM-dd`` form; for other labels ``retained`` and
+    ``rate`` are null. Each (app, day, user) is sent as "present" on its day and as
+    "returned" on the day before; one aggregation pairs them, so no join is needed and hot
+    apps combine map-side.
+    """
+    base = usage.where(F.col("package").isNotNull() & F.col("day").isNotNull()
+                       & F.col("user_id").isNotNull())
+    as_date = F.to_date(F.try_to_timestamp(F.col("day"), F.lit("yyyy-MM-dd")))
+    canonical = F.date_format(as_date, "yyyy-MM-dd") == F.col("day")
+    before = F.when(canonical, F.date_format(F.date_sub(as_date, 1), "yyyy-MM-dd"))
+    roles = F.array(
+        F.struct(F.col("day").alias("d"), F.lit(1).alias("present"), F.lit(0).alias("back"),
+                 canonical.alias("dated")),
+        F.struct(before.alias("d"), F.lit(0).alias("present"), F.lit(1).alias("back"),
+                 F.lit(True).alias("dated")))
+    per_user = (base.select("package", "user_id", F.inline(roles))
+                .where(F.col("d").isNotNull())
+                .groupBy("package", F.col("d").alias("day"), "user_id")
+                .agg(F.max("present").alias("present"), F.max("back").alias("back"),
+                     F.max(F.col("dated").cast("int")).alias("dated"))
+                .where(F.col("present") == 1))
+    out = per_user.groupBy("package", "day").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("back").cast("bigint").alias("back"),
+        F.max("dated").alias("dated"))
+    retained = F.when(F.col("dated") == 1, F.col("back"))
+    return out.select("package", "day", "users", retained.alias("retained"),
+                      (retained / F.col("users")).alias("rate"))
+
+
+def app_peak_hour(usage: DataFrame) -> DataFrame:
+    """Per app, the UTC hour of day (0-23) of end time with the most active time, its total
+    and the app's total; ties go to the earlier hour."""
+    hourly = (usage.where(F.col("package").isNotNull() & F.col("end_time").isNotNull())
+              .groupBy("package", F.hour("end_time").alias("hour"))
+              .agg(F.sum("active_time").alias("active_time")))
+    best = F.min(F.struct((F.lit(0) - F.col("active_time")).alias("neg"), F.col("hour")))
+    return (hourly.where(F.col("active_time").isNotNull())
+            .groupBy("package")
+            .agg(best.alias("b"), F.sum("active_time").alias("total_time"))
+            .select("package", F.col("b.hour").alias("peak_hour"),
+                    (F.lit(0) - F.col("b.neg")).alias("peak_time"), "total_time"))

@@ -438,3 +438,25 @@ CONTINUOUS_JOB_RUNNER_SQL = ("""WITH src AS (
     + _PARSE_STEPS + _LINE_USAGE.format(where="") + """
 SELECT user_id, day, package, sum(active_time)::BIGINT AS active_time
 FROM usage GROUP BY user_id, day, package""")
+
+APP_RETENTION_NEXT_DAY_SQL = USAGE_ROWS_CTE + """, base AS (
+  SELECT DISTINCT package, day, user_id FROM usage
+  WHERE package IS NOT NULL AND day IS NOT NULL AND user_id IS NOT NULL),
+dated AS (
+  SELECT *, CASE WHEN strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day
+                 THEN strftime(try_strptime(day, '%Y-%m-%d') + INTERVAL 1 DAY, '%Y-%m-%d')
+            END AS next_day
+  FROM base)
+SELECT a.package, a.day, count(*) AS users,
+       CASE WHEN any_value(a.next_day) IS NOT NULL THEN count(b.user_id) END AS retained,
+       CASE WHEN any_value(a.next_day) IS NOT NULL THEN count(b.user_id) / count(*) END AS rate
+FROM dated a LEFT JOIN base b
+  ON b.package = a.package AND b.user_id = a.user_id AND b.day = a.next_day
+GROUP BY a.package, a.day"""
+
+APP_PEAK_HOUR_SQL = USAGE_ROWS_CTE + """, h AS (
+  SELECT package, hour(end_time) AS hour, sum(active_time)::BIGINT AS active_time
+  FROM usage WHERE package IS NOT NULL AND end_time IS NOT NULL GROUP BY 1, 2)
+SELECT package, arg_min(hour, (-active_time, hour)) AS peak_hour,
+       max(active_time) AS peak_time, sum(active_time)::BIGINT AS total_time
+FROM h WHERE active_time IS NOT NULL GROUP BY package"""

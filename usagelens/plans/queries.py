@@ -507,3 +507,13 @@ def read_topic_latest(spark: SparkSession, folder: str) -> DataFrame:
 def user_app_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Users in four segments by how their active time splits over the top 20 apps."""
     return segments.user_app_profile_clusters(_usage(spark, folder), k=4, n_apps=20)
+
+
+def app_retention_next_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and day label: users, users back the next day label, and the rate."""
+    return analytics.app_retention_next_day(_usage(spark, folder))
+
+
+def app_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app: the UTC hour of day with the most active time."""
+    return analytics.app_peak_hour(_usage(spark, folder))
