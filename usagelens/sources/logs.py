@@ -22,7 +22,7 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
     # A final newline ends the last line; it does not start an empty one.
     return (numbered.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "modified",
-                    F.regexp_replace("line", "\r$", "").alias("line")))
+                    "line"))
 
 
 def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
