@@ -60,9 +60,20 @@ def _floor_div(x: Column, n: int) -> Column:
     return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
 
 
-def _sliding_by_prefix_sums(timed: DataFrame, keys: list[str], d: int, s: int, time: str,
-                            value: str) -> DataFrame:
-    """Sliding sums from pane sums by a running sum over window indexes.
+def pane_sums(timed: DataFrame, keys: list[str], duration: str | int, slide: str | int,
+              time: str = "end_time", value: str = "active_time") -> DataFrame:
+    """Per key and pane of ``gcd(duration, slide)``: ``_p`` (pane start, epoch seconds),
+    ``_v`` (sum of ``value``) and ``_c`` (its non-null count). Works on streams too."""
+    g = math.gcd(seconds(duration), seconds(slide))
+    pane = F.unix_seconds(window_of(time, g).start)
+    return (timed.where(F.col(time).isNotNull())
+            .groupBy(*keys, pane.alias("_p"))
+            .agg(F.sum(value).alias("_v"), F.count(value).alias("_c")))
+
+
+def windows_from_panes(panes: DataFrame, keys: list[str], duration: str | int,
+                       slide: str | int, value: str = "active_time") -> DataFrame:
+    """Sliding sums from ``pane_sums`` by a running sum over window indexes (batch input).
 
     Pane ``p`` (length ``g = gcd(d, s)``) lies in the windows with index ``k`` (start
     ``k * s``) from ``ceil((p - d + g) / s)`` to ``floor(p / s)``. Each pane becomes two
@@ -72,10 +83,8 @@ def _sliding_by_prefix_sums(timed: DataFrame, keys: list[str], d: int, s: int, t
     panes and events, never a copy of every row per window. A key's events are bounded by its
     distinct panes (time resolution), not by its number of rows.
     """
+    d, s = seconds(duration), seconds(slide)
     g = math.gcd(d, s)
-    pane = F.unix_seconds(window_of(time, g).start)
-    panes = timed.groupBy(*keys, pane.alias("_p")).agg(
-        F.sum(value).alias("_v"), F.count(value).alias("_c"))
     first = _floor_div(F.col("_p") - d + g + s - 1, s)
     last = _floor_div(F.col("_p"), s)
     v = F.coalesce(F.col("_v"), F.lit(0).cast("long"))
@@ -136,12 +145,12 @@ def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
     keys = list(keys)
     timed = usage.where(F.col(time).isNotNull())
     if strategy == "prefix" and per_row > 1:
-        return _sliding_by_prefix_sums(timed, keys, d, s, time, value)
+        return windows_from_panes(pane_sums(timed, keys, d, s, time, value), keys, d, s, value)
     if strategy == "panes" and per_row > 1:
         pane = math.gcd(d, s)
-        pane_sums = (timed.groupBy(window_of(time, pane).start.alias("_pane"), *keys)
-                     .agg(F.sum(value).alias(value)))
-        grouped = pane_sums.groupBy(window_of("_pane", d, s).alias("w"), *keys)
+        by_pane = (timed.groupBy(window_of(time, pane).start.alias("_pane"), *keys)
+                   .agg(F.sum(value).alias(value)))
+        grouped = by_pane.groupBy(window_of("_pane", d, s).alias("w"), *keys)
     else:
         grouped = timed.groupBy(window_of(time, d, s).alias("w"), *keys)
     return grouped.agg(F.sum(value).alias(value)).select(

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
 from ..operators.windows import window_of
-from ..streaming import runner, sinks
+from ..streaming import aggregates, runner, sinks
 
 Trigger = str | None
 
@@ -79,20 +79,36 @@ def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
 
 def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
                       trigger: Trigger = None) -> StreamingQuery:
-    """Log lines -> per app 5-minute sliding totals, complete each batch -> upserted table."""
+    """Log lines -> per app 5-minute sliding totals, complete each batch -> upserted table.
+
+    The stream keeps per-app minute panes as state; each batch expands the whole pane table
+    into windows and writes it under its batch id, read back as the latest row per key.
+    """
     parsed = decoding.parse_reports_lenient(lines)
-    totals = usage.app_usage_sliding(reshape.usage_from_parsed(parsed))
-    return _run(totals, "app_usage_monitor", checkpoint, trigger, output_mode="complete",
-                write_batch=sinks.changelog_writer(out))
+    keys = ["package"]
+    panes = aggregates.complete_pane_sums(reshape.usage_from_parsed(parsed), keys,
+                                          "5 minutes", "1 minute")
+    write = aggregates.sliding_snapshot_writer(sinks.changelog_writer(out), keys,
+                                               "5 minutes", "1 minute")
+    return _run(panes, "app_usage_monitor", checkpoint, trigger, output_mode="complete",
+                write_batch=write)
 
 
 def day_usage_snapshots(lines: DataFrame, day: str, out: str, checkpoint: str,
                         trigger: Trigger = None) -> StreamingQuery:
-    """One day's log files -> per day and app trailing-hour totals -> a snapshot per batch."""
+    """One day's log files -> per day and app trailing-hour totals -> a snapshot per batch.
+
+    The stream keeps minute panes as state; each batch expands them into the hour windows
+    and stores the whole result as a snapshot.
+    """
     parsed = decoding.parse_reports_lenient(decoding.lines_of_day_files(lines, day))
-    totals = usage.day_app_usage_trailing_hour(reshape.usage_from_parsed(parsed))
-    return _run(totals, "day_usage_snapshots", checkpoint, trigger, output_mode="complete",
-                write_batch=sinks.snapshot_writer(out))
+    keys = ["day", "package"]
+    panes = aggregates.complete_pane_sums(reshape.usage_from_parsed(parsed), keys,
+                                          "60 minutes", "1 minute")
+    write = aggregates.sliding_snapshot_writer(sinks.snapshot_writer(out), keys,
+                                               "60 minutes", "1 minute")
+    return _run(panes, "day_usage_snapshots", checkpoint, trigger, output_mode="complete",
+                write_batch=write)
 
 
 def user_trailing_hour_updates(records: DataFrame, out: str, checkpoint: str,

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ..operators import usage as U
-from ..operators.windows import windowed_usage
+from ..operators.windows import pane_sums, windowed_usage, windows_from_panes
 
 
 def with_watermark(usage: DataFrame, delay: str | None, time: str = "end_time") -> DataFrame:
@@ -39,3 +39,24 @@ TOTALS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "app_hourly": U.app_usage_hourly,
     "user_app_daily": U.user_app_usage_daily,
 }
+
+
+def sliding_snapshot_writer(write: Callable[[DataFrame, int], None], keys: list[str],
+                            duration: str, slide: str,
+                            value: str = "active_time") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer for a complete-mode stream of ``pane_sums``: each batch's
+    pane table is expanded into sliding-window totals, then handed to ``write``.
+
+    The stream's state then holds one row per key and pane instead of one per key and window
+    (60 times fewer for an hour sliding by a minute), and each batch still emits the whole
+    windowed result.
+    """
+    def expand(panes: DataFrame, batch_id: int) -> None:
+        write(windows_from_panes(panes, keys, duration, slide, value), batch_id)
+    return expand
+
+
+def complete_pane_sums(usage: DataFrame, keys: list[str], duration: str,
+                       slide: str) -> DataFrame:
+    """Running pane sums of a stream, for complete mode with ``sliding_snapshot_writer``."""
+    return pane_sums(usage, keys, duration, slide)
