@@ -50,14 +50,13 @@ def user_top_app_per_day(user_daily: DataFrame) -> DataFrame:
 def app_share_of_day(daily: DataFrame) -> DataFrame:
     """Each app's share of all active time on its day label.
 
-    The day totals are summed separately and joined back; there are few days, so Spark
-    broadcasts them when their size allows.
+    The day total is a window sum over the daily table, which holds one row per day and app,
+    so the reports are read and summed once.
     """
-    totals = (daily.groupBy("day").agg(F.sum("active_time").alias("day_total"))
-              .withColumnRenamed("day", "total_day"))
+    day_total = F.sum("active_time").over(Window.partitionBy("day"))
     share = F.when(F.col("day_total") != 0,
                    F.col("active_time").cast("double") / F.col("day_total").cast("double"))
-    return (daily.join(totals, F.col("day").eqNullSafe(F.col("total_day")), "left")
+    return (daily.withColumn("day_total", day_total)
             .select("day", "package", "active_time", "day_total", share.alias("share")))
 
 
