@@ -162,3 +162,24 @@ def test_watermark_drops_late_reports(spark, scratch):
     # comes two batches after the one that moved the watermark to 00:50:05, so it is dropped.
     # The windows of 01:00 never close, so append mode never emits them.
     assert got == {("2023-12-31T23:59:00", 10), ("2024-01-01T00:00:00", 10)}
+
+
+def test_job_on_a_processing_time_trigger_runs_until_stopped(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    out = f"{scratch}/timed-{uuid.uuid4().hex}"
+    totals = usage.user_app_usage_daily(
+        reshape.flatten_usage(stream_table(spark, folder, "usage_reports")))
+    query = runner.start(totals, "timed_job", f"{out}-checkpoint", trigger="1 second",
+                         write_batch=sinks.changelog_writer(out))
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.name == "timed_job"
+    finally:
+        query.stop()
+    got = sinks.replay_changelog(spark, out, totals.schema, ["user_id", "day", "package"])
+    assert_same(got, X.USER_APP_USAGE_DAILY_SQL, folder, scratch)
+    # A restart on the same checkpoint finds nothing new and writes nothing more.
+    before = sinks.read_changelog(spark, out, totals.schema).count()
+    runner.run_until_drained(totals, "timed_job", f"{out}-checkpoint",
+                             write_batch=sinks.changelog_writer(out))
+    assert sinks.read_changelog(spark, out, totals.schema).count() == before
