@@ -59,7 +59,10 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     row-local step (parsing, exploding, window expansion) alone. Large inputs come in many
     splits and pass through untouched.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df

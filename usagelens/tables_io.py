@@ -66,7 +66,6 @@ def write_version(df: DataFrame, root: str) -> str:
     success marker.
     """
     spark = df.sparkSession
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     existing = versions(spark, root)
     n = (existing[-1][0] + 1) if existing else 0
     path = f"{root.rstrip('/')}/v={n}"
