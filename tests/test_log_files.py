@@ -82,3 +82,15 @@ def test_stream_read_takes_each_file_once(spark, log_folder, scratch):
     cols = [c if c != "arrival_time" else trunc for c in want.columns]
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_large_files_split_into_blocks_keep_their_line_numbers(spark, log_folder):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        files = spark.read.format("text").option("pathGlobFilter", "*.log").load(log_folder)
+        assert files.rdd.getNumPartitions() > 20
+        _same(logs.read_log_files(spark, log_folder), _expected(spark))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -1,15 +1,19 @@
 """Report log files: JSON lines in files named ``yyyy-MM-dd-HH-mm-ss--N.log``.
 
 The readers return the raw-line layout ``file_name, line_no, modified, line`` (one row per
-line, blank and repeated lines included) that the parsers take. A file is read whole and split
-into lines, which is what gives each line its number; log files are small, and each is read by
-one task. Read as a stream, every new file is taken once, and the checkpoint remembers which
-files were read across restarts.
+line, blank and repeated lines included) that the parsers take.
+
+A batch read splits large files into blocks like any text scan, so one huge file is read by
+many tasks. Line numbers come from a small table of per-block line counts: a running sum over a
+file's blocks gives the number of lines before each block, and a line's place inside its block
+is its row position there. A stream reads each new file whole (log files arrive small and one
+at a time) and numbers its lines directly. Read as a stream, every new file is taken once, and
+the checkpoint remembers which files were read across restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -25,19 +29,51 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
                     "line"))
 
 
+def _numbered_by_block(lines: DataFrame) -> DataFrame:
+    """Line numbers for a line-by-line scan whose files may be split into blocks.
+
+    Rows of one block are read in order and sit together in one task, where
+    ``monotonically_increasing_id`` counts them without gaps; the block table (one row per
+    block) is small and is joined back without moving lines between tasks when Spark can
+    broadcast it.
+    """
+    rows = lines.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    blocks = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.min("_id").alias("_first"))
+    earlier = (Window.partitionBy("_path").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("_path", "_block", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_before") + (F.col("_id") - F.col("_first")) + 1
+    return (rows.join(starts, ["_path", "_block"])
+            .select("file_name", line_no.cast("int").alias("line_no"), "modified", "line"))
+
+
 def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
     reader = (spark.readStream if stream else spark.read).format("text")
-    reader = reader.option("wholetext", "true")
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Lines end at "\n" only, so a trailing "\r" stays part of the line's text.
+    reader = reader.option("lineSep", "\n")
+    if stream:
+        reader = reader.option("wholetext", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader
 
 
+def _lines(files: DataFrame, stream: bool) -> DataFrame:
+    return _lines_of_files(files) if stream else _numbered_by_block(files)
+
+
 def read_log_files(spark: SparkSession, folder: str, glob: str = "*.log", stream: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the files in ``folder`` whose names match ``glob`` (``*.log`` by default)."""
     reader = _reader(spark, stream, max_files_per_trigger).option("pathGlobFilter", glob)
-    return _lines_of_files(reader.load(folder))
+    return _lines(reader.load(folder), stream)
 
 
 def read_day_files(spark: SparkSession, folder: str, day: str, stream: bool = False,
@@ -55,4 +91,4 @@ def read_log_directory(spark: SparkSession, uri: str, stream: bool = False,
     """Lines of every file under a directory on any Hadoop file system (``hdfs://``,
     ``s3a://``, ``file://``...), whatever the file names."""
     reader = _reader(spark, stream, max_files_per_trigger).option("recursiveFileLookup", "true")
-    return _lines_of_files(reader.load(uri))
+    return _lines(reader.load(uri), stream)
