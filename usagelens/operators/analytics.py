@@ -182,8 +182,9 @@ def first_seen_apps(usage: DataFrame) -> DataFrame:
 def app_usage_session_windows(usage: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions of each user's use of each app, split by ``gap`` of silence.
 
-    A session runs from its first end time to its last end time plus the gap. Spark's session
-    windows merge sessions inside each task before the shuffle and merge them again after it.
+    A session runs from its first end time to its last end time plus the gap. Rows with the
+    same key and end time are combined before the shuffle, so the ordered merge of one key
+    works on at most its distinct end times, however many rows it has.
     """
     return (usage.where(F.col("end_time").isNotNull())
             .groupBy("user_id", "package", F.session_window("end_time", gap).alias("s"))
