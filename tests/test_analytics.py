@@ -126,3 +126,16 @@ def test_retention_counts_users_back_the_next_day(spark):
     got = {(r.day, r.users, r.retained) for r in A.app_retention_next_day(df).collect()}
     assert got == {("2025-03-10", 2, 1), ("2025-03-11", 1, 0), ("2025-03-12", 1, 0),
                    ("odd-label", 1, None)}
+
+
+def test_utc_results_do_not_follow_the_session_time_zone(spark, tables, scratch):
+    from usagelens.plans import queries as Q
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(Q.report_lateness_histogram(spark, tables),
+                    X.REPORT_LATENESS_HISTOGRAM_SQL, tables, scratch)
+        assert_same(Q.app_peak_hour(spark, tables), X.APP_PEAK_HOUR_SQL, tables, scratch)
+        assert_same(Q.app_usage_hourly(spark, tables), X.APP_USAGE_HOURLY_SQL, tables, scratch)
+        assert_same(Q.app_usage_sliding(spark, tables), X.APP_USAGE_SLIDING_SQL, tables, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -230,7 +230,8 @@ def app_peak_hour(usage: DataFrame) -> DataFrame:
     """Per app, the UTC hour of day (0-23) of end time with the most active time, its total
     and the app's total; ties go to the earlier hour."""
     hourly = (usage.where(F.col("package").isNotNull() & F.col("end_time").isNotNull())
-              .groupBy("package", F.hour("end_time").alias("hour"))
+              .groupBy("package", F.pmod(F.floor(F.unix_seconds("end_time") / 3600), F.lit(24))
+                       .cast("int").alias("hour"))
               .agg(F.sum("active_time").alias("active_time")))
     best = F.min(F.struct((F.lit(0) - F.col("active_time")).alias("neg"), F.col("hour")))
     return (hourly.where(F.col("active_time").isNotNull())
