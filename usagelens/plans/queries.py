@@ -34,34 +34,42 @@ def _usage(spark: SparkSession, folder: str) -> DataFrame:
 # --- totals -------------------------------------------------------------------------------
 
 def app_usage_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per app across all users, 5-minute windows sliding by 1 minute."""
     return usage.app_usage_sliding(_usage(spark, folder))
 
 
 def user_app_usage_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per user, day label and app, 2-minute windows sliding by 1 minute."""
     return usage.user_app_usage_sliding(_usage(spark, folder))
 
 
 def day_app_usage_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per day label and app, 60-minute windows sliding by 1 minute."""
     return usage.day_app_usage_trailing_hour(_usage(spark, folder))
 
 
 def user_app_usage_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per user, day label and app, 60-minute windows sliding by 2 minutes."""
     return usage.user_app_usage_trailing_hour(_usage(spark, folder))
 
 
 def app_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per day label and app."""
     return usage.app_usage_daily(_usage(spark, folder))
 
 
 def app_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per app in each UTC clock hour of end time."""
     return usage.app_usage_hourly(_usage(spark, folder))
 
 
 def user_app_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per user, day label and app."""
     return usage.user_app_usage_daily(_usage(spark, folder))
 
 
 def user_app_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per user, day label and app in each UTC clock hour of end time."""
     return usage.user_app_usage_hourly(_usage(spark, folder))
 
 
@@ -72,97 +80,119 @@ def windowed_usage_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_usage_minute_panes(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries and active time per app in each one-minute pane of end time."""
     return windows.usage_panes(_usage(spark, folder), ["package"], "1 minute")
 
 
 # --- reshaping ----------------------------------------------------------------------------
 
 def explode_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per app entry, with the report's fields and the entry's position."""
     return reshape.explode_apps(_reports(spark, folder))
 
 
 def flatten_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat usage rows: user, day label, end time, package, active time."""
     return _usage(spark, folder)
 
 
 def report_app_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report as its user, end time and list of (package, active time) pairs."""
     return reshape.report_app_pairs(_reports(spark, folder))
 
 
 def report_wide_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report as one sparse row mapping package to active time."""
     return reshape.report_wide_row(_reports(spark, folder))
 
 
 def report_package_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report with columns app0, app1 and app9 for com.app0, com.app1, com.app9."""
     return reshape.report_package_columns(
         _reports(spark, folder), ["com.app0", "com.app1", "com.app9"])
 
 
 def assign_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usage row once per 5-minute window, sliding by 1 minute, holding its end time."""
     return windows.assign_windows(_usage(spark, folder), "5 minutes", "1 minute")
 
 
 def recent_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report once per hour window, sliding by a minute, of its arrival time."""
     return windows.recent_reports(_reports(spark, folder))
 
 
 # --- analytics ----------------------------------------------------------------------------
 
 def top_apps_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten apps with the most active time on each day label."""
     return analytics.top_apps_per_day(usage.app_usage_daily(_usage(spark, folder)), 10)
 
 
 def user_top_app_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most-used app on each day label."""
     return analytics.user_top_app_per_day(usage.user_app_usage_daily(_usage(spark, folder)))
 
 
 def app_share_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each app's share of all active time on its day label."""
     return analytics.app_share_of_day(usage.app_usage_daily(_usage(spark, folder)))
 
 
 def distinct_users_per_app_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users per day label and app."""
     return analytics.distinct_users_per_app_daily(_usage(spark, folder))
 
 
 def approx_distinct_users_per_app_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per day label and app from a HyperLogLog++ sketch."""
     return analytics.approx_distinct_users_per_app_daily(_usage(spark, folder))
 
 
 def active_time_quantiles_per_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of entry active time per app."""
     return analytics.active_time_quantiles_per_app(_usage(spark, folder))
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users, reports and usage rows per day label."""
     return analytics.daily_active_users(_reports(spark, folder))
 
 
 def app_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Active time per day label and app, with day subtotals and a grand total."""
     return analytics.app_usage_rollup(_usage(spark, folder))
 
 
 def app_usage_hour_over_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each app's hourly active time beside the previous hour's and the change."""
     return analytics.app_usage_hour_over_hour(usage.app_usage_hourly(_usage(spark, folder)))
 
 
 def user_running_daily_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report, its user's running active time for the day label up to its end time."""
     return analytics.user_running_daily_total(_reports(spark, folder))
 
 
 def app_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reports list each pair of apps together."""
     return analytics.app_cooccurrence(_reports(spark, folder))
 
 
 def first_seen_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app: first and last day label used and the number of days."""
     return analytics.first_seen_apps(_usage(spark, folder))
 
 
 def app_usage_session_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each user's use of each app, split by 30 minutes of silence."""
     return analytics.app_usage_session_windows(_usage(spark, folder))
 
 
 # --- keys and cells -----------------------------------------------------------------------
 
 def row_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user 2-minute sliding totals with a stable ``<epoch ms>_<JSON keys>`` record key."""
     totals = usage.user_app_usage_sliding(_usage(spark, folder))
     return totals.select(keys.row_key("window_start", "user_id", "day", "package")
                          .alias("row_key"), "window_start", "user_id", "day", "package",
@@ -170,6 +200,7 @@ def row_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def to_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user daily app totals as wide-column store cells."""
     return reshape.to_cells(usage.user_app_usage_daily(_usage(spark, folder)))
 
 
@@ -180,27 +211,33 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_reports_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log line parsed into a typed report; bad lines kept as corrupt records."""
     return decoding.parse_reports_lenient(_lines(spark, folder))
 
 
 def parse_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines parsed into typed reports; the job fails on the first invalid line."""
     return decoding.parse_reports_strict(_lines(spark, folder))
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Begin and end times of each log line as timestamps (epoch seconds or millis)."""
     return decoding.epoch_times(_lines(spark, folder))
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log line as a typed report with its file, line number and arrival time."""
     return decoding.read_reports(_lines(spark, folder))
 
 
 def read_day_files(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
+    """Typed reports of the log files whose name starts with ``day``."""
     lines = read_table(spark, folder, "log_lines")
     return decoding.read_reports(decoding.lines_of_day_files(lines, day))
 
 
 def read_log_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed reports of every file in the log directory, whatever its name."""
     return decoding.read_reports(_lines(spark, folder))
 
 
@@ -212,6 +249,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: lines, quarantined lines, valid reports and usage rows."""
     return decoding.log_file_quality(_lines(spark, folder))
 
 
@@ -230,30 +268,36 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic record's value as text."""
     return decoding.payload_text(_records(spark, folder))
 
 
 def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic record's metadata beside its parsed report."""
     return decoding.decode_envelope(_records(spark, folder))
 
 
 def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records without redelivered copies: the first delivery of each value."""
     return topic.dedup_redelivered(_records(spark, folder))
 
 
 def dedup_user_daily_usage_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user daily app totals from the topic, each redelivered report counted once."""
     first = topic.dedup_redelivered(_records(spark, folder))
     reports = decoding.topic_reports(first, keep=())
     return usage.user_app_usage_daily(reshape.usage_from_parsed(reports))
 
 
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: counts, offset range and gaps, nulls, backward time steps."""
     return topic.partition_offsets(_records(spark, folder))
 
 
 # --- stored totals ------------------------------------------------------------------------
 
 def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The current total per user, day label and app from the stored change log."""
     return totals_store.compact_changelog(read_table(spark, folder, "daily_usage_store"))
 
 
@@ -269,10 +313,12 @@ def merge_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 # --- report health ------------------------------------------------------------------------
 
 def report_lateness_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports by UTC arrival date and lateness bucket."""
     return quality.report_lateness_histogram(_reports(spark, folder))
 
 
 def impossible_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """User days whose summed active time exceeds the seconds in a day."""
     return quality.impossible_daily_usage(_usage(spark, folder))
 
 
@@ -373,6 +419,7 @@ def continuous_job_runner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user 2-minute sliding totals streamed into a change log, read back as current rows."""
     return _changelog(spark, usage.user_app_usage_sliding(_stream_usage(spark, folder)),
                       "sink_changelog", SLIDING_KEYS)
 
@@ -397,6 +444,7 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-app 5-minute sliding totals streamed into an upserted table (latest row per key)."""
     return _changelog(spark, usage.app_usage_sliding(_stream_usage(spark, folder)),
                       "sink_upsert", ["window_start", "package"])
 
@@ -443,6 +491,7 @@ def sink_report_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_report_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid reports of topic ``behavior`` archived once per hour window of arrival."""
     root = run_folder(spark, "hourly_report_archive")
     jobs.hourly_report_archive(_stream_behavior(spark, folder), f"{root}/archive",
                                f"{root}/quarantine", f"{root}/checkpoint")
@@ -455,6 +504,7 @@ def hourly_report_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_daily_usage_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files streamed into per-user 2-minute sliding totals, via a change log."""
     root = run_folder(spark, "user_daily_usage_updates")
     lines = _stream_lines(spark, folder)
     jobs.user_daily_usage_updates(lines, f"{root}/changelog", f"{root}/checkpoint")
@@ -464,6 +514,7 @@ def user_daily_usage_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files streamed into per-app 5-minute sliding totals, via an upserted table."""
     root = run_folder(spark, "app_usage_monitor")
     lines = _stream_lines(spark, folder)
     jobs.app_usage_monitor(lines, f"{root}/table", f"{root}/checkpoint")
@@ -473,6 +524,7 @@ def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
+    """One day's log files streamed into trailing-hour totals, stored as snapshots."""
     root = run_folder(spark, "day_usage_snapshots")
     lines = _stream_lines(spark, folder)
     jobs.day_usage_snapshots(lines, day, f"{root}/snapshots", f"{root}/checkpoint")
@@ -482,6 +534,7 @@ def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10
 
 
 def user_trailing_hour_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic ``behavior`` streamed into per-user trailing-hour totals, via a change log."""
     root = run_folder(spark, "user_trailing_hour_updates")
     records = _stream_behavior(spark, folder)
     jobs.user_trailing_hour_updates(records, f"{root}/changelog", f"{root}/checkpoint")
