@@ -349,15 +349,27 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _replay(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
+    """Current rows of a change log; empty when the job wrote no batch."""
+    if not tables_io.exists(spark, path):
+        return _empty(spark, schema)
+    return sinks.replay_changelog(spark, path, schema, keys)
+
+
+def _snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The latest snapshot; empty when the job wrote no batch."""
+    if not tables_io.exists(spark, path):
+        return _empty(spark, schema)
+    return sinks.read_snapshot(spark, path, schema).select(*schema.names)
+
+
 def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str],
                mode: str = "update") -> DataFrame:
     root = run_folder(spark, name)
     out = f"{root}/changelog"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode=mode,
                              write_batch=sinks.changelog_writer(out))
-    if not tables_io.exists(spark, out):
-        return _empty(spark, totals.schema)
-    return sinks.replay_changelog(spark, out, totals.schema, keys)
+    return _replay(spark, out, totals.schema, keys)
 
 
 def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
@@ -365,7 +377,7 @@ def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
     out = f"{root}/snapshots"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
                              write_batch=sinks.snapshot_writer(out))
-    return sinks.read_snapshot(spark, out, totals.schema).select(*totals.columns)
+    return _snapshot(spark, out, totals.schema)
 
 
 def _file_sink(spark: SparkSession, rows: DataFrame, name: str, mode: str = "append",
@@ -439,8 +451,7 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
                                                            "1 minute"),
                              "sink_snapshots", f"{root}/checkpoint", output_mode="complete",
                              write_batch=write)
-    schema = usage.day_app_usage_trailing_hour(rows).schema
-    return sinks.read_snapshot(spark, out, schema).select(*schema.names)
+    return _snapshot(spark, out, usage.day_app_usage_trailing_hour(rows).schema)
 
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,6 +511,8 @@ def hourly_report_archive(spark: SparkSession, folder: str) -> DataFrame:
     schema = ("window_start timestamp, window_end timestamp, topic string, partition int, "
               "offset bigint, user_id string, end_time timestamp, "
               "apps map<string,bigint>, batch_id bigint, day string")
+    if not tables_io.exists(spark, f"{root}/archive"):
+        return _empty(spark, schema).select(*cols)
     return spark.read.schema(schema).parquet(f"{root}/archive").select(*cols)
 
 
@@ -510,7 +523,7 @@ def user_daily_usage_updates(spark: SparkSession, folder: str) -> DataFrame:
     jobs.user_daily_usage_updates(lines, f"{root}/changelog", f"{root}/checkpoint")
     schema = usage.user_app_usage_sliding(
         reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
-    return sinks.replay_changelog(spark, f"{root}/changelog", schema, SLIDING_KEYS)
+    return _replay(spark, f"{root}/changelog", schema, SLIDING_KEYS)
 
 
 def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,7 +533,7 @@ def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
     jobs.app_usage_monitor(lines, f"{root}/table", f"{root}/checkpoint")
     schema = usage.app_usage_sliding(
         reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
-    return sinks.replay_changelog(spark, f"{root}/table", schema, ["window_start", "package"])
+    return _replay(spark, f"{root}/table", schema, ["window_start", "package"])
 
 
 def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
@@ -530,7 +543,7 @@ def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10
     jobs.day_usage_snapshots(lines, day, f"{root}/snapshots", f"{root}/checkpoint")
     schema = usage.day_app_usage_trailing_hour(
         reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
-    return sinks.read_snapshot(spark, f"{root}/snapshots", schema).select(*schema.names)
+    return _snapshot(spark, f"{root}/snapshots", schema)
 
 
 def user_trailing_hour_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,7 +553,7 @@ def user_trailing_hour_updates(spark: SparkSession, folder: str) -> DataFrame:
     jobs.user_trailing_hour_updates(records, f"{root}/changelog", f"{root}/checkpoint")
     schema = usage.user_app_usage_trailing_hour(reshape.usage_from_parsed(
         decoding.topic_reports(records, keep=()))).schema
-    return sinks.replay_changelog(spark, f"{root}/changelog", schema, SLIDING_KEYS)
+    return _replay(spark, f"{root}/changelog", schema, SLIDING_KEYS)
 
 
 def topic_payload_echo(spark: SparkSession, folder: str) -> DataFrame:
