@@ -14,7 +14,6 @@ per partition (``foreachBatch`` + ``foreachPartition``), so one connection serve
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import cloudpickle

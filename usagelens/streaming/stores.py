@@ -11,7 +11,6 @@ Spark (``to_json``), so they read back with exactly their types. Any file system
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterable
 
 from pyspark import cloudpickle
