@@ -111,7 +111,9 @@ def test_top_app_ties_go_to_smaller_name(spark):
 
 @pytest.mark.parametrize("name,query,sql", [
     ("retention", "app_retention_next_day", X.APP_RETENTION_NEXT_DAY_SQL),
-    ("peak_hour", "app_peak_hour", X.APP_PEAK_HOUR_SQL)], ids=["retention", "peak_hour"])
+    ("peak_hour", "app_peak_hour", X.APP_PEAK_HOUR_SQL),
+    ("new_users", "app_new_users_daily", X.APP_NEW_USERS_DAILY_SQL)],
+    ids=["retention", "peak_hour", "new_users"])
 def test_added_queries_match_sql(spark, tables, scratch, name, query, sql):
     from usagelens.plans import queries as Q
     assert assert_same(getattr(Q, query)(spark, tables), sql, tables, scratch) > 0

@@ -239,3 +239,20 @@ def app_peak_hour(usage: DataFrame) -> DataFrame:
             .agg(best.alias("b"), F.sum("active_time").alias("total_time"))
             .select("package", F.col("b.hour").alias("peak_hour"),
                     (F.lit(0) - F.col("b.neg")).alias("peak_time"), "total_time"))
+
+
+def app_new_users_daily(usage: DataFrame) -> DataFrame:
+    """Per app and day label: users whose first day label with the app (in text order) is
+    that day, and all of its users that day.
+
+    Both counts come from ordinary aggregations over (user, app) and (app, day), so a popular
+    app or a heavy user combines map-side.
+    """
+    base = usage.where(F.col("package").isNotNull() & F.col("day").isNotNull()
+                       & F.col("user_id").isNotNull())
+    first = (base.groupBy("user_id", "package").agg(F.min("day").alias("day"))
+             .groupBy("package", "day").agg(F.count(F.lit(1)).alias("new_users")))
+    users = base.groupBy("package", "day").agg(F.countDistinct("user_id").alias("users"))
+    return (users.join(first, ["package", "day"], "left")
+            .select("package", "day", "users",
+                    F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users")))

@@ -460,3 +460,13 @@ APP_PEAK_HOUR_SQL = USAGE_ROWS_CTE + """, h AS (
 SELECT package, arg_min(hour, (-active_time, hour)) AS peak_hour,
        max(active_time) AS peak_time, sum(active_time)::BIGINT AS total_time
 FROM h WHERE active_time IS NOT NULL GROUP BY package"""
+
+APP_NEW_USERS_DAILY_SQL = USAGE_ROWS_CTE + """, base AS (
+  SELECT DISTINCT package, day, user_id FROM usage
+  WHERE package IS NOT NULL AND day IS NOT NULL AND user_id IS NOT NULL),
+firsts AS (SELECT user_id, package, min(day) AS day FROM base GROUP BY user_id, package)
+SELECT b.package, b.day, count(*) AS users,
+       count(f.user_id) AS new_users
+FROM base b LEFT JOIN firsts f
+  ON f.user_id = b.user_id AND f.package = b.package AND f.day = b.day
+GROUP BY b.package, b.day"""

@@ -597,3 +597,8 @@ def app_retention_next_day(spark: SparkSession, folder: str) -> DataFrame:
 def app_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per app: the UTC hour of day with the most active time."""
     return analytics.app_peak_hour(_usage(spark, folder))
+
+
+def app_new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and day label: its users and how many of them used it for the first time."""
+    return analytics.app_new_users_daily(_usage(spark, folder))
