@@ -29,6 +29,7 @@ Trigger = str | None
 
 
 def _run(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, **kwargs):
+    kwargs.setdefault("state_partitions", runner.cluster_cores(df))
     if trigger:
         return runner.start(df, name, checkpoint, trigger=trigger, **kwargs)
     return runner.run_until_drained(df, name, checkpoint, **kwargs)

@@ -368,7 +368,8 @@ def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str
     root = run_folder(spark, name)
     out = f"{root}/changelog"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode=mode,
-                             write_batch=sinks.changelog_writer(out))
+                             write_batch=sinks.changelog_writer(out),
+                             state_partitions=runner.cluster_cores(totals))
     return _replay(spark, out, totals.schema, keys)
 
 
@@ -376,7 +377,8 @@ def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
     root = run_folder(spark, name)
     out = f"{root}/snapshots"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
-                             write_batch=sinks.snapshot_writer(out))
+                             write_batch=sinks.snapshot_writer(out),
+                             state_partitions=runner.cluster_cores(totals))
     return _snapshot(spark, out, totals.schema)
 
 
@@ -385,7 +387,8 @@ def _file_sink(spark: SparkSession, rows: DataFrame, name: str, mode: str = "app
     root = run_folder(spark, name)
     out = f"{root}/table"
     runner.run_until_drained(rows, name, f"{root}/checkpoint", output_mode=mode,
-                             sink_format="parquet", path=out, partition_by=partition_by)
+                             sink_format="parquet", path=out, partition_by=partition_by,
+                             state_partitions=runner.cluster_cores(rows))
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
@@ -450,7 +453,7 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     runner.run_until_drained(aggregates.complete_pane_sums(rows, keys, "60 minutes",
                                                            "1 minute"),
                              "sink_snapshots", f"{root}/checkpoint", output_mode="complete",
-                             write_batch=write)
+                             write_batch=write, state_partitions=runner.cluster_cores(rows))
     return _snapshot(spark, out, usage.day_app_usage_trailing_hour(rows).schema)
 
 

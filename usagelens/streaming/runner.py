@@ -20,13 +20,18 @@ def start(df: DataFrame, name: str, checkpoint: str, *, output_mode: str = "upda
           trigger: str | None = None, write_batch: BatchWriter | None = None,
           sink_format: str | None = None, path: str | None = None,
           partition_by: list[str] | None = None,
-          options: dict[str, str] | None = None) -> StreamingQuery:
+          options: dict[str, str] | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Start a streaming job.
 
     ``trigger`` is ``None`` or ``"available-now"`` to drain what is there and stop, or a
     processing interval such as ``"3 seconds"`` to run until stopped. Output goes to
     ``write_batch(batch_df, batch_id)`` (each batch once per attempt; writers must make a
     retried batch replace its own output), or to a Spark sink named by ``sink_format``.
+
+    ``state_partitions`` sets the number of shuffle (and state) partitions of a new job; the
+    checkpoint keeps it for good, so it is applied only while the job starts and the
+    session's own setting is left as it was.
     """
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
@@ -36,6 +41,24 @@ def start(df: DataFrame, name: str, checkpoint: str, *, output_mode: str = "upda
         writer = writer.trigger(processingTime=trigger)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
+    if state_partitions:
+        conf = df.sparkSession.conf
+        before = conf.get(_PARTITIONS, None)
+        conf.set(_PARTITIONS, str(state_partitions))
+        try:
+            return _begin(writer, write_batch, sink_format, path, partition_by)
+        finally:
+            if before is None:
+                conf.unset(_PARTITIONS)
+            else:
+                conf.set(_PARTITIONS, before)
+    return _begin(writer, write_batch, sink_format, path, partition_by)
+
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _begin(writer, write_batch, sink_format, path, partition_by) -> StreamingQuery:
     if write_batch is not None:
         writer = writer.foreachBatch(write_batch)
     elif sink_format is not None:
@@ -47,6 +70,11 @@ def start(df: DataFrame, name: str, checkpoint: str, *, output_mode: str = "upda
     return writer.start()
 
 
+def cluster_cores(df: DataFrame) -> int:
+    """The cluster's task slots: a default number of state partitions for a new job."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def run_until_drained(df: DataFrame, name: str, checkpoint: str, **kwargs) -> StreamingQuery:
     """Run a job over all input available now, wait for it to finish and return it.
 
