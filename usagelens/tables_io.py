@@ -20,12 +20,15 @@ from pyspark.sql.types import StructType
 _DONE = "_SUCCESS"
 
 
-def write_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, by: Sequence[str],
+                     max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    A null partition value goes to its own partition and reads back as null.
+    A null partition value goes to its own partition and reads back as null. Files hold at
+    most ``max_records_per_file`` rows, so a large partition is written as many files.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*by).parquet(path))
 
 
