@@ -141,3 +141,31 @@ def test_utc_results_do_not_follow_the_session_time_zone(spark, tables, scratch)
         assert_same(Q.app_usage_sliding(spark, tables), X.APP_USAGE_SLIDING_SQL, tables, scratch)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sessions_from_bucket_summaries_equal_sessions_from_rows(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    rng = random.Random(11)
+    base = datetime(2025, 3, 3)
+    # Made-up rows: times on and around 30-minute bucket edges and exact 30-minute gaps.
+    offsets = [0, 1, 1799, 1800, 1801, 3599, 3600, 5400, 7199, 9000, 10799, 10800]
+    rows = []
+    for user in ("a", "b", None):
+        t = 0
+        for _ in range(60):
+            t += rng.choice(offsets)
+            rows.append((user, rng.choice(["p", "q"]), base + timedelta(seconds=t,
+                         microseconds=rng.choice([0, 0, 1, 999_999])),
+                         rng.choice([None, 1, 5, 30])))
+    df = spark.createDataFrame(rows, "user_id string, package string, end_time timestamp, "
+                                     "active_time bigint")
+    plain = (df.groupBy("user_id", "package", F.session_window("end_time", "30 minutes")
+                        .alias("s"))
+             .agg(F.count(F.lit(1)).alias("entries"), F.sum("active_time").alias("active_time"))
+             .select("user_id", "package", F.col("s.start").alias("session_start"),
+                     F.col("s.end").alias("session_end"), "entries", "active_time"))
+    got = A.app_usage_session_windows(df)
+    assert sorted(map(tuple, got.collect()), key=str) == \
+        sorted(map(tuple, plain.collect()), key=str)

@@ -179,17 +179,30 @@ def first_seen_apps(usage: DataFrame) -> DataFrame:
                  F.countDistinct("day").alias("days")))
 
 
-def app_usage_session_windows(usage: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of each user's use of each app, split by ``gap`` of silence.
-
-    A session runs from its first end time to its last end time plus the gap. Rows with the
-    same key and end time are combined before the shuffle, so the ordered merge of one key
-    works on at most its distinct end times, however many rows it has.
+def app_usage_session_windows(usage: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each user's use of each app, split by ``gap_seconds`` of silence.
+
+    A session runs from its first end time to its last end time plus the gap. End times of
+    one key that fall in the same gap-long bucket (aligned to the epoch) are less than a gap
+    apart, so they always share a session: each (key, bucket) is first reduced to its first
+    and last time, count and sum, an ordinary aggregate that combines map-side. Spark's
+    session windows then merge the bucket summaries, each spanning from its first time to its
+    last time plus the gap, so one key's ordered work is at most one row per gap of time
+    span, however many rows it has and whatever the time resolution.
     """
-    return (usage.where(F.col("end_time").isNotNull())
-            .groupBy("user_id", "package", F.session_window("end_time", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("entries"), F.sum("active_time").alias("active_time"))
-            .select("user_id", "package", F.col("s.start").alias("session_start"),
+    keys = ["user_id", "package"]
+    micros = F.unix_micros("end_time")
+    bucket = F.floor(micros / F.lit(gap_seconds * 1_000_000))
+    buckets = (usage.where(F.col("end_time").isNotNull())
+               .groupBy(*keys, bucket.alias("_b"))
+               .agg(F.min("end_time").alias("_first"), F.max("end_time").alias("_last"),
+                    F.count(F.lit(1)).alias("_n"), F.sum("active_time").alias("_v")))
+    span = ((F.unix_micros("_last") - F.unix_micros("_first")).cast("decimal(18,6)")
+            / F.lit(1_000_000) + F.lit(gap_seconds))
+    gap = F.make_interval(secs=span.cast("decimal(18,6)"))
+    return (buckets.groupBy(*keys, F.session_window("_first", gap).alias("s"))
+            .agg(F.sum("_n").alias("entries"), F.sum("_v").alias("active_time"))
+            .select(*keys, F.col("s.start").alias("session_start"),
                     F.col("s.end").alias("session_end"), "entries", "active_time"))
 
 
