@@ -169,3 +169,9 @@ def test_sessions_from_bucket_summaries_equal_sessions_from_rows(spark):
     got = A.app_usage_session_windows(df)
     assert sorted(map(tuple, got.collect()), key=str) == \
         sorted(map(tuple, plain.collect()), key=str)
+
+
+@pytest.mark.parametrize("chunk", [1, 60, 10 ** 9])
+def test_running_totals_do_not_depend_on_the_chunk(spark, tables, scratch, chunk):
+    got = A.user_running_daily_total(_r(spark, tables), chunk_seconds=chunk)
+    assert_same(got, X.USER_RUNNING_DAILY_TOTAL_SQL, tables, scratch)

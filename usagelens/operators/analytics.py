@@ -135,22 +135,36 @@ def report_total(entries: Column) -> Column:
                        .otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + e["activetime"]))
 
 
-def user_running_daily_total(reports: DataFrame) -> DataFrame:
+def user_running_daily_total(reports: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Per report, its user's running active time for the day label up to its end time.
 
-    Reports are first summed per user, day and end time, so the ordered running sum works on
-    a table bounded by the number of distinct end times, however many reports one device
-    sends; the result is joined back to the reports on the same three keys.
+    Reports are summed per user, day and end time. The running sum is then taken inside
+    chunks of ``chunk_seconds`` of end time, and each chunk starts from the total of the
+    chunks before it, read from a small per-chunk table; no user-day is ordered whole in one
+    task, however many reports it has. The result is joined back to the reports on the same
+    three keys. Equal end times share one value; a sum with no non-null value is null.
     """
     rep = reports.where(F.col("endtime").isNotNull()).select(
         F.col("userId").alias("user_id"), "day", F.col("endtime").alias("end_time"),
         "source_file", report_total(F.col("data")).alias("report_time"))
     keys = ["user_id", "day", "end_time"]
-    per_time = rep.groupBy(*keys).agg(F.sum("report_time").alias("at_time"))
-    w = (Window.partitionBy("user_id", "day").orderBy("end_time")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_time.select(*[F.col(k).alias(f"r_{k}") for k in keys],
-                              F.sum("at_time").over(w).alias("running_time"))
+    chunk = F.floor(F.unix_micros("end_time") / F.lit(chunk_seconds * 1_000_000))
+    per_time = (rep.groupBy(*keys).agg(F.sum("report_time").alias("at_time"))
+                .withColumn("_c", chunk))
+    inside = (Window.partitionBy("user_id", "day", "_c").orderBy("end_time")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy("user_id", "day").orderBy("_c")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (per_time.groupBy("user_id", "day", "_c").agg(F.sum("at_time").alias("_t"))
+              .select(F.col("user_id").alias("c_user"), F.col("day").alias("c_day"),
+                      F.col("_c").alias("c_chunk"), F.sum("_t").over(before).alias("_base")))
+    within = per_time.select(*keys, "_c", F.sum("at_time").over(inside).alias("_within"))
+    on_chunk = [within["user_id"].eqNullSafe(chunks["c_user"]),
+                within["day"].eqNullSafe(chunks["c_day"]), within["_c"] == chunks["c_chunk"]]
+    running_time = (F.when(F.col("_base").isNull() & F.col("_within").isNull(), F.lit(None))
+                    .otherwise(F.coalesce("_base", F.lit(0)) + F.coalesce("_within", F.lit(0))))
+    running = within.join(chunks, on_chunk, "left").select(
+        *[F.col(k).alias(f"r_{k}") for k in keys], running_time.alias("running_time"))
     cond = [rep[k].eqNullSafe(running[f"r_{k}"]) for k in keys]
     return rep.join(running, cond, "inner").select(*keys, "source_file", "report_time",
                                                     "running_time")
