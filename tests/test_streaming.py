@@ -183,3 +183,24 @@ def test_job_on_a_processing_time_trigger_runs_until_stopped(spark, scratch):
     runner.run_until_drained(totals, "timed_job", f"{out}-checkpoint",
                              write_batch=sinks.changelog_writer(out))
     assert sinks.read_changelog(spark, out, totals.schema).count() == before
+
+
+def test_archive_quarantines_every_message_it_leaves_out(spark, scratch):
+    from usagelens.plans import jobs
+    from usagelens.sources import topic
+
+    folder = os.path.join(data_root(), "odd")
+    root = f"{scratch}/archive-{uuid.uuid4().hex}"
+    records = topic.records_from_table(spark, folder, ["behavior"], stream=True)
+    jobs.hourly_report_archive(records, f"{root}/archive", f"{root}/quarantine",
+                               f"{root}/checkpoint")
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    archived = spark.read.parquet(f"{root}/archive").select("topic", "partition", "offset")
+    total = topic.records_from_table(spark, folder, ["behavior"]).count()
+    kept = archived.distinct().count()
+    assert quarantined.count() + kept == total
+    assert archived.count() == 60 * kept
+    reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
+    assert reasons <= {"null_value", "blank", "malformed", "empty", "missing_field", "bad_entry"}
+    assert "null_value" in reasons
+    assert quarantined.join(archived, ["topic", "partition", "offset"]).count() == 0
