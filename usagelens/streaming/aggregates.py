@@ -16,7 +16,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ..operators import usage as U
 from ..operators.windows import pane_sums, windowed_usage, windows_from_panes
 
 
@@ -30,17 +29,6 @@ def watermarked_sliding(usage: DataFrame, keys: list[str], duration: str, slide:
     return windowed_usage(with_watermark(usage, delay), keys, duration, slide, panes=False)
 
 
-TOTALS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "app_sliding": U.app_usage_sliding,
-    "user_app_sliding": U.user_app_usage_sliding,
-    "day_app_trailing_hour": U.day_app_usage_trailing_hour,
-    "user_app_trailing_hour": U.user_app_usage_trailing_hour,
-    "app_daily": U.app_usage_daily,
-    "app_hourly": U.app_usage_hourly,
-    "user_app_daily": U.user_app_usage_daily,
-}
-
-
 def sliding_snapshot_writer(write: Callable[[DataFrame, int], None], keys: list[str],
                             duration: str, slide: str,
                             value: str = "active_time") -> Callable[[DataFrame, int], None]:
