@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from .near_duplicates import near_duplicates
+from .packing import packed_documents
 from .token_counts import token_counts
 
 
@@ -22,3 +24,14 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it overflows a context of 4,096 tokens."""
     return token_counts(read_table(spark, sf_dir, "documents"),
                         _tokenizer("piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token pieces, packed into training sequences of 2,048 tokens."""
+    return packed_documents(read_table(spark, sf_dir, "documents"),
+                            _tokenizer("byte_bpe_50k.json"), length=2048, end_id=0)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose two-word shingles overlap by four fifths or more."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
