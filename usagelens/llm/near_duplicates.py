@@ -11,8 +11,10 @@ agree on one. Documents are posted under each coordinate and value:
    of coordinates, the last ones need not be posted (prefix), and agreement is counted on the
    two signatures instead of by reading the other lists (skip).
 4. Pairs that agree often enough are compared on their full sets.
-5. Entries of long lists that have not ended up in one group are then compared with all members
-   of the other groups there, so that no link between groups is lost.
+5. Entries joined by long lists may still lie in different groups. Those outside the largest
+   group are compared with all others in blocks of bounded size, and only links that join
+   groups leave a block. No link between groups is lost, and copies are never paired with
+   each other once they are in one group.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ AGREEMENTS = 3
 SHORT_LIST = 12
 #: Partners from long lists that are compared first.
 BEST = 3
+#: Entries of a block: those compared with, and those that look for links.
+MEMBERS, ASKING = 512, 256
 
 _FACTORS = mix(np.arange(1, COORDINATES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _ROWS = 4096
@@ -114,26 +118,82 @@ def _agreeing(pairs: DataFrame, entries: DataFrame) -> DataFrame:
             .where(F.col("agreements") >= AGREEMENTS).drop("sa", "sb"))
 
 
-def _confirmed(pairs: DataFrame, entries: DataFrame, texts: DataFrame, size: int,
-               percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` of their union."""
-    needed = pairs.select(F.col("a").alias("entry")).union(pairs.select("b")).distinct()
+def _sets_of(needed: DataFrame, entries: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``(entry, items)`` for the entries in ``needed``, from one text of each."""
     wanted = entries.select("entry", F.col("id").alias("own"), F.col("text_key").alias("key")) \
-        .join(needed, "entry")
+        .join(needed.distinct(), "entry")
     rows = texts.join(wanted, (F.col("text_key") == F.col("key"))
-                      & F.col("id").eqNullSafe(F.col("own"))) \
-        .select("entry", "text")
-    sets = staged(_full_sets(rows, size), "shingle-sets").dropDuplicates(["entry"])
+                      & F.col("id").eqNullSafe(F.col("own"))).select("entry", "text")
+    return staged(_full_sets(rows, size), "shingle-sets").dropDuplicates(["entry"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets share at least ``percent`` of their union."""
     left = sets.select(F.col("entry").alias("a"), F.col("items").alias("ia"))
     right = sets.select(F.col("entry").alias("b"), F.col("items").alias("ib"))
-    shared = F.size(F.array_intersect("ia", "ib"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .withColumn("shared", shared)
+    return (pairs.join(left, "a").join(right, "b")
+            .withColumn("shared", F.size(F.array_intersect("ia", "ib")))
             .where(100 * F.col("shared")
                    >= percent * (F.size("ia") + F.size("ib") - F.col("shared")))
             .select("a", "b"))
 
 
+def _links_between(block: pa.Table, percent: int) -> pa.Table:
+    """Links from the asking entries of a block to its members, one for each group they reach."""
+    entry, root = block["entry"].to_numpy(), block["root"].to_numpy()
+    asks = block["asks"].to_numpy()
+    lists = block["items"].combine_chunks()
+    sizes, values = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(entry)), sizes)
+    posted = ~asks[owner]
+    order = np.argsort(values[posted], kind="stable")
+    items, owners = values[posted][order], owner[posted][order]
+    links = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(asks):
+        own = values[ends[i] - sizes[i]:ends[i]]
+        low, high = np.searchsorted(items, own, "left"), np.searchsorted(items, own, "right")
+        n = high - low
+        at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        shared = np.bincount(owners[at], minlength=len(entry))
+        near = np.flatnonzero(~asks & (root != root[i])
+                              & (100 * shared >= percent * (sizes + sizes[i] - shared)))
+        one = near[np.unique(root[near], return_index=True)[1]]
+        links.append(np.stack([np.full(len(one), entry[i]), entry[one]], 1))
+    found = np.concatenate(links)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _remaining_links(long: DataFrame, groups: DataFrame, entries: DataFrame, texts: DataFrame,
+                     size: int, percent: int) -> DataFrame:
+    """Links between different ``groups`` among entries that ``long`` posting lists join."""
+    near = components(long).withColumnsRenamed({"node": "entry", "root": "cluster"})
+    placed = staged(near.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
+                    .withColumn("root", F.coalesce("root", "entry")), "clusters")
+    sizes = placed.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster") \
+        .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")) \
+        .where("n > most").select(
+            "cluster", "main", F.ceil(F.col("n") / MEMBERS).alias("member_blocks"),
+            F.ceil((F.col("n") - F.col("most")) / ASKING).alias("asking_blocks"))
+    mixed = staged(placed.join(sizes, "cluster"), "mixed-clusters")
+    sets = _sets_of(mixed.select("entry"), entries, texts, size)
+
+    def block(column: str, salt: int) -> F.Column:
+        return F.pmod(F.xxhash64("entry", F.lit(salt)), column)
+
+    def every(column: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(column) - 1))
+
+    full = mixed.join(sets, "entry")
+    columns = ["cluster", "entry", "root", "items"]
+    members = full.withColumn("m", block("member_blocks", 1)).select(
+        *columns, "m", every("asking_blocks").alias("k"), F.lit(False).alias("asks"))
+    asking = full.where("root != main").withColumn("k", block("asking_blocks", 2)).select(
+        *columns, every("member_blocks").alias("m"), "k", F.lit(True).alias("asks"))
+    return members.unionByName(asking).groupBy("cluster", "m", "k").applyInArrow(
+        lambda table: _links_between(table, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by shingle sets that share at least ``percent`` of their union.
@@ -170,25 +230,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pairs = staged(_agreeing(short, entries).select("a", "b")
                    .union(best.select(F.least("a", "b"), F.greatest("a", "b"))).distinct(),
                    "candidate-pairs")
-    links = staged(_confirmed(pairs, entries, texts, shingle_words, percent), "confirmed-links")
-    groups = components(links)
-
-    placed = staged(shared.where(F.col("n") > SHORT_LIST).select("coordinate", "value", "entry")
-                    .join(groups.withColumnRenamed("node", "entry"), "entry", "left")
-                    .withColumn("root", F.coalesce("root", "entry")), "long-lists")
-    main = placed.groupBy("coordinate", "value", "root").agg(F.count("*").alias("n")) \
-        .groupBy("coordinate", "value").agg(F.max_by("root", "n").alias("main"),
-                                            F.count("*").alias("roots")).where("roots > 1")
-    outside = placed.join(main, ["coordinate", "value"]).where("root != main") \
-        .select("coordinate", "value", F.col("entry").alias("a"), F.col("root").alias("ra"))
-    rest = outside.join(placed.withColumnsRenamed({"entry": "b", "root": "rb"}),
-                        ["coordinate", "value"]).where("ra != rb") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct() \
-        .join(pairs, ["a", "b"], "left_anti")
-    more = staged(_agreeing(rest, entries).select("a", "b"), "remaining-pairs")
-    if not more.isEmpty():
-        late = _confirmed(more, entries, texts, shingle_words, percent)
-        groups = components(links.union(late))
+    sets = _sets_of(pairs.select(F.col("a").alias("entry")).union(pairs.select("b")), entries,
+                    texts, shingle_words)
+    links = staged(_confirmed(pairs, sets, percent), "confirmed-links")
+    late = staged(_remaining_links(long.select(F.col("entry").alias("a"), F.col("drawn").alias("b")),
+                                   components(links), entries, texts, shingle_words, percent),
+                  "remaining-links")
+    groups = components(links.union(late))
 
     rooted = signed.select("id", "n_shingles", "entry") \
         .join(groups.withColumnRenamed("node", "entry"), "entry", "left") \

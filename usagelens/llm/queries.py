@@ -9,10 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .near_duplicates import near_duplicates
 from .packing import packed_documents
+from .repeated_passages import without_repeated_passages
+from .text import WORD_PATTERN
 from .token_counts import token_counts
 
 
@@ -35,3 +38,16 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingles overlap by four fifths or more."""
     return near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 35-word passages that occur more than once.
+
+    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, the digest of the kept
+    words joined by single spaces.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
+    return without_repeated_passages(docs, window=35).select(
+        "doc_id", "n_words", "n_removed",
+        F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
