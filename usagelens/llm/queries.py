@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .language_id import identify_languages, train
+from .mixing import mixed_sizes
 from .near_duplicates import near_duplicates
 from .packing import packed_documents
+from .quality_rules import quality
 from .repeated_passages import without_repeated_passages
 from .text import WORD_PATTERN
 from .token_counts import token_counts
@@ -51,3 +54,26 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return without_repeated_passages(docs, window=35).select(
         "doc_id", "n_words", "n_removed",
         F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones.
+
+    A third of the documents, picked by a checksum of their ids, is held out: ``held_out`` marks
+    those on which the accuracy of ``lang_pred`` can be measured.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = train(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    return mixed_sizes(read_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether the rules keep it."""
+    return quality(read_table(spark, sf_dir, "documents"))
