@@ -138,12 +138,14 @@ def _parts(placed: DataFrame, sources: DataFrame, block: int, seed: int) -> Data
         .where("n > 0")
 
 
-def _prepared(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+def _prepared(docs: DataFrame, id_col: str, text_col: str, source_col: str,
+              *more: Column) -> DataFrame:
     text = F.col(text_col)
     return docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.xxhash64(text).alias("text_key"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
+        F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+        *more)
 
 
 def mixed_sizes(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: int = 256,
@@ -165,3 +167,27 @@ def mixed_sizes(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: i
     return full.unionByName(empty).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
         F.coalesce("words", F.lit(0)).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: int = 256,
+                    seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often, and with as much of their text, as a mix takes of them.
+
+    A document that the mix takes whole stays as it is and may come twice. Where the mix takes
+    only some blocks of a document, the text has their words, with the white space before each.
+    Documents without words are in no block. See ``mixed_sizes`` for the shares.
+    """
+    rows = _prepared(docs, id_col, text_col, source_col, F.struct(*docs.columns).alias("row"))
+    placed, sources = _placed(rows, share, most)
+    taken = _parts(placed, sources, block, seed).groupBy("number", "start", "round").agg(
+        F.array_sort(F.collect_list(F.struct("first", "n"))).alias("spans"),
+        F.sum("n").alias("words"))
+    text = F.col(f"row.{text_col}")
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
+    part = F.get(F.transform(F.array(pieces), lambda own: F.array_join(F.flatten(F.transform(
+        "spans", lambda x: F.slice(own, (x["first"] + 1).cast("int"), x["n"].cast("int")))), "")), 0)
+    used = placed.where("size > 0").join(taken, ["number", "start"])
+    return used.select(*[
+        F.when(F.col("words") == F.col("size"), text).otherwise(part).alias(name)
+        if name == text_col else F.col(f"row.`{name}`") for name in docs.columns])

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from .components import components
 from .staging import staged
-from .text import by_bytes, mix, words
+from .text import WORD_PATTERN, by_bytes, mix, utf8, words
 
 #: Coordinates of a signature, and minima in each. Two sets that share four fifths agree on a
 #: coordinate with a probability of 0.51, sets that share a tenth with one of 0.001.
@@ -70,7 +70,6 @@ def signature(items: np.ndarray) -> np.ndarray:
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
-    from .text import utf8
     found = words(*utf8(batch.column("text")), fold=True)
     for a, b in zip(found.first[:-1], found.first[1:], strict=True):
         yield shingles(found.hashes[a:b], size)
@@ -194,16 +193,10 @@ def _remaining_links(long: DataFrame, groups: DataFrame, entries: DataFrame, tex
         lambda table: _links_between(table, percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents linked by shingle sets that share at least ``percent`` of their union.
-
-    Words are runs of anything but ASCII white space, with A-Z read as a-z. A text shorter than a
-    shingle is one shingle; one without words has none and links with nothing. Returns per row
-    its id, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-    included) and ``kept`` (whether that is its own). Rows with equal ids count as documents of
-    their own; a null id never names a group that has others.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str,
+             text_col: str) -> DataFrame:
+    """``(id, text_key, n_shingles, root)`` per row; rows of one group share a root, which is null
+    for texts without words."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
         .withColumn("text_key", F.xxhash64("text"))
     signed = staged(_signed(texts, shingle_words), "signatures")
@@ -238,11 +231,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                   "remaining-links")
     groups = components(links.union(late))
 
-    rooted = signed.select("id", "n_shingles", "entry") \
-        .join(groups.withColumnRenamed("node", "entry"), "entry", "left") \
-        .withColumn("root", F.coalesce("root", "entry"))
+    return signed.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
+        "id", "text_key", "n_shingles", F.coalesce("root", "entry").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group documents linked by shingle sets that share at least ``percent`` of their union.
+
+    Words are runs of anything but ASCII white space, with A-Z read as a-z. A text shorter than a
+    shingle is one shingle; one without words has none and links with nothing. Returns per row
+    its id, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
+    included) and ``kept`` (whether that is its own). Rows with equal ids count as documents of
+    their own; a null id never names a group that has others.
+    """
+    rooted = _grouped(docs, shingle_words, percent, id_col, text_col)
     named = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
     return rooted.join(named, "root", "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.coalesce("smallest", "id").alias("component_id")) \
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document of each near-duplicate group, that of smallest id.
+
+    Texts without words link with nothing and all stay. See ``near_duplicates`` for the groups.
+    """
+    rooted = staged(_grouped(docs, shingle_words, percent, id_col, text_col), "grouped")
+    smallest = rooted.where("root is not null").groupBy("root").agg(
+        F.min_by(F.struct("id", "text_key"), F.struct(F.col("id").isNull(), "id", "text_key"))
+        .alias("one")).select(F.col("one.id").alias("_kept_id"), F.col("one.text_key").alias("_kept_key"))
+    wordless = ~F.coalesce(F.col(text_col).rlike(WORD_PATTERN), F.lit(False))
+    key = F.xxhash64(F.col(text_col))
+    one = docs.where(~wordless).withColumn("_text_key", key).join(
+        smallest, (F.col("_text_key") == F.col("_kept_key"))
+        & F.col(id_col).eqNullSafe(F.col("_kept_id"))).dropDuplicates(["_kept_id", "_kept_key"])
+    return one.select(docs.columns).union(docs.where(wordless))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .html_text import main_texts
 from .language_id import identify_languages, train
 from .mixing import mixed_sizes
 from .near_duplicates import near_duplicates
+from .nearest_neighbours import nearest
 from .packing import packed_documents
 from .quality_rules import quality
 from .repeated_passages import without_repeated_passages
@@ -77,3 +79,14 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     return quality(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors for every twentieth embedding, by inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
