@@ -18,7 +18,7 @@ def _parse(spark, *lines):
 def _reasons(spark, *lines):
     df = spark.createDataFrame([("f.log", i + 1, line) for i, line in enumerate(lines)],
                                "file_name string, line_no int, line string")
-    return {r.line_no: r.reason for r in decoding.quarantine_bad_lines(df).collect()}
+    return {r.line_no: r.reason for r in decoding.bad_lines(decoding.validated(df)).collect()}
 
 
 def test_numbers_quoted_or_not_and_units(spark):
@@ -89,3 +89,35 @@ def test_strict_parse_fails_on_a_bad_line(spark):
                                "file_name string, line_no int, line string")
     with pytest.raises(Exception, match=r"invalid report line f.log:2 \(empty\)"):
         decoding.parse_reports_strict(df).collect()
+
+
+def test_only_one_whole_json_value_is_a_report(spark):
+    report = '{"userId":"1","day":"d","begintime":1,"endtime":2,"data":[]}'
+    lines = [report, report + report, report + "," + report, report + " x", report + "}",
+             report + "]}", '{"userId":NaN}', report[:-1], "[" + report + "]", report + "  ",
+             "null", "{}", "", "  ", "[1]", "1", None]
+    df = spark.createDataFrame([("f", i, None, x) for i, x in enumerate(lines)],
+                               "file_name string, line_no int, modified timestamp, line string")
+    rows = {r.line_no: r for r in decoding.parse_reports_lenient(df).collect()}
+    bad = {1, 2, 3, 4, 5, 6, 7, 8, 14, 15}
+    assert {i for i, r in rows.items() if r.corrupt_record is not None} == bad
+    assert all(rows[i].corrupt_record == lines[i] and rows[i].user_id is None for i in bad)
+    assert rows[0].user_id == rows[9].user_id == "1"
+
+
+def test_a_null_field_is_not_a_missing_one(spark):
+    lines = ['{"userId": null}', '{"other": 1}', "{}", "null"]
+    df = spark.createDataFrame([("f", i, None, x) for i, x in enumerate(lines)],
+                               "file_name string, line_no int, modified timestamp, line string")
+    reasons = {r.line_no: r.reason for r in decoding.bad_lines(decoding.validated(df)).collect()}
+    assert reasons == {0: "missing_field", 1: "empty", 2: "empty", 3: "empty"}
+
+
+def test_a_line_is_parsed_once(spark):
+    df = spark.createDataFrame([("f", 1, None, "{}")],
+                               "file_name string, line_no int, modified timestamp, line string")
+    checked = decoding.validated(df)
+    for result in (decoding.bad_lines(checked), decoding.valid_reports(checked),
+                   decoding.parse_reports_strict(df), decoding.backfill_rows(df)):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..schema import WIRE_TEXT_SCHEMA
+from ..schema import WIRE_LINE_SCHEMA, WIRE_TEXT_SCHEMA
 
 # Integers below this are epoch seconds, from it epoch milliseconds (10^11 s is year 5138).
 MILLIS_FROM = 10 ** 11
@@ -21,12 +21,11 @@ LAST_SECOND = 253402300799
 
 _INTEGER = r"^-?[0-9]+$"
 _BLANK = r"^\s*$"
-_NULL = r"^\s*null\s*$"
 
 # Naming the corrupt-record column also stops Spark from pruning unread fields, which would
 # otherwise hide errors in them. Only standard JSON is accepted.
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                 "allowSingleQuotes": "false"}
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def integer_text(text: Column) -> Column:
@@ -48,26 +47,34 @@ def epoch_to_timestamp(text: Column) -> Column:
 
 
 def parse_wire(text: Column) -> Column:
-    """The JSON text read with the all-text wire schema (see ``WIRE_TEXT_SCHEMA``)."""
-    return F.from_json(text, WIRE_TEXT_SCHEMA, PARSE_OPTIONS)
+    """The JSON text read as a list of reports in the all-text wire schema.
+
+    Spark's reader stops behind the first value, so the text is put inside a list that ends with
+    a mark. A second report on the line, or anything else behind the first, then shows.
+    """
+    line = F.concat(F.lit('{"reports":['), text, F.lit('],"whole_line":true}'))
+    return F.from_json(line, WIRE_LINE_SCHEMA, PARSE_OPTIONS)
 
 
 def typed_report(wire: Column, text: Column) -> Column:
     """A typed report struct from a parsed wire struct and its source text.
 
-    Text that is not JSON, a value that is not an object, or an object whose ``data`` is not
-    a list of objects gives null fields and ``corrupt_record`` = the text. Blank text,
+    Text that is not one JSON value, a value that is not an object, or an object whose ``data``
+    is not a list of objects gives null fields and ``corrupt_record`` = the text. Blank text,
     ``null`` and ``{}`` give null fields and no corrupt record.
     """
-    corrupt = F.when(~text.rlike(_NULL), wire["_corrupt_record"])
+    broken = (wire["_corrupt_record"].isNotNull() | wire["whole_line"].isNull()
+              | (F.size(wire["reports"]) > 1))
+    corrupt = F.when(broken, text)
     ok = corrupt.isNull()
-    apps = F.transform(wire["data"], lambda e: F.struct(
+    report = F.get(wire["reports"], F.lit(0))
+    apps = F.transform(report["data"], lambda e: F.struct(
         e["package"].alias("package"), integer_text(e["activetime"]).alias("active_time")))
     return F.struct(
-        F.when(ok, wire["userId"]).alias("user_id"),
-        F.when(ok, wire["day"]).alias("day"),
-        F.when(ok, epoch_to_timestamp(wire["begintime"])).alias("begin_time"),
-        F.when(ok, epoch_to_timestamp(wire["endtime"])).alias("end_time"),
+        F.when(ok, report["userId"]).alias("user_id"),
+        F.when(ok, report["day"]).alias("day"),
+        F.when(ok, epoch_to_timestamp(report["begintime"])).alias("begin_time"),
+        F.when(ok, epoch_to_timestamp(report["endtime"])).alias("end_time"),
         F.when(ok, apps).alias("apps"),
         corrupt.alias("corrupt_record"),
     )
@@ -82,12 +89,16 @@ def quarantine_reason(wire: Column, report: Column, text: Column) -> Column:
     """Why a report line is invalid, or null when it is valid.
 
     The first reason that applies: ``blank`` (empty or white space), ``malformed`` (corrupt
-    record), ``empty`` (``null``, or an object with none of the report fields),
+    record), ``empty`` (``null``, or an object that names none of the report fields),
     ``missing_field`` (null user, day, begin or end time) and ``bad_entry`` (an entry with a
     null package or active time). A missing or empty ``data`` is valid.
     """
-    no_fields = (wire["userId"].isNull() & wire["day"].isNull() & wire["begintime"].isNull()
-                 & wire["endtime"].isNull() & wire["data"].isNull())
+    first = F.get(wire["reports"], F.lit(0))
+    # A field may be there and null; only lines without any value are looked at again for that.
+    named = F.coalesce(F.arrays_overlap(
+        F.json_object_keys(text), F.array(*[F.lit(f.name) for f in WIRE_TEXT_SCHEMA])), F.lit(False))
+    no_fields = F.when(F.coalesce(*[first[f.name].cast("string") for f in WIRE_TEXT_SCHEMA])
+                       .isNull(), ~named).otherwise(F.lit(False))
     missing = (report["user_id"].isNull() | report["day"].isNull()
                | report["begin_time"].isNull() | report["end_time"].isNull())
     bad_entry = F.coalesce(F.exists(report["apps"], lambda e: e["package"].isNull()

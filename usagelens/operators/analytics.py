@@ -211,13 +211,17 @@ def app_usage_session_windows(usage: DataFrame, gap_seconds: int = 1800) -> Data
                .groupBy(*keys, bucket.alias("_b"))
                .agg(F.min("end_time").alias("_first"), F.max("end_time").alias("_last"),
                     F.count(F.lit(1)).alias("_n"), F.sum("active_time").alias("_v")))
-    span = ((F.unix_micros("_last") - F.unix_micros("_first")).cast("decimal(18,6)")
+    # Spark joins sessions that touch, but a silence of exactly one gap ends a session: each
+    # summary stops a microsecond early.
+    span = ((F.unix_micros("_last") - F.unix_micros("_first") - 1).cast("decimal(18,6)")
             / F.lit(1_000_000) + F.lit(gap_seconds))
     gap = F.make_interval(secs=span.cast("decimal(18,6)"))
     return (buckets.groupBy(*keys, F.session_window("_first", gap).alias("s"))
-            .agg(F.sum("_n").alias("entries"), F.sum("_v").alias("active_time"))
+            .agg(F.sum("_n").alias("entries"), F.sum("_v").alias("active_time"),
+                 F.max("_last").alias("_end"))
             .select(*keys, F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "entries", "active_time"))
+                    (F.col("_end") + F.make_dt_interval(secs=F.lit(gap_seconds)))
+                    .alias("session_end"), "entries", "active_time"))
 
 
 def app_retention_next_day(usage: DataFrame) -> DataFrame:

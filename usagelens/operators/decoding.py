@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import decode as D
@@ -18,9 +18,18 @@ REPORT_FIELDS = ("user_id", "day", "begin_time", "end_time", "apps", "corrupt_re
 
 def with_report(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns, the text, its wire parse ``_wire`` and the typed ``report`` struct."""
-    wired = df.select(*keep, F.col(text).alias("_text"), D.parse_wire(F.col(text)).alias("_wire"))
+    wired = df.select(*keep, F.col(text).alias("_text"), _once(D.parse_wire(F.col(text)), "_wire"))
     return wired.select(*keep, "_text", "_wire",
-                        D.typed_report(F.col("_wire"), F.col("_text")).alias("report"))
+                        _once(D.typed_report(F.col("_wire"), F.col("_text")), "report"))
+
+
+def _once(value: Column, name: str) -> Column:
+    """``value`` as a column that is computed once per row.
+
+    Filters and projections over a plain column are merged with the expression behind it, and a
+    parse would run again for each field that they use. They stay above a generator.
+    """
+    return F.explode(F.array(value)).alias(name)
 
 
 def parse_reports_lenient(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")
@@ -53,16 +62,16 @@ def validated(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no"))
                          reason.alias("reason"))
 
 
-def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
-    """Invalid lines with the first reason that applies: ``file_name, line_no, reason, line``."""
-    return (validated(lines).where(F.col("reason").isNotNull())
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """The invalid lines among ``validated`` ones: ``file_name, line_no, reason, line``."""
+    return (checked.where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason", "line"))
 
 
-def valid_reports(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
-    """Only the valid lines, as typed reports; a missing ``data`` reads as an empty list."""
+def valid_reports(checked: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """The valid ones among ``validated`` lines; a missing ``data`` reads as an empty list."""
     empty = F.array().cast("array<struct<package:string,active_time:bigint>>")
-    return (validated(lines, keep).where(F.col("reason").isNull())
+    return (checked.where(F.col("reason").isNull())
             .withColumn("apps", F.coalesce("apps", empty))
             .select(*keep, *REPORT_FIELDS))
 
@@ -123,7 +132,7 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     """Record metadata beside the parsed, typed report; a null value gives a null report."""
     meta = ["key", "topic", "partition", "offset", "timestamp", "timestampType"]
     text = D.payload_text(F.col("value"))
-    wired = records.select(*meta, text.alias("_text"), D.parse_wire(text).alias("_wire"))
+    wired = records.select(*meta, text.alias("_text"), _once(D.parse_wire(text), "_wire"))
     report = F.when(F.col("_text").isNotNull(), D.typed_report(F.col("_wire"), F.col("_text")))
     return wired.select(*meta, report.alias("report"))
 

@@ -33,14 +33,14 @@ def partition_offsets(records: DataFrame, chunk: int = 1_000_000) -> DataFrame:
     chunk boundary is checked on the small per-chunk table.
     """
     keys = ["topic", "partition"]
-    r = records.select(*keys, "offset", "timestamp", "value",
+    r = records.select(*keys, "offset", "timestamp", F.col("value").isNull().alias("empty"),
                        F.expr(f"offset div {int(chunk)}").alias("chunk"))
     w = Window.partitionBy(*keys, "chunk").orderBy("offset")
     stepped = r.withColumn("prev", F.lag("timestamp").over(w))
     per_chunk = stepped.groupBy(*keys, "chunk").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.count(F.when(F.col("empty"), 1)).alias("null_values"),
         F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp"),
         F.count(F.when(F.col("timestamp") < F.col("prev"), 1)).alias("inner_backward"),
         F.min_by("timestamp", "offset").alias("first_ts"),

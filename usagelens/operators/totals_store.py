@@ -28,6 +28,7 @@ def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """
     tagged = (stored.select(*KEYS, "active_time", F.lit(0).alias("tag"))
               .unionByName(new.select(*KEYS, "active_time", F.lit(1).alias("tag"))))
-    return (tagged.groupBy(*KEYS).agg(F.max(F.struct("tag", "active_time")).alias("m"))
-            .select(*KEYS, "m.active_time",
-                    F.when(F.col("m.tag") == 1, "new").otherwise("stored").alias("origin")))
+    return (tagged.groupBy(*KEYS).agg(F.max_by("active_time", "tag").alias("active_time"),
+                                        F.max("tag").alias("tag"))
+            .select(*KEYS, "active_time",
+                    F.when(F.col("tag") == 1, "new").otherwise("stored").alias("origin")))

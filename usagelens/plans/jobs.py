@@ -23,14 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
 from ..operators.windows import window_of
-from ..sources.tables import spread
 from ..streaming import aggregates, runner, sinks
 
 Trigger = str | None
 
 
 def _run(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, **kwargs):
-    kwargs.setdefault("state_partitions", runner.cluster_cores(df))
     if trigger:
         return runner.start(df, name, checkpoint, trigger=trigger, **kwargs)
     return runner.run_until_drained(df, name, checkpoint, **kwargs)
@@ -49,9 +47,6 @@ def hourly_report_archive(records: DataFrame, out: str, quarantine: str, checkpo
     checked = decoding.valid_topic_reports(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch from a few large files arrives in few partitions; the 60-fold
-        # expansion and the write are spread over the cluster's task slots.
-        batch = spread(batch, batch.sparkSession)
         batch.persist()
         try:
             good = batch.where(F.col("reason").isNull())

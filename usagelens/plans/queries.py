@@ -242,10 +242,16 @@ def read_log_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid lines, written to their own table under the shared folder and read back."""
-    path = run_folder(spark, "quarantine")
-    decoding.quarantine_bad_lines(_lines(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    """Invalid lines, written to their own table beside one of the valid reports, and read back.
+
+    The lines are parsed once; both tables are written from the checked reports.
+    """
+    root = run_folder(spark, "checked-lines")
+    decoding.validated(_lines(spark, folder)).write.parquet(f"{root}/all")
+    checked = spark.read.parquet(f"{root}/all")
+    decoding.valid_reports(checked).write.parquet(f"{root}/valid")
+    decoding.bad_lines(checked).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,8 +374,7 @@ def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str
     root = run_folder(spark, name)
     out = f"{root}/changelog"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode=mode,
-                             write_batch=sinks.changelog_writer(out),
-                             state_partitions=runner.cluster_cores(totals))
+                             write_batch=sinks.changelog_writer(out))
     return _replay(spark, out, totals.schema, keys)
 
 
@@ -377,8 +382,7 @@ def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
     root = run_folder(spark, name)
     out = f"{root}/snapshots"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
-                             write_batch=sinks.snapshot_writer(out),
-                             state_partitions=runner.cluster_cores(totals))
+                             write_batch=sinks.snapshot_writer(out))
     return _snapshot(spark, out, totals.schema)
 
 
@@ -387,8 +391,7 @@ def _file_sink(spark: SparkSession, rows: DataFrame, name: str, mode: str = "app
     root = run_folder(spark, name)
     out = f"{root}/table"
     runner.run_until_drained(rows, name, f"{root}/checkpoint", output_mode=mode,
-                             sink_format="parquet", path=out, partition_by=partition_by,
-                             state_partitions=runner.cluster_cores(rows))
+                             sink_format="parquet", path=out, partition_by=partition_by)
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
@@ -453,7 +456,7 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     runner.run_until_drained(aggregates.complete_pane_sums(rows, keys, "60 minutes",
                                                            "1 minute"),
                              "sink_snapshots", f"{root}/checkpoint", output_mode="complete",
-                             write_batch=write, state_partitions=runner.cluster_cores(rows))
+                             write_batch=write)
     return _snapshot(spark, out, usage.day_app_usage_trailing_hour(rows).schema)
 
 

@@ -18,6 +18,12 @@ WIRE_TEXT_SCHEMA = T.StructType([
         T.StructField("package", T.StringType()),
         T.StructField("activetime", T.StringType()),
     ]))),
+])
+
+# What a line is parsed as: a list that should hold one report, and a mark behind it.
+WIRE_LINE_SCHEMA = T.StructType([
+    T.StructField("reports", T.ArrayType(WIRE_TEXT_SCHEMA)),
+    T.StructField("whole_line", T.BooleanType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 

@@ -42,11 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     It is the one the cluster names in ``spark.checkpoint.dir`` (or the context's checkpoint
     folder, if one was set at run time). Stream checkpoints, change logs and written tables
-    live there, so they survive the loss of an executor. Only where neither is set (a local
-    session) is a fresh local folder made and set as the context's checkpoint folder.
+    live there, so they survive the loss of an executor. Where neither is set, a local session
+    gets a fresh local folder, which becomes the context's checkpoint folder; on a cluster that
+    is an error, since machines do not see each other's folders.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="usagelens-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")

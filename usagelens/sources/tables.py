@@ -21,6 +21,8 @@ SCHEMAS = {
 
 # Session setting: files per micro-batch for table streams (default: all new files at once).
 MAX_FILES_CONF = "usagelens.stream.maxFilesPerTrigger"
+# Session setting: partitions to deal batch reads over (default: those of the scan).
+SCAN_PARTITIONS_CONF = "usagelens.scan.partitions"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -53,16 +55,10 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread a batch read over the cluster when it arrives in fewer splits than cores.
+    """Deal a batch read over as many partitions as ``usagelens.scan.partitions`` says.
 
-    A table written as one large row group is scanned by one task, which would then run every
-    row-local step (parsing, exploding, window expansion) alone. Large inputs come in many
-    splits and pass through untouched.
+    Unset, the read stays as it is. The setting is for tables written as a few large row groups
+    on a single machine, where a shuffle costs less than a scan by one task.
     """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the context (remote clients) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    partitions = spark.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

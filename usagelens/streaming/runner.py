@@ -70,11 +70,6 @@ def _begin(writer, write_batch, sink_format, path, partition_by) -> StreamingQue
     return writer.start()
 
 
-def cluster_cores(df: DataFrame) -> int:
-    """The cluster's task slots: a default number of state partitions for a new job."""
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
 def run_until_drained(df: DataFrame, name: str, checkpoint: str, **kwargs) -> StreamingQuery:
     """Run a job over all input available now, wait for it to finish and return it.
 

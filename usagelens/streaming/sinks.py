@@ -60,14 +60,12 @@ def replay_changelog(spark: SparkSession, path: str, schema: StructType,
                      keys: Sequence[str]) -> DataFrame:
     """The current rows of a change log: per key, the record of the highest batch id.
 
-    A ``max`` over ``(batch_id, row)`` structs is an ordinary aggregate, so a key's history is
-    reduced map-side and never gathered in one place. Null keys match each other.
+    ``max_by`` is an ordinary hash aggregate, so a key's history is reduced map-side and never
+    gathered in one place. Null keys match each other.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
     log = read_changelog(spark, path, schema)
-    latest = F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_m")
-    return (log.groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"_m.{v}").alias(v) for v in values])
+    return (log.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
             .select(*[f.name for f in schema.fields]))
 
 
