@@ -27,30 +27,48 @@ from .staging import staged
 from .text import WORD_BREAKS, by_bytes
 
 _AT_ONCE = 50
+#: Pieces whose ids a worker remembers, at about 200 bytes each.
+_REMEMBERED = 1_000_000
+#: Marks that the tokenizer never joins to the letters before them.
+_MARKS = b",.;:!?"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> Tokenizer:
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path)
+    return Tokenizer.from_file(path), {}
+
+
+def _learn(pieces: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
+    """Encode the pieces that are not known yet, many in one call."""
+    new = [piece for piece in pieces if piece not in known]
+    groups = [new[i:i + _AT_ONCE] for i in range(0, len(new), _AT_ONCE)]
+    for group, encoded in zip(groups, tokenizer.encode_batch(
+            groups, is_pretokenized=True, add_special_tokens=False), strict=True):
+        raw = np.array(encoded.ids, "<u4").tobytes()
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group))
+        at = 0
+        for piece, upto in zip(group, (4 * np.cumsum(sizes)).tolist(), strict=True):
+            known[piece] = raw[at:upto]
+            at = upto
 
 
 def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a batch of texts, as the byte-level tokenizer gives them for whole texts.
 
-    Returns all ids in a row and the offset of each text's first id. Distinct pieces are encoded
-    once. Special strings inside texts become their special ids, the tokenizer's default.
+    Returns all ids in a row and the offset of each text's first id. A worker encodes a piece once
+    for as long as it remembers it. Special strings inside texts become their special ids, the
+    tokenizer's default.
     """
-    tokenizer = _tokenizer(tokenizer_path)
-    pieces = cut(texts, WORD_BREAKS)
+    tokenizer, known = _tokenizer(tokenizer_path)
+    pieces = cut(texts, WORD_BREAKS, _MARKS)
     distinct = pieces.distinct.to_pylist()
-    groups = [distinct[i:i + _AT_ONCE] for i in range(0, len(distinct), _AT_ONCE)]
-    ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for group, encoded in zip(groups, tokenizer.encode_batch(
-            groups, is_pretokenized=True, add_special_tokens=False), strict=True):
-        ids.append(np.array(encoded.ids, np.uint32))
-        sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group)))
-    flat, size = np.concatenate(ids), np.concatenate(sizes)
+    _learn(distinct, tokenizer, known)
+    own = [known[piece] for piece in distinct]
+    if len(known) > _REMEMBERED:
+        known.clear()
+    flat = np.frombuffer(b"".join(own), "<u4")
+    size = np.fromiter(map(len, own), np.int64, len(own)) // 4
     begin = np.cumsum(size) - size
     n = size[pieces.codes]
     ends = np.cumsum(n)
@@ -72,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
     kind = rows.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, limit=8 << 20):
             ids, first = token_ids(batch.column("text"), tokenizer_path)
             row, piece, start, size, crc, own = [], [], [], [], [], []
             for i in range(len(batch)):

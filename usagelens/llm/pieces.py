@@ -16,6 +16,15 @@ import pyarrow as pa
 from .text import utf8
 
 
+def _members(characters: bytes) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[list(characters)] = True
+    return found
+
+
+_LETTERS = _members(bytes([*range(65, 91), *range(97, 123)]))
+
+
 class Pieces(NamedTuple):
     """Text i consists of ``distinct[code]`` for codes ``first[i]`` to ``first[i + 1] - 1``."""
 
@@ -24,9 +33,12 @@ class Pieces(NamedTuple):
     first: np.ndarray
 
 
-def cut(column: pa.Array, before: bytes) -> Pieces:
+def cut(column: pa.Array, before: bytes, after_letters: bytes = b"") -> Pieces:
     """Cut each text before any byte of ``before`` that follows a visible character.
 
+    It is also cut before any byte of ``after_letters`` that follows an ASCII letter, for
+    tokenizers that never join the two.
+
     Characters that may themselves count as white space (or as its visible stand-in) are no safe
     left neighbour: control characters, those of two bytes up to U+00A0 and those of three bytes
     that start with E1, E2 or E3. Pieces get longer there; tokens stay the same.
@@ -34,9 +46,7 @@ def cut(column: pa.Array, before: bytes) -> Pieces:
     data, at = utf8(column)
     if not len(data):
         return Pieces(pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(len(at), np.int64))
-    white = np.zeros(256, bool)
-    white[list(before)] = True
-    cuts = np.flatnonzero(white[data])
+    cuts = np.flatnonzero(_members(before)[data])
     cuts = cuts[cuts > 0]
     left = data[cuts - 1]
     safe = (left > 0x20) & (left != 0x7F)
@@ -49,6 +59,8 @@ def cut(column: pa.Array, before: bytes) -> Pieces:
     marks = np.zeros(len(data) + 1, bool)
     marks[cuts[safe]] = True
     marks[heads] = True
+    if after_letters:
+        marks[1:-1] |= _members(after_letters)[data[1:]] & _LETTERS[data[:-1]]
     bounds = np.append(np.flatnonzero(marks[:-1]), len(data))
     pieces = pa.LargeStringArray.from_buffers(
         len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
