@@ -143,7 +143,7 @@ def test_utc_results_do_not_follow_the_session_time_zone(spark, tables, scratch)
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_sessions_from_bucket_summaries_equal_sessions_from_rows(spark):
+def test_sessions_equal_those_found_row_by_row(spark):
     import random
     from datetime import datetime, timedelta
 
@@ -161,14 +161,22 @@ def test_sessions_from_bucket_summaries_equal_sessions_from_rows(spark):
                          rng.choice([None, 1, 5, 30])))
     df = spark.createDataFrame(rows, "user_id string, package string, end_time timestamp, "
                                      "active_time bigint")
-    plain = (df.groupBy("user_id", "package", F.session_window("end_time", "30 minutes")
-                        .alias("s"))
-             .agg(F.count(F.lit(1)).alias("entries"), F.sum("active_time").alias("active_time"))
-             .select("user_id", "package", F.col("s.start").alias("session_start"),
-                     F.col("s.end").alias("session_end"), "entries", "active_time"))
+    expected, gap = [], timedelta(minutes=30)
+    for key in {(r[0], r[1]) for r in rows}:
+        for t, v in sorted((r[2:] for r in rows if r[:2] == key), key=lambda x: x[0]):
+            # A silence of exactly 30 minutes ends a session.
+            if expected and expected[-1][:2] == list(key) and t < expected[-1][3]:
+                expected[-1][3] = t + gap
+            else:
+                expected.append([*key, t, t + gap, 0, None])
+            expected[-1][4] += 1
+            if v is not None:
+                expected[-1][5] = (expected[-1][5] or 0) + v
     got = A.app_usage_session_windows(df)
-    assert sorted(map(tuple, got.collect()), key=str) == \
-        sorted(map(tuple, plain.collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected), key=str)
+    two = df.limit(0).union(spark.createDataFrame(
+        [("u", "p", base, 1), ("u", "p", base + gap, 2)], df.schema))
+    assert A.app_usage_session_windows(two).count() == 2
 
 
 @pytest.mark.parametrize("chunk", [1, 60, 10 ** 9])

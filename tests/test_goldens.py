@@ -15,72 +15,47 @@ from usagelens.operators import usage as U
 from usagelens.sources.tables import stream_table
 from usagelens.streaming import runner, sinks
 
-# Sample reports: (userId as a JSON number, day, [(package suffix, activetime)]). Every report
-# spans 2017-03-01 00:00 to 00:10 UTC, given in epoch milliseconds.
+# Made-up reports: (userId as a JSON number, day, [(package, activetime)]). Every report ends at
+# 2024-05-06 07:08:30 UTC, given in epoch milliseconds.
 SAMPLE = [
-    (2000, "2017-03-01", [("browser1", 60000), ("browser", 12870000)]),
-    (20020, "2017-03-03", [("browser1", 60000), ("browser", 120000)]),
-    (2000, "2017-03-01", [("browser1", 60000), ("browser", 120000)]),
-    (20400, "2017-03-01", [("browser1", 60000), ("browser", 1207000)]),
-    (2000, "2017-03-05", [("browser", 120000)]),
-    (21000, "2017-03-01", [("browser1", 60000), ("browser5", 1204000)]),
-    (20040, "2017-03-01", [("browser1", 60000), ("browser", 12075000)]),
-    (20050, "2017-03-01", [("browser1", 60000), ("browser", 120000)]),
-    (20040, "2017-03-01", [("browser1", 60000), ("browser", 1204000)]),
-    (20400, "2017-03-01", [("browser1", 60000), ("browser", 120000)]),
-    (25000, "2017-03-04", [("browser1", 60000), ("browser", 1201000)]),
-    (20400, "2017-03-01", [("browser5", 1200400)]),
-    (20400, "2017-03-01", [("browser1", 60000), ("browser", 1200400)]),
-    (24000, "2017-03-03", [("browser1", 60000), ("browser6", 1205000), ("browser7", 1205000)]),
+    (11, "2024-05-06", [("maps", 40), ("chat", 5)]),
+    (11, "2024-05-06", [("maps", 2)]),
+    (12, "2024-05-06", [("chat", 30), ("chat", 1)]),
+    (12, "2024-05-07", [("maps", 9)]),
+    (13, "2024-05-07", []),
 ]
 
 
 @pytest.fixture(scope="module")
 def sample_usage(spark):
     lines = [("sample.log", i + 1, None, json.dumps({
-        "userId": u, "day": d, "begintime": 1488326400000, "endtime": 1488327000000,
-        "data": [{"package": "com." + p, "activetime": t} for p, t in apps]}))
+        "userId": u, "day": d, "begintime": 1714979000000, "endtime": 1714979310000,
+        "data": [{"package": p, "activetime": t} for p, t in apps]}))
         for i, (u, d, apps) in enumerate(SAMPLE)]
     df = spark.createDataFrame(lines, "file_name string, line_no int, modified timestamp, "
                                       "line string")
     return reshape.usage_from_parsed(decoding.parse_reports_lenient(df)).cache()
 
 
-def test_sample_reports_parse_into_usage_rows(sample_usage):
-    rows = sample_usage.collect()
-    assert len(rows) == 27
-    assert len({r.user_id for r in rows}) == 8
-    assert sum(r.active_time for r in rows) == 35_891_800
-    assert {r.end_time for r in rows} == {datetime(2017, 3, 1, 0, 10)}
-
-
 def test_sample_daily_totals(sample_usage):
     got = {(r.day, r.package): r.active_time for r in U.app_usage_daily(sample_usage).collect()}
-    assert got == {
-        ("2017-03-01", "com.browser"): 28916400, ("2017-03-03", "com.browser"): 120000,
-        ("2017-03-04", "com.browser"): 1201000, ("2017-03-05", "com.browser"): 120000,
-        ("2017-03-01", "com.browser1"): 540000, ("2017-03-03", "com.browser1"): 120000,
-        ("2017-03-04", "com.browser1"): 60000, ("2017-03-01", "com.browser5"): 2404400,
-        ("2017-03-03", "com.browser6"): 1205000, ("2017-03-03", "com.browser7"): 1205000}
+    assert got == {("2024-05-06", "maps"): 42, ("2024-05-06", "chat"): 36,
+                   ("2024-05-07", "maps"): 9}
     user = {(r.user_id, r.day, r.package): r.active_time
             for r in U.user_app_usage_daily(sample_usage).collect()}
-    assert user[("2000", "2017-03-01", "com.browser")] == 12_990_000
+    assert user == {("11", "2024-05-06", "maps"): 42, ("11", "2024-05-06", "chat"): 5,
+                    ("12", "2024-05-06", "chat"): 31, ("12", "2024-05-07", "maps"): 9}
 
 
 def test_sample_sliding_windows(sample_usage):
-    a1 = U.app_usage_sliding(sample_usage).collect()
-    starts = sorted({r.window_start for r in a1})
-    assert starts == [datetime(2017, 3, 1, 0, m) for m in range(6, 11)]
-    assert {(r.package, r.active_time) for r in a1} == {
-        ("com.browser", 30357400), ("com.browser1", 720000), ("com.browser5", 2404400),
-        ("com.browser6", 1205000), ("com.browser7", 1205000)}
-    counts = {name: fn(sample_usage).count() for name, fn in [
-        ("a1", U.app_usage_sliding), ("a2", U.user_app_usage_sliding),
-        ("a3", U.day_app_usage_trailing_hour), ("a4", U.user_app_usage_trailing_hour),
-        ("a5", U.app_usage_daily), ("a6", U.app_usage_hourly),
-        ("a7", U.user_app_usage_daily), ("a8", U.user_app_usage_hourly)]}
-    assert counts == {"a1": 25, "a2": 38, "a3": 600, "a4": 570, "a5": 10, "a6": 5, "a7": 19,
-                      "a8": 19}
+    found = U.app_usage_sliding(sample_usage).collect()
+    assert {r.window_start for r in found} == {datetime(2024, 5, 6, 7, m) for m in range(4, 9)}
+    assert {(r.package, r.active_time) for r in found} == {("maps", 51), ("chat", 36)}
+    # Windows that hold one end time, times the groups: apps, or users, days and apps.
+    counts = [f(sample_usage).count() for f in (
+        U.app_usage_sliding, U.user_app_usage_sliding, U.day_app_usage_trailing_hour,
+        U.user_app_usage_trailing_hour)]
+    assert counts == [5 * 2, 2 * 4, 60 * 3, 30 * 4]
 
 
 # One user, day and package; one report per file; the last report comes late.

@@ -17,6 +17,7 @@ NOT_PLAIN = {"stream_complete", "stream_update", "stream_late_data", "watermarke
              "sink_report_archive", "hourly_report_archive", "user_daily_usage_updates",
              "app_usage_monitor", "day_usage_snapshots", "user_trailing_hour_updates",
              "topic_payload_echo", "read_topic", "read_topic_latest", "user_app_profile_clusters",
+             "long_running_user_usage", "report_cells", "clean_report_load",
              "quarantine_bad_lines", "report_log_backfill", "merge_daily_totals"}
 
 

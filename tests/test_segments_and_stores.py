@@ -5,8 +5,9 @@ import uuid
 
 import pytest
 
+from usagelens import tables_io
 from usagelens.operators import segments
-from usagelens.streaming import stores
+from usagelens.streaming import sinks, stores
 
 
 def test_segments_recover_separated_profiles(spark):
@@ -23,38 +24,69 @@ def test_segments_recover_separated_profiles(spark):
             rows += [(u, "chat", 300 + wiggle), (u, "video", 300), (u, "maps", 300)]
     rows += [(None, "chat", 5), ("u99", None, None)]
     df = spark.createDataFrame(rows, "user_id string, package string, active_time bigint")
-    got = {r.user_id: r for r in segments.user_app_profile_clusters(df, k=3, n_apps=3)
+    got = {r.user_id: r for r in segments.user_app_profile_clusters(df, k=3)
            .collect()}
-    assert set(got) == {f"u{i}" for i in range(30)}
+    assert set(got) == {"u99", *(f"u{i}" for i in range(30))} and got["u99"].active_time == 0
     groups = [{got[f"u{i}"].segment for i in range(a, a + 10)} for a in (0, 10, 20)]
     assert all(len(g) == 1 for g in groups)
     assert len(set.union(*groups)) == 3
     assert got["u0"].active_time == 950 and 0 < got["u0"].top_share <= 1
 
 
-def test_store_keeps_nothing_from_a_failed_partition(spark, scratch):
-    root = f"{scratch}/store-{uuid.uuid4().hex}"
-    store = stores.FolderStore(root)
+class Broken(Exception):
+    pass
 
-    class Boom(Exception):
-        pass
 
-    def rows():
-        yield {"json": '{"a": 1}'}
-        raise Boom()
+def broken_rows(rows):
+    yield next(iter(rows))
+    raise Broken()
 
+
+@pytest.mark.parametrize("kind", ["partition", "row"])
+def test_a_retried_batch_is_stored_once(spark, scratch, kind):
+    root = f"{scratch}/store-{uuid.uuid4().hex}"
+    store = stores.FolderStore(root)
+    write = (sinks.partition_callback(store.connect, store.send, store.close, store.publish)
+             if kind == "partition" else sinks.row_callback(stores.FolderRowWriter(root)))
+    rows = stores.as_json_rows(spark.range(100))
+    for partitions in (4, 2, 7):
+        write(rows.repartition(partitions), 3)
     conn = store.connect(3, 0)
-    with pytest.raises(Boom):
-        try:
-            store.send(conn, rows())
-        finally:
-            store.close(conn)
-    assert os.listdir(f"{root}/batch_id=3") == []
-    conn = store.connect(3, 0)
-    store.send(conn, iter([{"json": '{"a": 1}'}]))
-    store.close(conn)
-    conn = store.connect(3, 0)
-    store.send(conn, iter([{"json": '{"a": 2}'}]))
+    with pytest.raises(Broken):
+        store.send(conn, broken_rows(rows.head(2)))
     store.close(conn)
-    got = stores.read_store(spark, root, spark.createDataFrame([], "a int").schema).collect()
-    assert [(r.a, r.batch_id) for r in got] == [(2, 3)]
+    write(rows.limit(5), 4)
+    got = stores.read_store(spark, root, spark.range(0).schema)
+    assert sorted(r.id for r in got.where("batch_id = 3").collect()) == list(range(100))
+    assert got.where("batch_id = 4").count() == 5
+
+
+def test_every_row_of_a_batch_is_printed(spark, scratch):
+    path, printed = f"{scratch}/printed-{uuid.uuid4().hex}", f"{scratch}/out-{uuid.uuid4().hex}"
+
+    def to_file(text):
+        with open(printed, "a") as out:
+            out.write(text + "\n")
+
+    sinks.print_writer(path, to_file)(spark.range(50).coalesce(1), 0)
+    with open(printed) as lines:
+        assert sorted(lines)[1:] == sorted(f"{i}\n" for i in range(50))
+    assert spark.read.parquet(path).count() == 50
+
+
+def test_current_table_has_one_row_per_key(spark, scratch):
+    root = f"{scratch}/current-{uuid.uuid4().hex}"
+    write = sinks.current_table_writer(root)
+    for batch_id, n in ((0, 3), (1, 5), (1, 5), (10, 8)):
+        write(spark.range(n), batch_id)
+    assert tables_io.read_current(spark, root).count() == 8
+
+
+def test_an_empty_label_survives_a_partitioned_write(spark, scratch):
+    path = f"{scratch}/days-{uuid.uuid4().hex}"
+    rows = spark.createDataFrame([("", 1), (None, 2), ("2025-03-03", 3)] * 50, "day string, n int")
+    tables_io.write_partitions(rows.repartition(30), path, ["day"])
+    got = tables_io.read_partitions(spark, path, rows.schema)
+    assert {tuple(r) for r in got.collect()} == {("", 1), (None, 2), ("2025-03-03", 3)}
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert got.count() == 150 and len(files) <= 4

@@ -38,6 +38,7 @@ CASES = [
     ("sink_console", Q.sink_console, X.PAYLOAD_TEXT_SQL, "*"),
     ("read_topic", Q.read_topic, X.READ_TOPIC_SQL, "*"),
     ("read_topic_latest", Q.read_topic_latest, X.READ_TOPIC_LATEST_SQL, "*"),
+    ("long_running_user_usage", Q.long_running_user_usage, X.LONG_RUNNING_USER_USAGE_SQL, "*"),
     ("continuous_job_runner", Q.continuous_job_runner, X.CONTINUOUS_JOB_RUNNER_SQL, "*"),
 ]
 

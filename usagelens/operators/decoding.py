@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import decode as D
+from ..functions.keys import json_key
+from .reshape import last_entry_per_package
 
 REPORT_FIELDS = ("user_id", "day", "begin_time", "end_time", "apps", "corrupt_record")
 
@@ -154,3 +156,39 @@ def valid_topic_reports(records: DataFrame,
     reason = F.when(F.col("_text").isNull(), "null_value").otherwise(
         D.quarantine_reason(F.col("_wire"), F.col("report"), F.col("_text")))
     return parsed.select(*keep, "report.*", reason.alias("reason"))
+
+
+def report_cells(records: DataFrame) -> DataFrame:
+    """Each valid record as cells of a wide-column store: its user, and one per app.
+
+    Cells are ``row_key, family, qualifier, value``. The key is the record's time in milliseconds
+    with its topic, partition and offset, so a record always gives the same cells. Where a
+    qualifier repeats in a report, the last cell stays.
+    """
+    valid = valid_topic_reports(records).where(F.col("reason").isNull())
+    user = F.struct(F.lit("userId").alias("package"), F.col("user_id").alias("value"))
+    apps = F.transform(F.coalesce("apps", F.array()), lambda e: F.struct(
+        e["package"].alias("package"), e["active_time"].cast("string").alias("value")))
+    # The topic is text in the key's JSON array, partition and offset are numbers.
+    key = F.concat(F.unix_millis("timestamp").cast("string"), F.lit("_"),
+                   F.regexp_replace(json_key("topic"), r"\]$", ","),
+                   F.concat_ws(",", "partition", "offset"), F.lit("]"))
+    cells = valid.select(key.alias("row_key"), F.concat(F.array(user), apps).alias("cells"))
+    return cells.select("row_key", F.explode(last_entry_per_package(F.col("cells"))).alias("c")) \
+        .select("row_key", F.lit("info").alias("family"), F.col("c.package").alias("qualifier"),
+                F.col("c.value").alias("value"))
+
+
+def checked_sources(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Log lines and topic records as typed reports in one table, with the ``reason`` for which a
+    record is invalid; the columns that identify records of the other source are null."""
+    from_log = validated(lines, ("file_name", "line_no", "modified")).select(
+        F.lit("log").alias("source"), "file_name", "line_no",
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), F.col("modified").alias("arrival_time"),
+        *REPORT_FIELDS, "reason")
+    from_topic = valid_topic_reports(records).select(
+        F.lit("topic").alias("source"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"), "topic", "partition", "offset",
+        F.col("timestamp").alias("arrival_time"), *REPORT_FIELDS, "reason")
+    return from_log.unionByName(from_topic)

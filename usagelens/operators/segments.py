@@ -1,54 +1,47 @@
 """User segments: users grouped by how their active time splits across apps.
 
-Each user becomes a vector of shares of their active time over the most used apps overall
-(plus one share for all other apps), and Spark ML's k-means groups the vectors. Features are
-built with a pivot over a fixed, small list of apps, an ordinary aggregation; k-means runs
-distributed over the users.
+Each user becomes a vector of shares of their active time. Every app counts: a hash of its name
+picks the place in the vector to which its share is added, so no list of apps is needed and the
+vector's length does not grow with their number. Spark ML's k-means groups the vectors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PLACES = 128
 
-def top_apps(usage: DataFrame, n: int) -> list[str]:
-    """The ``n`` apps with the most active time overall (n names reach the driver)."""
-    ranked = (usage.where(F.col("package").isNotNull())
-              .groupBy("package").agg(F.sum("active_time").alias("t"))
-              .where(F.col("t").isNotNull())
-              .orderBy(F.col("t").desc(), F.col("package")).limit(n))
-    return [r["package"] for r in ranked.collect()]
-
-
-def usage_shares(usage: DataFrame, apps: list[str]) -> DataFrame:
-    """Per user: total active time and the share of it spent in each of ``apps`` and in the
-    rest (``share_0 .. share_{n-1}``, ``share_other``)."""
-    known = (usage.where(F.col("user_id").isNotNull() & F.col("active_time").isNotNull())
-             .withColumn("slot", F.coalesce(
-                 F.array_position(F.array(*[F.lit(a) for a in apps]), F.col("package"))
-                 .cast("int") - 1, F.lit(-1))))
-    slots = list(range(len(apps))) + [-1]
-    wide = known.groupBy("user_id").pivot("slot", slots).agg(F.sum("active_time"))
-    total = sum((F.coalesce(F.col(f"`{s}`"), F.lit(0)) for s in slots), F.lit(0))
-    shares = [F.when(total > 0, F.coalesce(F.col(f"`{s}`"), F.lit(0)) / total)
-              .otherwise(0.0).alias(f"share_{s}" if s >= 0 else "share_other") for s in slots]
-    return wide.select("user_id", total.alias("active_time"), *shares)
-
-
-def user_app_profile_clusters(usage: DataFrame, k: int = 4, n_apps: int = 20,
-                              seed: int = 7) -> DataFrame:
-    """``user_id, segment, active_time, top_share`` for every user with active time.
-
-    ``segment`` is the k-means cluster of the user's share vector; ``top_share`` is the
-    largest single share, a quick read of how concentrated the user's use is.
+
+def usage_shares(usage: DataFrame, places: int = PLACES) -> DataFrame:
+    """Per user: total ``active_time``, the largest share of one app, and ``features``.
+
+    A user without any active time has a vector of zeros.
+    """
+    per_app = (usage.where(F.col("user_id").isNotNull()).groupBy("user_id", "package")
+               .agg(F.coalesce(F.sum("active_time"), F.lit(0)).alias("t")))
+    place = F.pmod(F.xxhash64("package"), F.lit(places)).cast("int")
+    per_place = per_app.groupBy("user_id", place.alias("place")).agg(
+        F.sum("t").alias("t"), F.max("t").alias("most"))
+    users = per_place.groupBy("user_id").agg(
+        F.sum("t").alias("active_time"), F.max("most").alias("most"),
+        F.map_from_entries(F.collect_list(F.struct("place", "t"))).alias("times"))
+    total = F.greatest(F.col("active_time"), F.lit(1))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(places - 1)), lambda i: F.coalesce(
+        F.try_element_at("times", i) / total, F.lit(0.0)))
+    return users.select("user_id", "active_time", (F.col("most") / total).alias("top_share"),
+                        array_to_vector(shares).alias("features"))
+
+
+def user_app_profile_clusters(usage: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """``user_id, segment, active_time, top_share`` for every user with a usage row.
+
+    ``segment`` is the k-means cluster of the user's share vector; ``top_share`` is the largest
+    share of one app, a quick read of how concentrated the user's use is.
     """
-    apps = top_apps(usage, n_apps)
-    shares = usage_shares(usage, apps)
-    share_cols = [c for c in shares.columns if c.startswith("share_")]
-    vectors = VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares)
+    vectors = usage_shares(usage)
     # k-means passes over the vectors once per iteration; keep them instead of rebuilding
     # them from the reports each time.
     vectors.persist()
@@ -58,5 +51,4 @@ def user_app_profile_clusters(usage: DataFrame, k: int = 4, n_apps: int = 20,
     finally:
         vectors.unpersist()
     return model.transform(vectors).select(
-        "user_id", F.col("segment").cast("int"), F.col("active_time").cast("bigint"),
-        F.greatest(*[F.col(c) for c in share_cols]).alias("top_share"))
+        "user_id", F.col("segment").cast("int"), F.col("active_time").cast("bigint"), "top_share")

@@ -32,3 +32,25 @@ def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
                                         F.max("tag").alias("tag"))
             .select(*KEYS, "active_time",
                     F.when(F.col("tag") == 1, "new").otherwise("stored").alias("origin")))
+
+
+def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The keys on which stored and recomputed totals disagree.
+
+    ``finding`` is ``missing`` (not stored), ``extra`` (only stored) or ``different``. Both sides
+    are tagged and meet in one aggregation, so null keys match each other.
+    """
+    def side(df: DataFrame, tag: int) -> DataFrame:
+        return df.select(*KEYS, "active_time", F.lit(tag).alias("tag"))
+
+    def of(tag: int):
+        return F.max(F.when(F.col("tag") == tag, F.col("active_time")))
+
+    both = side(stored, 0).unionByName(side(recomputed, 1)).groupBy(*KEYS).agg(
+        of(0).alias("stored_time"), of(1).alias("recomputed_time"),
+        F.min("tag").alias("low"), F.max("tag").alias("high"))
+    finding = (F.when(F.col("low") == 1, "missing").when(F.col("high") == 0, "extra")
+               .when(~F.col("stored_time").eqNullSafe(F.col("recomputed_time")), "different"))
+    return both.withColumn("finding", finding).where(F.col("finding").isNotNull()).select(
+        *KEYS, "finding", "stored_time", "recomputed_time",
+        (F.col("recomputed_time") - F.col("stored_time")).alias("difference"))

@@ -11,9 +11,13 @@ from __future__ import annotations
 import math
 import re
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .reshape import app_map
+
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -186,3 +190,15 @@ def recent_reports(reports: DataFrame, duration: str | int = "60 minutes",
         F.col("userId").alias("user_id"), "day", F.col("endtime").alias("end_time"),
         F.col("arrived").alias("arrival_time"), "source_file",
         F.col("data").alias("apps"))
+
+
+def reports_of_last(reports: DataFrame, as_of: datetime, minutes: int = 60) -> DataFrame:
+    """The reports that arrived in the ``minutes`` before ``as_of``, as wide rows.
+
+    The range filter on the arrival time reaches the scan.
+    """
+    since = as_of - timedelta(minutes=minutes)
+    return reports.where((F.col("arrived") >= F.lit(since)) & (F.col("arrived") < F.lit(as_of))) \
+        .select(F.lit(as_of).alias("as_of"), F.col("userId").alias("user_id"), "day",
+                F.col("endtime").alias("end_time"), F.col("arrived").alias("arrival_time"),
+                "source_file", app_map(F.col("data")).alias("apps"))

@@ -223,11 +223,11 @@ _QUARANTINED = _PARSED_LINES + """, checked AS (
   SELECT *, CASE
     WHEN state = 'blank' THEN 'blank'
     WHEN state = 'corrupt' THEN 'malformed'
-    WHEN state = 'null' OR (coalesce(json_type(line, '$.userId'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.day'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.begintime'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.endtime'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.data'), 'NULL') = 'NULL') THEN 'empty'
+    WHEN state = 'null' OR (json_type(line, '$.userId') IS NULL
+         AND json_type(line, '$.day') IS NULL
+         AND json_type(line, '$.begintime') IS NULL
+         AND json_type(line, '$.endtime') IS NULL
+         AND json_type(line, '$.data') IS NULL) THEN 'empty'
     WHEN user_id IS NULL OR day IS NULL OR begin_time IS NULL OR end_time IS NULL
          THEN 'missing_field'
     WHEN coalesce(list_bool_or(list_transform(apps, lambda a: a.package IS NULL
@@ -321,11 +321,11 @@ _REASON = """
   CASE
     WHEN state = 'blank' THEN 'blank'
     WHEN state = 'corrupt' THEN 'malformed'
-    WHEN state = 'null' OR (coalesce(json_type(line, '$.userId'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.day'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.begintime'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.endtime'), 'NULL') = 'NULL'
-         AND coalesce(json_type(line, '$.data'), 'NULL') = 'NULL') THEN 'empty'
+    WHEN state = 'null' OR (json_type(line, '$.userId') IS NULL
+         AND json_type(line, '$.day') IS NULL
+         AND json_type(line, '$.begintime') IS NULL
+         AND json_type(line, '$.endtime') IS NULL
+         AND json_type(line, '$.data') IS NULL) THEN 'empty'
     WHEN user_id IS NULL OR day IS NULL OR begin_time IS NULL OR end_time IS NULL
          THEN 'missing_field'
     WHEN coalesce(list_bool_or(list_transform(apps, lambda a: a.package IS NULL
@@ -470,3 +470,40 @@ SELECT b.package, b.day, count(*) AS users,
 FROM base b LEFT JOIN firsts f
   ON f.user_id = b.user_id AND f.package = b.package AND f.day = b.day
 GROUP BY b.package, b.day"""
+
+LAST_HOUR_REPORTS_SQL = """
+SELECT as_of, userId AS user_id, day, endtime AS end_time, arrived AS arrival_time, source_file,
+       """ + _LAST_WINS_MAP.format(l="data", p="package", v="activetime") + """ AS apps
+FROM usage_reports, (SELECT date_trunc('minute', max(arrived)) + INTERVAL 1 MINUTE AS as_of
+                     FROM usage_reports)
+WHERE arrived >= as_of - INTERVAL 60 MINUTE AND arrived < as_of"""
+
+LONG_RUNNING_USER_USAGE_SQL = USER_APP_USAGE_SLIDING_SQL.replace("FROM usage_reports", """FROM (
+  SELECT * FROM usage_reports
+  WHERE coalesce(abs(epoch_us(endtime) - epoch_us(arrived)) <= 24 * 3600000000, true)) r""")
+
+USER_DAILY_USAGE_MINUTES_CAPPED_SQL = """
+WITH app AS (
+  SELECT userId AS user_id, day, epoch_us(endtime) - epoch_us(begintime) AS span,
+         unnest(data).activetime AS active_time FROM usage_reports),
+flagged AS (
+  SELECT *, CASE WHEN span >= 0 AND active_time::HUGEINT * 1000000 > span + 10000000
+                 THEN active_time END AS high FROM app)
+SELECT user_id, day, sum(active_time)::BIGINT AS active_time,
+       coalesce(sum(high), 0)::BIGINT AS flagged_time, count(high) AS flagged_entries,
+       (sum(active_time)::BIGINT - coalesce(sum(high), 0)::BIGINT) / 60 AS minutes
+FROM flagged GROUP BY user_id, day"""
+
+RECONCILE_DAILY_TOTALS_SQL = """
+WITH stored AS (""" + COMPACT_CHANGELOG_SQL + """),
+found AS (""" + USER_APP_USAGE_DAILY_SQL + """),
+both_sides AS (
+  SELECT coalesce(s.user_id, f.user_id) AS user_id, coalesce(s.day, f.day) AS day,
+         coalesce(s.package, f.package) AS package,
+         CASE WHEN s.k IS NULL THEN 'missing' WHEN f.k IS NULL THEN 'extra'
+              WHEN s.active_time IS DISTINCT FROM f.active_time THEN 'different' END AS finding,
+         s.active_time AS stored_time, f.active_time AS recomputed_time
+  FROM (SELECT *, 1 AS k FROM stored) s FULL JOIN (SELECT *, 1 AS k FROM found) f
+    ON s.user_id IS NOT DISTINCT FROM f.user_id AND s.day IS NOT DISTINCT FROM f.day
+   AND s.package IS NOT DISTINCT FROM f.package)
+SELECT *, recomputed_time - stored_time AS difference FROM both_sides WHERE finding IS NOT NULL"""

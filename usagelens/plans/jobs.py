@@ -11,6 +11,8 @@ returns the streaming query. ``read_*`` functions read a job's output back as a
 | ``app_usage_monitor`` | log files | per app; 5 min / 1 min | complete | upserted table |
 | ``day_usage_snapshots`` | one day's log files | per day, app; 60 min / 1 min | complete | snapshots |
 | ``user_trailing_hour_updates`` | topic ``behavior`` | per user, day, app; 60 min / 2 min | update | change log |
+| ``long_running_user_usage`` | reports | per user, day, app; 2 min / 1 min, bounded state | update | change log, reports set aside |
+| ``report_cells`` | topic ``behavior`` | none | append | cells by batch |
 | ``topic_payload_echo`` | topic ``behavior`` | none | append | console |
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from .. import tables_io
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
 from ..operators.windows import window_of
@@ -56,8 +59,7 @@ def hourly_report_archive(records: DataFrame, out: str, quarantine: str, checkpo
                 reshape.app_map(F.col("apps"), "package", "active_time").alias("apps"))
             archived = rows.select(F.col("w.start").alias("window_start"),
                                    F.col("w.end").alias("window_end"), *rows.columns[1:])
-            (archived.write.mode("overwrite").partitionBy("day")
-             .parquet(f"{out.rstrip('/')}/batch_id={batch_id}"))
+            tables_io.write_partitions(archived, f"{out.rstrip('/')}/batch_id={batch_id}", ["day"])
             (batch.where(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", "reason")
              .write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}"))
@@ -69,10 +71,17 @@ def hourly_report_archive(records: DataFrame, out: str, quarantine: str, checkpo
 
 
 def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
-                             trigger: Trigger = None) -> StreamingQuery:
-    """Log lines -> per user, day and app 2-minute sliding totals -> change log (update)."""
+                             trigger: Trigger = None,
+                             watermark: str | None = None) -> StreamingQuery:
+    """Log lines -> per user, day and app 2-minute sliding totals -> change log (update).
+
+    ``watermark`` (such as ``"48 hours"``) drops the state of windows that ended that long before
+    the latest end time seen. One report dated far ahead would close all windows, so set such
+    reports aside first; ``long_running_user_usage`` does both.
+    """
     parsed = decoding.parse_reports_lenient(lines)
-    totals = usage.user_app_usage_sliding(reshape.usage_from_parsed(parsed))
+    totals = usage.user_app_usage_sliding(
+        aggregates.with_watermark(reshape.usage_from_parsed(parsed), watermark))
     return _run(totals, "user_daily_usage_updates", checkpoint, trigger, output_mode="update",
                 write_batch=sinks.changelog_writer(out))
 
@@ -82,13 +91,13 @@ def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
     """Log lines -> per app 5-minute sliding totals, complete each batch -> upserted table.
 
     The stream keeps per-app minute panes as state; each batch expands the whole pane table
-    into windows and writes it under its batch id, read back as the latest row per key.
+    into windows and replaces the current table, which holds one row per window and app.
     """
     parsed = decoding.parse_reports_lenient(lines)
     keys = ["package"]
     panes = aggregates.complete_pane_sums(reshape.usage_from_parsed(parsed), keys,
                                           "5 minutes", "1 minute")
-    write = aggregates.sliding_snapshot_writer(sinks.changelog_writer(out), keys,
+    write = aggregates.sliding_snapshot_writer(sinks.current_table_writer(out), keys,
                                                "5 minutes", "1 minute")
     return _run(panes, "app_usage_monitor", checkpoint, trigger, output_mode="complete",
                 write_batch=write)
@@ -112,37 +121,53 @@ def day_usage_snapshots(lines: DataFrame, day: str, out: str, checkpoint: str,
 
 
 def user_trailing_hour_updates(records: DataFrame, out: str, checkpoint: str,
-                               trigger: Trigger = None) -> StreamingQuery:
+                               trigger: Trigger = None,
+                             watermark: str | None = None) -> StreamingQuery:
     """Topic records -> per user, day and app trailing-hour totals every 2 minutes ->
-    change log (update)."""
+    change log (update). See ``user_daily_usage_updates`` for ``watermark``."""
     reports = decoding.topic_reports(records, keep=())
-    totals = usage.user_app_usage_trailing_hour(reshape.usage_from_parsed(reports))
+    totals = usage.user_app_usage_trailing_hour(
+        aggregates.with_watermark(reshape.usage_from_parsed(reports), watermark))
     return _run(totals, "user_trailing_hour_updates", checkpoint, trigger,
                 output_mode="update", write_batch=sinks.changelog_writer(out))
 
 
-def topic_payload_echo(records: DataFrame, checkpoint: str, trigger: Trigger = None,
-                       rows: int = 20, record_to: str | None = None) -> StreamingQuery:
-    """Print each batch of topic records as a table of their text values.
-
-    With ``record_to``, the printed batches are also stored under their batch ids.
-    """
+def topic_payload_echo(records: DataFrame, printed: str, checkpoint: str,
+                       trigger: Trigger = None) -> StreamingQuery:
+    """Print each batch of topic records as their text values, and record them under ``printed``."""
     text = records.select("topic", "partition", "offset",
                           D.payload_text(F.col("value")).alias("value"))
+    return console(text, printed, checkpoint, "topic_payload_echo", trigger=trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------------------------------------------\nBatch: {batch_id}\n"
-              "-------------------------------------------")
-        batch.show(rows, truncate=False)
-        if record_to:
-            batch.write.mode("overwrite").parquet(f"{record_to.rstrip('/')}/batch_id={batch_id}")
 
-    return _run(text, "topic_payload_echo", checkpoint, trigger, output_mode="append",
-                write_batch=write)
+def console(df: DataFrame, printed: str, checkpoint: str, name: str, mode: str = "append",
+            trigger: Trigger = None) -> StreamingQuery:
+    """Print every row of each batch of a stream, and record the rows under ``printed``."""
+    return _run(df, name, checkpoint, trigger, output_mode=mode,
+                write_batch=sinks.print_writer(printed))
+
+
+def long_running_user_usage(reports: DataFrame, out: str, aside: str, checkpoint: str,
+                            hours: int = 24, trigger: Trigger = None) -> StreamingQuery:
+    """Per user, day and app 2-minute totals that can run for months -> change log (update).
+
+    Reports that end more than ``hours`` before or after their arrival are written to ``aside``
+    and counted nowhere. The others arrive in order, so an end time can lie at most twice that
+    behind the latest one seen: state is dropped then, and no counted report comes too late.
+    """
+    away = F.abs(F.unix_micros("endtime") - F.unix_micros("arrived"))
+    far = F.coalesce(away > hours * 3_600_000_000, F.lit(False))
+    keep = reports.where(~far)
+    totals = usage.user_app_usage_sliding(
+        aggregates.with_watermark(reshape.flatten_usage(keep), f"{2 * hours} hours"))
+    _run(reports.where(far), "reports_set_aside", f"{checkpoint}/aside", trigger,
+         output_mode="append", write_batch=sinks.changelog_writer(aside))
+    return _run(totals, "long_running_user_usage", f"{checkpoint}/totals", trigger,
+                output_mode="update", write_batch=sinks.changelog_writer(out))
 
 
-def console(df: DataFrame, checkpoint: str, name: str, rows: int = 20,
-            mode: str = "append", trigger: Trigger = None) -> StreamingQuery:
-    """Print each batch of a stream with Spark's console sink."""
-    return _run(df, name, checkpoint, trigger, output_mode=mode, sink_format="console",
-                options={"numRows": str(rows), "truncate": "false"})
+def report_cells(records: DataFrame, out: str, checkpoint: str,
+                 trigger: Trigger = None) -> StreamingQuery:
+    """Topic records -> cells of a wide-column store, one for the user and one per app."""
+    return _run(decoding.report_cells(records), "report_cells", checkpoint, trigger,
+                output_mode="append", write_batch=sinks.changelog_writer(out))

@@ -9,6 +9,8 @@ result read back from it.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,12 +261,17 @@ def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return decoding.log_file_quality(_lines(spark, folder))
 
 
+def _by_day(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table partitioned by day label, and read it back."""
+    path = run_folder(spark, name)
+    tables_io.write_partitions(rows, path, ["day"])
+    return tables_io.read_partitions(spark, path, rows.schema).select(*rows.columns)
+
+
 def report_log_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """All log lines as flat usage rows, written partitioned by day label and read back."""
     rows = decoding.backfill_rows(_lines(spark, folder))
-    path = run_folder(spark, "backfill")
-    tables_io.write_partitions(rows, path, ["day"])
-    return tables_io.read_partitions(spark, path, rows.schema).select(*rows.columns)
+    return _by_day(spark, rows, "backfill")
 
 
 # --- topic records ------------------------------------------------------------------------
@@ -369,6 +376,13 @@ def _snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return sinks.read_snapshot(spark, path, schema).select(*schema.names)
 
 
+def _current(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The current version of an upserted table; empty when the job wrote no batch."""
+    if not tables_io.exists(spark, path):
+        return _empty(spark, schema)
+    return tables_io.read_current(spark, path).select(*schema.names)
+
+
 def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str],
                mode: str = "update") -> DataFrame:
     root = run_folder(spark, name)
@@ -390,8 +404,10 @@ def _file_sink(spark: SparkSession, rows: DataFrame, name: str, mode: str = "app
                partition_by: list[str] | None = None) -> DataFrame:
     root = run_folder(spark, name)
     out = f"{root}/table"
-    runner.run_until_drained(rows, name, f"{root}/checkpoint", output_mode=mode,
-                             sink_format="parquet", path=out, partition_by=partition_by)
+    by = partition_by or []
+    runner.run_until_drained(tables_io.with_partitions(rows, by), name, f"{root}/checkpoint",
+                             output_mode=mode, sink_format="parquet", path=out,
+                             partition_by=[tables_io.partition_column(c) for c in by])
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
@@ -461,29 +477,40 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-app 5-minute sliding totals streamed into an upserted table (latest row per key)."""
-    return _changelog(spark, usage.app_usage_sliding(_stream_usage(spark, folder)),
-                      "sink_upsert", ["window_start", "package"])
+    """Per-app 5-minute sliding totals streamed into a table with one current row per key."""
+    rows = _stream_usage(spark, folder)
+    root = run_folder(spark, "sink_upsert")
+    panes = aggregates.complete_pane_sums(rows, ["package"], "5 minutes", "1 minute")
+    write = aggregates.sliding_snapshot_writer(sinks.current_table_writer(f"{root}/table"),
+                                               ["package"], "5 minutes", "1 minute")
+    runner.run_until_drained(panes, "sink_upsert", f"{root}/checkpoint", output_mode="complete",
+                             write_batch=write)
+    return _current(spark, f"{root}/table", usage.app_usage_sliding(rows).schema)
 
 
 def sink_console(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records printed batch by batch as text; returns the rows that were printed."""
     records = topic_source.records_from_table(spark, folder, stream=True)
     root = run_folder(spark, "sink_console")
-    jobs.console(decoding.payload_text(records), f"{root}/checkpoint", "sink_console")
-    return decoding.payload_text(topic_source.records_from_table(spark, folder))
+    text = decoding.payload_text(records)
+    jobs.console(text, f"{root}/printed", f"{root}/checkpoint", "sink_console")
+    return _printed(spark, f"{root}/printed", text.schema)
+
+
+def _printed(spark: SparkSession, path: str, schema) -> DataFrame:
+    if not tables_io.exists(spark, path):
+        return _empty(spark, schema)
+    return sinks.read_changelog(spark, path, schema).select(*schema.names)
 
 
 def sink_row_callback(spark: SparkSession, folder: str) -> DataFrame:
     """Each usage row handed to a per-row callback that stores it; returns what it stored."""
     rows = _stream_usage(spark, folder)
     root = run_folder(spark, "sink_row_callback")
-    store = f"{root}/store"
-    (stores.as_json_rows(rows).writeStream.queryName("sink_row_callback")
-     .option("checkpointLocation", f"{root}/checkpoint")
-     .foreach(stores.FolderRowWriter(store)).trigger(availableNow=True).start()
-     .awaitTermination())
-    return stores.read_store(spark, store, rows.schema).select(*rows.columns)
+    writer = sinks.row_callback(stores.FolderRowWriter(f"{root}/store"))
+    runner.run_until_drained(stores.as_json_rows(rows), "sink_row_callback",
+                             f"{root}/checkpoint", output_mode="append", write_batch=writer)
+    return stores.read_store(spark, f"{root}/store", rows.schema).select(*rows.columns)
 
 
 def sink_partition_callback(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,7 +518,7 @@ def sink_partition_callback(spark: SparkSession, folder: str) -> DataFrame:
     rows = reshape.report_wide_row(_stream_reports(spark, folder))
     root = run_folder(spark, "sink_partition_callback")
     store = stores.FolderStore(f"{root}/store")
-    writer = sinks.partition_callback(store.connect, store.send, store.close)
+    writer = sinks.partition_callback(store.connect, store.send, store.close, store.publish)
     runner.run_until_drained(stores.as_json_rows(rows), "sink_partition_callback",
                              f"{root}/checkpoint", output_mode="append", write_batch=writer)
     return stores.read_store(spark, store.root, rows.schema).select(*rows.columns)
@@ -515,8 +542,8 @@ def hourly_report_archive(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["window_start", "window_end", "topic", "partition", "offset", "user_id", "day",
             "end_time", "apps"]
     schema = ("window_start timestamp, window_end timestamp, topic string, partition int, "
-              "offset bigint, user_id string, end_time timestamp, "
-              "apps map<string,bigint>, batch_id bigint, day string")
+              "offset bigint, user_id string, day string, end_time timestamp, "
+              "apps map<string,bigint>")
     if not tables_io.exists(spark, f"{root}/archive"):
         return _empty(spark, schema).select(*cols)
     return spark.read.schema(schema).parquet(f"{root}/archive").select(*cols)
@@ -533,13 +560,13 @@ def user_daily_usage_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Log files streamed into per-app 5-minute sliding totals, via an upserted table."""
+    """Log files streamed into per-app 5-minute sliding totals, one current row per key."""
     root = run_folder(spark, "app_usage_monitor")
     lines = _stream_lines(spark, folder)
     jobs.app_usage_monitor(lines, f"{root}/table", f"{root}/checkpoint")
     schema = usage.app_usage_sliding(
         reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
-    return _replay(spark, f"{root}/table", schema, ["window_start", "package"])
+    return _current(spark, f"{root}/table", schema)
 
 
 def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
@@ -565,10 +592,9 @@ def user_trailing_hour_updates(spark: SparkSession, folder: str) -> DataFrame:
 def topic_payload_echo(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of topic ``behavior`` printed as text per batch; returns what was printed."""
     root = run_folder(spark, "topic_payload_echo")
-    jobs.topic_payload_echo(_stream_behavior(spark, folder), f"{root}/checkpoint",
-                            record_to=f"{root}/printed")
-    return (spark.read.schema("topic string, partition int, offset bigint, value string")
-            .parquet(f"{root}/printed").select("topic", "partition", "offset", "value"))
+    records = _stream_behavior(spark, folder)
+    jobs.topic_payload_echo(records, f"{root}/printed", f"{root}/checkpoint")
+    return _printed(spark, f"{root}/printed", decoding.payload_text(records).schema)
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -592,7 +618,7 @@ def read_topic_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_app_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Users in four segments by how their active time splits over the top 20 apps."""
-    return segments.user_app_profile_clusters(_usage(spark, folder), k=4, n_apps=20)
+    return segments.user_app_profile_clusters(_usage(spark, folder), k=4)
 
 
 def app_retention_next_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -608,3 +634,54 @@ def app_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
 def app_new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per app and day label: its users and how many of them used it for the first time."""
     return analytics.app_new_users_daily(_usage(spark, folder))
+
+
+def last_hour_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports of the last hour before the first whole minute after all arrivals."""
+    reports = _reports(spark, folder)
+    last = reports.agg(F.date_trunc("minute", F.max("arrived")).alias("m")).first()["m"]
+    moment = (last or datetime(1970, 1, 1)) + timedelta(minutes=1)
+    return windows.reports_of_last(reports, moment)
+
+
+def long_running_user_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user 2-minute totals from a job with bounded state, without misdated reports."""
+    root = run_folder(spark, "long_running_user_usage")
+    reports = _stream_reports(spark, folder)
+    jobs.long_running_user_usage(reports, f"{root}/changelog", f"{root}/aside",
+                                 f"{root}/checkpoint")
+    schema = usage.user_app_usage_sliding(reshape.flatten_usage(reports)).schema
+    return _replay(spark, f"{root}/changelog", schema, SLIDING_KEYS)
+
+
+def report_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid reports of topic ``behavior`` streamed into cells for their user and apps."""
+    root = run_folder(spark, "report_cells")
+    records = _stream_behavior(spark, folder)
+    jobs.report_cells(records, f"{root}/cells", f"{root}/checkpoint")
+    return _printed(spark, f"{root}/cells", decoding.report_cells(records).schema)
+
+
+def clean_report_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines and topic messages loaded into one table of valid reports by day; invalid ones
+    go to a quarantine table with their reason."""
+    root = run_folder(spark, "clean_report_load")
+    decoding.checked_sources(_lines(spark, folder), topic.dedup_redelivered(
+        _records(spark, folder))).write.parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    ids = ["source", "file_name", "line_no", "topic", "partition", "offset", "arrival_time"]
+    checked.where("reason is not null").select(*ids, "reason") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    return _by_day(spark, decoding.valid_reports(checked, ids).drop("corrupt_record"),
+                   "clean_reports")
+
+
+def reconcile_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, days and apps on which stored totals differ from those of the reports."""
+    stored = totals_store.compact_changelog(read_table(spark, folder, "daily_usage_store"))
+    return totals_store.reconcile(stored, usage.user_app_usage_daily(_usage(spark, folder)))
+
+
+def user_daily_usage_minutes_capped(spark: SparkSession, folder: str) -> DataFrame:
+    """Active minutes per user and day label, without values too large for their report."""
+    return quality.daily_minutes_with_flags(_reports(spark, folder))

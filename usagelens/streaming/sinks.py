@@ -83,7 +83,8 @@ class RowCallback:
     """User code called once per row, with hooks around each partition of each batch.
 
     Subclass and override ``open`` (return False to skip the partition), ``process`` and
-    ``close``, which is called even when processing fails, with the error.
+    ``close``, which is called even when processing fails, with the error. ``receipt`` may name
+    what a partition has stored, and ``publish`` gets the receipts of a whole batch.
     """
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
@@ -95,23 +96,87 @@ class RowCallback:
     def close(self, error: BaseException | None) -> None:
         pass
 
+    def receipt(self) -> str | None:
+        return None
+
+    def publish(self, batch_id: int, receipts: list[str]) -> None:
+        pass
+
+
+def row_callback(callback: RowCallback) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that hands every row of a batch to ``callback``."""
+    def connect(batch_id: int, partition_id: int) -> RowCallback | None:
+        return callback if callback.open(partition_id, batch_id) else None
+
+    def send(conn: RowCallback | None, rows: Iterable[Row]) -> str | None:
+        if conn is None:
+            return None
+        try:
+            for row in rows:
+                conn.process(row)
+        except BaseException as error:
+            conn.close(error)
+            raise
+        conn.close(None)
+        return conn.receipt()
+
+    return partition_callback(connect, send, lambda conn: None, callback.publish)
+
 
 def partition_callback(connect: Callable[[int, int], object],
-                       send: Callable[[object, Iterable[Row]], None],
-                       close: Callable[[object], None]) -> Callable[[DataFrame, int], None]:
+                       send: Callable[[object, Iterable[Row]], str | None],
+                       close: Callable[[object], None],
+                       publish: Callable[[int, list[str]], None] | None = None
+                       ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that opens one connection per partition of each batch.
 
     ``connect(batch_id, partition_id)`` opens it, ``send(conn, rows)`` gets all of the
-    partition's rows, and ``close(conn)`` always runs, also on error. A store that keys what
-    it writes by batch and partition makes a retried batch replace its rows.
+    partition's rows, and ``close(conn)`` always runs, also on error. ``send`` may return a
+    receipt, a short name of what it stored; after the whole batch, ``publish(batch_id,
+    receipts)`` gets one from each partition's successful task. A store that shows only what was
+    published last for a batch holds a retried batch once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        def per_partition(rows: Iterable[Row]) -> None:
-            from pyspark import TaskContext
-            conn = connect(batch_id, TaskContext.get().partitionId())
+        def per_partition(partition_id: int, rows: Iterable[Row]) -> Iterable[str]:
+            conn = connect(batch_id, partition_id)
             try:
-                send(conn, rows)
+                receipt = send(conn, rows)
             finally:
                 close(conn)
-        batch.foreachPartition(per_partition)
+            return [] if receipt is None else [receipt]
+        receipts = batch.rdd.mapPartitionsWithIndex(per_partition).collect()
+        if publish:
+            publish(batch_id, receipts)
+    return write
+
+
+def print_writer(path: str, printed: Callable[[str], None] = print
+                 ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that prints every row of a batch and records the rows.
+
+    The tasks print their own partitions, so a batch of any size never goes through the driver;
+    on a cluster the rows are in the executors' output. What was printed is stored under
+    ``path`` by batch id.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder, names = _batch_folder(path, batch_id), batch.columns
+
+        def show(rows: Iterable[Row]) -> None:
+            printed(f"-- batch {batch_id}: {' | '.join(names)}")
+            for row in rows:
+                printed(" | ".join(str(value) for value in row))
+
+        batch.write.mode("overwrite").parquet(folder)
+        batch.sparkSession.read.schema(batch.schema).parquet(folder).foreachPartition(show)
+    return write
+
+
+def current_table_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer for complete mode that replaces a table with each batch.
+
+    Each batch is one version, numbered by its batch id, and ``tables_io.read_current`` reads the
+    newest finished one: one row per key, without any reduction. A retry writes its version again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={batch_id}")
     return write

@@ -1,9 +1,10 @@
 """A folder standing in for an external store that callbacks write to.
 
-Each connection writes one JSON-lines file for one batch and partition, under
-``batch_id=<n>/``. The file is written under a hidden temporary name and renamed when the
-connection closes cleanly, so readers never see half a file, and a retried batch replaces
-its own files instead of adding copies. Rows are handed over already rendered as JSON by
+Each connection writes one JSON-lines file under a name of its own in ``files/``. When all
+partitions of a batch are done, the batch's list of files is published as one small file under
+``batches/batch_id=<n>/``, and only published files are read. A retried batch replaces that
+list, so its rows are stored once however many partitions either attempt had, and what a failed
+or speculative task has left is never seen. Rows are handed over already rendered as JSON by
 Spark (``to_json``), so they read back with exactly their types. Any file system that
 ``pyarrow.fs`` reaches works (local, HDFS, S3, GCS).
 """
@@ -11,12 +12,13 @@ Spark (``to_json``), so they read back with exactly their types. Any file system
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from .sinks import RowCallback
 
@@ -32,56 +34,55 @@ def as_json_rows(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns)).alias(JSON))
 
 
+def _open(path: str):
+    import pyarrow.fs as pafs
+    fs, base = pafs.FileSystem.from_uri(path)
+    fs.create_dir(base.rpartition("/")[0], recursive=True)
+    return fs.open_output_stream(base)
+
+
 class _File:
-    def __init__(self, root: str, batch_id: int, partition_id: int):
-        import pyarrow.fs as pafs
-        self.fs, base = pafs.FileSystem.from_uri(root.rstrip("/"))
-        folder = f"{base}/batch_id={batch_id}"
-        self.fs.create_dir(folder, recursive=True)
-        self.final = f"{folder}/part-{partition_id:05d}.jsonl"
-        self.temp = f"{folder}/.part-{partition_id:05d}.jsonl.tmp"
-        self.out = self.fs.open_output_stream(self.temp)
+    def __init__(self, root: str):
+        self.name = f"{uuid.uuid4().hex}.jsonl"
+        self.out = _open(f"{root}/files/{self.name}")
 
     def write(self, text: str) -> None:
         self.out.write((text + "\n").encode("utf-8"))
 
-    def finish(self, ok: bool) -> None:
-        self.out.close()
-        if ok:
-            self.fs.move(self.temp, self.final)
-        else:
-            self.fs.delete_file(self.temp)
-
 
 class FolderStore:
-    """Connect / send / close functions for ``sinks.partition_callback``."""
+    """Connect / send / close / publish functions for ``sinks.partition_callback``."""
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = root.rstrip("/")
 
     def connect(self, batch_id: int, partition_id: int) -> _File:
-        return _File(self.root, batch_id, partition_id)
+        return _File(self.root)
 
     @staticmethod
-    def send(conn: _File, rows: Iterable[Row]) -> None:
+    def send(conn: _File, rows: Iterable[Row]) -> str:
         for row in rows:
             conn.write(row[JSON])
-        conn.ok = True
+        return conn.name
 
     @staticmethod
     def close(conn: _File) -> None:
-        conn.finish(getattr(conn, "ok", False))
+        conn.out.close()
+
+    def publish(self, batch_id: int, names: list[str]) -> None:
+        with _open(f"{self.root}/batches/batch_id={batch_id}/files.txt") as out:
+            out.write("\n".join(names).encode())
 
 
 class FolderRowWriter(RowCallback):
     """A per-row callback that stores each row in the folder store."""
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = root.rstrip("/")
         self.file = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.file = _File(self.root, epoch_id, partition_id)
+        self.file = _File(self.root)
         return True
 
     def process(self, row: Row) -> None:
@@ -89,10 +90,20 @@ class FolderRowWriter(RowCallback):
 
     def close(self, error: BaseException | None) -> None:
         if self.file is not None:
-            self.file.finish(error is None)
+            self.file.out.close()
+
+    def receipt(self) -> str:
+        return self.file.name
+
+    def publish(self, batch_id: int, names: list[str]) -> None:
+        FolderStore(self.root).publish(batch_id, names)
 
 
 def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Everything stored under ``root``, typed by ``schema``, with its ``batch_id``."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    return spark.read.schema(full).json(root)
+    """Everything published under ``root``, typed by ``schema``, with its ``batch_id``."""
+    root = root.rstrip("/")
+    published = spark.read.schema("value string, batch_id bigint").text(f"{root}/batches")
+    rows = spark.read.schema(schema).json(f"{root}/files") \
+        .select("*", F.col("_metadata.file_name").alias("_file"))
+    return rows.join(published.withColumnRenamed("value", "_file"), "_file") \
+        .select(*schema.names, "batch_id")

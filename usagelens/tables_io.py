@@ -24,18 +24,31 @@ def write_partitions(df: DataFrame, path: str, by: Sequence[str],
                      max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    A null partition value goes to its own partition and reads back as null. Files hold at
-    most ``max_records_per_file`` rows, so a large partition is written as many files.
+    Folders are named by copies of the columns (``part_<name>``), and the files keep the columns
+    themselves, so every value reads back exactly, an empty text too. A null partition value
+    has a partition that it shares with the empty text. Rows are first brought together by
+    partition, where adaptive execution splits large partitions and merges small ones; files
+    hold at most ``max_records_per_file`` rows.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    copies = [partition_column(c) for c in by]
+    (with_partitions(df, by).hint("rebalance", *copies)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*by).parquet(path))
+     .partitionBy(*copies).parquet(path))
+
+
+def partition_column(name: str) -> str:
+    return f"part_{name}"
+
+
+def with_partitions(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` with a copy of each column in ``by`` to name folders by."""
+    return df.withColumns({partition_column(c): df[c] for c in by})
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned table with its declared schema, so partition values keep their type
-    (a ``yyyy-MM-dd`` label stays text)."""
-    return spark.read.schema(schema).parquet(path)
+    """The columns of ``schema`` from a partitioned table, as they were written."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _fs(spark: SparkSession, path: str):
