@@ -11,7 +11,7 @@ from .conftest import data_root
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "MapInArrow")
 # Queries that run a stream, or fit a model, before returning their result.
-NOT_PLAIN = {"stream_complete", "stream_update", "stream_late_data", "watermarked_usage",
+NOT_PLAIN = {"heavy_use_alerts", "stream_complete", "stream_update", "stream_late_data", "watermarked_usage",
              "continuous_job_runner", "sink_changelog", "sink_snapshots", "sink_upsert",
              "sink_console", "sink_row_callback", "sink_partition_callback",
              "sink_report_archive", "hourly_report_archive", "user_daily_usage_updates",

@@ -14,8 +14,9 @@ MAPS = "* REPLACE (list_sort(map_entries(apps)) AS apps)"
 @pytest.mark.parametrize("query,sql,projection", [
     (Q.last_hour_reports, X.LAST_HOUR_REPORTS_SQL, MAPS),
     (Q.user_daily_usage_minutes_capped, X.USER_DAILY_USAGE_MINUTES_CAPPED_SQL, "*"),
+    (Q.app_recommendations, X.APP_RECOMMENDATIONS_SQL, "*"),
     (Q.reconcile_daily_totals, X.RECONCILE_DAILY_TOTALS_SQL, "*")],
-    ids=["last_hour", "minutes", "reconcile"])
+    ids=["last_hour", "minutes", "recommendations", "reconcile"])
 def test_matches_sql(spark, tables, scratch, query, sql, projection):
     assert_same(query(spark, tables), sql, tables, scratch, projection)
 

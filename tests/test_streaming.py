@@ -38,6 +38,7 @@ CASES = [
     ("sink_console", Q.sink_console, X.PAYLOAD_TEXT_SQL, "*"),
     ("read_topic", Q.read_topic, X.READ_TOPIC_SQL, "*"),
     ("read_topic_latest", Q.read_topic_latest, X.READ_TOPIC_LATEST_SQL, "*"),
+    ("heavy_use_alerts", Q.heavy_use_alerts, X.HEAVY_USE_ALERTS_SQL, "*"),
     ("long_running_user_usage", Q.long_running_user_usage, X.LONG_RUNNING_USER_USAGE_SQL, "*"),
     ("continuous_job_runner", Q.continuous_job_runner, X.CONTINUOUS_JOB_RUNNER_SQL, "*"),
 ]
@@ -73,8 +74,8 @@ def test_final_result_matches_sql(spark, tables, scratch, name, query, sql, proj
     assert assert_same(query(spark, tables), sql, tables, scratch, projection) >= 0
 
 
-@pytest.mark.parametrize("name,query,sql,projection", CASES[:6] + CASES[10:14],
-                         ids=[c[0] for c in CASES[:6] + CASES[10:14]])
+@pytest.mark.parametrize("name,query,sql,projection", CASES[:6] + CASES[10:14] + CASES[-3:],
+                         ids=[c[0] for c in CASES[:6] + CASES[10:14] + CASES[-3:]])
 def test_many_batches_give_the_same_result(spark, split, scratch, name, query, sql,
                                            projection):
     spark.conf.set(MAX_FILES_CONF, "1")

@@ -287,3 +287,22 @@ def app_new_users_daily(usage: DataFrame) -> DataFrame:
     return (users.join(first, ["package", "day"], "left")
             .select("package", "day", "users",
                     F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users")))
+
+
+def app_recommendations(usage: DataFrame, before: str, n: int = 10) -> DataFrame:
+    """Per user, the ``n`` most widely used apps that are new to them, best first.
+
+    Apps are ranked by their users on days before the label ``before``. An app that a user lacks
+    and that belongs to their best ``n`` has at most ``n`` plus the number of their own apps in
+    front of it, so each user's list comes from the places of their own apps alone, and users
+    are never paired with all apps.
+    """
+    past = usage.where(F.col("user_id").isNotNull() & F.col("package").isNotNull()
+                       & (F.col("day") < before)).select("user_id", "package").distinct()
+    ranked = past.groupBy("package").agg(F.count("*").alias("users")).withColumn(
+        "place", F.row_number().over(Window.orderBy(F.desc("users"), "package"))) \
+        .select("package", "place")
+    own = past.join(ranked, "package").groupBy("user_id").agg(F.collect_list("place").alias("own"))
+    new = F.slice(F.array_except(F.sequence(F.lit(1), F.size("own") + n), "own"), 1, n)
+    return own.select("user_id", F.posexplode(new).alias("rank", "place")) \
+        .join(ranked, "place").select("user_id", (F.col("rank") + 1).alias("rank"), "package")

@@ -507,3 +507,30 @@ both_sides AS (
     ON s.user_id IS NOT DISTINCT FROM f.user_id AND s.day IS NOT DISTINCT FROM f.day
    AND s.package IS NOT DISTINCT FROM f.package)
 SELECT *, recomputed_time - stored_time AS difference FROM both_sides WHERE finding IS NOT NULL"""
+
+HEAVY_USE_ALERTS_SQL = _PARSED_LINES + """, line_time AS (
+  SELECT user_id, day, file_name, line_no, modified,
+         coalesce(list_sum(list_transform(apps, lambda a: a.active_time)), 0) AS t
+  FROM parsed WHERE user_id IS NOT NULL),
+running AS (
+  SELECT *, sum(t) OVER (PARTITION BY user_id, day ORDER BY modified, file_name, line_no
+                         ROWS UNBOUNDED PRECEDING)::BIGINT AS active_time
+  FROM line_time),
+beyond AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, day
+                               ORDER BY modified, file_name, line_no) AS r
+  FROM running WHERE active_time > 14400)
+SELECT user_id, day, file_name, line_no, modified AS arrival_time, active_time
+FROM beyond WHERE r = 1"""
+
+APP_RECOMMENDATIONS_SQL = USAGE_ROWS_CTE + """, past AS (
+  SELECT DISTINCT user_id, package FROM usage
+  WHERE user_id IS NOT NULL AND package IS NOT NULL AND day < '2025-03-24'),
+ranked AS (SELECT package, count(*) AS users FROM past GROUP BY package),
+fresh AS (
+  SELECT u.user_id, r.package,
+         row_number() OVER (PARTITION BY u.user_id ORDER BY r.users DESC, r.package)::INTEGER
+           AS "rank"
+  FROM (SELECT DISTINCT user_id FROM past) u CROSS JOIN ranked r
+  WHERE NOT EXISTS (SELECT 1 FROM past p WHERE p.user_id = u.user_id AND p.package = r.package))
+SELECT user_id, "rank", package FROM fresh WHERE "rank" <= 10"""

@@ -12,6 +12,7 @@ returns the streaming query. ``read_*`` functions read a job's output back as a
 | ``day_usage_snapshots`` | one day's log files | per day, app; 60 min / 1 min | complete | snapshots |
 | ``user_trailing_hour_updates`` | topic ``behavior`` | per user, day, app; 60 min / 2 min | update | change log |
 | ``long_running_user_usage`` | reports | per user, day, app; 2 min / 1 min, bounded state | update | change log, reports set aside |
+| ``heavy_use_alerts`` | log files | running time per user and day | append | alerts by batch |
 | ``report_cells`` | topic ``behavior`` | none | append | cells by batch |
 | ``topic_payload_echo`` | topic ``behavior`` | none | append | console |
 """
@@ -26,7 +27,7 @@ from .. import tables_io
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
 from ..operators.windows import window_of
-from ..streaming import aggregates, runner, sinks
+from ..streaming import aggregates, alerts, runner, sinks
 
 Trigger = str | None
 
@@ -171,3 +172,10 @@ def report_cells(records: DataFrame, out: str, checkpoint: str,
     """Topic records -> cells of a wide-column store, one for the user and one per app."""
     return _run(decoding.report_cells(records), "report_cells", checkpoint, trigger,
                 output_mode="append", write_batch=sinks.changelog_writer(out))
+
+
+def heavy_use_alerts(lines: DataFrame, out: str, totals: str, checkpoint: str,
+                     limit: int = 14_400, trigger: Trigger = None) -> StreamingQuery:
+    """Log lines -> one alert per user and day label whose running time passes ``limit``."""
+    return _run(decoding.read_reports(lines), "heavy_use_alerts", checkpoint, trigger,
+                output_mode="append", write_batch=alerts.alert_writer(out, totals, limit))

@@ -21,7 +21,7 @@ from ..operators import (analytics, decoding, quality, reshape, segments, topic,
 from ..session import run_folder
 from ..sources import topic as topic_source
 from ..sources.tables import read_table, spread, stream_table
-from ..streaming import aggregates, runner, sinks, stores
+from ..streaming import aggregates, alerts, runner, sinks, stores
 from . import jobs
 
 
@@ -494,10 +494,11 @@ def sink_console(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "sink_console")
     text = decoding.payload_text(records)
     jobs.console(text, f"{root}/printed", f"{root}/checkpoint", "sink_console")
-    return _printed(spark, f"{root}/printed", text.schema)
+    return _logged(spark, f"{root}/printed", text.schema)
 
 
-def _printed(spark: SparkSession, path: str, schema) -> DataFrame:
+def _logged(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows that a job has stored by batch; empty when it wrote no batch."""
     if not tables_io.exists(spark, path):
         return _empty(spark, schema)
     return sinks.read_changelog(spark, path, schema).select(*schema.names)
@@ -594,7 +595,7 @@ def topic_payload_echo(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "topic_payload_echo")
     records = _stream_behavior(spark, folder)
     jobs.topic_payload_echo(records, f"{root}/printed", f"{root}/checkpoint")
-    return _printed(spark, f"{root}/printed", decoding.payload_text(records).schema)
+    return _logged(spark, f"{root}/printed", decoding.payload_text(records).schema)
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -659,7 +660,7 @@ def report_cells(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "report_cells")
     records = _stream_behavior(spark, folder)
     jobs.report_cells(records, f"{root}/cells", f"{root}/checkpoint")
-    return _printed(spark, f"{root}/cells", decoding.report_cells(records).schema)
+    return _logged(spark, f"{root}/cells", decoding.report_cells(records).schema)
 
 
 def clean_report_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -685,3 +686,16 @@ def reconcile_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def user_daily_usage_minutes_capped(spark: SparkSession, folder: str) -> DataFrame:
     """Active minutes per user and day label, without values too large for their report."""
     return quality.daily_minutes_with_flags(_reports(spark, folder))
+
+
+def heavy_use_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose running time of a day label passed four hours, at the line where it did."""
+    root = run_folder(spark, "heavy_use_alerts")
+    jobs.heavy_use_alerts(_stream_lines(spark, folder), f"{root}/alerts", f"{root}/totals",
+                          f"{root}/checkpoint")
+    return _logged(spark, f"{root}/alerts", _empty(spark, alerts.ALERTS).schema)
+
+
+def app_recommendations(spark: SparkSession, folder: str, day: str = "2025-03-24") -> DataFrame:
+    """Ten apps for each user that they did not use before ``day``, best first."""
+    return analytics.app_recommendations(_usage(spark, folder), day)
