@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from usagelens.operators import decoding
 from usagelens.sources import logs
 from usagelens.sources.tables import read_table
+from usagelens.streaming import runner
 
 from .conftest import data_root
 
@@ -94,3 +95,26 @@ def test_large_files_split_into_blocks_keep_their_line_numbers(spark, log_folder
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_large_files_stream_in_blocks(spark, scratch):
+    folder, out = (f"{scratch}/{name}-{uuid.uuid4().hex}" for name in ("blocks", "numbered"))
+    os.makedirs(folder)
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    with open(f"{folder}/a.log", "w") as log:
+        log.write("\n".join(lines) + "\n")
+
+    def write(batch, batch_id):
+        numbered = logs.number_lines(batch)
+        assert batch.select("_block").distinct().count() > 5
+        numbered.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        runner.run_until_drained(logs.stream_log_blocks(spark, folder), "blocks", f"{out}-checkpoint",
+                                 output_mode="append", write_batch=write)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = spark.read.parquet(out).collect()
+    assert sorted((r.line_no, r.line) for r in got) == list(enumerate(lines, 1))

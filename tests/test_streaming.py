@@ -166,6 +166,32 @@ def test_watermark_drops_late_reports(spark, scratch):
     assert got == {("2023-12-31T23:59:00", 10), ("2024-01-01T00:00:00", 10)}
 
 
+def test_a_report_dated_ahead_does_not_drop_later_ones(spark, scratch):
+    from datetime import datetime, timedelta
+
+    import pyarrow as pa
+    base = datetime(2024, 1, 1)
+    # (arrival, end time): the first report is dated three weeks ahead of its arrival.
+    times = [(base, base + timedelta(days=21))] + [
+        (base + timedelta(minutes=30 * i), base + timedelta(minutes=30 * i)) for i in range(1, 6)]
+    folder = f"{scratch}/ahead-{uuid.uuid4().hex}"
+    os.makedirs(f"{folder}/usage_reports.parquet")
+    for i, (arrived, end) in enumerate(times):
+        part = pa.table({
+            "userId": ["u"], "day": ["2024-01-01"], "begintime": [end], "endtime": [end],
+            "data": [[{"activetime": 1, "package": "p"}]], "source_file": ["f"],
+            "arrived": [arrived]})
+        path = f"{folder}/usage_reports.parquet/part-{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    spark.conf.set(MAX_FILES_CONF, "1")
+    try:
+        assert Q.watermarked_usage(spark, folder).count() == 8
+        assert Q.long_running_user_usage(spark, folder).count() == 10
+    finally:
+        spark.conf.unset(MAX_FILES_CONF)
+
+
 def test_job_on_a_processing_time_trigger_runs_until_stopped(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     out = f"{scratch}/timed-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Topic readers: the Kafka source is requested, and stored records replay by topic."""
 
 import os
+import uuid
 
 import pytest
 
@@ -37,3 +38,14 @@ def test_start_after_the_end_offsets(spark):
     assert topic.after_offsets(records, ends).count() == 0
     earlier = [(t, p, e - 1) for t, p, e in ends]
     assert topic.after_offsets(records, earlier).count() == len(ends)
+
+
+def test_a_restart_delivers_what_arrived_in_between(spark, scratch):
+    path = f"{scratch}/offsets-{uuid.uuid4().hex}"
+    schema = "topic string, partition int, offset bigint"
+    first = spark.createDataFrame([("t", 0, 5), ("t", 1, 9)], schema)
+    assert sorted(topic.starting_offsets(first, path)) == [("t", 0, 5), ("t", 1, 9)]
+    later = first.union(spark.createDataFrame([("t", 0, 6), ("t", 2, 1)], schema))
+    ends = topic.starting_offsets(later, path)
+    got = topic.after_offsets(later, ends).collect()
+    assert sorted(map(tuple, got)) == [("t", 0, 6), ("t", 2, 1)]

@@ -97,11 +97,13 @@ def daily_active_users(reports: DataFrame) -> DataFrame:
 def app_usage_rollup(usage: DataFrame) -> DataFrame:
     """Active time per day and app, with a subtotal per day and a grand total.
 
-    ``level`` (``day_package``, ``day`` or ``all``) tells a subtotal from a null group.
+    ``level`` (``day_package``, ``day`` or ``all``) tells a subtotal from a null group. The
+    subtotals are rolled up from the daily totals, so usage rows are summed once.
     """
+    daily = usage.groupBy("day", "package").agg(F.sum("active_time").alias("active_time"))
     level = (F.when(F.col("g") == 0, "day_package").when(F.col("g") == 1, "day")
              .otherwise("all"))
-    return (usage.rollup("day", "package")
+    return (daily.rollup("day", "package")
             .agg(F.sum("active_time").alias("active_time"), F.grouping_id().alias("g"))
             .select(level.alias("level"), "day", "package", "active_time"))
 

@@ -95,13 +95,15 @@ def report_package_columns(reports: DataFrame, packages: Sequence[str],
                            names: Sequence[str] | None = None) -> DataFrame:
     """Each report with one column per package of a caller's list.
 
-    A column holds the active time of that package's last entry, or null when absent.
+    A column holds the active time of that package's last entry, or null when absent. The map is
+    built once per report: behind a generator it is not merged into the columns that read it.
     """
     names = list(names) if names else [p.rsplit(".", 1)[-1] for p in packages]
-    apps = app_map(F.col("data"))
-    return reports.select(
-        F.col("userId").alias("user_id"), "day", F.col("endtime").alias("end_time"),
-        *[F.try_element_at(apps, F.lit(p)).alias(n) for p, n in zip(packages, names)])
+    rows = reports.select(F.col("userId").alias("user_id"), "day",
+                          F.col("endtime").alias("end_time"),
+                          F.explode(F.array(app_map(F.col("data")))).alias("_apps"))
+    return rows.select("user_id", "day", "end_time", *[
+        F.try_element_at("_apps", F.lit(p)).alias(n) for p, n in zip(packages, names)])
 
 
 def to_cells(totals: DataFrame, keys: Sequence[str] = ("user_id", "day", "package"),

@@ -434,8 +434,15 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermarked_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """2-minute sliding per-user app totals with a 10-minute watermark, closed windows only."""
-    totals = aggregates.watermarked_sliding(_stream_usage(spark, folder),
+    """2-minute sliding per-user app totals with a 10-minute watermark, closed windows only.
+
+    A report that ends after it arrived comes from a wrong clock. It would move the watermark
+    ahead and make all reports after it late, so such reports are left out, within the
+    watermark's delay.
+    """
+    ahead = F.unix_micros("endtime") - F.unix_micros("arrived") > 600_000_000
+    reports = _stream_reports(spark, folder).where(~F.coalesce(ahead, F.lit(False)))
+    totals = aggregates.watermarked_sliding(reshape.flatten_usage(reports),
                                             ["user_id", "day", "package"],
                                             "2 minutes", "1 minute", "10 minutes")
     return _file_sink(spark, totals, "watermarked_usage")
@@ -608,10 +615,11 @@ def read_topic_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Records of ``behavior`` and ``behavior-replay`` appended after the job starts, as text.
 
     The job starts at the end of each partition, so over an unchanging topic it delivers
-    nothing.
+    nothing. Where it started is stored beside its checkpoint, for restarts.
     """
     topics = ["behavior", "behavior-replay"]
-    ends = topic_source.end_offsets(topic_source.records_from_table(spark, folder, topics))
+    ends = topic_source.starting_offsets(topic_source.records_from_table(spark, folder, topics),
+                                         run_folder(spark, "latest-offsets"))
     live = topic_source.records_from_table(spark, folder, topics, stream=True)
     return _file_sink(spark, topic_source.as_text(topic_source.after_offsets(live, ends)),
                       "read_topic_latest")

@@ -6,8 +6,9 @@ line, blank and repeated lines included) that the parsers take.
 A batch read splits large files into blocks like any text scan, so one huge file is read by
 many tasks. Line numbers come from a small table of per-block line counts: a running sum over a
 file's blocks gives the number of lines before each block, and a line's place inside its block
-is its row position there. A stream reads each new file whole (log files arrive small and one
-at a time) and numbers its lines directly. Read as a stream, every new file is taken once, and
+is its row position there. A stream of small files reads each new file whole and numbers its
+lines directly; ``stream_log_blocks`` splits large ones and leaves the numbering to each batch.
+Read as a stream, every new file is taken once, and
 the checkpoint remembers which files were read across restarts.
 """
 
@@ -29,20 +30,24 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
                     "line"))
 
 
-def _numbered_by_block(lines: DataFrame) -> DataFrame:
-    """Line numbers for a line-by-line scan whose files may be split into blocks.
+def _lines_of_blocks(lines: DataFrame) -> DataFrame:
+    """Lines with their file and the block of it that they were read from."""
+    return lines.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that were read in blocks.
 
     Rows of one block are read in order and sit together in one task, where
     ``monotonically_increasing_id`` counts them without gaps; the block table (one row per
     block) is small and is joined back without moving lines between tasks when Spark can
     broadcast it.
     """
-    rows = lines.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    rows = lines.withColumn("_id", F.monotonically_increasing_id())
     blocks = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_id").alias("_first"))
     earlier = (Window.partitionBy("_path").orderBy("_block")
@@ -66,7 +71,7 @@ def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None
 
 
 def _lines(files: DataFrame, stream: bool) -> DataFrame:
-    return _lines_of_files(files) if stream else _numbered_by_block(files)
+    return _lines_of_files(files) if stream else number_lines(_lines_of_blocks(files))
 
 
 def read_log_files(spark: SparkSession, folder: str, glob: str = "*.log", stream: bool = False,
@@ -76,6 +81,19 @@ def read_log_files(spark: SparkSession, folder: str, glob: str = "*.log", stream
     return _lines(reader.load(folder), stream)
 
 
+def stream_log_blocks(spark: SparkSession, folder: str, glob: str = "*.log",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of log lines for files of any size, read in blocks by many tasks.
+
+    A line's number depends on the blocks before it, which a stream cannot look up: call
+    ``number_lines`` on each batch, inside ``foreachBatch``. A file is in one batch as a whole.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _lines_of_blocks(reader.load(folder))
+
+
 def read_day_files(spark: SparkSession, folder: str, day: str, stream: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the log files whose names start with ``day`` (``yyyy-MM-dd``).

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import tables_io
 from .tables import read_table, stream_table
 
 
@@ -69,6 +70,18 @@ def end_offsets(at_start: DataFrame) -> list[tuple[str, int, int]]:
     return [(r["topic"], r["partition"], r["end"]) for r in ends.collect()]
 
 
+def starting_offsets(records: DataFrame, path: str) -> list[tuple[str, int, int]]:
+    """The end offsets at which a job first started, kept at ``path``.
+
+    A restarted job gets the stored ones, so it also delivers what arrived while it was down.
+    """
+    spark = records.sparkSession
+    if not tables_io.exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame(end_offsets(records), "topic string, partition int, end bigint") \
+            .coalesce(1).write.mode("overwrite").parquet(path)
+    return [tuple(row) for row in spark.read.parquet(path).collect()]
+
+
 def after_offsets(records: DataFrame, ends: list[tuple[str, int, int]]) -> DataFrame:
     """Records past the given end offset of their partition; partitions not listed pass.
 
