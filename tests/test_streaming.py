@@ -5,10 +5,13 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from usagelens.operators import reshape, usage
 from usagelens.plans import expected_sql as X
+from usagelens.plans import jobs
 from usagelens.plans import queries as Q
+from usagelens.sources import topic
 from usagelens.sources.tables import MAX_FILES_CONF, stream_table
 from usagelens.streaming import runner, sinks
 
@@ -192,6 +195,27 @@ def test_a_report_dated_ahead_does_not_drop_later_ones(spark, scratch):
         spark.conf.unset(MAX_FILES_CONF)
 
 
+def test_archive_writes_windows_when_they_close(spark, split, scratch):
+    root = f"{scratch}/archive-{uuid.uuid4().hex}"
+    spark.conf.set(MAX_FILES_CONF, "1")
+    try:
+        records = topic.records_from_table(spark, split, ["behavior"], stream=True)
+        jobs.hourly_report_archive(records, f"{root}/out", f"{root}/bad", f"{root}/checkpoint")
+    finally:
+        spark.conf.unset(MAX_FILES_CONF)
+    rows = spark.read.parquet(f"{root}/out")
+    kept = spark.read.parquet(f"{root}/checkpoint/valid-reports")
+    latest = kept.groupBy("batch_id").agg(F.max("timestamp").alias("t")).collect()
+    seen = {r.batch_id: max(x.t for x in latest if x.batch_id <= r.batch_id) for r in latest}
+    ends = rows.groupBy("batch_id").agg(F.max("window_end").alias("high"),
+                                        F.min("window_end").alias("low")).collect()
+    assert len(ends) == len(seen) + 1 > 3
+    assert all(r.high <= seen[r.batch_id] for r in ends if r.batch_id >= 0)
+    assert all(r.low > max(seen.values()) for r in ends if r.batch_id < 0)
+    assert rows.count() == rows.select("window_start", "topic", "partition", "offset") \
+        .distinct().count() == 60 * kept.count()
+
+
 def test_job_on_a_processing_time_trigger_runs_until_stopped(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     out = f"{scratch}/timed-{uuid.uuid4().hex}"

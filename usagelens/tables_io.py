@@ -21,9 +21,11 @@ _DONE = "_SUCCESS"
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str],
-                     max_records_per_file: int = 5_000_000) -> None:
+                     max_records_per_file: int = 5_000_000, replace: str = "dynamic") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
+    With ``replace="static"`` it replaces the whole table.
+
     Folders are named by copies of the columns (``part_<name>``), and the files keep the columns
     themselves, so every value reads back exactly, an empty text too. A null partition value
     has a partition that it shares with the empty text. Rows are first brought together by
@@ -32,7 +34,7 @@ def write_partitions(df: DataFrame, path: str, by: Sequence[str],
     """
     copies = [partition_column(c) for c in by]
     (with_partitions(df, by).hint("rebalance", *copies)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", replace)
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*copies).parquet(path))
 
