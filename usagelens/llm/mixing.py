@@ -133,7 +133,9 @@ def _parts(placed: DataFrame, sources: DataFrame, block: int, seed: int) -> Data
         F.sequence(F.floor(F.col("start") / block), last)).alias("block"))
     begin = F.greatest(F.lit(0), F.col("block") * block - F.col("start"))
     end = F.least(F.col("size"), F.col("block") * block + F.col("words") - F.col("start"))
-    return blocks.join(mix_slots(sources, block, seed), ["number", "block"]).select(
+    # Slots are made from the small table of sources, by whose size Spark would broadcast them.
+    slots = mix_slots(sources, block, seed).hint("merge")
+    return blocks.join(slots, ["number", "block"]).select(
         "number", "start", "round", "shard", begin.alias("first"), (end - begin).alias("n")) \
         .where("n > 0")
 
