@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shipping import importable
 from .staging import staged
 from .text import by_bytes
 
@@ -159,7 +160,7 @@ def _contents(pages: DataFrame) -> DataFrame:
                  pa.array(contents, pa.int64()), pa.array(wholes, pa.int64())],
                 ["host", "path", "content", "page"])
 
-    return pages.mapInArrow(read, "host string, path string, content long, page long")
+    return importable(pages).mapInArrow(read, "host string, path string, content long, page long")
 
 
 def boilerplate(pages: DataFrame) -> DataFrame:
@@ -204,5 +205,5 @@ def main_texts(pages: DataFrame, html_col: str = "html", url_col: str = "url") -
                                              ["row", "text"])
 
     row = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(read, f"row {row}, text string").select(
+    return importable(joined).mapInArrow(read, f"row {row}, text string").select(
         "row.*", "text", F.char_length("text").cast("long").alias("n_chars"))

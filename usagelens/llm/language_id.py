@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from .shipping import importable
 from .text import by_bytes, utf8
 
 #: Languages, texts of each that are learned from, and landmarks among these.
@@ -88,7 +89,7 @@ def train(labelled: DataFrame, texts: int = TEXTS, landmarks: int = LANDMARKS,
                 [batch.column("lang"), pa.array(_present(batch), pa.list_(pa.int32()))],
                 ["lang", "grams"])
 
-    found = drawn.mapInArrow(grams, "lang string, grams array<int>").toArrow()
+    found = importable(drawn).mapInArrow(grams, "lang string, grams array<int>").toArrow()
     by_lang: dict[str, list[np.ndarray]] = {}
     for lang, own in zip(found["lang"].to_pylist(), found["grams"], strict=True):
         by_lang.setdefault(lang, []).append(own.values.to_numpy())
@@ -171,6 +172,6 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text") ->
     schema = StructType([*kept.schema, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return kept.mapInArrow(predict, schema).withColumns({
+    return importable(kept).mapInArrow(predict, schema).withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN),
         "score": F.when(letters, F.col("score")).otherwise(0.0)})

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .components import components
+from .shipping import importable
 from .staging import staged
 from .text import WORD_PATTERN, by_bytes, mix, utf8, words
 
@@ -92,7 +93,7 @@ def _signed(rows: DataFrame, size: int) -> DataFrame:
                 ["id", "text_key", "n_shingles", "entry", "signature"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"id {kind}, text_key long, n_shingles long, entry long, "
+    return importable(rows).mapInArrow(sign, f"id {kind}, text_key long, n_shingles long, entry long, "
                                  "signature array<long>")
 
 
@@ -104,7 +105,7 @@ def _full_sets(rows: DataFrame, size: int) -> DataFrame:
                 [batch.column("entry"), pa.array(items, pa.list_(pa.int64()))],
                 ["entry", "items"])
 
-    return rows.mapInArrow(collect, "entry long, items array<long>")
+    return importable(rows).mapInArrow(collect, "entry long, items array<long>")
 
 
 def _agreeing(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def _remaining_links(long: DataFrame, groups: DataFrame, entries: DataFrame, tex
         *columns, "m", every("asking_blocks").alias("k"), F.lit(False).alias("asks"))
     asking = full.where("root != main").withColumn("k", block("asking_blocks", 2)).select(
         *columns, every("member_blocks").alias("m"), "k", F.lit(True).alias("asks"))
-    return members.unionByName(asking).groupBy("cluster", "m", "k").applyInArrow(
+    return importable(members.unionByName(asking)).groupBy("cluster", "m", "k").applyInArrow(
         lambda table: _links_between(table, percent), "a long, b long")
 
 

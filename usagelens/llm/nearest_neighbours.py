@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .shipping import importable
+
 #: Trees, and hash bits of a string.
 TREES, BITS = 32, 32
 #: Vectors and queries of a block.
@@ -139,7 +141,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
                        F.lit(False).alias("asks")).unionByName(
         asking.select("*", every(blocks).alias("b"), dealt(asking_blocks, 2).alias("q"),
                       F.lit(True).alias("asks")))
-    found = rows.groupBy("length", "b", "q").applyInArrow(
+    found = importable(rows).groupBy("length", "b", "q").applyInArrow(
         lambda key, block: _search(block, key[0].as_py(), k),
         "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .pieces import cut
+from .shipping import importable
 from .staging import staged
 from .text import WORD_BREAKS, by_bytes
 
@@ -114,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    return rows.mapInArrow(encode, f"id {kind}, piece int, start long, length long, "
+    return importable(rows).mapInArrow(encode, f"id {kind}, piece int, start long, length long, "
                                    "ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
@@ -186,7 +187,7 @@ def pack(pieces: DataFrame, capacity: int, shard_rows: int = 40_000) -> DataFram
         return rows.drop(columns="shard").assign(sequence_id=base + bins, offset=offsets)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.groupBy("shard").applyInPandas(
+    return importable(numbered).groupBy("shard").applyInPandas(
         fill, f"{schema}, sequence_id long, offset long")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from .shipping import importable
 from .staging import staged
 from .text import _Powers, by_bytes, mix, utf8, window_hashes, words
 
@@ -83,7 +84,7 @@ def _paths_of(texts: DataFrame, window: int) -> DataFrame:
                  pa.array(kmer.view(np.int64)), pa.array(content.view(np.int64))],
                 ["_text_key1", "_text_key2", "start", "n", "kmer", "content"])
 
-    return texts.mapInArrow(find, "_text_key1 long, _text_key2 int, start int, n int, kmer long, content long")
+    return importable(texts).mapInArrow(find, "_text_key1 long, _text_key2 int, start int, n int, kmer long, content long")
 
 
 def _windows_of(texts: DataFrame, window: int) -> DataFrame:
@@ -109,7 +110,7 @@ def _windows_of(texts: DataFrame, window: int) -> DataFrame:
                  pa.array(np.concatenate(values).view(np.int64)), pa.array(np.concatenate(sure))],
                 ["_text_key1", "_text_key2", "start", "window", "sure"])
 
-    return texts.mapInArrow(find, "_text_key1 long, _text_key2 int, start int, window long, sure boolean")
+    return importable(texts).mapInArrow(find, "_text_key1 long, _text_key2 int, start int, window long, sure boolean")
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -189,4 +190,4 @@ def without_repeated_passages(docs: DataFrame, window: int = 50,
                 [*columns, pa.array(np.diff(found.first)), pa.array(removed)],
                 [*names, "n_words", "n_removed"])
 
-    return joined.mapInArrow(remove, schema)
+    return importable(joined).mapInArrow(remove, schema)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pieces import cut
+from .shipping import importable
 from .text import by_bytes, utf8
 
 _SPACE = "▁"
@@ -77,6 +78,6 @@ def token_counts(docs: DataFrame, model_path: str, context: int = 4096, id_col:
                  pa.array(count_tokens(texts, model_path))], ["id", "n_bytes", "n_tokens"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    counted = rows.mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long")
+    counted = importable(rows).mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long")
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens",
                           (F.col("n_tokens") > context).alias("over_limit"))
