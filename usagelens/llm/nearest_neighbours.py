@@ -27,8 +27,8 @@ TREES, BITS = 32, 32
 #: Vectors and queries of a block.
 BLOCK, QUERIES = 25_000, 5_000
 #: The ranges of all trees together hold this share of a block's vectors, and at least so many.
-#: Vectors without any clusters need such a large share for a recall of 0.95; clustered ones a
-#: tenth of it.
+#: That suits vectors without any clusters, where smaller shares miss neighbours. For others,
+#: lower it as far as the measured recall allows.
 SHARE, LEAST = 0.7, 20_000
 
 

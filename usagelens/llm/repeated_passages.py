@@ -116,24 +116,28 @@ def _windows_of(texts: DataFrame, window: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Runs of repeated windows ``(_text_key1, _text_key2, start, n)`` for the keyed ``texts``."""
     found = _paths_of(texts, window)
-    again = found.groupBy("kmer").agg(F.count("*").alias("times")).where("times > 1")
-    solid = staged(found.join(again.select("kmer"), "kmer")
+    # What occurs twice is written first: Spark splits a very frequent key of a join between
+    # tables, but not of one whose other side is still being aggregated by that key.
+    again = staged(found.groupBy("kmer").agg(F.count("*").alias("times")).where("times > 1")
+                   .select("kmer"), "kmers")
+    solid = staged(found.join(again, "kmer")
                    .groupBy("_text_key1", "_text_key2", "start", "n", "kmer", "content")
                    .agg(F.count("*").alias("times")), "repeated-kmers")
     place = F.xxhash64("_text_key1", "_text_key2", "start")
     contents = solid.groupBy("kmer", "content").agg(F.sum("times").alias("copies"),
                                                     F.min(place).alias("shown"))
     branching = contents.groupBy("kmer").agg(F.count("*").alias("branches"))
+    known = staged(contents.join(branching, "kmer"), "contents")
     judged = staged(
-        solid.join(contents.join(branching, "kmer"), ["kmer", "content"])
+        solid.join(known, ["kmer", "content"])
         .select("_text_key1", "_text_key2", "start", "n", (F.col("copies") > 1).alias("sure"),
                 ((F.col("branches") > 1) & ((F.col("copies") == 1) | (place == F.col("shown"))))
                 .alias("open")), "paths")
     spans = judged.where("open").groupBy("_text_key1", "_text_key2").agg(
         F.collect_list(F.struct("start", "n", "sure")).alias("spans"))
     single = staged(_windows_of(texts.join(spans, ["_text_key1", "_text_key2"]), window).distinct(), "windows")
-    twice = single.groupBy("window").agg(F.count("*").alias("times"), F.max("sure").alias("known")) \
-        .where("times > 1 or known").select("window")
+    times = single.groupBy("window").agg(F.count("*").alias("times"), F.max("sure").alias("known"))
+    twice = staged(times.where("times > 1 or known").select("window"), "repeated-windows")
     return judged.where("sure").select("_text_key1", "_text_key2", "start", "n").union(
         single.where("not sure").join(twice, "window")
         .select("_text_key1", "_text_key2", "start", F.lit(1).alias("n")))
