@@ -116,13 +116,13 @@ def _windows_of(texts: DataFrame, window: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Runs of repeated windows ``(_text_key1, _text_key2, start, n)`` for the keyed ``texts``."""
     found = _paths_of(texts, window)
-    # What occurs twice is written first: Spark splits a very frequent key of a join between
-    # tables, but not of one whose other side is still being aggregated by that key.
+    # Both sides of this join are plain tables and its result is written before it is grouped:
+    # Spark splits a very frequent key only where no aggregation relies on the join's partitions.
     again = staged(found.groupBy("kmer").agg(F.count("*").alias("times")).where("times > 1")
                    .select("kmer"), "kmers")
-    solid = staged(found.join(again, "kmer")
-                   .groupBy("_text_key1", "_text_key2", "start", "n", "kmer", "content")
-                   .agg(F.count("*").alias("times")), "repeated-kmers")
+    repeated = staged(found.join(again, "kmer"), "repeated-kmers")
+    solid = staged(repeated.groupBy("_text_key1", "_text_key2", "start", "n", "kmer", "content")
+                   .agg(F.count("*").alias("times")), "solid-kmers")
     place = F.xxhash64("_text_key1", "_text_key2", "start")
     contents = solid.groupBy("kmer", "content").agg(F.sum("times").alias("copies"),
                                                     F.min(place).alias("shown"))
