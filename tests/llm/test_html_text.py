@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from usagelens.llm.html_text import main_texts, page_blocks
 
@@ -47,3 +48,30 @@ def test_articles_of_the_test_pages(spark):
     for r in main_texts(pages).collect():
         inner = html[r.page_id].split("<article>")[1].split("</article>")[0]
         assert r.text == text(inner) and r.n_chars == len(r.text) > 0
+
+
+def test_near_copies_of_a_page_keep_their_text(spark):
+    rng = random.Random(3)
+    story = [f"word{i}" for i in range(200)]
+    rows = []
+    for i in range(300):
+        edited = [f"new{i}" if rng.random() < 0.02 else word for word in story]
+        rows.append((i, "http://a.example/", f"<article><h1>Same title</h1><p>{' '.join(edited)}</p>"))
+        rows.append((1000 + i, "http://b.example/",
+                     f"<article><h1>Title {i}</h1><p>{' '.join(story)}</p>"))
+    for i in range(20):
+        other = " ".join(f"w{rng.random()}" for _ in range(100))
+        rows += [(k + i, f"http://{host}.example/", f"<article><h1>Other {i}</h1><p>{other}</p>")
+                 for k, host in ((500, "a"), (1500, "b"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    html = {r[0]: r[2] for r in rows}
+    for r in main_texts(pages).collect():
+        assert r.text == text(html[r.page_id]) and "\n" in r.text
+
+
+def test_only_repeated_lines_of_a_node_go(spark):
+    rows = [(i, "http://a.example/", f"<div class=x>{'Own text' if i == 7 else 'Same'}</div>"
+             f"<p>{' '.join(f'{i}-{k}' for k in range(9))}</p>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_texts(pages).collect()}
+    assert got[7].startswith("Own text\n7-0") and got[8].startswith("8-0")

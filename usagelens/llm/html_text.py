@@ -1,10 +1,12 @@
 """The main text of web pages, with a site style tree for each host.
 
 Pages of one host share templates. Their element trees are merged: a node of the merged tree is a
-path of tags and classes, and each page contributes the content that it has there. A node whose
-content is much the same on all pages has a low entropy, hence a low importance, and its branch is
-removed from every page. Parts that say what they are (menus, adverts, forms, comments ...) go
-without such evidence, and where a page marks its article, only that is read.
+path of tags and classes, and each page contributes the lines that it has there. A node whose
+lines are much the same on all pages has a low entropy, hence a low importance, and the lines that
+repeat there are removed. Elements that are never text (menus, scripts ...) go without such
+evidence, and so do parts whose names hint at adverts, comments and the like, but not an article
+inside them. Where a page marks its main part, text beside it stays only if the tree finds it
+important.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,10 +24,15 @@ from pyspark.sql import functions as F
 
 from .shipping import importable
 from .staging import staged
-from .text import by_bytes
+from .text import by_bytes, mix, utf8, words
 
-#: A node counts as boilerplate below this importance, once so many different pages have it.
-IMPORTANCE, PAGES = 0.2, 10
+#: A node counts as boilerplate below this importance, once so many different pages have it. Of its
+#: contents, those below the second importance go.
+IMPORTANCE, PAGES, REPEATED = 0.2, 10, 0.5
+#: Pages are near copies from this share of common words on. It is measured on so many minima, and
+#: so many keys of four minima find the pages to compare.
+ALIKE, MINIMA, KEYS = 0.8, 64, 8
+_FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Elements whose content is never part of the main text.
 NOISE_TAGS = frozenset((
@@ -139,43 +147,89 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return [(path, text) for path, main, text in reader.blocks if main == level]
 
 
+def _blocks(html: str) -> list[tuple[str, bool, str]]:
+    """``(path, beside, text)`` of a page's blocks; none is outside its main part."""
+    return [(path, False, text) for path, text in page_blocks(html)]
+
+
 def _contents(pages: DataFrame) -> DataFrame:
-    """Each page's content at each path, hashed, with a hash of the whole page."""
+    """Each page with text: its hash, its sketch, and the nodes and contents that it has."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "html"):
-            rows, paths, contents, wholes = [], [], [], []
+            rows, texts, nodes, contents = [], [], [], []
             for i, html in enumerate(batch.column("html").to_pylist()):
-                by_path: dict[str, xxhash.xxh3_64] = {}
-                whole = xxhash.xxh3_64()
-                for path, text in page_blocks(html or ""):
-                    whole.update(text)
-                    by_path.setdefault(path, xxhash.xxh3_64()).update(f"{text}\n")
-                for path, content in by_path.items():
-                    rows.append(i)
-                    paths.append(path)
-                    contents.append(content.intdigest() - 2**63)
-                    wholes.append(whole.intdigest() - 2**63)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host").take(pa.array(rows, pa.int64())), pa.array(paths, pa.string()),
-                 pa.array(contents, pa.int64()), pa.array(wholes, pa.int64())],
-                ["host", "path", "content", "page"])
-
-    return importable(pages).mapInArrow(read, "host string, path string, content long, page long")
-
-
-def boilerplate(pages: DataFrame) -> DataFrame:
-    """The paths ``(host, path)`` of low importance in the merged tree of each host.
-
-    A node's importance is the entropy of its contents over the pages that have it, to the base of
-    their number: 1 if all differ, 0 if all are equal. Copies of a page count once.
+                if not (blocks := _blocks(html or "")):
+                    continue
+                own = {}
+                for path, beside, text in blocks:
+                    node = _node(path, beside)
+                    own[node] = own[_content(node, text)] = node
+                rows.append(i)
+                texts.append("\n".join(text for _, _, text in blocks))
+                nodes.append(list(own.values()))
+                contents.append(list(own))
+            if rows:
+                keys, bits = _sketches(texts)
+                page = [xxhash.xxh3_64_intdigest(text) - 2**63 for text in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("host").take(pa.array(rows, pa.int64())),
+                     pa.array(page, pa.int64()), _lists(keys), _lists(bits), _lists(nodes),
+                     _lists(contents)], ["host", "page", "keys", "bits", "node", "content"])
+
+    return importable(pages).mapInArrow(
+        read, "host long, page long, keys array<long>, bits array<long>, node array<long>, "
+              "content array<long>")
+
+
+def _near_copies(pages: DataFrame) -> DataFrame:
+    """``(host, page, first)`` for pages that are much like the page ``first`` of their host."""
+    keyed = pages.select("host", "page", "bits", F.posexplode("keys").alias("k", "key")).select(
+        "host", "page", "bits", F.xxhash64("host", "k", "key").alias("key"))
+    firsts = keyed.groupBy("key").agg(F.min(F.struct("page", "bits")).alias("first"),
+                                      F.count("*").alias("n")).where("n > 1").drop("n")
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("first.bits")[i]))
+                     for i in range(MINIMA // 16)), F.lit(0))
+    # Half of the bits of differing minima agree by chance.
+    return keyed.join(firsts, "key").where(F.col("first.page") < F.col("page")) \
+        .where(differing <= 2 * MINIMA * (1 - ALIKE)) \
+        .groupBy("host", "page").agg(F.min("first.page").alias("first"))
+
+
+def site_marks(pages: DataFrame) -> DataFrame:
+    """What the merged tree of each ``host`` tells about its pages, as numbers ``mark``.
+
+    On m different pages with a node, a content that n of them have there has the importance
+    1 - log n / log m: 1 if only one has it, 0 if all do. A node's importance is the mean over
+    its contents on all pages, an entropy. Near copies of a page count once. Marked are repeated
+    contents of nodes of low importance, and nodes beside main parts that are important.
     """
-    one = _contents(pages).distinct()
-    alike = one.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    # The entropy of shares n / m is log m - sum(n log n) / m.
-    nodes = alike.groupBy("host", "path").agg(
-        F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
-    importance = 1 - F.col("nlogn") / (F.col("m") * F.log("m"))
-    return nodes.where(F.col("m") >= PAGES).where(importance < IMPORTANCE).select("host", "path")
+    one = staged(_contents(pages), "page-contents")
+    counted = one.select("host", "page", "node", "content").join(
+        _near_copies(one), ["host", "page"], "left").select(
+        "host", F.coalesce("first", "page").alias("page"),
+        F.explode(F.arrays_zip("node", "content")).alias("x")).select("host", "page", "x.*")
+    alike = staged(counted.distinct().groupBy("host", "node", "content").agg(
+        F.count("*").alias("n")), "node-contents")
+    is_node = F.col("content") == F.col("node")
+    nodes = alike.groupBy("host", "node").agg(
+        F.max(F.when(is_node, F.col("n"))).alias("m"),
+        F.sum(F.when(~is_node, F.col("n") * F.log("n"))).alias("nlogn"),
+        F.sum(F.when(~is_node, F.col("n"))).alias("all")).where(F.col("m") >= PAGES).withColumn(
+        "importance", 1 - F.col("nlogn") / (F.col("all") * F.log("m")))
+    low = nodes.where(F.col("importance") < IMPORTANCE).select("host", "node", "m")
+    repeated = alike.where(~is_node & (F.col("n") > 1)).join(low, ["host", "node"]).where(
+        1 - F.log("n") / F.log("m") < REPEATED).select("host", F.col("content").alias("mark"))
+    beside = nodes.where((F.col("importance") >= IMPORTANCE) & (F.col("node") % 2 != 0))
+    return repeated.unionByName(beside.select("host", F.col("node").alias("mark")))
+
+
+def _main_text(html: str, marks: set[int]) -> str:
+    kept = []
+    for path, beside, text in _blocks(html):
+        node = _node(path, beside)
+        if (not beside or node in marks) and _content(node, text) not in marks:
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
@@ -186,21 +240,17 @@ def main_texts(pages: DataFrame, html_col: str = "html", url_col: str = "url") -
     a tree with others of that kind. The other columns stay, but for any with the new names.
     """
     names = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
-    host = F.coalesce(F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))), F.lit(""))
+    name = F.coalesce(F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))), F.lit(""))
     hosted = pages.select(F.struct(*names).alias("row"), F.col(html_col).alias("html"),
-                          host.alias("host"))
-    noise = staged(boilerplate(hosted.select("host", "html")), "boilerplate") \
-        .groupBy("host").agg(F.collect_list("path").alias("noise"))
-    joined = hosted.join(noise, "host", "left").select("row", "html", "noise")
+                          F.xxhash64(name).alias("host"))
+    marks = staged(site_marks(hosted.select("host", "html")), "site-marks") \
+        .groupBy("host").agg(F.collect_list("mark").alias("marks"))
+    joined = hosted.join(marks, "host", "left").select("row", "html", "marks")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "html"):
-            texts = []
-            for html, noise in zip(batch.column("html").to_pylist(),
-                                   batch.column("noise").to_pylist(), strict=True):
-                dropped = set(noise or ())
-                texts.append("\n".join(text for path, text in page_blocks(html or "")
-                                       if path not in dropped))
+            texts = [_main_text(html or "", set(marks or ())) for html, marks in zip(
+                batch.column("html").to_pylist(), batch.column("marks").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())],
                                              ["row", "text"])
 
