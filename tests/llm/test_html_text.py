@@ -75,3 +75,22 @@ def test_only_repeated_lines_of_a_node_go(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_texts(pages).collect()}
     assert got[7].startswith("Own text\n7-0") and got[8].startswith("8-0")
+
+
+def test_articles_inside_named_wrappers_and_text_around_teasers():
+    for name in ("content has-sidebar", "elementor-widget", "page-sidebar-left", "comments-open"):
+        assert text(f"<div class='{name}'><article><p>Story</p></article></div>") == "Story"
+    assert text("<div class='layout-sidebar'><p>Story</p></div>") == "Story"
+    assert text("<form id=page><main><p>Story</p></main></form>") == "Story"
+    assert text("<main><p>Body</p><article>Teaser</article></main>") == "Body\nTeaser"
+    assert text("<p>A long body</p><article>Teaser</article>") == "A long body\nTeaser"
+    assert text("<main><article>Story</article><div class=comments><article>no</article></div>") \
+        == "Story"
+
+
+def test_text_beside_articles_stays_where_it_differs(spark):
+    rows = [(i, "http://a.example/", f"<div class=a>Lead {i}</div><div class=b>Same</div>"
+             f"<article>{' '.join(f'{i}-{k}' for k in range(9))}</article>") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in main_texts(pages).collect():
+        assert r.text.startswith(f"Lead {r.page_id}\n{r.page_id}-0")

@@ -36,26 +36,30 @@ _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Elements whose content is never part of the main text.
 NOISE_TAGS = frozenset((
-    "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
-    "object", "script", "select", "style", "svg", "template", "textarea"))
+    "aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object",
+    "script", "select", "style", "svg", "template", "textarea"))
 #: The same for ARIA roles.
 NOISE_ROLES = frozenset((
     "alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu",
     "menubar", "navigation", "search", "toolbar"))
-#: The same for words in class names and ids; the second list holds beginnings of words.
+#: Words in class names and ids that hint at noise; the second list holds beginnings of words.
 NOISE_WORDS = frozenset((
     "ad", "ads", "adv", "banner", "footer", "login", "menu", "modal", "nav", "navbar", "navigation",
     "notice", "overlay", "pagination", "popup", "related", "replies", "respond", "search", "share",
-    "sharing", "signup", "social", "toolbar", "widget"))
+    "sharing", "signup", "social", "toolbar"))
 NOISE_STARTS = ("advert", "breadcrumb", "comment", "consent", "cookie", "disqus", "newsletter",
                 "promo", "recommend", "sidebar", "sponsor", "subscri")
+#: A name with one of these before such a word tells of a layout, as in ``has-sidebar``.
+LAYOUT_WORDS = frozenset(("has", "hide", "no", "with", "without"))
+#: Beginnings of names of parts that follow an article and may hold articles of their own.
+FOLLOWING = ("comment", "disqus", "recommend", "related", "replies", "respond")
 #: Page headers are noise, but an article's own header holds its title.
 HEADERS = frozenset(("header", "masthead"))
 BLOCKS = frozenset((
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl",
-    "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header",
-    "hgroup", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section", "summary",
-    "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul")) | NOISE_TAGS
+    "dt", "fieldset", "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6",
+    "header", "hgroup", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section",
+    "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul")) | NOISE_TAGS
 VOID = frozenset((
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
     "track", "wbr"))
@@ -68,16 +72,30 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class _Node(NamedTuple):
     tag: str
     path: str
-    noise: bool
+    noise: int  # 2 for good, 1 up to an article or main part inside
     main: int  # 2 inside an article, 1 inside the main part
 
 
+def _hints_at_noise(names: list[str]) -> bool:
+    for name in names:
+        before = ""
+        for word in map(str.lower, _WORDS.findall(name)):
+            if (word in NOISE_WORDS or word.startswith(NOISE_STARTS)) and before not in LAYOUT_WORDS:
+                return True
+            before = word
+    return False
+
+
 class _Reader(HTMLParser):
-    """Collects the text blocks of a page: path, how central the part is, and text."""
+    """Collects the text blocks of a page: path, how central the part is, and text.
+
+    Without ``hints``, only parts that are noise for good are left out.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, hints: bool = True) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Node("", "", False, 0)]
+        self.hints, self.articles = hints, False
+        self.stack = [_Node("", "", 0, 0)]
         self.blocks: list[tuple[str, int, str]] = []
         self.text: list[str] = []
 
@@ -109,14 +127,23 @@ class _Reader(HTMLParser):
         above, named = self.stack[-1], dict(attrs)
         kind = named.get("class") or ""
         role = (named.get("role") or "").lower()
-        main = 2 if tag == "article" else max(above.main, int(tag == "main" or role == "main"))
-        noise = above.noise or tag in NOISE_TAGS or role in NOISE_ROLES or "hidden" in named \
-            or named.get("aria-hidden") == "true" \
-            or "display:none" in (named.get("style") or "").replace(" ", "").lower()
-        if not noise and tag not in ("html", "body"):
-            own = {x.lower() for x in _WORDS.findall(f"{kind} {named.get('id') or ''}")}
-            noise = not own.isdisjoint(NOISE_WORDS) or any(x.startswith(NOISE_STARTS) for x in own) \
-                or not above.main and (tag == "header" or not own.isdisjoint(HEADERS))
+        central = tag in ("article", "main") or role == "main"
+        main = 2 if tag == "article" else max(above.main, int(central))
+        noise = 0 if central and above.noise == 1 else above.noise
+        if tag in NOISE_TAGS or role in NOISE_ROLES or "hidden" in named \
+                or named.get("aria-hidden") == "true" \
+                or "display:none" in (named.get("style") or "").replace(" ", "").lower():
+            noise = 2
+        elif self.hints and noise < 2 and tag not in ("html", "body"):
+            names = f"{kind} {named.get('id') or ''}".split()
+            if self.articles and any(x.lower().startswith(FOLLOWING) for x in names):
+                noise = 2
+            elif not central and (tag == "form" or _hints_at_noise(names) or not above.main and (
+                    tag == "header" or any(x.lower() in HEADERS for n in names
+                                           for x in _WORDS.findall(n)))):
+                # Articles inside a part of an article are comments or teasers.
+                noise = 2 if above.main == 2 else 1
+        self.articles |= tag == "article" and not noise
         path = above.path if tag not in BLOCKS else f"{above.path}/{tag}.{kind}"
         self.stack.append(_Node(tag, path, noise, main))
 
@@ -137,19 +164,57 @@ _P_FENCE = frozenset(("td", "th", "table", "button", "object", "caption", "templ
 _LIST_FENCE = frozenset(("ul", "ol", "dl", "table", "select"))
 
 
+def _blocks(html: str) -> list[tuple[str, bool, str]]:
+    """``(path, beside, text)`` of a page's blocks; ``beside`` marks those outside its main part.
+
+    Articles and main parts with less text than the rest of the page are teasers, and nothing is
+    beside them. Where hints leave no text at all, they are wrong.
+    """
+    for hints in (True, False):
+        reader = _Reader(hints)
+        reader.feed(html)
+        reader.close()
+        reader.flush()
+        if reader.blocks:
+            break
+    inside = sum(len(text) for _, main, text in reader.blocks if main)
+    marked = 2 * inside >= sum(len(text) for _, _, text in reader.blocks)
+    return [(path, marked and not main, text) for path, main, text in reader.blocks]
+
+
 def page_blocks(html: str) -> list[tuple[str, str]]:
-    """``(path, text)`` of the blocks in the most central part of a page that has any text."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    reader.flush()
-    level = max((main for _, main, _ in reader.blocks), default=0)
-    return [(path, text) for path, main, text in reader.blocks if main == level]
+    """``(path, text)`` of the blocks in a page's main part, as far as the page alone tells."""
+    return [(path, text) for path, beside, text in _blocks(html) if not beside]
 
 
-def _blocks(html: str) -> list[tuple[str, bool, str]]:
-    """``(path, beside, text)`` of a page's blocks; none is outside its main part."""
-    return [(path, False, text) for path, text in page_blocks(html)]
+def _node(path: str, beside: bool) -> int:
+    """A number for a node of the tree, odd for those beside main parts."""
+    return (xxhash.xxh3_64_intdigest(path) - 2**63) & ~1 | beside
+
+
+def _content(node: int, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text, node & 2**64 - 1) - 2**63
+
+
+def _sketches(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, keys that near copies are likely to share, and bits that tell how alike.
+
+    Both come from minima of the hashes of its words: two texts agree on as many minima as the
+    share of words that they have in common.
+    """
+    found = words(*utf8(pa.array(texts, pa.string())))
+    least = np.stack([np.minimum.reduceat(found.hashes * factor, found.first[:-1])
+                      for factor in _FACTORS], 1)
+    least = mix(least)
+    keys = mix(least[:, :4 * KEYS].reshape(-1, KEYS, 4) * _FACTORS[:4]).sum(2, dtype=np.uint64)
+    # Four bits of each minimum.
+    bits = np.ascontiguousarray(least.astype(np.uint8) & 15)
+    packed = np.ascontiguousarray(bits[:, ::2] << 4 | bits[:, 1::2])
+    return keys.view(np.int64), packed.view(np.int64)
+
+
+def _lists(rows: list[list[int]] | np.ndarray) -> pa.Array:
+    return pa.array(list(rows), pa.list_(pa.int64()))
 
 
 def _contents(pages: DataFrame) -> DataFrame:
