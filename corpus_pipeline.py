@@ -30,9 +30,18 @@ def _measured(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language; name the language of those that lack it."""
-    known = identify_languages(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents in no language; name the language of the others by their text.
+
+    A label stays where the text fits none of the languages learned from all labels. Without any
+    label nothing can be learned, and documents with letters stay as they are.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    fits = F.col("lang").isNull() | (F.col("score") > 0)
+    return known.withColumn("lang", F.when(fits, F.col("lang_pred")).otherwise(F.col("lang"))) \
+        .select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

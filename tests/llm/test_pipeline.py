@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from usagelens.llm.mixing import mixed_documents
@@ -35,6 +36,18 @@ def test_each_step_takes_odd_rows_and_none(spark, name, step):
         assert {f.dataType for f in found.schema} == {f.dataType for f in docs.schema}
 
 
+def test_languages_follow_the_texts_and_need_no_labels(spark):
+    texts = {"en": "the cat and the dog with this ", "de": "der Hund und die Katze mit "}
+    rows = [(i, t * (i % 5 + 1), lang) for i in range(40) for lang, t in texts.items()]
+    rows += [(90, texts["en"] * 3, "de"), (91, texts["de"], None), (92, "123 !?", "en"), (93, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert got[90] == "en" and got[91] == "de" and not {92, 93} & set(got)
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, bare, "").collect()
+    assert len(kept) == len(rows) - 2 and {r.lang for r in kept} == {None}
+
+
 def test_mixed_documents_are_whole_or_made_of_their_words(spark):
     docs = odd_documents(spark).where("doc_id < 60").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text for r in docs.collect()}
