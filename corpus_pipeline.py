@@ -2,7 +2,7 @@
 
 ``STAGES`` names the steps in order. Each takes the session, the documents that the step before it
 kept, and the folder of tables, and returns documents with the same columns; the last returns token
-pieces and their places in training sequences. ``run`` writes each step's result as a table and
+pieces with their ids and places in training sequences. ``run`` writes each step's result as a table and
 reads it again for the next one.
 """
 
@@ -62,7 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix and pack it into sequences of 2,048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packed_documents(docs, tokenizer, length=2048, end_id=0)
+    return packed_documents(docs, tokenizer, length=2048, end_id=0, with_ids=True)
 
 
 STAGES = [

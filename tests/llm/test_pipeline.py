@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,5 +68,6 @@ def test_whole_pipeline(spark):
     filled = Counter()
     for r in rows:
         filled[r.sequence_id] += r.length
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
     assert filled and max(filled.values()) <= 2048
     assert len(filled) <= sum(filled.values()) / 2048 * 1.05 + 1

@@ -171,13 +171,18 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bins, places
 
 
-def pack(pieces: DataFrame, capacity: int, shard_rows: int = 40_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, shard_rows: int = 40_000,
+         shard_ids: int = 1_000_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of at most ``capacity``.
 
     ``pieces`` must give the same rows each time it is read, as a written table does. Rows are
-    dealt over shards of about ``shard_rows`` by their position, so equal rows spread too.
+    dealt over shards of about ``shard_rows`` by their position, so equal rows spread too. Where
+    they carry their ``ids``, a shard has about ``shard_ids`` of these at most.
     """
     shards = -(-pieces.count() // shard_rows) or 1
+    if "ids" in pieces.columns:
+        total = pieces.agg(F.sum("length").alias("n")).first()["n"] or 0
+        shards = max(shards, -(-total // shard_ids))
     numbered = pieces.withColumn(
         "shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
 
