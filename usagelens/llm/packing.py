@@ -16,65 +16,52 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .pieces import cut
+from .pieces import Remembered, cut, ids_of
 from .shipping import importable
 from .staging import staged
 from .text import WORD_BREAKS, by_bytes
 
 _AT_ONCE = 50
-#: Pieces whose ids a worker remembers, at about 200 bytes each.
-_REMEMBERED = 1_000_000
 #: Marks that the tokenizer never joins to the letters before them.
 _MARKS = b",.;:!?"
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path)
 
 
-def _learn(pieces: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
-    """Encode the pieces that are not known yet, many in one call."""
-    new = [piece for piece in pieces if piece not in known]
-    groups = [new[i:i + _AT_ONCE] for i in range(0, len(new), _AT_ONCE)]
+def _encode(pieces: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
+    """The ids of each piece, many encoded in one call."""
+    groups = [pieces[i:i + _AT_ONCE] for i in range(0, len(pieces), _AT_ONCE)]
     for group, encoded in zip(groups, tokenizer.encode_batch(
             groups, is_pretokenized=True, add_special_tokens=False), strict=True):
         raw = np.array(encoded.ids, "<u4").tobytes()
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group))
         at = 0
-        for piece, upto in zip(group, (4 * np.cumsum(sizes)).tolist(), strict=True):
-            known[piece] = raw[at:upto]
+        for upto in 4 * np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64),
+                                              minlength=len(group))):
+            yield raw[at:upto]
             at = upto
 
 
-def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, tokenizer_path: str,
+              remembered: Remembered | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a batch of texts, as the byte-level tokenizer gives them for whole texts.
 
-    Returns all ids in a row and the offset of each text's first id. A worker encodes a piece once
-    for as long as it remembers it. Special strings inside texts become their special ids, the
+    Returns all ids in a row and the offset of each text's first id. Pieces that ``remembered``
+    holds are not encoded again. Special strings inside texts become their special ids, the
     tokenizer's default.
     """
-    tokenizer, known = _tokenizer(tokenizer_path)
+    tokenizer = _tokenizer(tokenizer_path)
     pieces = cut(texts, WORD_BREAKS, _MARKS)
-    distinct = pieces.distinct.to_pylist()
-    _learn(distinct, tokenizer, known)
-    own = [known[piece] for piece in distinct]
-    if len(known) > _REMEMBERED:
-        known.clear()
-    flat = np.frombuffer(b"".join(own), "<u4")
-    size = np.fromiter(map(len, own), np.int64, len(own)) // 4
-    begin = np.cumsum(size) - size
-    n = size[pieces.codes]
-    ends = np.cumsum(n)
-    source = np.repeat(begin[pieces.codes] - (ends - n), n) + np.arange(n.sum())
-    return flat[source], np.concatenate([[0], ends])[pieces.first]
+    return ids_of(pieces, (remembered or Remembered()).ids(
+        pieces.distinct.to_pylist(), lambda new: _encode(new, tokenizer)))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
@@ -91,8 +78,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
     kind = rows.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = Remembered()
         for batch in by_bytes(batches, limit=8 << 20):
-            ids, first = token_ids(batch.column("text"), tokenizer_path)
+            ids, first = token_ids(batch.column("text"), tokenizer_path, remembered)
             row, piece, start, size, crc, own = [], [], [], [], [], []
             for i in range(len(batch)):
                 doc = np.append(ids[first[i]:first[i + 1]], np.uint32(end_id)).astype("<u4")
@@ -186,13 +174,14 @@ def pack(pieces: DataFrame, capacity: int, shard_rows: int = 40_000,
     numbered = pieces.withColumn(
         "shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = best_two_fit(rows["length"].to_numpy(np.int64), capacity)
-        base = int(rows["shard"].iloc[0]) << 32
-        return rows.drop(columns="shard").assign(sequence_id=base + bins, offset=offsets)
+    def fill(rows: pa.Table) -> pa.Table:
+        bins, offsets = best_two_fit(rows["length"].to_numpy(), capacity)
+        base = rows["shard"][0].as_py() << 32
+        return rows.drop_columns("shard").append_column("sequence_id", pa.array(base + bins)) \
+            .append_column("offset", pa.array(offsets))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return importable(numbered).groupBy("shard").applyInPandas(
+    return importable(numbered).groupBy("shard").applyInArrow(
         fill, f"{schema}, sequence_id long, offset long")
 
 

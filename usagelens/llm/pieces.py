@@ -8,6 +8,7 @@ tokenizer sees each distinct piece once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -67,3 +68,39 @@ def cut(column: pa.Array, before: bytes, after_letters: bytes = b"") -> Pieces:
     coded = pieces.dictionary_encode()
     return Pieces(coded.dictionary, coded.indices.to_numpy().astype(np.int64),
                   np.searchsorted(bounds[:-1], at))
+
+
+def ids_of(pieces: Pieces, own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row and the offset of each text's first id.
+
+    ``own`` holds the ids of each distinct piece as little-endian unsigned 32-bit numbers.
+    """
+    size = np.fromiter(map(len, own), np.int64, len(own)) // 4
+    n = size[pieces.codes]
+    ends = np.cumsum(n)
+    source = np.repeat((np.cumsum(size) - size)[pieces.codes] - (ends - n), n) + np.arange(n.sum())
+    return np.frombuffer(b"".join(own), "<u4")[source], np.concatenate([[0], ends])[pieces.first]
+
+
+class Remembered:
+    """Ids of the pieces that a task has met, forgotten all at once when they fill ``limit`` bytes.
+
+    Keep one for each task, so that a reused Python worker doesn't carry it on.
+    """
+
+    #: Bytes that an entry takes besides its piece and its ids.
+    _ENTRY = 180
+
+    def __init__(self, limit: int = 96 << 20) -> None:
+        self.limit, self.size, self.known = limit, 0, {}
+
+    def ids(self, pieces: list[str], encode: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+        """The ids of each of ``pieces``; ``encode`` gives those of new ones."""
+        new = [piece for piece in pieces if piece not in self.known]
+        for piece, own in zip(new, encode(new), strict=True):
+            self.known[piece] = own
+            self.size += len(piece) + len(own) + self._ENTRY
+        found = [self.known[piece] for piece in pieces]
+        if self.size > self.limit:
+            self.known, self.size = {}, 0
+        return found
