@@ -1,7 +1,7 @@
 """The operators of this package over a folder of tables, with their production parameters.
 
-Each function takes a session and the folder that holds ``documents``, ``pages``, ``embeddings``
-and ``conversations``, and returns its whole result as a DataFrame.
+Each function takes a session and the folder that holds ``documents``, ``labels``, ``pages``,
+``embeddings`` and ``conversations``, and returns its whole result as a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .byte_pairs import decoded, encoded
+from .clustering import centroid_clusters
+from .filter_audit import filter_audit
 from .html_text import main_texts
 from .language_id import identify_languages, train
 from .mixing import mixed_sizes
@@ -90,3 +93,21 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other vectors for every twentieth embedding, by inner product."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids and of the bytes that they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    tokens = encoded(read_table(spark, sf_dir, "documents"), ranks)
+    return decoded(tokens.withColumn("ids_sha256", F.sha2("ids", 256)), ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings of 64 components, after ten rounds."""
+    return centroid_clusters(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove at each step of every order, per language of the documents."""
+    return filter_audit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
