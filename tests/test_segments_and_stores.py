@@ -74,14 +74,6 @@ def test_every_row_of_a_batch_is_printed(spark, scratch):
     assert spark.read.parquet(path).count() == 50
 
 
-def test_current_table_has_one_row_per_key(spark, scratch):
-    root = f"{scratch}/current-{uuid.uuid4().hex}"
-    write = sinks.current_table_writer(root)
-    for batch_id, n in ((0, 3), (1, 5), (1, 5), (10, 8)):
-        write(spark.range(n), batch_id)
-    assert tables_io.read_current(spark, root).count() == 8
-
-
 def test_an_empty_label_survives_a_partitioned_write(spark, scratch):
     path = f"{scratch}/days-{uuid.uuid4().hex}"
     rows = spark.createDataFrame([("", 1), (None, 2), ("2025-03-03", 3)] * 50, "day string, n int")

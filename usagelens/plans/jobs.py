@@ -8,12 +8,13 @@ returns the streaming query. ``read_*`` functions read a job's output back as a
 | --- | --- | --- | --- | --- |
 | ``hourly_report_archive`` | topic ``behavior`` | none: each report in the 60 hour windows of its arrival | append | archive by day, quarantine |
 | ``user_daily_usage_updates`` | log files | per user, day, app; 2 min / 1 min | update | change log |
-| ``app_usage_monitor`` | log files | per app; 5 min / 1 min | complete | upserted table |
+| ``app_usage_monitor`` | log files | per app; 5 min / 1 min | update | upserted table |
 | ``day_usage_snapshots`` | one day's log files | per day, app; 60 min / 1 min | complete | snapshots |
 | ``user_trailing_hour_updates`` | topic ``behavior`` | per user, day, app; 60 min / 2 min | update | change log |
 | ``long_running_user_usage`` | reports | per user, day, app; 2 min / 1 min, bounded state | update | change log, reports set aside |
 | ``heavy_use_alerts`` | log files | running time per user and day | append | alerts by batch |
 | ``report_cells`` | topic ``behavior`` | none | append | cells by batch |
+| ``follow_logs`` | log files that still grow | none | append | lines by batch |
 | ``topic_payload_echo`` | topic ``behavior`` | none | append | console |
 """
 
@@ -25,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from .. import schema as S
 from .. import tables_io
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
 from ..operators.windows import window_of
 from ..streaming import aggregates, alerts, runner, sinks
+from ..streaming.keyed_table import KeyedTable
 
 Trigger = str | None
 ARCHIVED = ("topic", "partition", "offset", "user_id", "day", "end_time", "apps")
@@ -127,19 +130,19 @@ def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
 
 def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
                       trigger: Trigger = None) -> StreamingQuery:
-    """Log lines -> per app 5-minute sliding totals, complete each batch -> upserted table.
+    """Log lines -> per app 5-minute sliding totals, the changed ones of each batch -> upserted table.
 
-    The stream keeps per-app minute panes as state; each batch expands the whole pane table
-    into windows and replaces the current table, which holds one row per window and app.
+    After each batch the table holds the complete result, one row per window and app; a batch
+    rewrites only the parts of it that hold changed totals. Read it with ``monitored_usage``.
     """
-    parsed = decoding.parse_reports_lenient(lines)
-    keys = ["package"]
-    panes = aggregates.complete_pane_sums(reshape.usage_from_parsed(parsed), keys,
-                                          "5 minutes", "1 minute")
-    write = aggregates.sliding_snapshot_writer(sinks.current_table_writer(out), keys,
-                                               "5 minutes", "1 minute")
-    return _run(panes, "app_usage_monitor", checkpoint, trigger, output_mode="complete",
-                write_batch=write)
+    totals = usage.app_usage_sliding(reshape.usage_from_parsed(decoding.parse_reports_lenient(lines)))
+    return _run(totals, "app_usage_monitor", checkpoint, trigger, output_mode="update",
+                write_batch=monitored_usage(out).upsert)
+
+
+def monitored_usage(out: str) -> KeyedTable:
+    """The table that ``app_usage_monitor`` keeps under ``out``."""
+    return KeyedTable(out, S.APP_WINDOW_TOTALS, ("window_start", "package"))
 
 
 def day_usage_snapshots(lines: DataFrame, day: str, out: str, checkpoint: str,
@@ -212,8 +215,15 @@ def report_cells(records: DataFrame, out: str, checkpoint: str,
                 output_mode="append", write_batch=sinks.changelog_writer(out))
 
 
-def heavy_use_alerts(lines: DataFrame, out: str, totals: str, checkpoint: str,
-                     limit: int = 14_400, trigger: Trigger = None) -> StreamingQuery:
+def follow_logs(lines: DataFrame, out: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Lines appended to log files -> table of lines by batch; ``lines`` is ``follow_log_files``."""
+    return _run(lines, "follow_logs", checkpoint, trigger, output_mode="append",
+                write_batch=sinks.changelog_writer(out))
+
+
+def heavy_use_alerts(lines: DataFrame, out: str, checkpoint: str, limit: int = 14_400,
+                     trigger: Trigger = None) -> StreamingQuery:
     """Log lines -> one alert per user and day label whose running time passes ``limit``."""
-    return _run(decoding.read_reports(lines), "heavy_use_alerts", checkpoint, trigger,
-                output_mode="append", write_batch=alerts.alert_writer(out, totals, limit))
+    return _run(alerts.first_beyond(decoding.read_reports(lines), limit), "heavy_use_alerts",
+                checkpoint, trigger, output_mode="append", settings=runner.KEYED_STATE,
+                write_batch=sinks.changelog_writer(out))

@@ -22,6 +22,7 @@ from ..session import run_folder
 from ..sources import topic as topic_source
 from ..sources.tables import read_table, spread, stream_table
 from ..streaming import aggregates, alerts, runner, sinks, stores
+from ..streaming.keyed_table import KeyedTable
 from . import jobs
 
 
@@ -376,13 +377,6 @@ def _snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return sinks.read_snapshot(spark, path, schema).select(*schema.names)
 
 
-def _current(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The current version of an upserted table; empty when the job wrote no batch."""
-    if not tables_io.exists(spark, path):
-        return _empty(spark, schema)
-    return tables_io.read_current(spark, path).select(*schema.names)
-
-
 def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str],
                mode: str = "update") -> DataFrame:
     root = run_folder(spark, name)
@@ -485,14 +479,12 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Per-app 5-minute sliding totals streamed into a table with one current row per key."""
-    rows = _stream_usage(spark, folder)
+    totals = usage.app_usage_sliding(_stream_usage(spark, folder))
     root = run_folder(spark, "sink_upsert")
-    panes = aggregates.complete_pane_sums(rows, ["package"], "5 minutes", "1 minute")
-    write = aggregates.sliding_snapshot_writer(sinks.current_table_writer(f"{root}/table"),
-                                               ["package"], "5 minutes", "1 minute")
-    runner.run_until_drained(panes, "sink_upsert", f"{root}/checkpoint", output_mode="complete",
-                             write_batch=write)
-    return _current(spark, f"{root}/table", usage.app_usage_sliding(rows).schema)
+    table = KeyedTable(f"{root}/table", totals.schema, ("window_start", "package"))
+    runner.run_until_drained(totals, "sink_upsert", f"{root}/checkpoint", output_mode="update",
+                             write_batch=table.upsert)
+    return table.read(spark)
 
 
 def sink_console(spark: SparkSession, folder: str) -> DataFrame:
@@ -570,11 +562,8 @@ def user_daily_usage_updates(spark: SparkSession, folder: str) -> DataFrame:
 def app_usage_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Log files streamed into per-app 5-minute sliding totals, one current row per key."""
     root = run_folder(spark, "app_usage_monitor")
-    lines = _stream_lines(spark, folder)
-    jobs.app_usage_monitor(lines, f"{root}/table", f"{root}/checkpoint")
-    schema = usage.app_usage_sliding(
-        reshape.usage_from_parsed(decoding.parse_reports_lenient(lines))).schema
-    return _current(spark, f"{root}/table", schema)
+    jobs.app_usage_monitor(_stream_lines(spark, folder), f"{root}/table", f"{root}/checkpoint")
+    return jobs.monitored_usage(f"{root}/table").read(spark)
 
 
 def day_usage_snapshots(spark: SparkSession, folder: str, day: str = "2025-03-10") -> DataFrame:
@@ -699,8 +688,7 @@ def user_daily_usage_minutes_capped(spark: SparkSession, folder: str) -> DataFra
 def heavy_use_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose running time of a day label passed four hours, at the line where it did."""
     root = run_folder(spark, "heavy_use_alerts")
-    jobs.heavy_use_alerts(_stream_lines(spark, folder), f"{root}/alerts", f"{root}/totals",
-                          f"{root}/checkpoint")
+    jobs.heavy_use_alerts(_stream_lines(spark, folder), f"{root}/alerts", f"{root}/checkpoint")
     return _logged(spark, f"{root}/alerts", _empty(spark, alerts.ALERTS).schema)
 
 

@@ -85,4 +85,12 @@ DAILY_TOTALS_LOG = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+# Active time per app in sliding windows.
+APP_WINDOW_TOTALS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("package", T.StringType()),
+    T.StructField("active_time", T.LongType()),
+])
+
 USAGE_KEYS = ("user_id", "day", "package")

@@ -1,79 +1,84 @@
 """Alerts for totals that pass a limit, raised once while lines stream in.
 
-Between batches only one running total per user and day label is kept, as a table version named by
-the batch. A batch reads the version before its own, so a retry starts from the same totals and
-writes the same alerts again.
+Each user and day label has a running total in the stream's keyed state. A batch touches only the
+totals of the users it holds, and a total is dropped once its user has sent nothing for that day
+label for a long time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from .. import tables_io
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ALERTS = ("user_id string, day string, file_name string, line_no int, arrival_time timestamp, "
           "active_time bigint")
-_TOTALS = "user_id string, day string, total bigint, alerted boolean"
-_KEYS = ("user_id", "day")
+_DAY_MS = 86_400_000
 
+# The processor runs in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _times(reports: DataFrame) -> DataFrame:
-    """Each line's active time, and the part of it that can raise a total."""
-    times = F.transform(F.coalesce("apps", F.array()), lambda e: F.coalesce(
-        e["active_time"], F.lit(0)))
-    total = F.aggregate(times, F.lit(0).cast("bigint"), lambda done, t: done + t)
-    return reports.where("user_id is not null").select(
-        *_KEYS, "file_name", "line_no", "arrival_time", total.alias("t")) \
-        .withColumn("up", F.greatest("t", F.lit(0)))
 
+class RunningTotal(StatefulProcessor):
+    """One user's running time of one day label, and whether it has passed the limit."""
 
-def first_beyond(reports: DataFrame, totals: DataFrame, limit: int) -> DataFrame:
-    """Per user and day label, the first line after which the running time exceeds ``limit``.
+    def __init__(self, limit: int, keep_days: int) -> None:
+        self.limit, self.keep = limit, keep_days * _DAY_MS
 
-    Lines count in the order of arrival, file name and line number, on top of ``totals``. A user's
-    lines are first summed per file; only files in which the limit can be passed are then ordered
-    line by line, so a user with very many lines is no single large sort.
-    """
-    lines = _times(reports)
-    files = lines.groupBy(*_KEYS, "arrival_time", "file_name").agg(
-        F.sum("t").alias("t"), F.sum("up").alias("up"))
-    earlier = Window.partitionBy(*_KEYS).orderBy("arrival_time", "file_name").rowsBetween(
-        Window.unboundedPreceding, -1)
-    inside = files.withColumn("inside", F.coalesce(F.sum("t").over(earlier), F.lit(0)))
-    known = totals.select(F.col("user_id").alias("u"), F.col("day").alias("d"), "total", "alerted")
-    before = F.col("inside") + F.coalesce("total", F.lit(0))
-    passing = inside.join(known, (F.col("user_id") == F.col("u")) & F.col("day").eqNullSafe(
-        F.col("d")), "left").withColumn("before", before) \
-        .where(~F.coalesce("alerted", F.lit(False)) & (F.col("before") <= limit)
-               & (F.col("before") + F.col("up") > limit)) \
-        .select(*[F.col(c).alias(f"_{c}") for c in (*_KEYS, "arrival_time", "file_name")], "before")
-    so_far = Window.partitionBy(*_KEYS, "arrival_time", "file_name").orderBy("line_no")
-    running = lines.join(passing, (F.col("user_id") == F.col("_user_id"))
-                         & F.col("day").eqNullSafe(F.col("_day"))
-                         & (F.col("file_name") == F.col("_file_name"))
-                         & F.col("arrival_time").eqNullSafe(F.col("_arrival_time"))) \
-        .withColumn("active_time", F.col("before") + F.sum("t").over(so_far))
-    first = F.min(F.struct("arrival_time", "file_name", "line_no", "active_time"))
-    return running.where(F.col("active_time") > limit).groupBy(*_KEYS).agg(first.alias("f")).select(
-        *_KEYS, "f.file_name", "f.line_no", "f.arrival_time", "f.active_time")
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("total", "total bigint, alerted boolean, latest bigint")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = self.state.get()
+        total, alerted, latest = known if known else (0, False, None)
+        first_seen, alert = latest is None, None
+        if alerted:
+            latest = max(latest, *(row.ms for row in rows))
+        else:
+            lines = sorted((row.arrival_time, row.file_name, row.line_no, row.t, row.ms)
+                           for row in rows)
+            latest = max(latest or 0, lines[-1][-1])
+            for arrival, file_name, line_no, time, _ in lines:
+                total += time
+                if total > self.limit:
+                    alerted, alert = True, Row(
+                        user_id=key[0], day=key[1], file_name=file_name, line_no=line_no,
+                        arrival_time=arrival, active_time=total)
+                    break
+        self.state.update((total, alerted, latest))
+        if first_seen:
+            self.handle.registerTimer(latest + self.keep)
+        if alert:
+            yield alert
 
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        """Forget the total, unless the user has sent more since the timer was set."""
+        until = self.state.get()[2] + self.keep
+        if until > timerValues.getCurrentWatermarkInMs():
+            self.handle.registerTimer(until)
+        else:
+            self.state.clear()
+        return iter(())
 
-def alert_writer(alerts: str, totals: str, limit: int) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that stores a batch's new alerts and the totals after it."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = f"{totals}/v={batch_id - 1}"
-        known = (spark.read.schema(_TOTALS).parquet(before) if tables_io.exists(spark, before)
-                 else spark.createDataFrame([], _TOTALS))
-        out = f"{alerts}/batch_id={batch_id}"
-        first_beyond(batch, known, limit).write.mode("overwrite").parquet(out)
-        new = spark.read.schema(ALERTS).parquet(out)
-        sums = _times(batch).groupBy(*_KEYS).agg(F.sum("t").alias("total"))
-        parts = known.unionByName(sums.withColumn("alerted", F.lit(False))).unionByName(
-            new.select(*_KEYS, F.lit(0).cast("bigint").alias("total"), F.lit(True).alias("alerted")))
-        parts.groupBy(*_KEYS).agg(F.sum("total").alias("total"), F.max("alerted").alias("alerted")) \
-            .write.mode("overwrite").parquet(f"{totals}/v={batch_id}")
-    return write
+
+def first_beyond(reports: DataFrame, limit: int, keep_days: int = 60) -> DataFrame:
+    """Per user and day label, the first line after which the running time exceeds ``limit``.
+
+    ``reports`` is a stream of parsed lines whose files come in the order of arrival. Lines count in
+    the order of arrival, file name and line number. After ``keep_days`` without a line of a
+    user and day label, their total starts anew. A line that arrives two days behind later ones
+    is left out. Start the stream with ``runner.KEYED_STATE``.
+    """
+    times = F.transform(F.coalesce("apps", F.array()),
+                        lambda e: F.coalesce(e["active_time"], F.lit(0)))
+    total = F.aggregate(times, F.lit(0).cast("bigint"), lambda done, t: done + t)
+    lines = reports.where("user_id is not null").select(
+        "user_id", "day", "file_name", "line_no", "arrival_time", total.alias("t"),
+        F.unix_millis("arrival_time").alias("ms"))
+    return lines.withWatermark("arrival_time", "2 days").groupBy("user_id", "day").transformWithState(
+        RunningTotal(limit, keep_days), ALERTS, "Append", "EventTime")

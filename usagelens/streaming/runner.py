@@ -15,13 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+#: Settings of a stream that keeps its own state for each key.
+KEYED_STATE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def start(df: DataFrame, name: str, checkpoint: str, *, output_mode: str = "update",
           trigger: str | None = None, write_batch: BatchWriter | None = None,
           sink_format: str | None = None, path: str | None = None,
           partition_by: list[str] | None = None,
           options: dict[str, str] | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None,
+          settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start a streaming job.
 
     ``trigger`` is ``None`` or ``"available-now"`` to drain what is there and stop, or a
@@ -29,9 +34,9 @@ def start(df: DataFrame, name: str, checkpoint: str, *, output_mode: str = "upda
     ``write_batch(batch_df, batch_id)`` (each batch once per attempt; writers must make a
     retried batch replace its own output), or to a Spark sink named by ``sink_format``.
 
-    ``state_partitions`` sets the number of shuffle (and state) partitions of a new job; the
-    checkpoint keeps it for good, so it is applied only while the job starts and the
-    session's own setting is left as it was.
+    ``state_partitions`` sets the number of shuffle (and state) partitions of a new job, which its
+    checkpoint keeps for good. This and other session ``settings`` apply only while the job starts;
+    the session's own are left as they were.
     """
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
@@ -41,18 +46,18 @@ def start(df: DataFrame, name: str, checkpoint: str, *, output_mode: str = "upda
         writer = writer.trigger(processingTime=trigger)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
+    settings = dict(settings or {})
     if state_partitions:
-        conf = df.sparkSession.conf
-        before = conf.get(_PARTITIONS, None)
-        conf.set(_PARTITIONS, str(state_partitions))
-        try:
-            return _begin(writer, write_batch, sink_format, path, partition_by)
-        finally:
-            if before is None:
-                conf.unset(_PARTITIONS)
-            else:
-                conf.set(_PARTITIONS, before)
-    return _begin(writer, write_batch, sink_format, path, partition_by)
+        settings[_PARTITIONS] = str(state_partitions)
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        return _begin(writer, write_batch, sink_format, path, partition_by)
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 _PARTITIONS = "spark.sql.shuffle.partitions"

@@ -5,7 +5,7 @@ that is retried after a failure replaces its own rows instead of adding copies:
 
 * change log (update mode): every group a batch changed, with its new total;
 * snapshots (complete mode): the whole result of every batch, stamped with the write time;
-* upsert: a change log read back as one current row per key.
+* upsert: a change log read back as one current row per key (``keyed_table`` stores such a table).
 
 Callback sinks hand rows to user code, per row (``foreach`` with open / process / close) or
 per partition (``foreachBatch`` + ``foreachPartition``), so one connection serves many rows.
@@ -169,14 +169,3 @@ def print_writer(path: str, printed: Callable[[str], None] = print
         batch.write.mode("overwrite").parquet(folder)
         batch.sparkSession.read.schema(batch.schema).parquet(folder).foreachPartition(show)
     return write
-
-
-def current_table_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer for complete mode that replaces a table with each batch.
-
-    Each batch is one version, numbered by its batch id, and ``tables_io.read_current`` reads the
-    newest finished one: one row per key, without any reduction. A retry writes its version again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={batch_id}")
-    return write
