@@ -42,6 +42,14 @@ def test_malformed_lines_keep_the_text(spark, line):
     assert _reasons(spark, line) == {1: "malformed"}
 
 
+@pytest.mark.parametrize("behind", ['],"x":[1', '],"reports":[{}', '],"whole_line":true}', "]}", "] , 5", "}",
+                                    '],"reports":[' + BASE, " " + BASE, "," + BASE])
+def test_text_behind_a_report_makes_the_line_corrupt(spark, behind):
+    r = _parse(spark, BASE + behind)[1]
+    assert r.corrupt_record == BASE + behind and r.user_id is None and r.apps is None
+    assert _reasons(spark, BASE + behind) == {1: "malformed"}
+
+
 @pytest.mark.parametrize("line,reason", [("", "blank"), ("   ", "blank"), ("null", "empty"),
                                          ("{}", "empty")])
 def test_empty_lines_are_not_corrupt(spark, line, reason):

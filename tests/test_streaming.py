@@ -204,16 +204,65 @@ def test_archive_writes_windows_when_they_close(spark, split, scratch):
     finally:
         spark.conf.unset(MAX_FILES_CONF)
     rows = spark.read.parquet(f"{root}/out")
-    kept = spark.read.parquet(f"{root}/checkpoint/valid-reports")
-    latest = kept.groupBy("batch_id").agg(F.max("timestamp").alias("t")).collect()
-    seen = {r.batch_id: max(x.t for x in latest if x.batch_id <= r.batch_id) for r in latest}
+    archived = rows.select("topic", "partition", "offset").distinct()
+    seen, latest = {}, None
+    for batch, name in enumerate(sorted(os.listdir(f"{split}/topic_messages.parquet"))):
+        part = spark.read.parquet(f"{split}/topic_messages.parquet/{name}")
+        newest = part.join(archived, ["topic", "partition", "offset"]).agg(F.max("timestamp")).first()[0]
+        seen[batch] = latest = max(filter(None, (latest, newest)))
     ends = rows.groupBy("batch_id").agg(F.max("window_end").alias("high"),
                                         F.min("window_end").alias("low")).collect()
     assert len(ends) == len(seen) + 1 > 3
     assert all(r.high <= seen[r.batch_id] for r in ends if r.batch_id >= 0)
-    assert all(r.low > max(seen.values()) for r in ends if r.batch_id < 0)
+    assert all(r.low > latest for r in ends if r.batch_id < 0)
     assert rows.count() == rows.select("window_start", "topic", "partition", "offset") \
-        .distinct().count() == 60 * kept.count()
+        .distinct().count() == 60 * archived.count()
+
+
+def test_archive_holds_each_window_once_after_drained_and_timed_runs(spark, scratch):
+    from datetime import datetime, timedelta
+    folder = f"{scratch}/drained-{uuid.uuid4().hex}"
+    report = '{"userId":"u","day":"d","begintime":1,"endtime":2,"data":[]}'  # made up for the test
+    start, sent = datetime(2025, 3, 3, 12, 0, 30), 0
+
+    def send(*minutes):
+        nonlocal sent
+        rows = [(bytearray(report.encode()), "behavior", 0, sent + i, start + timedelta(minutes=m))
+                for i, m in enumerate(minutes)]
+        sent += len(rows)
+        spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint, "
+                              "timestamp timestamp").selectExpr(
+            "cast(null as binary) key", "*", "0 timestampType").coalesce(1).write.mode("append") \
+            .parquet(f"{folder}/topic_messages.parquet")
+
+    def run(trigger=None):
+        query = jobs.hourly_report_archive(
+            topic.records_from_table(spark, folder, ["behavior"], stream=True), f"{folder}/out",
+            f"{folder}/bad", f"{folder}/checkpoint", trigger)
+        if trigger:
+            query.processAllAvailable()
+            query.stop()
+        return spark.read.parquet(f"{folder}/out").groupBy("offset").agg(
+            F.count("*").alias("n"), F.countDistinct("window_start").alias("windows"))
+
+    send(0, 5)
+    for _ in range(2):
+        assert [(r.n, r.windows) for r in run().collect()] == [(60, 60)] * 2
+    send(20, 3)  # inside windows that the drained run has written
+    assert all(r.n == r.windows for r in run("0 seconds").collect())
+    send(300)
+    counts = {r.offset: (r.n, r.windows) for r in run("0 seconds").collect()}
+    assert [counts[i] for i in range(4)] == [(60, 60)] * 4
+    assert sorted((r.offset, r.n, r.windows) for r in run().collect()) == [(i, 60, 60) for i in range(5)]
+
+
+def test_archive_by_day_has_few_files(spark, scratch):
+    path = f"{scratch}/days-{uuid.uuid4().hex}"
+    rows = spark.range(2000).selectExpr("concat('d', id % 5) day", "id").repartition(40)
+    for batch in (0, 1, 1):
+        sinks.partitioned_writer(path, ["day"])(rows, batch)
+    files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 12 and sinks.read_changelog(spark, path, rows.schema).count() == 4000
 
 
 def test_job_on_a_processing_time_trigger_runs_until_stopped(spark, scratch):

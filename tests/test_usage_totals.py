@@ -24,6 +24,8 @@ CASES = [
     ("panes", lambda u: windows.usage_panes(u, ["package"], 60), X.APP_USAGE_MINUTE_PANES_SQL),
     ("assign", lambda u: windows.assign_windows(u, "5 minutes", "1 minute"),
      X.ASSIGN_WINDOWS_SQL),
+    ("users", lambda u: windows.distinct_per_window(u, "user_id", ["package"], "60 minutes", "1 minute"),
+     X.APP_USERS_TRAILING_HOUR_SQL),
 ]
 
 
@@ -60,6 +62,16 @@ def test_strategies_agree_for_uneven_lengths(spark, d, s):
     assert results[0]
 
 
+@pytest.mark.parametrize("d,s", [(600, 240), (3600, 600), (60, 60), (420, 180)])
+def test_distinct_users_for_uneven_lengths(spark, tables, d, s):
+    from pyspark.sql import functions as F
+    u = reshape.flatten_usage(read_table(spark, tables, "usage_reports"))
+    got = windows.distinct_per_window(u, "user_id", ["day"], d, s)
+    plain = u.where("end_time is not null").groupBy(windows.window_of("end_time", d, s).alias("w"), "day") \
+        .agg(F.count_distinct("user_id").alias("users")).select("w.start", "w.end", "day", "users")
+    assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
+
+
 def test_sum_over_windows_is_input_times_windows_per_row(spark, tables):
     from pyspark.sql import functions as F
     u = reshape.flatten_usage(read_table(spark, tables, "usage_reports"))

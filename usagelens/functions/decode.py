@@ -46,14 +46,28 @@ def epoch_to_timestamp(text: Column) -> Column:
             .when(in_millis, F.timestamp_millis(n)))
 
 
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit('{"reports":['), text, F.lit('],"whole_line":'),
+                    F.xxhash64(text).cast("string"), F.lit("}"))
+
+
 def parse_wire(text: Column) -> Column:
     """The JSON text read as a list of reports in the all-text wire schema.
 
     Spark's reader stops behind the first value, so the text is put inside a list that ends with
-    a mark. A second report on the line, or anything else behind the first, then shows.
+    a mark. A second report on the line, or anything else behind the first, then shows. The mark is
+    the text's own hash, so no text can hold it.
+    """
+    return F.from_json(_wrapped(text), WIRE_LINE_SCHEMA, PARSE_OPTIONS)
+
+
+def _leaves_list(text: Column) -> Column:
+    """Whether a text closes the list around it and goes on with fields of its own.
+
+    Only texts with a comma behind a closing bracket can, so others aren't parsed again.
     """
-    line = F.concat(F.lit('{"reports":['), text, F.lit('],"whole_line":true}'))
-    return F.from_json(line, WIRE_LINE_SCHEMA, PARSE_OPTIONS)
+    own = F.json_object_keys(_wrapped(text)) == F.array(F.lit("reports"), F.lit("whole_line"))
+    return F.when(text.rlike(r"\]\s*,"), ~F.coalesce(own, F.lit(False))).otherwise(F.lit(False))
 
 
 def typed_report(wire: Column, text: Column) -> Column:
@@ -63,8 +77,8 @@ def typed_report(wire: Column, text: Column) -> Column:
     is not a list of objects gives null fields and ``corrupt_record`` = the text. Blank text,
     ``null`` and ``{}`` give null fields and no corrupt record.
     """
-    broken = (wire["_corrupt_record"].isNotNull() | wire["whole_line"].isNull()
-              | (F.size(wire["reports"]) > 1))
+    broken = (wire["_corrupt_record"].isNotNull() | (F.size(wire["reports"]) > 1)
+              | ~wire["whole_line"].eqNullSafe(F.xxhash64(text)) | _leaves_list(text))
     corrupt = F.when(broken, text)
     ok = corrupt.isNull()
     report = F.get(wire["reports"], F.lit(0))

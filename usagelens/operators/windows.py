@@ -80,23 +80,32 @@ def windows_from_panes(panes: DataFrame, keys: list[str], duration: str | int,
     """Sliding sums from ``pane_sums`` by a running sum over window indexes (batch input).
 
     Pane ``p`` (length ``g = gcd(d, s)``) lies in the windows with index ``k`` (start
-    ``k * s``) from ``ceil((p - d + g) / s)`` to ``floor(p / s)``. Each pane becomes two
-    events, entering at the first index and leaving after the last; a running sum of events
-    per key, ordered by index, gives the total of every window at once. Windows holding no
-    pane are skipped, and windows are generated row-locally at the end, so the shuffles carry
-    panes and events, never a copy of every row per window. A key's events are bounded by its
-    distinct panes (time resolution), not by its number of rows.
+    ``k * s``) from ``ceil((p - d + g) / s)`` to ``floor(p / s)``.
     """
     d, s = seconds(duration), seconds(slide)
     g = math.gcd(d, s)
-    first = _floor_div(F.col("_p") - d + g + s - 1, s)
-    last = _floor_div(F.col("_p"), s)
     v = F.coalesce(F.col("_v"), F.lit(0).cast("long"))
-    events = panes.select(*keys, F.inline(F.array(
-        F.struct(first.alias("k"), v.alias("dv"), F.lit(1).cast("long").alias("dn"),
-                 F.col("_c").alias("dc")),
-        F.struct((last + 1).alias("k"), (-v).alias("dv"), F.lit(-1).cast("long").alias("dn"),
-                 (-F.col("_c")).alias("dc")))))
+    return _windows_from_events(panes.select(*keys, _events(
+        _floor_div(F.col("_p") - d + g + s - 1, s), _floor_div(F.col("_p"), s), v, F.col("_c"))),
+        keys, d, s, value)
+
+
+def _events(first: Column, last: Column, v: Column, c: Column) -> Column:
+    """A value that enters at window index ``first`` and leaves after ``last``, as two rows."""
+    one = F.lit(1).cast("long")
+    return F.inline(F.array(
+        F.struct(first.alias("k"), v.alias("dv"), one.alias("dn"), c.alias("dc")),
+        F.struct((last + 1).alias("k"), (-v).alias("dv"), (-one).alias("dn"), (-c).alias("dc"))))
+
+
+def _windows_from_events(events: DataFrame, keys: list[str], d: int, s: int,
+                         value: str) -> DataFrame:
+    """The total of every window at once, by a running sum of events per key in order of index.
+
+    Windows holding nothing are skipped, and windows are generated row-locally at the end, so the
+    shuffles carry events, never a copy of every row per window. A key's events are bounded by
+    its distinct panes (time resolution), not by its number of rows.
+    """
     order = Window.partitionBy(*keys).orderBy("k")
     upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     runs = events.select(*keys, "k",
@@ -111,6 +120,30 @@ def windows_from_panes(panes: DataFrame, keys: list[str], duration: str | int,
                       F.timestamp_seconds(start + d).alias("window_end"), *keys, value)
 
 
+def distinct_per_window(rows: DataFrame, counted: str, keys: list[str], duration: str | int,
+                        slide: str | int, time: str = "end_time", value: str = "users") -> DataFrame:
+    """Exact number of distinct ``counted`` values per sliding window and keys (batch input).
+
+    Distinct counts of panes can't be added up. But where a value's panes are in order, each can
+    answer for the windows that its predecessors don't reach, so no value counts twice in a
+    window, and sums work again. Rows are reduced to one per key, value and pane, and their events to
+    one per key and window index. A window that holds only nulls has 0.
+    """
+    d, s = seconds(duration), seconds(slide)
+    g = math.gcd(d, s)
+    panes = rows.where(F.col(time).isNotNull()).select(
+        *keys, counted, F.unix_seconds(window_of(time, g).start).alias("_p")).distinct()
+    earlier = _floor_div(F.lag("_p").over(Window.partitionBy(*keys, counted).orderBy("_p")), s)
+    first = F.greatest(_floor_div(F.col("_p") - d + g + s - 1, s), earlier + 1)  # skips a null
+    spans = panes.select(*keys, first.alias("_first"), _floor_div(F.col("_p"), s).alias("_last"),
+                         F.col(counted).isNotNull().cast("long").alias("_v"))
+    events = spans.where("_first <= _last").select(*keys, _events(
+        F.col("_first"), F.col("_last"), F.col("_v"), F.lit(1).cast("long")))
+    return _windows_from_events(
+        events.groupBy(*keys, "k").agg(*(F.sum(c).alias(c) for c in ("dv", "dn", "dc"))),
+        keys, d, s, value)
+
+
 def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
                    duration: str | int, slide: str | int | None = None,
                    time: str = "end_time", value: str = "active_time",

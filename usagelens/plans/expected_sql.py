@@ -41,6 +41,10 @@ APP_USAGE_HOURLY_SQL = _windowed(3600, 3600, "package")
 USER_APP_USAGE_HOURLY_SQL = _windowed(3600, 3600, "user_id, day, package")
 WINDOWED_USAGE_CUSTOM_SQL = _windowed(600, 300, "user_id")
 
+APP_USERS_TRAILING_HOUR_SQL = USAGE_ROWS_CTE + ", " + _WINDOWS.format(d=3600, s=60) + """
+SELECT window_start, window_end, package, count(DISTINCT user_id) AS users
+FROM windowed GROUP BY window_start, window_end, package"""
+
 ASSIGN_WINDOWS_SQL = USAGE_ROWS_CTE + ", " + _WINDOWS.format(d=300, s=60) + """
 SELECT window_start, window_end, user_id, day, end_time, package, active_time FROM windowed"""
 

@@ -20,22 +20,18 @@ returns the streaming query. ``read_*`` functions read a job's output back as a
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
-from .. import tables_io
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
-from ..operators.windows import window_of
 from ..streaming import aggregates, alerts, runner, sinks
+from ..streaming.arrival_windows import ArrivalWindows
 from ..streaming.keyed_table import KeyedTable
 
 Trigger = str | None
-ARCHIVED = ("topic", "partition", "offset", "user_id", "day", "end_time", "apps")
 
 
 def _run(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, **kwargs):
@@ -50,65 +46,27 @@ def hourly_report_archive(records: DataFrame, out: str, quarantine: str, checkpo
     (sliding by a minute) of its record time; invalid and null-value records go to the
     quarantine with topic, partition, offset and reason.
 
-    A window is written once it has closed, that is when a record with a later time has come; a
-    record that comes later still goes into its closed windows at once. Each valid report is
-    kept once beside the checkpoint until then. A run that drains its input also writes the
-    windows that are still open, under batch id -1, and replaces them in the next run. Each batch
-    writes under its batch id, partitioned by day label, so a retried batch replaces its rows.
+    A window is written once it has closed (see ``ArrivalWindows``). A run that drains its input
+    also writes the windows that are still open; what arrives later goes into them at once. Each
+    batch writes under its batch id, partitioned by day label, so a retried batch replaces its rows.
     """
-    out, spark = out.rstrip("/"), records.sparkSession
-    reports, clock = f"{checkpoint}/valid-reports", f"{checkpoint}/latest-times"
-
-    def windows(rows: DataFrame, after: datetime | None, upto: datetime | None) -> DataFrame:
-        """One row per report and window, of the windows that end in the given range."""
-        placed = rows.select(window_of("timestamp", "60 minutes", "1 minute").alias("w"), *ARCHIVED)
-        if after is not None:
-            placed = placed.where(F.col("w.end") > F.lit(after))
-        if upto is not None:
-            placed = placed.where(F.col("w.end") <= F.lit(upto))
-        return placed.select(F.col("w.start").alias("window_start"),
-                             F.col("w.end").alias("window_end"), *ARCHIVED)
-
-    def kept(condition: str, since: datetime | None) -> DataFrame:
-        """Reports of earlier batches that can lie in windows that end after ``since``."""
-        rows = spark.read.parquet(reports).where(condition)
-        return rows if since is None else rows.where(
-            F.col("timestamp") > F.lit(since - timedelta(hours=1)))
-
-    def latest(batch_id: int) -> datetime | None:
-        path = f"{clock}/v={batch_id}"
-        return spark.read.parquet(path).first()["latest"] if tables_io.exists(spark, path) else None
+    archive = ArrivalWindows(out, f"{checkpoint}/windows", S.ARCHIVED_REPORTS, ["day"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.where(F.col("reason").isNull())
-             .withColumn("apps", reshape.app_map(F.col("apps"), "package", "active_time"))
-             .select("timestamp", *ARCHIVED)
-             .write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}"))
             (batch.where(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", "reason")
              .write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}"))
+            archive.write(batch.where(F.col("reason").isNull()).withColumn(
+                "apps", reshape.app_map(F.col("apps"), "package", "active_time")), batch_id)
         finally:
             batch.unpersist()
-        before = latest(batch_id - 1)
-        new = kept(f"batch_id = {batch_id}", None)
-        times = new.agg(F.greatest(F.max("timestamp"), F.lit(before).cast("timestamp"))
-                        .alias("latest"))
-        times.write.mode("overwrite").parquet(f"{clock}/v={batch_id}")
-        now = latest(batch_id)
-        if now is not None:
-            closed = windows(new, None, now)
-            if before is not None:
-                closed = closed.union(windows(kept(f"batch_id < {batch_id}", before), before, now))
-            tables_io.write_partitions(closed, f"{out}/batch_id={batch_id}", ["day"])
 
     query = _run(decoding.valid_topic_reports(records), "hourly_report_archive", checkpoint, trigger,
                  output_mode="append", write_batch=write)
-    if not trigger and tables_io.exists(spark, clock):
-        last = latest(tables_io.versions(spark, clock)[-1][0])
-        tables_io.write_partitions(windows(kept("true", last), last, None), f"{out}/batch_id=-1",
-                                   ["day"], replace="static")
+    if not trigger:
+        archive.drain(records.sparkSession)
     return query
 
 

@@ -56,6 +56,12 @@ def user_app_usage_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
     return usage.user_app_usage_trailing_hour(_usage(spark, folder))
 
 
+def app_users_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users of each app, 60-minute windows sliding by 1 minute."""
+    return windows.distinct_per_window(_usage(spark, folder), "user_id", ["package"],
+                                       "60 minutes", "1 minute")
+
+
 def app_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Active time per day label and app."""
     return usage.app_usage_daily(_usage(spark, folder))
@@ -394,14 +400,11 @@ def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
     return _snapshot(spark, out, totals.schema)
 
 
-def _file_sink(spark: SparkSession, rows: DataFrame, name: str, mode: str = "append",
-               partition_by: list[str] | None = None) -> DataFrame:
+def _file_sink(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     root = run_folder(spark, name)
     out = f"{root}/table"
-    by = partition_by or []
-    runner.run_until_drained(tables_io.with_partitions(rows, by), name, f"{root}/checkpoint",
-                             output_mode=mode, sink_format="parquet", path=out,
-                             partition_by=[tables_io.partition_column(c) for c in by])
+    runner.run_until_drained(rows, name, f"{root}/checkpoint", output_mode="append",
+                             sink_format="parquet", path=out)
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
@@ -531,7 +534,10 @@ def sink_report_archive(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("endtime").alias("end_time"),
                           F.col("arrived").alias("arrival_time"), "source_file",
                           reshape.app_map(F.col("data")).alias("apps"))
-    return _file_sink(spark, rows, "sink_report_archive", partition_by=["day"])
+    root = run_folder(spark, "sink_report_archive")
+    runner.run_until_drained(rows, "sink_report_archive", f"{root}/checkpoint", output_mode="append",
+                             write_batch=sinks.partitioned_writer(f"{root}/archive", ["day"]))
+    return _logged(spark, f"{root}/archive", rows.schema)
 
 
 def hourly_report_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,10 @@ WIRE_TEXT_SCHEMA = T.StructType([
     ]))),
 ])
 
-# What a line is parsed as: a list that should hold one report, and a mark behind it.
+# What a line is parsed as: a list that should hold one report, and a mark made from the line.
 WIRE_LINE_SCHEMA = T.StructType([
     T.StructField("reports", T.ArrayType(WIRE_TEXT_SCHEMA)),
-    T.StructField("whole_line", T.BooleanType()),
+    T.StructField("whole_line", T.LongType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
@@ -85,6 +85,18 @@ DAILY_TOTALS_LOG = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+# Valid reports of the topic as wide rows, with their record time.
+ARCHIVED_REPORTS = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("day", T.StringType()),
+    T.StructField("end_time", T.TimestampType()),
+    T.StructField("apps", T.MapType(T.StringType(), T.LongType())),
+])
+
 # Active time per app in sliding windows.
 APP_WINDOW_TOTALS = T.StructType([
     T.StructField("window_start", T.TimestampType()),

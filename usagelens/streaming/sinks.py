@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from .. import tables_io
+
 BATCH = "batch_id"
 
 # Callbacks run in Python workers, which need not have this package installed: their code
@@ -39,6 +41,16 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def partitioned_writer(path: str, by: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer appending each batch's rows in folders named by ``by``.
+
+    Rows of one folder are brought together first, so a batch of many tasks leaves few files.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables_io.write_partitions(batch, _batch_folder(path, batch_id), by, replace="static")
+    return write
+
+
 def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer storing each batch's whole result, stamped with the time."""
     def write(batch: DataFrame, batch_id: int) -> None:
