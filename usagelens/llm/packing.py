@@ -71,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
 
     Returns the id, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and
     ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers), with ``with_ids`` also
-    the ``ids``. Only a longer document has several pieces; its first takes the remainder. A null
+    the ``ids`` in binary, two bytes each where all of a piece fit, else four. Only a longer document has several pieces; its first takes the remainder. A null
     or empty text is one piece that holds the end token.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -93,18 +93,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
                     size.append(len(part))
                     crc.append(zlib.crc32(part.tobytes()))
                     if with_ids:
-                        own.append(part.astype(np.int32))
+                        own.append(part.astype("<u2" if part.max() < 1 << 16 else "<u4").tobytes())
                     at, upto = upto, upto + length
             columns = [batch.column("id").take(pa.array(row, pa.int64())),
                        pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                        pa.array(size, pa.int64()), pa.array(crc, pa.int64())]
             if with_ids:
-                columns.append(pa.array(own, pa.list_(pa.int32())))
+                columns.append(pa.array(own, pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     return importable(rows).mapInArrow(encode, f"id {kind}, piece int, start long, length long, "
-                                   "ids_crc32 long" + ", ids array<int>" * with_ids)
+                                   "ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +159,23 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bins, places
 
 
+def _id_lists(ids: pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
+    """The binary ids of pieces as lists of numbers."""
+    own = [np.frombuffer(raw, f"<u{len(raw) // n}") for raw, n in
+           zip(ids.to_pylist(), lengths.tolist(), strict=True)]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.concatenate(own).astype(np.int32)))
+
+
 def pack(pieces: DataFrame, capacity: int, shard_rows: int = 40_000,
          shard_ids: int = 1_000_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of at most ``capacity``.
 
     ``pieces`` must give the same rows each time it is read, as a written table does. Rows are
     dealt over shards of about ``shard_rows`` by their position, so equal rows spread too. Where
-    they carry their ``ids``, a shard has about ``shard_ids`` of these at most.
+    they carry their ``ids``, a shard has about ``shard_ids`` of these at most, and the result has them
+    as lists of numbers.
     """
     shards = -(-pieces.count() // shard_rows) or 1
     if "ids" in pieces.columns:
@@ -175,12 +185,17 @@ def pack(pieces: DataFrame, capacity: int, shard_rows: int = 40_000,
         "shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
 
     def fill(rows: pa.Table) -> pa.Table:
-        bins, offsets = best_two_fit(rows["length"].to_numpy(), capacity)
+        lengths = rows["length"].to_numpy()
+        bins, offsets = best_two_fit(lengths, capacity)
+        if "ids" in rows.column_names:
+            rows = rows.set_column(rows.column_names.index("ids"), "ids",
+                                   _id_lists(rows["ids"], lengths))
         base = rows["shard"][0].as_py() << 32
         return rows.drop_columns("shard").append_column("sequence_id", pa.array(base + bins)) \
             .append_column("offset", pa.array(offsets))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"`{f.name}` {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}"
+                       for f in pieces.schema)
     return importable(numbered).groupBy("shard").applyInArrow(
         fill, f"{schema}, sequence_id long, offset long")
 
