@@ -27,11 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schema as S
 from ..functions import decode as D
 from ..operators import decoding, reshape, usage
-from ..streaming import aggregates, alerts, runner, sinks
+from ..streaming import aggregates, alerts, merged_log, runner, sinks
 from ..streaming.arrival_windows import ArrivalWindows
 from ..streaming.keyed_table import KeyedTable
 
 Trigger = str | None
+WINDOW_KEYS = ("window_start", "user_id", "day", "package")
 
 
 def _run(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, **kwargs):
@@ -83,7 +84,7 @@ def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
     totals = usage.user_app_usage_sliding(
         aggregates.with_watermark(reshape.usage_from_parsed(parsed), watermark))
     return _run(totals, "user_daily_usage_updates", checkpoint, trigger, output_mode="update",
-                write_batch=sinks.changelog_writer(out))
+                write_batch=merged_log.merging_writer(out, WINDOW_KEYS))
 
 
 def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
@@ -129,7 +130,7 @@ def user_trailing_hour_updates(records: DataFrame, out: str, checkpoint: str,
     totals = usage.user_app_usage_trailing_hour(
         aggregates.with_watermark(reshape.usage_from_parsed(reports), watermark))
     return _run(totals, "user_trailing_hour_updates", checkpoint, trigger,
-                output_mode="update", write_batch=sinks.changelog_writer(out))
+                output_mode="update", write_batch=merged_log.merging_writer(out, WINDOW_KEYS))
 
 
 def topic_payload_echo(records: DataFrame, printed: str, checkpoint: str,
@@ -163,7 +164,7 @@ def long_running_user_usage(reports: DataFrame, out: str, aside: str, checkpoint
     _run(reports.where(far), "reports_set_aside", f"{checkpoint}/aside", trigger,
          output_mode="append", write_batch=sinks.changelog_writer(aside))
     return _run(totals, "long_running_user_usage", f"{checkpoint}/totals", trigger,
-                output_mode="update", write_batch=sinks.changelog_writer(out))
+                output_mode="update", write_batch=merged_log.merging_writer(out, WINDOW_KEYS))
 
 
 def report_cells(records: DataFrame, out: str, checkpoint: str,

@@ -19,9 +19,10 @@ from ..functions import keys
 from ..operators import (analytics, decoding, quality, reshape, segments, topic, totals_store,
                          usage, windows)
 from ..session import run_folder
+from ..sources import clean_reports as reports_store
 from ..sources import topic as topic_source
 from ..sources.tables import read_table, spread, stream_table
-from ..streaming import aggregates, alerts, runner, sinks, stores
+from ..streaming import aggregates, alerts, merged_log, runner, sinks, stores
 from ..streaming.keyed_table import KeyedTable
 from . import jobs
 
@@ -371,9 +372,7 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 def _replay(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
     """Current rows of a change log; empty when the job wrote no batch."""
-    if not tables_io.exists(spark, path):
-        return _empty(spark, schema)
-    return sinks.replay_changelog(spark, path, schema, keys)
+    return merged_log.replay(spark, path, schema, keys)
 
 
 def _snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -388,7 +387,7 @@ def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str
     root = run_folder(spark, name)
     out = f"{root}/changelog"
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode=mode,
-                             write_batch=sinks.changelog_writer(out))
+                             write_batch=merged_log.merging_writer(out, keys))
     return _replay(spark, out, totals.schema, keys)
 
 
@@ -666,18 +665,21 @@ def report_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _logged(spark, f"{root}/cells", decoding.report_cells(records).schema)
 
 
+def _clean_store(spark: SparkSession, folder: str) -> str:
+    store = run_folder(spark, "clean_report_load")
+    reports_store.load_clean_reports(_lines(spark, folder), _records(spark, folder), store)
+    return store
+
+
 def clean_report_load(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines and topic messages loaded into one table of valid reports by day; invalid ones
     go to a quarantine table with their reason."""
-    root = run_folder(spark, "clean_report_load")
-    decoding.checked_sources(_lines(spark, folder), topic.dedup_redelivered(
-        _records(spark, folder))).write.parquet(f"{root}/checked")
-    checked = spark.read.parquet(f"{root}/checked")
-    ids = ["source", "file_name", "line_no", "topic", "partition", "offset", "arrival_time"]
-    checked.where("reason is not null").select(*ids, "reason") \
-        .write.mode("overwrite").parquet(f"{root}/quarantine")
-    return _by_day(spark, decoding.valid_reports(checked, ids).drop("corrupt_record"),
-                   "clean_reports")
+    return reports_store.clean_reports(spark, _clean_store(spark, folder))
+
+
+def user_report_lookup(spark: SparkSession, folder: str, user_id: str = "14") -> DataFrame:
+    """Everything that one user sent, found in the stored clean reports."""
+    return reports_store.reports_of_user(spark, _clean_store(spark, folder), user_id)
 
 
 def reconcile_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,18 @@ DAILY_TOTALS_LOG = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+# Valid reports of both sources in one table.
+CLEAN_REPORTS = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("arrival_time", T.TimestampType()),
+    *REPORT.fields[:-1],
+])
+
 # Valid reports of the topic as wide rows, with their record time.
 ARCHIVED_REPORTS = T.StructType([
     T.StructField("timestamp", T.TimestampType()),

@@ -59,13 +59,14 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _with_batch(schema: StructType) -> StructType:
+def with_batch(schema: StructType) -> StructType:
+    """``schema`` with the id of the batch that wrote a row."""
     return StructType(list(schema.fields) + [StructField(BATCH, LongType())])
 
 
 def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every record of a change log with its ``batch_id``."""
-    return spark.read.schema(_with_batch(schema)).parquet(path)
+    return spark.read.schema(with_batch(schema)).parquet(path)
 
 
 def replay_changelog(spark: SparkSession, path: str, schema: StructType,
@@ -85,7 +86,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType,
                   batch_id: int | None = None) -> DataFrame:
     """One stored snapshot: the given batch, or the highest batch id (the current one)."""
     full = StructType(list(schema.fields) + [StructField("written_at", TimestampType())])
-    log = spark.read.schema(_with_batch(full)).parquet(path)
+    log = spark.read.schema(with_batch(full)).parquet(path)
     if batch_id is None:
         batch_id = log.agg(F.max(BATCH)).first()[0]
     return log.where(F.col(BATCH) == batch_id)

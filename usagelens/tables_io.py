@@ -21,7 +21,8 @@ _DONE = "_SUCCESS"
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str],
-                     max_records_per_file: int = 5_000_000, replace: str = "dynamic") -> None:
+                     max_records_per_file: int = 5_000_000, replace: str = "dynamic",
+                     find_by: str | None = None, row_group_bytes: int = 128 << 20) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
     With ``replace="static"`` it replaces the whole table.
@@ -30,11 +31,18 @@ def write_partitions(df: DataFrame, path: str, by: Sequence[str],
     themselves, so every value reads back exactly, an empty text too. A null partition value
     has a partition that it shares with the empty text. Rows are first brought together by
     partition, where adaptive execution splits large partitions and merges small ones; files
-    hold at most ``max_records_per_file`` rows.
+    hold at most ``max_records_per_file`` rows. With ``find_by``, rows are sorted by that column within a
+    file, and every ``row_group_bytes`` of it have a Bloom filter, so a reader that looks for one
+    value skips the rest.
     """
     copies = [partition_column(c) for c in by]
-    (with_partitions(df, by).hint("rebalance", *copies)
-     .write.mode("overwrite").option("partitionOverwriteMode", replace)
+    rows = with_partitions(df, by).hint("rebalance", *copies)
+    options = {}
+    if find_by:
+        rows = rows.sortWithinPartitions(*copies, find_by)
+        options = {f"parquet.bloom.filter.enabled#{find_by}": "true",
+                   "parquet.block.size": str(row_group_bytes)}
+    (rows.write.mode("overwrite").options(**options).option("partitionOverwriteMode", replace)
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*copies).parquet(path))
 
@@ -63,6 +71,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def last_number(spark: SparkSession, path: str, name: str) -> int:
+    """The highest ``n`` of the folders ``<name>=<n>`` in ``path``, or -1."""
+    fs, jpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return max((int(n.partition("=")[2]) for n in names if n.startswith(f"{name}=")), default=-1)
+
+
 def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """``(version, finished)`` for each ``v=<n>`` folder under ``root``."""
     fs, jroot = _fs(spark, root)
