@@ -538,3 +538,20 @@ fresh AS (
   FROM (SELECT DISTINCT user_id FROM past) u CROSS JOIN ranked r
   WHERE NOT EXISTS (SELECT 1 FROM past p WHERE p.user_id = u.user_id AND p.package = r.package))
 SELECT user_id, "rank", package FROM fresh WHERE "rank" <= 10"""
+
+DAILY_TOTAL_REVISIONS_SQL = """
+WITH usage AS (
+  SELECT arrived::DATE AS as_of, day, e.package AS package, e.activetime AS t
+  FROM (SELECT arrived, day, unnest(data) AS e FROM usage_reports)),
+dates AS (SELECT DISTINCT as_of FROM usage),
+snapshots AS (
+  SELECT d.as_of, day, package, sum(t)::BIGINT AS active_time
+  FROM dates d JOIN usage u ON u.as_of <= d.as_of GROUP BY ALL),
+beside AS (
+  SELECT s.as_of, s.day, s.package, s.active_time, p.active_time AS previous_time,
+         p.as_of IS NULL AS is_new
+  FROM snapshots s LEFT JOIN snapshots p
+  ON p.as_of = (SELECT max(as_of) FROM dates d WHERE d.as_of < s.as_of)
+     AND p.day IS NOT DISTINCT FROM s.day AND p.package IS NOT DISTINCT FROM s.package)
+SELECT as_of, day, package, active_time, previous_time FROM beside
+WHERE is_new OR active_time IS DISTINCT FROM previous_time"""

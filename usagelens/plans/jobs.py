@@ -26,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
 from ..functions import decode as D
-from ..operators import decoding, reshape, usage
+from ..operators import decoding, reshape, revisions, usage
 from ..streaming import aggregates, alerts, merged_log, runner, sinks
 from ..streaming.arrival_windows import ArrivalWindows
 from ..streaming.keyed_table import KeyedTable
+from ..streaming.progress import counted
 
 Trigger = str | None
 WINDOW_KEYS = ("window_start", "user_id", "day", "package")
@@ -64,7 +65,7 @@ def hourly_report_archive(records: DataFrame, out: str, quarantine: str, checkpo
         finally:
             batch.unpersist()
 
-    query = _run(decoding.valid_topic_reports(records), "hourly_report_archive", checkpoint, trigger,
+    query = _run(decoding.valid_topic_reports(counted(records)), "hourly_report_archive", checkpoint, trigger,
                  output_mode="append", write_batch=write)
     if not trigger:
         archive.drain(records.sparkSession)
@@ -80,7 +81,7 @@ def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
     the latest end time seen. One report dated far ahead would close all windows, so set such
     reports aside first; ``long_running_user_usage`` does both.
     """
-    parsed = decoding.parse_reports_lenient(lines)
+    parsed = decoding.parse_reports_lenient(counted(lines))
     totals = usage.user_app_usage_sliding(
         aggregates.with_watermark(reshape.usage_from_parsed(parsed), watermark))
     return _run(totals, "user_daily_usage_updates", checkpoint, trigger, output_mode="update",
@@ -94,7 +95,7 @@ def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
     After each batch the table holds the complete result, one row per window and app; a batch
     rewrites only the parts of it that hold changed totals. Read it with ``monitored_usage``.
     """
-    totals = usage.app_usage_sliding(reshape.usage_from_parsed(decoding.parse_reports_lenient(lines)))
+    totals = usage.app_usage_sliding(reshape.usage_from_parsed(decoding.parse_reports_lenient(counted(lines))))
     return _run(totals, "app_usage_monitor", checkpoint, trigger, output_mode="update",
                 write_batch=monitored_usage(out).upsert)
 
@@ -186,3 +187,16 @@ def heavy_use_alerts(lines: DataFrame, out: str, checkpoint: str, limit: int = 1
     return _run(alerts.first_beyond(decoding.read_reports(lines), limit), "heavy_use_alerts",
                 checkpoint, trigger, output_mode="append", settings=runner.KEYED_STATE,
                 write_batch=sinks.changelog_writer(out))
+
+
+def daily_total_changes(reports: DataFrame, out: str, checkpoint: str,
+                        trigger: Trigger = None) -> StreamingQuery:
+    """Reports -> what each batch adds to the daily totals per app, by date of arrival.
+
+    The job keeps no state; a batch without reports stores nothing. Read the table with
+    ``operators.revisions``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.changelog_writer(out)(revisions.daily_total_changes(batch).coalesce(1), batch_id)
+    return _run(reports, "daily_total_changes", checkpoint, trigger, output_mode="append",
+                write_batch=write)

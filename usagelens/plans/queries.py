@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from .. import tables_io
 from ..functions import keys
-from ..operators import (analytics, decoding, quality, reshape, segments, topic, totals_store,
-                         usage, windows)
+from ..operators import (analytics, decoding, quality, reshape, revisions, segments, topic,
+                         totals_store, usage, windows)
 from ..session import run_folder
 from ..sources import clean_reports as reports_store
 from ..sources import topic as topic_source
 from ..sources.tables import read_table, spread, stream_table
-from ..streaming import aggregates, alerts, merged_log, runner, sinks, stores
+from ..streaming import aggregates, alerts, merged_log, progress, runner, sinks, stores
 from ..streaming.keyed_table import KeyedTable
 from . import jobs
 
@@ -703,3 +703,30 @@ def heavy_use_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def app_recommendations(spark: SparkSession, folder: str, day: str = "2025-03-24") -> DataFrame:
     """Ten apps for each user that they did not use before ``day``, best first."""
     return analytics.app_recommendations(_usage(spark, folder), day)
+
+
+def unknown_report_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields outside the report schema, per day label, with their type and number of reports."""
+    return quality.unknown_fields(decoding.parse_reports_lenient(_lines(spark, folder), ("line",)))
+
+
+def daily_total_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of the daily totals per app from one date of arrival to the next."""
+    root = run_folder(spark, "daily_total_revisions")
+    jobs.daily_total_changes(_stream_reports(spark, folder), f"{root}/changes", f"{root}/checkpoint")
+    return revisions.revisions(_logged(spark, f"{root}/changes",
+                                       _empty(spark, revisions.CHANGES).schema))
+
+
+def job_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches and records read by two jobs, from the table that records them while they run."""
+    root = run_folder(spark, "job_progress")
+    with progress.recorded(spark, f"{root}/progress"):
+        jobs.hourly_report_archive(_stream_behavior(spark, folder), f"{root}/archive",
+                                   f"{root}/quarantine", f"{root}/archive-checkpoint")
+        jobs.user_daily_usage_updates(_stream_lines(spark, folder), f"{root}/updates",
+                                      f"{root}/updates-checkpoint")
+    names = spark.createDataFrame([("hourly_report_archive",), ("user_daily_usage_updates",)], "job string")
+    found = progress.read_progress(spark, f"{root}/progress").groupBy("job").agg(
+        F.count_if(F.col("input_rows") > 0).alias("batches"), F.sum("input_rows").alias("input_rows"))
+    return names.join(found, "job", "left").fillna(0)
