@@ -1,13 +1,17 @@
-"""User segments recover known groups; callback stores clean up after errors."""
+"""User segments recover known groups; callbacks get each row and clean up after errors."""
 
 import os
+import sys
 import uuid
 
 import pytest
+from pyspark import cloudpickle
 
 from usagelens import tables_io
 from usagelens.operators import segments
-from usagelens.streaming import sinks, stores
+from usagelens.streaming import sinks
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def test_segments_recover_separated_profiles(spark):
@@ -33,34 +37,63 @@ def test_segments_recover_separated_profiles(spark):
     assert got["u0"].active_time == 950 and 0 < got["u0"].top_share <= 1
 
 
-class Broken(Exception):
-    pass
+def note(folder, text):
+    """Leave a mark that the test can see from outside the worker."""
+    with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+        out.write(text)
+
+
+def notes(folder):
+    return sorted(open(f"{folder}/{name}").read() for name in os.listdir(folder))
+
+
+class Noting(sinks.RowCallback):
+    def __init__(self, folder, fail_at=None):
+        self.folder, self.fail_at = folder, fail_at
 
+    def open(self, partition_id, batch_id):
+        note(self.folder, "open")
+        return partition_id != 1
 
-def broken_rows(rows):
-    yield next(iter(rows))
-    raise Broken()
+    def process(self, row):
+        if row["id"] == self.fail_at:
+            raise ValueError("made up for the test")
+
+    def close(self, error):
+        note(self.folder, f"close {type(error).__name__}")
 
 
 @pytest.mark.parametrize("kind", ["partition", "row"])
 def test_a_retried_batch_is_stored_once(spark, scratch, kind):
-    root = f"{scratch}/store-{uuid.uuid4().hex}"
-    store = stores.FolderStore(root)
-    write = (sinks.partition_callback(store.connect, store.send, store.close, store.publish)
-             if kind == "partition" else sinks.row_callback(stores.FolderRowWriter(root)))
-    rows = stores.as_json_rows(spark.range(100))
+    path = f"{scratch}/delivered-{uuid.uuid4().hex}"
+    write = (sinks.partition_callback(lambda b, p: [], lambda conn, rows: conn.extend(rows),
+                                      lambda conn: None, path)
+             if kind == "partition" else sinks.row_callback(Taking(), path))
     for partitions in (4, 2, 7):
-        write(rows.repartition(partitions), 3)
-    conn = store.connect(3, 0)
-    with pytest.raises(Broken):
-        store.send(conn, broken_rows(rows.head(2)))
-    store.close(conn)
-    write(rows.limit(5), 4)
-    got = stores.read_store(spark, root, spark.range(0).schema)
+        write(spark.range(100).repartition(partitions), 3)
+    write(spark.range(5), 4)
+    got = sinks.read_changelog(spark, path, spark.range(0).schema)
     assert sorted(r.id for r in got.where("batch_id = 3").collect()) == list(range(100))
     assert got.where("batch_id = 4").count() == 5
 
 
+class Taking(sinks.RowCallback):
+    def process(self, row):
+        assert row.keys() == {"id"}
+
+
+def test_connections_close_also_on_errors_and_may_skip(spark, scratch):
+    folder, path = f"{scratch}/notes-{uuid.uuid4().hex}", f"{scratch}/taken-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    rows = spark.range(0, 30, 1, 3)
+    sinks.row_callback(Noting(folder), path)(rows, 0)
+    assert notes(folder) == ["close NoneType"] * 2 + ["open"] * 3
+    assert sinks.read_changelog(spark, path, rows.schema).count() == 20  # one partition was skipped
+    with pytest.raises(Exception, match="made up for the test"):
+        sinks.row_callback(Noting(folder, fail_at=25), path)(rows, 1)
+    assert "close ValueError" in notes(folder)
+
+
 def test_every_row_of_a_batch_is_printed(spark, scratch):
     path, printed = f"{scratch}/printed-{uuid.uuid4().hex}", f"{scratch}/out-{uuid.uuid4().hex}"
 

@@ -81,7 +81,7 @@ def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
     the latest end time seen. One report dated far ahead would close all windows, so set such
     reports aside first; ``long_running_user_usage`` does both.
     """
-    parsed = decoding.parse_reports_lenient(counted(lines))
+    parsed = decoding.parse_reports_lenient(counted(lines), keep=())
     totals = usage.user_app_usage_sliding(
         aggregates.with_watermark(reshape.usage_from_parsed(parsed), watermark))
     return _run(totals, "user_daily_usage_updates", checkpoint, trigger, output_mode="update",
@@ -95,7 +95,7 @@ def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
     After each batch the table holds the complete result, one row per window and app; a batch
     rewrites only the parts of it that hold changed totals. Read it with ``monitored_usage``.
     """
-    totals = usage.app_usage_sliding(reshape.usage_from_parsed(decoding.parse_reports_lenient(counted(lines))))
+    totals = usage.app_usage_sliding(reshape.usage_from_parsed(decoding.parse_reports_lenient(counted(lines), keep=())))
     return _run(totals, "app_usage_monitor", checkpoint, trigger, output_mode="update",
                 write_batch=monitored_usage(out).upsert)
 

@@ -9,8 +9,11 @@ result read back from it.
 
 from __future__ import annotations
 
+import logging
+import sys
 from datetime import datetime, timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,15 @@ from ..session import run_folder
 from ..sources import clean_reports as reports_store
 from ..sources import topic as topic_source
 from ..sources.tables import read_table, spread, stream_table
-from ..streaming import aggregates, alerts, merged_log, progress, runner, sinks, stores
+from ..streaming import aggregates, alerts, merged_log, progress, runner, sinks
 from ..streaming.keyed_table import KeyedTable
 from . import jobs
 
 
+# Callbacks run in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "usage_reports"), spark)
 
@@ -505,25 +512,41 @@ def _logged(spark: SparkSession, path: str, schema) -> DataFrame:
     return sinks.read_changelog(spark, path, schema).select(*schema.names)
 
 
-def sink_row_callback(spark: SparkSession, folder: str) -> DataFrame:
-    """Each usage row handed to a per-row callback that stores it; returns what it stored."""
+class RowSizes(sinks.RowCallback):
+    """Adds up the active time of a partition's rows and logs it when the partition ends."""
+
+    def open(self, partition_id: int, batch_id: int) -> bool:
+        self.name, self.total = f"batch {batch_id}, partition {partition_id}", 0
+        return True
+
+    def process(self, row: dict) -> None:
+        self.total += row["active_time"] or 0
+
+    def close(self, error: BaseException | None) -> None:
+        logging.getLogger(__name__).info("%s: %d seconds, error %s", self.name, self.total, error)
+
+
+def sink_row_callback(spark: SparkSession, folder: str,
+                      callback: sinks.RowCallback | None = None) -> DataFrame:
+    """Each usage row handed to ``callback``; returns the rows that it took."""
     rows = _stream_usage(spark, folder)
     root = run_folder(spark, "sink_row_callback")
-    writer = sinks.row_callback(stores.FolderRowWriter(f"{root}/store"))
-    runner.run_until_drained(stores.as_json_rows(rows), "sink_row_callback",
-                             f"{root}/checkpoint", output_mode="append", write_batch=writer)
-    return stores.read_store(spark, f"{root}/store", rows.schema).select(*rows.columns)
+    runner.run_until_drained(rows, "sink_row_callback", f"{root}/checkpoint", output_mode="append",
+                             write_batch=sinks.row_callback(callback or RowSizes(), f"{root}/delivered"))
+    return _logged(spark, f"{root}/delivered", rows.schema)
 
 
 def sink_partition_callback(spark: SparkSession, folder: str) -> DataFrame:
-    """Each report's wide row handed to a per-partition callback; returns what it stored."""
+    """Each report's wide row handed to one logger per partition; returns the rows that it took."""
     rows = reshape.report_wide_row(_stream_reports(spark, folder))
     root = run_folder(spark, "sink_partition_callback")
-    store = stores.FolderStore(f"{root}/store")
-    writer = sinks.partition_callback(store.connect, store.send, store.close, store.publish)
-    runner.run_until_drained(stores.as_json_rows(rows), "sink_partition_callback",
-                             f"{root}/checkpoint", output_mode="append", write_batch=writer)
-    return stores.read_store(spark, store.root, rows.schema).select(*rows.columns)
+    writer = sinks.partition_callback(
+        lambda batch_id, partition_id: logging.getLogger(f"reports.{batch_id}.{partition_id}"),
+        lambda log, reports: log.info("%d reports", len(reports)), lambda log: None,
+        f"{root}/delivered")
+    runner.run_until_drained(rows, "sink_partition_callback", f"{root}/checkpoint",
+                             output_mode="append", write_batch=writer)
+    return _logged(spark, f"{root}/delivered", rows.schema)
 
 
 def sink_report_archive(spark: SparkSession, folder: str) -> DataFrame:

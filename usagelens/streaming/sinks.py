@@ -7,16 +7,17 @@ that is retried after a failure replaces its own rows instead of adding copies:
 * snapshots (complete mode): the whole result of every batch, stamped with the write time;
 * upsert: a change log read back as one current row per key (``keyed_table`` stores such a table).
 
-Callback sinks hand rows to user code, per row (``foreach`` with open / process / close) or
-per partition (``foreachBatch`` + ``foreachPartition``), so one connection serves many rows.
+Callback sinks hand rows to user code, per row or per partition, so one connection serves many rows,
+and keep what was delivered.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -95,71 +96,62 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType,
 class RowCallback:
     """User code called once per row, with hooks around each partition of each batch.
 
-    Subclass and override ``open`` (return False to skip the partition), ``process`` and
-    ``close``, which is called even when processing fails, with the error. ``receipt`` may name
-    what a partition has stored, and ``publish`` gets the receipts of a whole batch.
+    Subclass and override ``open`` (return False to skip the partition), ``process``, which gets a
+    row as a dict, and ``close``, which is called even when processing fails, with the error.
     """
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
+    def open(self, partition_id: int, batch_id: int) -> bool:
         return True
 
-    def process(self, row: Row) -> None:
+    def process(self, row: dict) -> None:
         raise NotImplementedError
 
     def close(self, error: BaseException | None) -> None:
         pass
 
-    def receipt(self) -> str | None:
-        return None
-
-    def publish(self, batch_id: int, receipts: list[str]) -> None:
-        pass
 
+def row_callback(callback: RowCallback, delivered: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that hands every row of a batch to ``callback``.
 
-def row_callback(callback: RowCallback) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that hands every row of a batch to ``callback``."""
+    See ``partition_callback`` for ``delivered``.
+    """
     def connect(batch_id: int, partition_id: int) -> RowCallback | None:
         return callback if callback.open(partition_id, batch_id) else None
 
-    def send(conn: RowCallback | None, rows: Iterable[Row]) -> str | None:
-        if conn is None:
-            return None
-        try:
-            for row in rows:
-                conn.process(row)
-        except BaseException as error:
-            conn.close(error)
-            raise
-        conn.close(None)
-        return conn.receipt()
+    def send(conn: RowCallback | None, rows: list[dict]) -> bool:
+        for row in rows if conn else ():
+            conn.process(row)
+        return conn is not None
+
+    def close(conn: RowCallback | None) -> None:
+        if conn:
+            conn.close(sys.exc_info()[1])
 
-    return partition_callback(connect, send, lambda conn: None, callback.publish)
+    return partition_callback(connect, send, close, delivered)
 
 
 def partition_callback(connect: Callable[[int, int], object],
-                       send: Callable[[object, Iterable[Row]], str | None],
+                       send: Callable[[object, list[dict]], bool | None],
                        close: Callable[[object], None],
-                       publish: Callable[[int, list[str]], None] | None = None
-                       ) -> Callable[[DataFrame, int], None]:
+                       delivered: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that opens one connection per partition of each batch.
 
-    ``connect(batch_id, partition_id)`` opens it, ``send(conn, rows)`` gets all of the
-    partition's rows, and ``close(conn)`` always runs, also on error. ``send`` may return a
-    receipt, a short name of what it stored; after the whole batch, ``publish(batch_id,
-    receipts)`` gets one from each partition's successful task. A store that shows only what was
-    published last for a batch holds a retried batch once.
+    ``connect(batch_id, partition_id)`` opens it, ``send(conn, rows)`` gets the partition's rows, some at a
+    time, and ``close(conn)`` always runs, also on error. Rows count as delivered once ``send`` returns,
+    unless it returns False. Spark writes those under ``delivered`` by batch id. A task or
+    batch that is run again calls ``send`` again, but its rows are in that table once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        def per_partition(partition_id: int, rows: Iterable[Row]) -> Iterable[str]:
-            conn = connect(batch_id, partition_id)
+        def deliver(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            conn = connect(batch_id, TaskContext.get().partitionId())
             try:
-                receipt = send(conn, rows)
+                for rows in batches:
+                    if send(conn, rows.to_pylist()) is not False:
+                        yield rows
             finally:
                 close(conn)
-            return [] if receipt is None else [receipt]
-        receipts = batch.rdd.mapPartitionsWithIndex(per_partition).collect()
-        if publish:
-            publish(batch_id, receipts)
+        batch.mapInArrow(deliver, batch.schema).write.mode("overwrite") \
+            .parquet(_batch_folder(delivered, batch_id))
     return write
 
 
