@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 from usagelens.llm.html_text import main_texts, page_blocks
 
 
 def text(html):
-    return "\n".join(t for _, t in page_blocks(html))
+    return "\n".join(page_blocks(html))
 
 
 def test_blocks_white_space_and_references():
@@ -94,3 +95,30 @@ def test_text_beside_articles_stays_where_it_differs(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     for r in main_texts(pages).collect():
         assert r.text.startswith(f"Lead {r.page_id}\n{r.page_id}-0")
+
+
+def test_headings_that_recur_in_articles_stay(spark):
+    rows = [(i, "http://a.example/", "<div class=x>Same</div><article><h2>Ingredients</h2>"
+             f"<p>{' '.join(f'{i}-{k}' for k in range(9))}</p><h2>Method</h2><p>Stir {i}</p></article>")
+            for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in main_texts(pages).collect():
+        assert r.text == f"Ingredients\n{' '.join(f'{r.page_id}-{k}' for k in range(9))}\nMethod\nStir {r.page_id}"
+
+
+def test_names_that_only_resemble_noise():
+    assert text("<div class='commentary'><p>Story</p></div><p>End</p>") == "Story\nEnd"
+    assert text("<article><p>Text</p><section class='recommendations'><p>Do it</p></section></article>") \
+        == "Text\nDo it"
+    assert text("<article>Text</article><div class='recommended'>no</div>") == "Text"
+
+
+def test_badly_nested_pages_take_time_in_proportion_to_their_length():
+    def seconds(html):
+        start = time.process_time()
+        assert text(html).endswith("end")
+        return time.process_time() - start
+
+    for piece in ("<b>x<div>", "<div>", "<li><i>x", "</b><p><u>y"):
+        short, long = (seconds(piece * (n // len(piece)) + "end") for n in (100_000, 1_000_000))
+        assert long < 30 * short + 1

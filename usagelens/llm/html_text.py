@@ -3,7 +3,7 @@
 Pages of one host share templates. Their element trees are merged: a node of the merged tree is a
 path of tags and classes, and each page contributes the lines that it has there. A node whose
 lines are much the same on all pages has a low entropy, hence a low importance, and the lines that
-repeat there are removed. Elements that are never text (menus, scripts ...) go without such
+repeat there are removed, unless a page marks them as part of its article. Elements that are never text (menus, scripts ...) go without such
 evidence, and so do parts whose names hint at adverts, comments and the like, but not an article
 inside them. Where a page marks its main part, text beside it stays only if the tree finds it
 important.
@@ -12,6 +12,7 @@ important.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -49,6 +50,8 @@ NOISE_WORDS = frozenset((
     "sharing", "signup", "social", "toolbar"))
 NOISE_STARTS = ("advert", "breadcrumb", "comment", "consent", "cookie", "disqus", "newsletter",
                 "promo", "recommend", "sidebar", "sponsor", "subscri")
+#: Words with such a beginning that name real text: an author's comments, a report's last section.
+TEXT_STARTS = ("commentar", "commentat", "recommendation")
 #: A name with one of these before such a word tells of a layout, as in ``has-sidebar``.
 LAYOUT_WORDS = frozenset(("has", "hide", "no", "with", "without"))
 #: Beginnings of names of parts that follow an article and may hold articles of their own.
@@ -71,16 +74,20 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 class _Node(NamedTuple):
     tag: str
-    path: str
+    path: int  # a hash of the tags and classes down to the node
     noise: int  # 2 for good, 1 up to an article or main part inside
     main: int  # 2 inside an article, 1 inside the main part
 
 
+def _starts(word: str, beginnings: tuple[str, ...]) -> bool:
+    return word.startswith(beginnings) and not word.startswith(TEXT_STARTS)
+
+
 def _hints_at_noise(names: list[str]) -> bool:
     for name in names:
         before = ""
         for word in map(str.lower, _WORDS.findall(name)):
-            if (word in NOISE_WORDS or word.startswith(NOISE_STARTS)) and before not in LAYOUT_WORDS:
+            if (word in NOISE_WORDS or _starts(word, NOISE_STARTS)) and before not in LAYOUT_WORDS:
                 return True
             before = word
     return False
@@ -95,8 +102,9 @@ class _Reader(HTMLParser):
     def __init__(self, hints: bool = True) -> None:
         super().__init__(convert_charrefs=True)
         self.hints, self.articles = hints, False
-        self.stack = [_Node("", "", 0, 0)]
-        self.blocks: list[tuple[str, int, str]] = []
+        self.stack = [_Node("", 0, 0, 0)]
+        self.open = Counter()  # elements on the stack by tag, so that most searches end at once
+        self.blocks: list[tuple[int, int, str]] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
@@ -105,11 +113,22 @@ class _Reader(HTMLParser):
         if text:
             self.blocks.append((self.stack[-1].path, self.stack[-1].main, text))
 
+    def close(self) -> None:
+        super().close()
+        self.flush()
+
+    def drop(self, first: int) -> None:
+        """Close the elements from position ``first`` of the stack on."""
+        self.open.subtract(node.tag for node in self.stack[first:])
+        del self.stack[first:]
+
     def close_upto(self, tags: tuple[str, ...], fence: frozenset[str]) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag in tags:
                 self.flush()
-                del self.stack[i:]
+                self.drop(i)
                 return
             if self.stack[i].tag in fence:
                 return
@@ -136,7 +155,7 @@ class _Reader(HTMLParser):
             noise = 2
         elif self.hints and noise < 2 and tag not in ("html", "body"):
             names = f"{kind} {named.get('id') or ''}".split()
-            if self.articles and any(x.lower().startswith(FOLLOWING) for x in names):
+            if self.articles and any(_starts(x.lower(), FOLLOWING) for x in names):
                 noise = 2
             elif not central and (tag == "form" or _hints_at_noise(names) or not above.main and (
                     tag == "header" or any(x.lower() in HEADERS for n in names
@@ -144,16 +163,16 @@ class _Reader(HTMLParser):
                 # Articles inside a part of an article are comments or teasers.
                 noise = 2 if above.main == 2 else 1
         self.articles |= tag == "article" and not noise
-        path = above.path if tag not in BLOCKS else f"{above.path}/{tag}.{kind}"
+        path = above.path if tag not in BLOCKS else xxhash.xxh3_64_intdigest(
+            f"{above.path}/{tag}.{kind}") - 2**63
         self.stack.append(_Node(tag, path, noise, main))
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if self.open[tag]:
+            self.drop(next(i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].noise:
@@ -164,8 +183,15 @@ _P_FENCE = frozenset(("td", "th", "table", "button", "object", "caption", "templ
 _LIST_FENCE = frozenset(("ul", "ol", "dl", "table", "select"))
 
 
-def _blocks(html: str) -> list[tuple[str, bool, str]]:
-    """``(path, beside, text)`` of a page's blocks; ``beside`` marks those outside its main part.
+class _Block(NamedTuple):
+    node: int  # its place in the tree, odd for those beside main parts
+    beside: bool  # outside the part that the page marks as its main one
+    article: bool
+    text: str
+
+
+def _blocks(html: str) -> list[_Block]:
+    """The text blocks of a page.
 
     Articles and main parts with less text than the rest of the page are teasers, and nothing is
     beside them. Where hints leave no text at all, they are wrong.
@@ -174,22 +200,17 @@ def _blocks(html: str) -> list[tuple[str, bool, str]]:
         reader = _Reader(hints)
         reader.feed(html)
         reader.close()
-        reader.flush()
         if reader.blocks:
             break
     inside = sum(len(text) for _, main, text in reader.blocks if main)
     marked = 2 * inside >= sum(len(text) for _, _, text in reader.blocks)
-    return [(path, marked and not main, text) for path, main, text in reader.blocks]
-
-
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """``(path, text)`` of the blocks in a page's main part, as far as the page alone tells."""
-    return [(path, text) for path, beside, text in _blocks(html) if not beside]
+    return [_Block(path & ~1 | (marked and not main), marked and not main, marked and main == 2, text)
+            for path, main, text in reader.blocks]
 
 
-def _node(path: str, beside: bool) -> int:
-    """A number for a node of the tree, odd for those beside main parts."""
-    return (xxhash.xxh3_64_intdigest(path) - 2**63) & ~1 | beside
+def page_blocks(html: str) -> list[str]:
+    """The text of the blocks in a page's main part, as far as the page alone tells."""
+    return [block.text for block in _blocks(html) if not block.beside]
 
 
 def _content(node: int, text: str) -> int:
@@ -226,11 +247,10 @@ def _contents(pages: DataFrame) -> DataFrame:
                 if not (blocks := _blocks(html or "")):
                     continue
                 own = {}
-                for path, beside, text in blocks:
-                    node = _node(path, beside)
+                for node, _, _, text in blocks:
                     own[node] = own[_content(node, text)] = node
                 rows.append(i)
-                texts.append("\n".join(text for _, _, text in blocks))
+                texts.append("\n".join(block.text for block in blocks))
                 nodes.append(list(own.values()))
                 contents.append(list(own))
             if rows:
@@ -289,12 +309,9 @@ def site_marks(pages: DataFrame) -> DataFrame:
 
 
 def _main_text(html: str, marks: set[int]) -> str:
-    kept = []
-    for path, beside, text in _blocks(html):
-        node = _node(path, beside)
-        if (not beside or node in marks) and _content(node, text) not in marks:
-            kept.append(text)
-    return "\n".join(kept)
+    return "\n".join(
+        block.text for block in _blocks(html) if (not block.beside or block.node in marks)
+        and (block.article or _content(block.node, block.text) not in marks))
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
