@@ -44,8 +44,8 @@ def _encode(pieces: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
             groups, is_pretokenized=True, add_special_tokens=False), strict=True):
         raw = np.array(encoded.ids, "<u4").tobytes()
         at = 0
-        for upto in 4 * np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64),
-                                              minlength=len(group))):
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group))
+        for upto in (4 * np.cumsum(sizes)).tolist():
             yield raw[at:upto]
             at = upto
 
