@@ -41,6 +41,8 @@ CASES = [
     ("first_seen", lambda s, f: A.first_seen_apps(_u(s, f)), X.FIRST_SEEN_APPS_SQL),
     ("sessions", lambda s, f: A.app_usage_session_windows(_u(s, f)),
      X.APP_USAGE_SESSION_WINDOWS_SQL),
+    ("churn", lambda s, f: A.app_churn_weekly(_u(s, f)), X.APP_CHURN_WEEKLY_SQL),
+    ("digest", lambda s, f: A.user_weekly_digest(_u(s, f)), X.USER_WEEKLY_DIGEST_SQL),
 ]
 
 

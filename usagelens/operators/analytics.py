@@ -308,3 +308,50 @@ def app_recommendations(usage: DataFrame, before: str, n: int = 10) -> DataFrame
     new = F.slice(F.array_except(F.sequence(F.lit(1), F.size("own") + n), "own"), 1, n)
     return own.select("user_id", F.posexplode(new).alias("rank", "place")) \
         .join(ranked, "place").select("user_id", (F.col("rank") + 1).alias("rank"), "package")
+
+
+def _dated(usage: DataFrame) -> DataFrame:
+    """Usage rows whose label is a real date in ``yyyy-MM-dd`` form, with ``date`` and its week's Monday."""
+    date = F.to_date(F.try_to_timestamp(F.col("day"), F.lit("yyyy-MM-dd")))
+    return usage.where("user_id is not null").withColumn("date", date) \
+        .where(F.date_format("date", "yyyy-MM-dd") == F.col("day")) \
+        .withColumn("week_start", F.date_trunc("week", "date").cast("date"))
+
+
+def app_churn_weekly(usage: DataFrame) -> DataFrame:
+    """Per app and week: the users of the week before, how many of them stayed away, and their share.
+
+    Weeks run from Monday to Sunday by day label, up to the last one with any use. A user's weeks
+    of an app are put in order, and a gap behind one means that the user was lost then.
+    """
+    weeks = _dated(usage).where("package is not null").select("package", "user_id", "week_start").distinct()
+    last = weeks.agg(F.max("week_start")).first()[0]
+    following = F.lead("week_start").over(Window.partitionBy("package", "user_id").orderBy("week_start"))
+    after = F.date_add("week_start", 7)
+    return weeks.select("package", after.alias("week_start"),
+                        (~following.eqNullSafe(after)).alias("gone")) \
+        .where(F.col("week_start") <= F.lit(last)).groupBy("package", "week_start").agg(
+        F.count("*").alias("users_before"), F.count_if("gone").alias("lost")) \
+        .withColumn("rate", F.col("lost") / F.col("users_before"))
+
+
+def user_weekly_digest(usage: DataFrame) -> DataFrame:
+    """Per user and week: active time, days of use, the most used app and the week before.
+
+    Rows are first summed per app, and the days of a week are seven bits, so a user with very many
+    reports is a few rows when their week is put together.
+    """
+    apps = _dated(usage).groupBy("user_id", "week_start", "package").agg(
+        F.sum("active_time").alias("t"),
+        F.bit_or(F.expr("shiftleft(1, weekday(date))")).alias("days"))
+    top = F.min(F.when(F.col("package").isNotNull() & F.col("t").isNotNull(),
+                       F.struct((-F.col("t")).alias("t"), "package")))
+    weeks = apps.groupBy("user_id", "week_start").agg(
+        F.sum("t").alias("active_time"), F.bit_count(F.bit_or("days")).cast("bigint").alias("active_days"),
+        top.alias("top"))
+    order = Window.partitionBy("user_id").orderBy("week_start")
+    before = F.when(F.lag("week_start").over(order) == F.date_sub("week_start", 7),
+                    F.lag("active_time").over(order))
+    return weeks.select("user_id", "week_start", "active_time", "active_days",
+                        F.col("top.package").alias("top_package"), (-F.col("top.t")).alias("top_time"),
+                        before.alias("previous_time"))

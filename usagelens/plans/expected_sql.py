@@ -555,3 +555,28 @@ beside AS (
      AND p.day IS NOT DISTINCT FROM s.day AND p.package IS NOT DISTINCT FROM s.package)
 SELECT as_of, day, package, active_time, previous_time FROM beside
 WHERE is_new OR active_time IS DISTINCT FROM previous_time"""
+
+_DATED_CTE = USAGE_ROWS_CTE + """, dated AS (
+  SELECT *, date_trunc('week', try_strptime(day, '%Y-%m-%d'))::DATE AS week_start FROM usage
+  WHERE user_id IS NOT NULL AND strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day)"""
+
+APP_CHURN_WEEKLY_SQL = _DATED_CTE + """, seen AS (
+  SELECT DISTINCT package, user_id, week_start FROM dated WHERE package IS NOT NULL)
+SELECT a.package, (a.week_start + 7)::DATE AS week_start, count(*) AS users_before,
+       count(*) FILTER (b.user_id IS NULL) AS lost,
+       count(*) FILTER (b.user_id IS NULL) / count(*) AS rate
+FROM seen a LEFT JOIN seen b
+  ON b.package = a.package AND b.user_id = a.user_id AND b.week_start = a.week_start + 7
+WHERE a.week_start + 7 <= (SELECT max(week_start) FROM seen) GROUP BY a.package, a.week_start"""
+
+USER_WEEKLY_DIGEST_SQL = _DATED_CTE + """, weeks AS (
+  SELECT user_id, week_start, sum(active_time)::BIGINT AS active_time,
+         count(DISTINCT day) AS active_days FROM dated GROUP BY ALL),
+apps AS (
+  SELECT user_id, week_start, package, sum(active_time)::BIGINT AS t FROM dated
+  WHERE package IS NOT NULL GROUP BY user_id, week_start, package HAVING sum(active_time) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, week_start ORDER BY t DESC, package) = 1)
+SELECT w.user_id, w.week_start, w.active_time, w.active_days, a.package AS top_package,
+       a.t AS top_time, p.active_time AS previous_time
+FROM weeks w LEFT JOIN apps a USING (user_id, week_start)
+LEFT JOIN weeks p ON p.user_id = w.user_id AND p.week_start = w.week_start - 7"""

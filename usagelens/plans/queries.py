@@ -753,3 +753,13 @@ def job_progress(spark: SparkSession, folder: str) -> DataFrame:
     found = progress.read_progress(spark, f"{root}/progress").groupBy("job").agg(
         F.count_if(F.col("input_rows") > 0).alias("batches"), F.sum("input_rows").alias("input_rows"))
     return names.join(found, "job", "left").fillna(0)
+
+
+def app_churn_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and week: users of the week before, those who did not come back, and the rate."""
+    return analytics.app_churn_weekly(_usage(spark, folder))
+
+
+def user_weekly_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and week: active time, days, most used app and the week before."""
+    return analytics.user_weekly_digest(_usage(spark, folder))
