@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from usagelens.llm import near_duplicates as operator
 from usagelens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from usagelens.llm.text import WORD_PATTERN
@@ -51,7 +53,9 @@ def corpus(rng):
     return texts
 
 
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("rare_list", [3, 64])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, rare_list):
+    monkeypatch.setattr(operator, "RARE_LIST", rare_list)
     monkeypatch.setattr(operator, "MEMBERS", 16)
     monkeypatch.setattr(operator, "ASKING", 8)
     texts = corpus(random.Random(8))
@@ -68,6 +72,28 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(expected))
 
 
+def test_documents_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    """Invented texts that share two thirds of their words, and one near copy."""
+    rng = random.Random(2)
+    template = " ".join(f"t{i}" for i in range(100))
+    texts = [f"{template} {' '.join(f'w{rng.randrange(3000)}' for _ in range(60))}"
+             for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (400, texts[7] + " end")],
+                                 "doc_id long, text string")
+    rows = {}
+    real = operator.staged
+
+    def counted(df, name):
+        rows[name] = (found := real(df, name)).count()
+        return found
+
+    monkeypatch.setattr(operator, "staged", counted)
+    groups = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=2).collect()}
+    assert groups == {i: i for i in range(400)} | {400: 7}
+    assert rows["mixed-clusters"] > 300
+    assert rows["rare-pairs"] == rows["crowded-clusters"] == 0
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, None), (2, None)],

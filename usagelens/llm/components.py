@@ -11,8 +11,9 @@ from .staging import staged
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links (a, b)``; the root is its group's smallest node.
 
-    Each round hangs every node under its smallest neighbour and carries the links over to those,
-    so at least half of the nodes that still have links go away. A node with very many links costs
+    Each round hangs every node under its smallest neighbour and carries the links over to those.
+    Nodes should be hashes: then their order is random, and the rounds grow with the logarithm of
+    the longest chain. A chain numbered along its length would take a round for each link. A node with very many links costs
     no more than others: its smallest neighbour is a partial aggregate, and no list is built.
     """
     links = staged(links.where("a != b").select("a", "b").distinct(), "links")

@@ -11,10 +11,13 @@ agree on one. Documents are posted under each coordinate and value:
    of coordinates, the last ones need not be posted (prefix), and agreement is counted on the
    two signatures instead of by reading the other lists (skip).
 4. Pairs that agree often enough are compared on their full sets.
-5. Entries joined by long lists may still lie in different groups. Those outside the largest
-   group are compared with all others in blocks of bounded size, and only links that join
-   groups leave a block. No link between groups is lost, and copies are never paired with
-   each other once they are in one group.
+5. Entries joined by long lists may still lie in different groups. They are posted once more,
+   each under its rarest shingles: sets that are alike share one of those, and documents that
+   only have a template in common do not. Short lists give their pairs across groups.
+6. Where even a rare shingle has a long list, entries outside the largest group are compared
+   with the others in blocks of bounded size, and only links that join groups leave a block.
+   No link between groups is lost, and copies are never paired with each other once they are
+   in one group.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ AGREEMENTS = 3
 SHORT_LIST = 12
 #: Partners from long lists that are compared first.
 BEST = 3
+#: Lists of rare shingles up to this length give all their pairs across groups.
+RARE_LIST = 64
 #: Entries of a block: those compared with, and those that look for links.
 MEMBERS, ASKING = 512, 256
 
@@ -164,19 +169,65 @@ def _links_between(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``(entry, root, size, item)`` for the shingles under which each set has to be posted.
+
+    Two sets that share ``percent`` of their union share one of the first few shingles of each, in
+    any order that is the same for both. Shingles of one group alone come first: they lead to no
+    other group, so they are left out and only shorten what is posted. The rarest others follow.
+    """
+    each = sets.select("entry", "root", F.size("items").alias("size"),
+                       F.explode("items").alias("item"))
+    across = each.groupBy("item").agg(F.count("*").alias("n"), F.min("root").alias("low"),
+                                      F.max("root").alias("high")).where("low != high")
+    found = each.join(across.select("item", "n"), "item").groupBy("entry", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "item"))).alias("common"))
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    posted = (first - F.col("size") + F.size("common")).cast("int")
+    return found.withColumn("posted", posted).where("posted > 0").select(
+        "entry", "root", "size", F.explode(F.slice("common", 1, F.col("posted"))["item"])
+        .alias("item"))
+
+
 def _remaining_links(long: DataFrame, groups: DataFrame, entries: DataFrame, texts: DataFrame,
                      size: int, percent: int) -> DataFrame:
     """Links between different ``groups`` among entries that ``long`` posting lists join."""
-    near = components(long).withColumnsRenamed({"node": "entry", "root": "cluster"})
-    placed = staged(near.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
+    roots = groups.withColumnRenamed("node", "entry")
+    placed = staged(components(long).withColumnsRenamed({"node": "entry", "root": "cluster"})
+                    .join(roots, "entry", "left")
                     .withColumn("root", F.coalesce("root", "entry")), "clusters")
+    several = placed.groupBy("cluster").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low != high").select("cluster")
+    mixed = staged(placed.join(several, "cluster").select("entry", "root"), "mixed-clusters")
+    sets = _sets_of(mixed.select("entry"), entries, texts, size)
+
+    posted = staged(_rarest(mixed.join(sets, "entry"), percent), "rare-shingles")
+    lists = posted.groupBy("item").agg(
+        F.count("*").alias("n"), F.min("entry").alias("first"), F.min("root").alias("low"),
+        F.max("root").alias("high")).where("low != high").select("item", "n", "first")
+    listed = staged(posted.join(lists, "item"), "rare-lists")
+    few = listed.where(F.col("n") <= RARE_LIST)
+    a = few.select("item", *[F.col(c).alias(f"{c}_a") for c in ("entry", "root", "size")])
+    b = few.select("item", *[F.col(c).alias(f"{c}_b") for c in ("entry", "root", "size")])
+    pairs = a.join(b, "item").where(
+        (F.col("entry_a") < F.col("entry_b")) & (F.col("root_a") != F.col("root_b"))
+        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))) \
+        .select(F.col("entry_a").alias("a"), F.col("entry_b").alias("b")).distinct()
+    near = staged(_agreeing(pairs, entries), "rare-pairs")
+    crowded = listed.where(F.col("n") > RARE_LIST).select(
+        F.col("entry").alias("a"), F.col("first").alias("b"))
+    return _confirmed(near, sets, percent).union(_crowded_links(crowded, mixed, sets, percent))
+
+
+def _crowded_links(long: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups among entries that long lists of rare shingles join, by blocks."""
+    near = components(long).withColumnsRenamed({"node": "entry", "root": "cluster"})
+    placed = staged(near.join(placed, "entry"), "crowded-clusters")
     sizes = placed.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster") \
         .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")) \
         .where("n > most").select(
             "cluster", "main", F.ceil(F.col("n") / MEMBERS).alias("member_blocks"),
             F.ceil((F.col("n") - F.col("most")) / ASKING).alias("asking_blocks"))
-    mixed = staged(placed.join(sizes, "cluster"), "mixed-clusters")
-    sets = _sets_of(mixed.select("entry"), entries, texts, size)
 
     def block(column: str, salt: int) -> F.Column:
         return F.pmod(F.xxhash64("entry", F.lit(salt)), column)
@@ -184,7 +235,7 @@ def _remaining_links(long: DataFrame, groups: DataFrame, entries: DataFrame, tex
     def every(column: str) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.col(column) - 1))
 
-    full = mixed.join(sets, "entry")
+    full = placed.join(sizes, "cluster").join(sets, "entry")
     columns = ["cluster", "entry", "root", "items"]
     members = full.withColumn("m", block("member_blocks", 1)).select(
         *columns, "m", every("asking_blocks").alias("k"), F.lit(False).alias("asks"))
