@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from usagelens.llm.language_id import identify_languages, train
 from usagelens.llm.queries import document_languages
@@ -18,6 +19,21 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_many_languages(spark):
+    """Three hundred made-up languages, each with letters and endings of its own."""
+    rng = random.Random(9)
+    rows = []
+    for k in range(300):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        rows += [(f"l{k:03}", i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(60)))
+                 for i in range(12)]
+    docs = spark.createDataFrame(rows, "lang string, part int, text string")
+    model = train(docs.where("part < 9"))
+    assert len(model.languages) == 300
+    held_out = identify_languages(docs.where("part >= 9"), model)
+    assert held_out.where("lang = lang_pred").count() >= 0.97 * 900
+
+
 def test_odd_texts(spark):
     texts = {"en": "the cat and the dog with this ", "de": "der Hund und die Katze mit ", }
     rows = [(i, t * (i % 5 + 1), lang, None) for i in range(40) for lang, t in texts.items()]

@@ -39,6 +39,19 @@ def test_counts(spark):
     assert quality(docs.limit(0)).count() == 0
 
 
+def test_stop_words_judge_only_languages_with_a_list(spark):
+    """Made-up texts without any listed word; the last is Italian prose."""
+    russian = " ".join(f"слово{i} приходит" for i in range(20))
+    latin = " ".join(f"kelime{i} geliyor" for i in range(20))
+    italian = ("Il mercato apre presto e i banchi sono pieni di frutta che arriva dai campi vicini; "
+               "chi viene per primo sceglie la merce migliore e non deve aspettare a lungo")
+    rows = [(0, russian, None), (1, russian, "ru"), (2, latin, "tr"), (3, latin, None),
+            (4, latin, "en"), (5, italian, None), (6, italian, "it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality(docs, lang_col="lang").collect()}
+    assert kept == {0: True, 1: True, 2: True, 3: False, 4: False, 5: True, 6: True}
+
+
 def test_good_documents_stay(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

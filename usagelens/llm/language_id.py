@@ -23,8 +23,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from .shipping import importable
 from .text import by_bytes, utf8
 
-#: Languages, texts of each that are learned from, and landmarks among these.
-LANGUAGES, TEXTS, LANDMARKS = 200, 300, 60
+#: Texts of a language that are learned from, and landmarks among these.
+TEXTS, LANDMARKS = 300, 60
+#: The same for all languages together. Many languages share them evenly, which bounds the memory.
+ALL_TEXTS, ALL_LANDMARKS = 12_000, 1_200
 #: N-grams of the landmarks that count, the most common ones first.
 GRAMS = 20_000
 RIDGE = 1e-2
@@ -75,12 +77,14 @@ def train(labelled: DataFrame, texts: int = TEXTS, landmarks: int = LANDMARKS,
     """Learn from at most ``texts`` rows of each language that ``labelled`` names.
 
     The rows are drawn at random with a fixed seed. Their n-grams, not their texts, come to the
-    driver; at most ``LANGUAGES`` languages are learned, the most frequent ones.
+    driver. Every language is learned; where there are many, fewer texts of each (``ALL_TEXTS``).
+    Repeated rows count as often as they are drawn, and equal scores go to the first language by
+    name.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
         .where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = min(texts, max(ALL_TEXTS // max(len(counts), 1), 1))
     drawn = rows.sampleBy("lang", {k: min(1.0, 1.3 * texts / n) for k, n in counts.items()}, 7)
 
     def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +103,7 @@ def train(labelled: DataFrame, texts: int = TEXTS, landmarks: int = LANDMARKS,
 def fit(texts: dict[str, list[np.ndarray]], landmarks: int = LANDMARKS) -> Model:
     """Ridge regression on the Nystrom features of texts given as sets of n-grams."""
     languages = list(texts)
+    landmarks = min(landmarks, max(ALL_LANDMARKS // max(len(languages), 1), 1))
     marks = [x for own in texts.values() for x in own[:landmarks] if len(x)]
     if not marks:
         return Model([], np.zeros(0, np.int32), np.zeros((0, 0), np.float32))

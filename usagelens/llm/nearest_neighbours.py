@@ -26,10 +26,10 @@ from .shipping import importable
 TREES, BITS = 32, 32
 #: Vectors and queries of a block.
 BLOCK, QUERIES = 25_000, 5_000
-#: The ranges of all trees together hold this share of a block's vectors, and at least so many.
-#: That suits vectors without any clusters, where smaller shares miss neighbours. For others,
-#: lower it as far as the measured recall allows.
-SHARE, LEAST = 0.7, 20_000
+#: The ranges of all trees together hold this many times the vectors of a block. Since they
+#: overlap, that is about two thirds of its vectors. It suits vectors without any clusters, where
+#: fewer candidates miss neighbours. For others, lower it as far as the measured recall allows.
+SHARE = 0.9
 
 
 @lru_cache(maxsize=4)
@@ -54,11 +54,15 @@ class Forest:
         self.order = np.argsort(strings, axis=0, kind="stable").T
         self.strings = np.take_along_axis(strings.T, self.order, 1)
 
-    def ranges(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each tree and query, the range of strings with the prefix at which it stops."""
+    def ranges(self, queries: np.ndarray, share: float,
+               least: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree and query, the range of strings with the prefix at which it stops.
+
+        The ranges of a query hold ``least`` different vectors or more, if there are so many.
+        """
         own = _strings(queries, np.zeros(len(queries))).T
         low, high = np.zeros((2, *own.shape), np.int64)
-        enough = max(SHARE * self.order.shape[1], LEAST)
+        enough = max(share * self.order.shape[1], TREES * least)
         climbing = np.arange(len(queries))
         for dropped in range(BITS + 1):
             prefix = own[:, climbing] >> dropped
@@ -77,7 +81,7 @@ class Forest:
         return np.flatnonzero(seen)
 
 
-def _search(block: pa.Table, length: int, k: int) -> pa.Table:
+def _search(block: pa.Table, length: int, k: int, share: float) -> pa.Table:
     """The ``k`` nearest vectors of a block for each query that visits it."""
     asks, ids = block["asks"].to_numpy(), block["id"].to_numpy()
     vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)
@@ -91,7 +95,7 @@ def _search(block: pa.Table, length: int, k: int) -> pa.Table:
         ends = np.cumsum(np.bincount(entry.ravel()))
         starts = np.concatenate([[0], ends[:-1]])
         forest, queries = Forest(distinct), np.flatnonzero(asks)
-        low, high = forest.ranges(vectors[queries])
+        low, high = forest.ranges(vectors[queries], share, k + 1)
         for i, query in enumerate(queries):
             near = forest.candidates(low[:, i], high[:, i])
             rough = distinct[near] @ vectors[query]
@@ -109,14 +113,16 @@ def _search(block: pa.Table, length: int, k: int) -> pa.Table:
                      "score": pa.array(columns[2], pa.float64())})
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-            vector_col: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE,
+            id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product in
     double precision; equal scores go to the smaller id. A row is never its own neighbour. Null
     ids, and vectors that are null, zero or hold null or non-finite components, take no part, and
     only vectors of equal length are compared. Repeated rows of one query give one result.
+
+    ``share`` trades time for recall: the work grows with it, and ``TREES`` compares everything.
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col)
@@ -142,7 +148,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         asking.select("*", every(blocks).alias("b"), dealt(asking_blocks, 2).alias("q"),
                       F.lit(True).alias("asks")))
     found = importable(rows).groupBy("length", "b", "q").applyInArrow(
-        lambda key, block: _search(block, key[0].as_py(), k),
+        lambda key, block: _search(block, key[0].as_py(), k, share),
         "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k) \

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from .text import WORD_PATTERN
 
-#: Frequent words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a", "and", "in", "is", "of", "that", "the", "this", "to", "with",
-    "das", "den", "der", "die", "ein", "ist", "mit", "und", "von", "zu",
-    "de", "des", "du", "et", "la", "le", "les", "que", "qui", "un",
-    "como", "con", "el", "en", "los", "no", "por", "se", "una", "y",
-)
+#: Frequent words by language.
+STOP_WORDS = {
+    "en": ("a", "and", "in", "is", "of", "that", "the", "this", "to", "with"),
+    "de": ("das", "den", "der", "die", "ein", "ist", "mit", "und", "von", "zu"),
+    "fr": ("de", "des", "du", "et", "la", "le", "les", "que", "qui", "un"),
+    "es": ("como", "con", "el", "en", "los", "no", "por", "se", "una", "y"),
+    "it": ("che", "da", "di", "e", "i", "il", "non", "per", "si", "sono"),
+    "pt": ("as", "com", "do", "em", "não", "o", "os", "para", "um", "uma"),
+    "nl": ("dat", "een", "het", "niet", "op", "te", "van", "voor", "ze", "zijn"),
+}
+#: Texts with more bytes a character are in a script that none of these languages uses.
+LATIN_BYTES = 1.5
 SYMBOLS = "#*$%&|<>"
 
 #: Measure, least and greatest value of a text that is kept; None leaves a side open.
@@ -77,7 +82,8 @@ def measures(text: Column) -> Column:
         return F.char_length(F.translate(text, characters, ""))
 
     def of_words(words: Column) -> Column:
-        stops = F.filter(words, lambda word: F.lower(word).isin(*STOP_WORDS))
+        known = sorted({word for own in STOP_WORDS.values() for word in own})
+        stops = F.filter(words, lambda word: F.lower(word).isin(*known))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.size(stops).cast("long").alias("n_stop_words"),
@@ -93,6 +99,7 @@ def measures(text: Column) -> Column:
         _let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)), of_words).alias("words"),
         _let(lines, of_lines).alias("lines"),
         removed(" \t\n\x0b\f\r").cast("long").alias("word_chars"),
+        (F.octet_length(text) <= LATIN_BYTES * F.char_length(text)).alias("latin"),
         (F.char_length(text) - removed(SYMBOLS)).cast("long").alias("n_symbols"))
 
 
@@ -105,22 +112,28 @@ def _passes(rules: tuple[tuple[str, float | None, float | None], ...],
 
 
 def quality(docs: DataFrame, rules: tuple[tuple[str, float | None, float | None], ...] = RULES,
-            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            id_col: str = "doc_id", text_col: str = "text",
+            lang_col: str | None = None) -> DataFrame:
     """Measure every text and say whether it is kept.
 
     Returns per row its id, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words in
     windows of eight that occur twice), ``base_failed`` (too short or too repetitive) and
     ``kept`` (that passed, and so did every rule). A null text counts as empty, and fails.
+
+    Stop words say nothing about a language without a list, so ``stop_word_share`` is 1 there: if
+    ``lang_col`` names another language, or names none and the text is not in Latin script.
     """
+    lang = F.col(lang_col) if lang_col else F.lit(None).cast("string")
     measured = docs.select(F.col(id_col).alias("id"), measures(
-        F.coalesce(F.col(text_col), F.lit(""))).alias("m"))
-    counts = measured.select("id", "m.words.*", "m.word_chars", "m.n_symbols", "m.lines.*")
+        F.coalesce(F.col(text_col), F.lit(""))).alias("m"), lang.isin(*STOP_WORDS).alias("listed"))
+    counts = measured.select("id", "m.words.*", "m.word_chars", "m.n_symbols", "m.lines.*",
+                             F.coalesce("listed", "m.latin").alias("covered"))
     per_word = F.greatest(F.col("n_words"), F.lit(1))
     ratios = {
         "word_length": F.col("word_chars") / per_word,
         "symbols_per_word": F.col("n_symbols") / per_word,
-        "stop_word_share": F.col("n_stop_words") / per_word,
+        "stop_word_share": F.when(F.col("covered"), F.col("n_stop_words") / per_word).otherwise(1.0),
         "repeated_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
     failed = (F.col("n_words") < LEAST_WORDS) | (

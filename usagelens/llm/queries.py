@@ -81,7 +81,7 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
-    return quality(read_table(spark, sf_dir, "documents"))
+    return quality(read_table(spark, sf_dir, "documents"), lang_col="lang")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
