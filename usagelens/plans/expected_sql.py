@@ -580,3 +580,16 @@ SELECT w.user_id, w.week_start, w.active_time, w.active_days, a.package AS top_p
        a.t AS top_time, p.active_time AS previous_time
 FROM weeks w LEFT JOIN apps a USING (user_id, week_start)
 LEFT JOIN weeks p ON p.user_id = w.user_id AND p.week_start = w.week_start - 7"""
+
+
+USER_REPORTED_PERIODS_SQL = """WITH spans AS (
+  SELECT userId AS user_id, begintime AS s, endtime AS e, count(*) AS n FROM usage_reports
+  WHERE userId IS NOT NULL AND begintime <= endtime GROUP BY ALL),
+marked AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY user_id ORDER BY s, e
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)::INT AS opens FROM spans),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY s, e
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period FROM marked)
+SELECT user_id, min(s) AS period_start, max(e) AS period_end, sum(n)::BIGINT AS reports
+FROM numbered GROUP BY user_id, period"""

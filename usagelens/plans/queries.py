@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from .. import tables_io
 from ..functions import keys
-from ..operators import (analytics, decoding, quality, reshape, revisions, segments, topic,
-                         totals_store, usage, windows)
+from ..operators import (analytics, churn, decoding, periods, quality, reshape, revisions, segments,
+                         topic, totals_store, usage, windows)
 from ..session import run_folder
 from ..sources import clean_reports as reports_store
 from ..sources import topic as topic_source
@@ -763,3 +763,13 @@ def app_churn_weekly(spark: SparkSession, folder: str) -> DataFrame:
 def user_weekly_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and week: active time, days, most used app and the week before."""
     return analytics.user_weekly_digest(_usage(spark, folder))
+
+
+def user_reported_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The unbroken periods that each user's reports cover; between them the device sent nothing."""
+    return periods.reported_periods(_reports(spark, folder))
+
+
+def user_churn_risk(spark: SparkSession, folder: str, cutoff: str = "2025-03-24") -> DataFrame:
+    """How likely each user is to send nothing in the week from ``cutoff`` on."""
+    return churn.churn_risk(_usage(spark, folder), cutoff)
