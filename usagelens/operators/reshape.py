@@ -1,7 +1,7 @@
 """Reshaping reports: usage rows, pairs, sparse wide rows, fixed package columns and cells.
 
-All of these are row-local: no shuffle, whole-stage code generation, and the parquet scan reads
-only the columns (and nested fields) they use.
+All but ``brought_together`` are row-local: no shuffle, whole-stage code generation, and the parquet
+scan reads only the columns (and nested fields) they use.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import json_key
 
+#: The columns of a report that its usage rows need.
+USAGE_FIELDS = ("userId", "day", "endtime", "data")
+
 
 def explode_apps(reports: DataFrame) -> DataFrame:
     """One row per entry of ``data``, with the report's fields and the entry's 0-based ``pos``.
@@ -39,6 +42,17 @@ def flatten_usage(reports: DataFrame) -> DataFrame:
              F.col("activetime").alias("active_time"))
 
 
+def brought_together(reports: DataFrame, *columns: str) -> DataFrame:
+    """``reports`` with those that agree in ``columns`` in one partition.
+
+    A report is much smaller than its usage rows in all their windows. Totals whose keys include
+    ``columns`` then need no other shuffle. The number of partitions is the session's, since sizes
+    seen here say little about the rows that follow.
+    """
+    partitions = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reports.repartition(partitions, *columns)
+
+
 def usage_from_parsed(parsed: DataFrame, *extra: str) -> DataFrame:
     """Usage rows from parsed reports (``user_id, day, end_time, apps``)."""
     return parsed.select(*extra, "user_id", "day", "end_time", F.inline("apps"))

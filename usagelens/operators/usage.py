@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .reshape import brought_together, flatten_usage, usage_from_parsed
 from .windows import windowed_usage
 
 USER_DAY_APP = ("user_id", "day", "package")
@@ -30,6 +31,17 @@ def user_app_usage_sliding(usage: DataFrame) -> DataFrame:
     return windowed_usage(usage, list(USER_DAY_APP), "2 minutes", "1 minute")
 
 
+def user_sliding_of_reports(reports: DataFrame) -> DataFrame:
+    """``user_app_usage_sliding`` of reports, which are shuffled before they are flattened."""
+    return user_app_usage_sliding(flatten_usage(brought_together(reports, "userId", "day")))
+
+
+def user_trailing_hour_of_parsed(parsed: DataFrame) -> DataFrame:
+    """``user_app_usage_trailing_hour`` of parsed reports, shuffled before they are flattened."""
+    return user_app_usage_trailing_hour(
+        usage_from_parsed(brought_together(parsed, "user_id", "day")))
+
+
 def day_app_usage_trailing_hour(usage: DataFrame) -> DataFrame:
     """Active time per day label and app, 60-minute windows sliding by 1 minute."""
     return windowed_usage(usage, ["day", "package"], "60 minutes", "1 minute")

@@ -64,6 +64,18 @@ def _floor_div(x: Column, n: int) -> Column:
     return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
 
 
+def _window_starts(time: Column, d: int, s: int) -> Column:
+    """The starts, in epoch seconds, of all windows that hold ``time``.
+
+    Unlike ``window()``, exploding them keeps the rows' partitioning, so totals of rows that lie
+    together by key already need no further shuffle.
+    """
+    t = F.unix_seconds(time)
+    last = t - F.pmod(t, F.lit(s))
+    starts = F.array(*(last - i * s for i in range(math.ceil(d / s))))
+    return starts if d % s == 0 else F.filter(starts, lambda start: start + d > t)
+
+
 def pane_sums(timed: DataFrame, keys: list[str], duration: str | int, slide: str | int,
               time: str = "end_time", value: str = "active_time") -> DataFrame:
     """Per key and pane of ``gcd(duration, slide)``: ``_p`` (pane start, epoch seconds),
@@ -152,8 +164,8 @@ def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
 
     Strategies:
 
-    * ``direct``: Spark's ``window()``; every row is copied into each of its windows and
-      summed (partial sums before the shuffle). Works on streams.
+    * ``direct``: every row is copied into each of its windows and summed (partial sums before
+      the shuffle). Works on streams, there by Spark's ``window()``.
     * ``panes``: rows are first summed into panes of ``gcd(duration, slide)``, the largest
       length that never straddles a window boundary, and panes are summed into windows (Li et
       al., "No pane, no gain", 2005). Pays off when many rows share a pane and key.
@@ -188,8 +200,13 @@ def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
         by_pane = (timed.groupBy(window_of(time, pane).start.alias("_pane"), *keys)
                    .agg(F.sum(value).alias(value)))
         grouped = by_pane.groupBy(window_of("_pane", d, s).alias("w"), *keys)
-    else:
+    elif usage.isStreaming:
         grouped = timed.groupBy(window_of(time, d, s).alias("w"), *keys)
+    else:
+        start = F.explode(_window_starts(F.col(time), d, s)).alias("_start")
+        totals = timed.select(start, *keys, value).groupBy("_start", *keys).agg(F.sum(value).alias(value))
+        return totals.select(F.timestamp_seconds("_start").alias("window_start"),
+                             F.timestamp_seconds(F.col("_start") + d).alias("window_end"), *keys, value)
     return grouped.agg(F.sum(value).alias(value)).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         *keys, value)

@@ -134,6 +134,10 @@ def user_trailing_hour_updates(records: DataFrame, out: str, checkpoint: str,
                 output_mode="update", write_batch=merged_log.merging_writer(out, WINDOW_KEYS))
 
 
+    if not watermark:
+        return _run(reports.select("user_id", "day", "end_time", "apps"), "user_trailing_hour_updates",
+                    checkpoint, trigger, output_mode="append", write_batch=merged_log.adding_writer(
+                        out, WINDOW_KEYS, usage.user_trailing_hour_of_parsed))
 def topic_payload_echo(records: DataFrame, printed: str, checkpoint: str,
                        trigger: Trigger = None) -> StreamingQuery:
     """Print each batch of topic records as their text values, and record them under ``printed``."""

@@ -19,6 +19,7 @@ from .. import tables_io
 from .sinks import BATCH, changelog_writer, with_batch
 
 FAN = 8
+_DATE = "_date"
 
 
 def _run(path: str, level: int, first: int) -> str:
@@ -57,10 +58,12 @@ def _latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[s
         .select(*log.columns)
 
 
-def merging_writer(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def merging_writer(path: str, keys: Sequence[str],
+                   order: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that appends each batch's changes, one per key, and merges.
 
-    A retried batch replaces its rows and the runs that it completes.
+    A retried batch replaces its rows and the runs that it completes. The files of a merged run hold
+    ranges of the column ``order``, if named, so that readers can skip some.
     """
     append = changelog_writer(path)
 
@@ -70,13 +73,53 @@ def merging_writer(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
         while stop % FAN ** level == 0:
             first = stop - FAN ** level
             # The last run of the level below is ready; those before it are from earlier batches.
-            _latest(batch.sparkSession, path, batch.schema, keys, first, stop) \
+            merged = _latest(batch.sparkSession, path, batch.schema, keys, first, stop)
+            (merged.repartitionByRange(order) if order else merged) \
                 .write.mode("overwrite").parquet(_run(path, level, first))
             level += 1
     return write
 
 
+def adding_writer(path: str, keys: Sequence[str], totals: Callable[[DataFrame], DataFrame],
+                  time: str = "window_start",
+                  value: str = "active_time") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer for a stream of rows whose ``totals`` run on from batch to batch.
+
+    The log gets the new total of every key that a batch changes, and is also what the job
+    remembers: a batch looks up the totals of the days, by ``time``, that its own rows reach. So a
+    batch of any size is an ordinary aggregation, and no total has to be held between batches. A
+    retried batch looks only at those before it. ``value`` is the column that is summed.
+    """
+    append = merging_writer(path, keys, _DATE)
+    date = F.unix_date(F.to_date(time)).alias(_DATE)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        spark, added = rows.sparkSession, totals(rows).select("*", date)
+        if next(runs(spark, path, 0, batch_id), None) is None:
+            append(added, batch_id)
+            return
+        added.persist()
+        try:
+            dates = [row[0] for row in added.select(_DATE).distinct().collect()]
+            known = _latest(spark, path, added.schema, keys, 0, batch_id).where(F.col(_DATE).isin(dates))
+            append(add_up(known, added, value), batch_id)
+        finally:
+            added.unpersist()
+    return write
+
+
+def add_up(known: DataFrame, added: DataFrame, value: str) -> DataFrame:
+    """The totals that ``added`` changes, each with what is ``known`` for its other columns."""
+    both = known.select(*added.columns, F.lit(False).alias("_new")).union(
+        added.select("*", F.lit(True).alias("_new")))
+    return both.groupBy(*(name for name in added.columns if name != value)) \
+        .agg(F.sum(value).alias(value), F.max("_new").alias("_new")).where("_new").select(*added.columns)
+
+
 def replay(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The current rows of the log: per key, the record of the highest batch. Null keys match."""
-    return _latest(spark, path, schema, keys, 0, tables_io.last_number(spark, path, BATCH) + 1) \
-        .select(*schema.names)
+    stop = tables_io.last_number(spark, path, BATCH) + 1
+    parts = list(runs(spark, path, 0, stop))
+    if len(parts) == 1:  # a run has each key once
+        return spark.read.schema(schema).parquet(parts[0][1]).select(*schema.names)
+    return _latest(spark, path, schema, keys, 0, stop).select(*schema.names)
