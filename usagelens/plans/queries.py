@@ -404,6 +404,16 @@ def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
     runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
                              write_batch=sinks.snapshot_writer(out))
     return _snapshot(spark, out, totals.schema)
+def _running_totals(spark: SparkSession, reports: DataFrame, totals, name: str,
+                    keys: list[str]) -> DataFrame:
+    """Totals that run on over the batches of a stream, kept in a change log and read back."""
+    root = run_folder(spark, name)
+    out = f"{root}/changelog"
+    runner.run_until_drained(reports, name, f"{root}/checkpoint", output_mode="append",
+                             write_batch=merged_log.adding_writer(out, keys, totals))
+    return _replay(spark, out, totals(reports).schema, keys)
+
+
 
 
 def _file_sink(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -464,8 +474,8 @@ def continuous_job_runner(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user 2-minute sliding totals streamed into a change log, read back as current rows."""
-    return _changelog(spark, usage.user_app_usage_sliding(_stream_usage(spark, folder)),
-                      "sink_changelog", SLIDING_KEYS)
+    return _running_totals(spark, _stream_reports(spark, folder).select(*reshape.USAGE_FIELDS),
+                           usage.user_sliding_of_reports, "sink_changelog", SLIDING_KEYS)
 
 
 def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
