@@ -27,6 +27,7 @@ from ..sources import topic as topic_source
 from ..sources.tables import read_table, spread, stream_table
 from ..streaming import aggregates, alerts, merged_log, progress, runner, sinks
 from ..streaming.keyed_table import KeyedTable
+from ..streaming.open_totals import OpenTotals
 from . import jobs
 
 
@@ -455,10 +456,12 @@ def watermarked_usage(spark: SparkSession, folder: str) -> DataFrame:
     """
     ahead = F.unix_micros("endtime") - F.unix_micros("arrived") > 600_000_000
     reports = _stream_reports(spark, folder).where(~F.coalesce(ahead, F.lit(False)))
-    totals = aggregates.watermarked_sliding(reshape.flatten_usage(reports),
-                                            ["user_id", "day", "package"],
-                                            "2 minutes", "1 minute", "10 minutes")
-    return _file_sink(spark, totals, "watermarked_usage")
+    root = run_folder(spark, "watermarked_usage")
+    totals = OpenTotals(f"{root}/checkpoint/windows", usage.user_sliding_of_reports, SLIDING_KEYS, "10 minutes")
+    runner.run_until_drained(reports.select(*reshape.USAGE_FIELDS), "watermarked_usage", f"{root}/checkpoint",
+                             output_mode="append",
+                             write_batch=totals.closed(sinks.changelog_writer(f"{root}/table")))
+    return _logged(spark, f"{root}/table", usage.user_sliding_of_reports(reports).schema)
 
 
 def continuous_job_runner(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 * complete: every batch re-emits the whole result table (all groups seen so far);
 * update: a batch emits only the groups it changed, with their new running totals;
 * append with a watermark: a window is emitted once, when the watermark passes its end, and
-  reports later than the watermark are dropped.
+  reports later than the watermark are dropped (``open_totals`` does so without keyed state).
 
 Without a watermark no state is ever evicted, so a report revises its window however late it
 arrives; with one, state older than the watermark is dropped and its memory freed. A
@@ -16,19 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ..operators.windows import pane_sums, windowed_usage, windows_from_panes
+from ..operators.windows import pane_sums, windows_from_panes
 
 
 def with_watermark(usage: DataFrame, delay: str | None, time: str = "end_time") -> DataFrame:
     return usage.withWatermark(time, delay) if delay else usage
 
 
-def watermarked_sliding(usage: DataFrame, keys: list[str], duration: str, slide: str,
-                        delay: str = "10 minutes") -> DataFrame:
-    """Sliding totals over a watermarked stream, for append mode: closed windows only."""
-    return windowed_usage(with_watermark(usage, delay), keys, duration, slide, panes=False)
-
-
 def sliding_snapshot_writer(write: Callable[[DataFrame, int], None], keys: list[str],
                             duration: str, slide: str,
                             value: str = "active_time") -> Callable[[DataFrame, int], None]:
