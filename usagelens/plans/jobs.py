@@ -30,6 +30,7 @@ from ..operators import decoding, reshape, revisions, usage
 from ..streaming import aggregates, alerts, merged_log, runner, sinks
 from ..streaming.arrival_windows import ArrivalWindows
 from ..streaming.keyed_table import KeyedTable
+from ..streaming.open_totals import OpenTotals
 from ..streaming.progress import counted
 
 Trigger = str | None
@@ -163,13 +164,12 @@ def long_running_user_usage(reports: DataFrame, out: str, aside: str, checkpoint
     """
     away = F.abs(F.unix_micros("endtime") - F.unix_micros("arrived"))
     far = F.coalesce(away > hours * 3_600_000_000, F.lit(False))
-    keep = reports.where(~far)
-    totals = usage.user_app_usage_sliding(
-        aggregates.with_watermark(reshape.flatten_usage(keep), f"{2 * hours} hours"))
+    totals = OpenTotals(f"{checkpoint}/windows", usage.user_sliding_of_reports, WINDOW_KEYS, f"{2 * hours} hours")
     _run(reports.where(far), "reports_set_aside", f"{checkpoint}/aside", trigger,
          output_mode="append", write_batch=sinks.changelog_writer(aside))
-    return _run(totals, "long_running_user_usage", f"{checkpoint}/totals", trigger,
-                output_mode="update", write_batch=merged_log.merging_writer(out, WINDOW_KEYS))
+    return _run(reports.where(~far).select(*reshape.USAGE_FIELDS), "long_running_user_usage",
+                f"{checkpoint}/totals", trigger, output_mode="append",
+                write_batch=totals.changed(merged_log.merging_writer(out, WINDOW_KEYS)))
 
 
 def report_cells(records: DataFrame, out: str, checkpoint: str,
