@@ -49,3 +49,10 @@ def test_day_filter_and_columns_reach_the_scan(spark):
     plan = _plan(available()["app_usage_sliding"](spark, folder))
     assert "ReadSchema: struct<endtime:timestamp,data:array<struct<activetime:bigint," \
            "package:string>>>" in plan
+
+
+@pytest.mark.parametrize("name", ["user_app_usage_sliding", "row_keys", "user_app_usage_trailing_hour",
+                                  "user_app_usage_hourly", "app_usage_session_windows"])
+def test_totals_per_user_shuffle_reports_and_not_their_windows(spark, name):
+    plan = _plan(available()[name](spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("Exchange") == 1 and "hashpartitioning(userId" in plan

@@ -43,6 +43,11 @@ def _usage(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.flatten_usage(_reports(spark, folder))
 
 
+def _usage_by(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Usage rows in partitions by report ``columns``, for totals per user."""
+    return reshape.flatten_usage(reshape.brought_together(_reports(spark, folder), *columns))
+
+
 # --- totals -------------------------------------------------------------------------------
 
 def app_usage_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +57,7 @@ def app_usage_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_app_usage_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Active time per user, day label and app, 2-minute windows sliding by 1 minute."""
-    return usage.user_app_usage_sliding(_usage(spark, folder))
+    return usage.user_app_usage_sliding(_usage_by(spark, folder, "userId", "day"))
 
 
 def day_app_usage_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +216,7 @@ def app_usage_session_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user 2-minute sliding totals with a stable ``<epoch ms>_<JSON keys>`` record key."""
-    totals = usage.user_app_usage_sliding(_usage(spark, folder))
+    totals = usage.user_app_usage_sliding(_usage_by(spark, folder, "userId", "day"))
     return totals.select(keys.row_key("window_start", "user_id", "day", "package")
                          .alias("row_key"), "window_start", "user_id", "day", "package",
                          "active_time")
