@@ -67,7 +67,7 @@ def day_app_usage_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_app_usage_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Active time per user, day label and app, 60-minute windows sliding by 2 minutes."""
-    return usage.user_app_usage_trailing_hour(_usage(spark, folder))
+    return usage.user_app_usage_trailing_hour(_usage_by(spark, folder, "userId", "day"))
 
 
 def app_users_trailing_hour(spark: SparkSession, folder: str) -> DataFrame:
