@@ -93,7 +93,7 @@ def user_app_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_app_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Active time per user, day label and app in each UTC clock hour of end time."""
-    return usage.user_app_usage_hourly(_usage(spark, folder))
+    return usage.user_app_usage_hourly(_usage_by(spark, folder, "userId", "day"))
 
 
 def windowed_usage_custom(spark: SparkSession, folder: str) -> DataFrame:
