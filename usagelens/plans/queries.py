@@ -209,7 +209,7 @@ def first_seen_apps(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_usage_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of each user's use of each app, split by 30 minutes of silence."""
-    return analytics.app_usage_session_windows(_usage(spark, folder))
+    return analytics.app_usage_session_windows(_usage_by(spark, folder, "userId"))
 
 
 # --- keys and cells -----------------------------------------------------------------------
