@@ -24,6 +24,15 @@ def test_blocks_of_any_size_give_each_line_once(monkeypatch):
         assert got == data.split(b"\n")[:-1]
 
 
+def test_small_files_share_tasks(tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i:03d}.log").write_bytes(b"a line\n" * i)
+    reader = G._Reader({"path": str(tmp_path)})
+    tasks = reader.partitions({}, reader.latestOffset())
+    assert len(tasks) < 10
+    assert sum(batch.num_rows for task in tasks for batch in reader.read(task)) == sum(range(300))
+
+
 def test_appended_lines_arrive_once_also_after_restarts(spark, scratch):
     root = f"{scratch}/growing-{uuid.uuid4().hex}"
     os.makedirs(f"{root}/logs")

@@ -26,19 +26,41 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 _SCHEMA = "file_name string, modified timestamp, block bigint, place int, line string"
 _CHUNK = 4 << 20
 _LOOK_BACK = 64 << 10
+_OPEN_COST = 128 << 10
+_TASK = 16 << 20
 
 # The source runs in Python processes of its own, which need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
-class Block(InputPartition):
+class Block:
     path: str
     modified: datetime
     start: int
     end: int
 
 
+@dataclass
+class Blocks(InputPartition):
+    """What one task reads: one large block, or many small ones."""
+
+    blocks: list[Block]
+
+
+def _dealt(blocks: list[Block], size: int) -> list[Blocks]:
+    """The blocks in tasks of about ``size`` bytes; opening a file counts as some."""
+    tasks, room = [Blocks([])], size
+    for block in blocks:
+        cost = block.end - block.start + _OPEN_COST
+        if tasks[-1].blocks and cost > room:
+            tasks.append(Blocks([]))
+            room = size
+        tasks[-1].blocks.append(block)
+        room -= cost
+    return tasks
+
+
 def _line_start(file: pa.NativeFile, at: int) -> int:
     """Where the line begins that holds the byte at ``at``."""
     while at:
@@ -84,7 +106,7 @@ class _Reader(DataSourceStreamReader):
             fs.FileSelector(self.folder, allow_not_found=True))
             if info.is_file and fnmatch.fnmatchcase(info.base_name, self.glob)}
 
-    def partitions(self, start: dict, end: dict) -> list[Block]:
+    def partitions(self, start: dict, end: dict) -> list[Blocks]:
         blocks = []
         grown = [name for name, size in end.items() if size != start.get(name, 0)]
         paths = [posixpath.join(self.folder, name) for name in grown]
@@ -94,11 +116,13 @@ class _Reader(DataSourceStreamReader):
                 raise ValueError(f"{name} has {end[name]} bytes, but {done} were read before")
             blocks += [Block(info.path, info.mtime, at, min(at + self.block, end[name]))
                        for at in range(done, end[name], self.block)]
-        return blocks or [Block("", datetime(1970, 1, 1), 0, 0)]
+        return _dealt(blocks, min(self.block, _TASK))
+
+    def read(self, task: Blocks) -> Iterator[pa.RecordBatch]:
+        for block in task.blocks:
+            yield from self._read_block(block)
 
-    def read(self, block: Block) -> Iterator[pa.RecordBatch]:
-        if not block.path:
-            return
+    def _read_block(self, block: Block) -> Iterator[pa.RecordBatch]:
         place = 0
         with self.files.open_input_file(block.path) as file:
             for lines in complete_lines(file, block.start, block.end):
