@@ -69,3 +69,15 @@ def test_a_failed_batch_leaves_no_trace(spark, table):
     assert stored(table, spark) == before
     table.upsert(rows(spark, [("k1", 1, 100, "")]), 1)
     assert [row for row in stored(table, spark) if row[0] == "k1"] == [("k1", 1, 100, "")]
+
+
+def test_table_adds_up_batches_in_buckets_of_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("usagelens.streaming.keyed_table._ROWS_PER_TASK", 5)
+    rows = spark.range(300).select(F.timestamp_seconds("id").alias("window_start"),
+                                   F.timestamp_seconds(F.col("id") + 60).alias("window_end"),
+                                   F.when(F.col("id") > 9, "p").alias("package"), F.lit(2).cast("long").alias("active_time"))
+    table = KeyedTable(str(tmp_path / "table"), rows.schema, ("window_start", "package"), buckets=4)
+    for n in (0, 1, 1):
+        table.add(rows, n)
+    got, want = table.read(spark), rows.withColumn("active_time", F.lit(4).cast("long"))
+    assert got.count() == 300 and got.exceptAll(want).isEmpty()

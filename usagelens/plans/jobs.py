@@ -96,9 +96,10 @@ def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
     After each batch the table holds the complete result, one row per window and app; a batch
     rewrites only the parts of it that hold changed totals. Read it with ``monitored_usage``.
     """
-    totals = usage.app_usage_sliding(reshape.usage_from_parsed(decoding.parse_reports_lenient(counted(lines), keep=())))
-    return _run(totals, "app_usage_monitor", checkpoint, trigger, output_mode="update",
-                write_batch=monitored_usage(out).upsert)
+    rows = reshape.usage_from_parsed(decoding.parse_reports_lenient(counted(lines), keep=()))
+    table = monitored_usage(out)
+    return _run(rows.select("end_time", "package", "active_time"), "app_usage_monitor", checkpoint, trigger,
+                output_mode="append", write_batch=lambda batch, n: table.add(usage.app_usage_sliding(batch), n))
 
 
 def monitored_usage(out: str) -> KeyedTable:
@@ -127,18 +128,22 @@ def user_trailing_hour_updates(records: DataFrame, out: str, checkpoint: str,
                                trigger: Trigger = None,
                              watermark: str | None = None) -> StreamingQuery:
     """Topic records -> per user, day and app trailing-hour totals every 2 minutes ->
-    change log (update). See ``user_daily_usage_updates`` for ``watermark``."""
+    change log (changed totals).
+
+    The log itself carries the totals from batch to batch. With a ``watermark`` (see
+    ``user_daily_usage_updates``) the stream's state does, and late reports are dropped.
+    """
     reports = decoding.topic_reports(records, keep=())
+    if not watermark:
+        return _run(reports.select("user_id", "day", "end_time", "apps"), "user_trailing_hour_updates",
+                    checkpoint, trigger, output_mode="append", write_batch=merged_log.adding_writer(
+                        out, WINDOW_KEYS, usage.user_trailing_hour_of_parsed))
     totals = usage.user_app_usage_trailing_hour(
         aggregates.with_watermark(reshape.usage_from_parsed(reports), watermark))
     return _run(totals, "user_trailing_hour_updates", checkpoint, trigger,
                 output_mode="update", write_batch=merged_log.merging_writer(out, WINDOW_KEYS))
 
 
-    if not watermark:
-        return _run(reports.select("user_id", "day", "end_time", "apps"), "user_trailing_hour_updates",
-                    checkpoint, trigger, output_mode="append", write_batch=merged_log.adding_writer(
-                        out, WINDOW_KEYS, usage.user_trailing_hour_of_parsed))
 def topic_payload_echo(records: DataFrame, printed: str, checkpoint: str,
                        trigger: Trigger = None) -> StreamingQuery:
     """Print each batch of topic records as their text values, and record them under ``printed``."""

@@ -404,12 +404,6 @@ def _changelog(spark: SparkSession, totals: DataFrame, name: str, keys: list[str
     return _replay(spark, out, totals.schema, keys)
 
 
-def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
-    root = run_folder(spark, name)
-    out = f"{root}/snapshots"
-    runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
-                             write_batch=sinks.snapshot_writer(out))
-    return _snapshot(spark, out, totals.schema)
 def _running_totals(spark: SparkSession, reports: DataFrame, totals, name: str,
                     keys: list[str]) -> DataFrame:
     """Totals that run on over the batches of a stream, kept in a change log and read back."""
@@ -420,6 +414,12 @@ def _running_totals(spark: SparkSession, reports: DataFrame, totals, name: str,
     return _replay(spark, out, totals(reports).schema, keys)
 
 
+def _snapshots(spark: SparkSession, totals: DataFrame, name: str) -> DataFrame:
+    root = run_folder(spark, name)
+    out = f"{root}/snapshots"
+    runner.run_until_drained(totals, name, f"{root}/checkpoint", output_mode="complete",
+                             write_batch=sinks.snapshot_writer(out))
+    return _snapshot(spark, out, totals.schema)
 
 
 def _file_sink(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -506,11 +506,11 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Per-app 5-minute sliding totals streamed into a table with one current row per key."""
-    totals = usage.app_usage_sliding(_stream_usage(spark, folder))
+    rows = _stream_usage(spark, folder).select("end_time", "package", "active_time")
     root = run_folder(spark, "sink_upsert")
-    table = KeyedTable(f"{root}/table", totals.schema, ("window_start", "package"))
-    runner.run_until_drained(totals, "sink_upsert", f"{root}/checkpoint", output_mode="update",
-                             write_batch=table.upsert)
+    table = KeyedTable(f"{root}/table", usage.app_usage_sliding(rows).schema, ("window_start", "package"))
+    runner.run_until_drained(rows, "sink_upsert", f"{root}/checkpoint", output_mode="append",
+                             write_batch=lambda batch, n: table.add(usage.app_usage_sliding(batch), n))
     return table.read(spark)
 
 

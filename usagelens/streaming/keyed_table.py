@@ -20,14 +20,15 @@ from .. import tables_io
 
 _CURRENT = "batch_id bigint, places array<int>"
 _EMPTY = -1
+_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table under ``root`` with the columns of ``schema``, one row for each value of ``keys``.
 
-    ``buckets`` counts for a new table, which keeps its number for good. One task rewrites a bucket,
-    so a bucket should grow to some hundred MB at most. Null keys match each other.
+    ``buckets`` counts for a new table, which keeps its number for good. Null keys match
+    each other.
     """
 
     root: str
@@ -63,29 +64,41 @@ class KeyedTable:
         Fits ``foreachBatch`` in update mode. A batch that is in the table already changes nothing, so
         tie each table to one checkpoint, whose batch ids only grow.
         """
-        spark = changes.sparkSession
+        self._merge(changes, batch_id)
+
+    def add(self, changes: DataFrame, batch_id: int, value: str = "active_time") -> None:
+        """As ``upsert``, but ``value`` is added to that of the row with the same keys.
+
+        So the table itself carries totals from batch to batch.
+        """
+        self._merge(changes, batch_id, value)
+
+    def _merge(self, changes: DataFrame, batch_id: int, added: str | None = None) -> None:
+        spark, root = changes.sparkSession, self.root.rstrip("/")
         done, places, at = self._current(spark)
         if batch_id <= done:
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(places))).cast("int").alias("bucket")
-        changes = changes.select(*self.schema.names).persist()
-        try:
-            touched = [row["bucket"] for row in changes.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            old = self._rows(spark, {b: places[b] for b in touched})
-            both = old.select("*", bucket, F.lit(0).alias("_new")).union(
-                changes.select("*", bucket, F.lit(1).alias("_new")))
-            values = [name for name in self.schema.names if name not in self.keys]
-            merged = both.repartition(len(touched), "bucket").groupBy("bucket", *self.keys).agg(
-                *(F.max_by(name, "_new").alias(name) for name in values))
-            for b in touched:
-                places[b] = 1 if places[b] == 0 else 0
-            (merged.select(*self.schema.names, "bucket",
-                           F.get(F.lit(places), F.col("bucket")).alias("place"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("place", "bucket").parquet(f"{self.root.rstrip('/')}/rows"))
-        finally:
-            changes.unpersist()
+        changes.select(*self.schema.names).write.mode("overwrite").parquet(f"{root}/changes")
+        changes = spark.read.schema(self.schema).parquet(f"{root}/changes")
+        sizes = {row["bucket"]: row["count"] for row in changes.groupBy(bucket).count().collect()}
+        if not sizes:
+            return
+        old = self._rows(spark, {b: places[b] for b in sizes})
+        both = old.select("*", bucket, F.lit(0).alias("_new")).union(
+            changes.select("*", bucket, F.lit(1).alias("_new")))
+        # Large buckets are rewritten by several tasks each.
+        parts = 1 + (max(sizes.values()) + old.count() // len(sizes)) // _ROWS_PER_TASK
+        part = F.pmod(F.xxhash64(F.lit("part"), *self.keys), F.lit(parts)).alias("_part")
+        values = [name for name in self.schema.names if name not in self.keys]
+        merged = both.withColumn("_part", part).repartition(len(sizes) * parts, "bucket", "_part") \
+            .groupBy("bucket", "_part", *self.keys).agg(*(
+                (F.sum(name) if name == added else F.max_by(name, "_new")).alias(name) for name in values))
+        for b in sizes:
+            places[b] = 1 if places[b] == 0 else 0
+        (merged.select(*self.schema.names, "bucket",
+                       F.get(F.lit(places), F.col("bucket")).alias("place"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("place", "bucket").parquet(f"{root}/rows"))
         spark.createDataFrame([(batch_id, places)], _CURRENT).coalesce(1) \
             .write.mode("overwrite").parquet(self._list(1 - at))
