@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schema as S
 from .. import tables_io
 from ..functions import keys
 from ..operators import (analytics, churn, decoding, periods, quality, reshape, revisions, segments,
@@ -448,8 +449,13 @@ def stream_update(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly app totals with no watermark: late reports still revise their hour."""
     reports = stream_table(spark, folder, "usage_reports", max_files_per_trigger=1)
-    totals = usage.app_usage_hourly(reshape.flatten_usage(reports))
-    return _changelog(spark, totals, "stream_late_data", ["window_start", "package"])
+    root = run_folder(spark, "stream_late_data")
+    table = aggregates.WholeTable(f"{root}/checkpoint/totals", S.APP_WINDOW_TOTALS, ("active_time",))
+    runner.run_until_drained(
+        reshape.flatten_usage(reports).select("end_time", "package", "active_time"), "stream_late_data",
+        f"{root}/checkpoint", output_mode="append",
+        write_batch=lambda batch, n: table.add(usage.app_usage_hourly(batch), n))
+    return table.read(spark)
 
 
 def watermarked_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,33 +12,71 @@ watermark has no effect in complete mode, nor on totals whose keys hold no event
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from .. import tables_io
 from ..operators.windows import pane_sums, windows_from_panes
+from .sinks import BATCH, with_batch
 
 
 def with_watermark(usage: DataFrame, delay: str | None, time: str = "end_time") -> DataFrame:
     return usage.withWatermark(time, delay) if delay else usage
 
 
-def sliding_snapshot_writer(write: Callable[[DataFrame, int], None], keys: list[str],
+@dataclass(frozen=True)
+class WholeTable:
+    """Running sums of the columns ``sums`` per values of all others, rewritten as a whole by each batch.
+
+    It suits totals that stay few however many rows are added, such as those per hour and app. The
+    folder ``state`` has two places that batches use in turn, so a retried batch finds what the one
+    before it left.
+    """
+
+    state: str
+    schema: StructType
+    sums: Sequence[str]
+
+    def _place(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.schema(with_batch(self.schema)).parquet(f"{self.state}/place={batch_id % 2}")
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Add ``changes`` to the totals before this batch. Returns the new totals."""
+        spark, keys = changes.sparkSession, [name for name in self.schema.names if name not in self.sums]
+        if batch_id > 0:
+            known = self._place(spark, batch_id - 1)
+            changes = changes.select(*self.schema.names).union(known.select(*self.schema.names)) \
+                .groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.sums))
+        changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH)) \
+            .write.mode("overwrite").parquet(f"{self.state}/place={batch_id % 2}")
+        return self._place(spark, batch_id).select(*self.schema.names)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The totals after the last batch; none if there was no batch."""
+        if not tables_io.exists(spark, self.state):
+            return spark.createDataFrame([], self.schema)
+        last = spark.read.schema(with_batch(self.schema)).parquet(self.state).agg(F.max(BATCH)).first()[0]
+        return self._place(spark, last or 0).select(*self.schema.names)
+
+
+def sliding_snapshot_writer(write: Callable[[DataFrame, int], None], state: str, keys: list[str],
                             duration: str, slide: str,
                             value: str = "active_time") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer for a complete-mode stream of ``pane_sums``: each batch's
-    pane table is expanded into sliding-window totals, then handed to ``write``.
+    """A ``foreachBatch`` writer for a stream of usage rows: each batch hands the sliding-window
+    totals of all rows so far to ``write``.
 
-    The stream's state then holds one row per key and pane instead of one per key and window
-    (60 times fewer for an hour sliding by a minute), and each batch still emits the whole
-    windowed result.
+    Between batches the job keeps one row per key and pane instead of one per key and window (60
+    times fewer for an hour sliding by a minute), in the folder ``state`` beside the checkpoint. Panes
+    are dealt over as many tasks as the session shuffles to, since they are small beside
+    their windows.
     """
-    def expand(panes: DataFrame, batch_id: int) -> None:
-        write(windows_from_panes(panes, keys, duration, slide, value), batch_id)
+    def expand(rows: DataFrame, batch_id: int) -> None:
+        panes = pane_sums(rows, keys, duration, slide, value=value)
+        panes = WholeTable(state, panes.schema, ("_v", "_c")).add(panes, batch_id)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        write(windows_from_panes(panes.repartition(partitions, *keys), keys, duration, slide, value), batch_id)
     return expand
-
-
-def complete_pane_sums(usage: DataFrame, keys: list[str], duration: str,
-                       slide: str) -> DataFrame:
-    """Running pane sums of a stream, for complete mode with ``sliding_snapshot_writer``."""
-    return pane_sums(usage, keys, duration, slide)
