@@ -23,7 +23,7 @@ def total(value: str = "active_time"):
 
 def app_usage_sliding(usage: DataFrame) -> DataFrame:
     """Active time per app across all users, 5-minute windows sliding by 1 minute."""
-    return windowed_usage(usage, ["package"], "5 minutes", "1 minute")
+    return windowed_usage(usage, ["package"], "5 minutes", "1 minute", strategy="hours")
 
 
 def user_app_usage_sliding(usage: DataFrame) -> DataFrame:

@@ -193,6 +193,8 @@ def windowed_usage(usage: DataFrame, keys: list[str] | tuple[str, ...],
     * ``prefix``: pane sums turned into enter / leave events and a running sum per key
       (batch only); no per-window copies are shuffled. Pays off when rows fall in many
       windows.
+    * ``hours``: rows are shuffled once, to the others of their keys and hour, and summed there
+      (batch only). Pays off when most rows have a pane and key of their own.
 
     ``None`` picks ``prefix`` for batch input whose rows fall in ten windows or more, else
     ``direct``. (``panes=True`` is kept as a synonym of ``strategy="panes"``.)
