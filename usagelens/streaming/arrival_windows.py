@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import tables_io
-from ..operators.windows import seconds, window_of
+from ..operators.windows import assign_windows, seconds
 
 _CLOCK = "batch_id bigint, written_upto timestamp"
 
@@ -54,16 +54,20 @@ class ArrivalWindows:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(path)
 
-    def _windows(self, rows: DataFrame, after: datetime | None, upto: datetime | None) -> DataFrame:
-        """One row per row and window, of the windows that end in the given range."""
-        columns = [name for name in self.schema.names if name != "timestamp"]
-        placed = rows.select(window_of("timestamp", self.duration, self.slide).alias("w"), *columns)
-        if after is not None:
-            placed = placed.where(F.col("w.end") > F.lit(after))
-        if upto is not None:
-            placed = placed.where(F.col("w.end") <= F.lit(upto))
-        return placed.select(F.col("w.start").alias("window_start"),
-                             F.col("w.end").alias("window_end"), *columns)
+    def _write(self, rows: DataFrame, folder: int, upto: datetime | None) -> None:
+        """Write each row once per window that ends after the row's ``_after`` and up to ``upto``.
+
+        A null ``_after`` and no ``upto`` are no bounds.
+        """
+        def windows(together: DataFrame) -> DataFrame:
+            placed = assign_windows(together, self.duration, self.slide, "timestamp").where(
+                "_after is null or window_end > _after")
+            if upto is not None:
+                placed = placed.where(F.col("window_end") <= F.lit(upto))
+            return placed.drop("timestamp", "_after")
+
+        tables_io.write_partitions(rows, f"{self.out}/batch_id={folder}", self.by, replace="static",
+                                   copies_of=windows)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write the windows that this batch closes. Fits ``foreachBatch``; retries change nothing."""
@@ -76,11 +80,10 @@ class ArrivalWindows:
         now = max(times, default=None)
         kept = new.union(waiting)
         if now is not None:
-            closed = self._windows(new, None, now)
+            closed = new.withColumn("_after", F.lit(None).cast("timestamp"))
             if before is not None:
-                closed = closed.union(self._windows(waiting, before, now))
-            tables_io.write_partitions(closed, f"{self.out}/batch_id={batch_id}", self.by,
-                                       replace="static")
+                closed = closed.union(waiting.withColumn("_after", F.lit(before)))
+            self._write(closed, batch_id, now)
             kept = kept.where(F.col("timestamp") > F.lit(now - timedelta(
                 seconds=seconds(self.duration))))
         kept.write.mode("overwrite").parquet(f"{self.state}/open/place={batch_id % 2}")
@@ -98,9 +101,9 @@ class ArrivalWindows:
         upto = self._clock(spark, last)
         if upto is None:
             return
-        still_open = self._windows(self._open(spark, last), upto, None)
-        end = still_open.agg(F.max("window_end")).first()[0]
-        if end is not None:
-            tables_io.write_partitions(still_open, f"{self.out}/batch_id={-last - 1}", self.by,
-                                       replace="static")
-            self._set_clock(spark, "drained", last, end)
+        still_open = self._open(spark, last)
+        latest = assign_windows(still_open.agg(F.max("timestamp").alias("latest")), self.duration, self.slide,
+                                "latest").agg(F.max("window_end")).first()[0]
+        if latest is not None and latest > upto:
+            self._write(still_open.withColumn("_after", F.lit(upto)), -last - 1, None)
+            self._set_clock(spark, "drained", last, latest)
