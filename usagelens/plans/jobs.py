@@ -193,9 +193,9 @@ def follow_logs(lines: DataFrame, out: str, checkpoint: str, trigger: Trigger =
 def heavy_use_alerts(lines: DataFrame, out: str, checkpoint: str, limit: int = 14_400,
                      trigger: Trigger = None) -> StreamingQuery:
     """Log lines -> one alert per user and day label whose running time passes ``limit``."""
-    return _run(alerts.first_beyond(decoding.read_reports(lines), limit), "heavy_use_alerts",
-                checkpoint, trigger, output_mode="append", settings=runner.KEYED_STATE,
-                write_batch=sinks.changelog_writer(out))
+    write = alerts.first_beyond(sinks.changelog_writer(out), f"{checkpoint}/totals", limit)
+    return _run(decoding.read_reports(lines), "heavy_use_alerts", checkpoint, trigger,
+                output_mode="append", write_batch=write)
 
 
 def daily_total_changes(reports: DataFrame, out: str, checkpoint: str,

@@ -1,84 +1,75 @@
 """Alerts for totals that pass a limit, raised once while lines stream in.
 
-Each user and day label has a running total in the stream's keyed state. A batch touches only the
-totals of the users it holds, and a total is dropped once its user has sent nothing for that day
-label for a long time.
+Each user and day label has a running total, kept in a table between batches. The table has two places
+that batches use in turn, so a retried batch finds what the one before it left. A total is dropped once
+its user has sent nothing for that day label for a long time. A batch of any size is an ordinary
+running sum.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ALERTS = ("user_id string, day string, file_name string, line_no int, arrival_time timestamp, "
           "active_time bigint")
-_DAY_MS = 86_400_000
+_KEYS = ("user_id", "day")
+_TOTALS = (f"user_id string, day string, total bigint, alerted boolean, latest timestamp, "
+           f"alert struct<arrival_time: timestamp, file_name: string, line_no: int, active_time: bigint>")
 
-# The processor runs in Python workers, which need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def first_beyond(write: Callable[[DataFrame, int], None], state: str, limit: int,
+                 keep_days: int = 60) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that gives ``write``, per user and day label, the first line after
+    which the running time exceeds ``limit``.
 
-class RunningTotal(StatefulProcessor):
-    """One user's running time of one day label, and whether it has passed the limit."""
-
-    def __init__(self, limit: int, keep_days: int) -> None:
-        self.limit, self.keep = limit, keep_days * _DAY_MS
+    The stream has parsed lines, whose files come in the order of arrival. Lines count in the order of
+    arrival, file name and line number. After ``keep_days`` without a line of a user and day label, their
+    total starts anew. ``state`` is a folder beside the checkpoint.
+    """
+    def place(batch_id: int) -> str:
+        return f"{state.rstrip('/')}/place={batch_id % 2}"
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("total", "total bigint, alerted boolean, latest bigint")
+    def step(reports: DataFrame, batch_id: int) -> None:
+        spark = reports.sparkSession
+        rows = _times(reports)
+        if batch_id > 0:
+            known = spark.read.schema(_TOTALS).parquet(place(batch_id - 1))
+            latest = known.agg(F.max("latest")).first()[0]
+            if latest is not None:
+                recent = known.where(F.col("latest") > F.lit(latest) - F.expr(f"interval {keep_days} days"))
+                rows = rows.unionByName(recent.select(*_KEYS, F.col("total").alias("t"), "alerted", "latest"),
+                                        allowMissingColumns=True)
+        _running(rows, limit).write.mode("overwrite").parquet(place(batch_id))
+        alerts = spark.read.schema(_TOTALS).parquet(place(batch_id)).where("alert is not null")
+        write(alerts.select(*_KEYS, "alert.file_name", "alert.line_no", "alert.arrival_time",
+                            "alert.active_time"), batch_id)
+    return step
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.state.get()
-        total, alerted, latest = known if known else (0, False, None)
-        first_seen, alert = latest is None, None
-        if alerted:
-            latest = max(latest, *(row.ms for row in rows))
-        else:
-            lines = sorted((row.arrival_time, row.file_name, row.line_no, row.t, row.ms)
-                           for row in rows)
-            latest = max(latest or 0, lines[-1][-1])
-            for arrival, file_name, line_no, time, _ in lines:
-                total += time
-                if total > self.limit:
-                    alerted, alert = True, Row(
-                        user_id=key[0], day=key[1], file_name=file_name, line_no=line_no,
-                        arrival_time=arrival, active_time=total)
-                    break
-        self.state.update((total, alerted, latest))
-        if first_seen:
-            self.handle.registerTimer(latest + self.keep)
-        if alert:
-            yield alert
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        """Forget the total, unless the user has sent more since the timer was set."""
-        until = self.state.get()[2] + self.keep
-        if until > timerValues.getCurrentWatermarkInMs():
-            self.handle.registerTimer(until)
-        else:
-            self.state.clear()
-        return iter(())
+def _times(reports: DataFrame) -> DataFrame:
+    """Each line's user, day label, place in the order of lines and time over all apps."""
+    times = F.transform(F.coalesce("apps", F.array()),
+                        lambda e: F.coalesce(e["active_time"], F.lit(0)))
+    total = F.aggregate(times, F.lit(0).cast("bigint"), lambda done, t: done + t)
+    return reports.where("user_id is not null").select(
+        *_KEYS, "arrival_time", "file_name", "line_no", total.alias("t"), F.lit(False).alias("alerted"),
+        F.col("arrival_time").alias("latest"))
 
 
-def first_beyond(reports: DataFrame, limit: int, keep_days: int = 60) -> DataFrame:
-    """Per user and day label, the first line after which the running time exceeds ``limit``.
+def _running(rows: DataFrame, limit: int) -> DataFrame:
+    """The new total of each user and day label, and the alert if a line of ``rows`` raises it.
 
-    ``reports`` is a stream of parsed lines whose files come in the order of arrival. Lines count in
-    the order of arrival, file name and line number. After ``keep_days`` without a line of a
-    user and day label, their total starts anew. A line that arrives two days behind later ones
-    is left out. Start the stream with ``runner.KEYED_STATE``.
+    A total from before has no line and so comes first.
     """
-    times = F.transform(F.coalesce("apps", F.array()),
-                        lambda e: F.coalesce(e["active_time"], F.lit(0)))
-    total = F.aggregate(times, F.lit(0).cast("bigint"), lambda done, t: done + t)
-    lines = reports.where("user_id is not null").select(
-        "user_id", "day", "file_name", "line_no", "arrival_time", total.alias("t"),
-        F.unix_millis("arrival_time").alias("ms"))
-    return lines.withWatermark("arrival_time", "2 days").groupBy("user_id", "day").transformWithState(
-        RunningTotal(limit, keep_days), ALERTS, "Append", "EventTime")
+    so_far = Window.partitionBy(*_KEYS).orderBy("arrival_time", "file_name", "line_no", "t") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = rows.select("*", F.sum("t").over(so_far).alias("active_time"),
+                       F.max("alerted").over(so_far).alias("_before"))
+    beyond = (F.col("active_time") > limit) & ~F.col("_before") & F.col("file_name").isNotNull()
+    alert = F.min(F.when(beyond, F.struct("arrival_time", "file_name", "line_no", "active_time")))
+    return sums.groupBy(*_KEYS).agg(
+        F.sum("t").alias("total"), (F.max("alerted") | alert.isNotNull()).alias("alerted"),
+        F.max("latest").alias("latest"), alert.alias("alert"))
