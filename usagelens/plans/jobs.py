@@ -111,17 +111,14 @@ def day_usage_snapshots(lines: DataFrame, day: str, out: str, checkpoint: str,
                         trigger: Trigger = None) -> StreamingQuery:
     """One day's log files -> per day and app trailing-hour totals -> a snapshot per batch.
 
-    The stream keeps minute panes as state; each batch expands them into the hour windows
+    The job keeps minute panes between batches; each batch expands them into the hour windows
     and stores the whole result as a snapshot.
     """
     parsed = decoding.parse_reports_lenient(decoding.lines_of_day_files(lines, day))
-    keys = ["day", "package"]
-    panes = aggregates.complete_pane_sums(reshape.usage_from_parsed(parsed), keys,
-                                          "60 minutes", "1 minute")
-    write = aggregates.sliding_snapshot_writer(sinks.snapshot_writer(out), keys,
-                                               "60 minutes", "1 minute")
-    return _run(panes, "day_usage_snapshots", checkpoint, trigger, output_mode="complete",
-                write_batch=write)
+    write = aggregates.sliding_snapshot_writer(sinks.snapshot_writer(out), f"{checkpoint}/panes",
+                                               ["day", "package"], "60 minutes", "1 minute")
+    return _run(reshape.usage_from_parsed(parsed), "day_usage_snapshots", checkpoint, trigger,
+                output_mode="append", write_batch=write)
 
 
 def user_trailing_hour_updates(records: DataFrame, out: str, checkpoint: str,

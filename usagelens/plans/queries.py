@@ -495,17 +495,15 @@ def sink_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and app trailing-hour totals, the whole result stored as a snapshot per batch.
 
-    The stream keeps minute panes as state and each batch expands them into windows.
+    The job keeps minute panes between batches and each batch expands them into windows.
     """
     rows = _stream_usage(spark, folder)
     keys = ["day", "package"]
     root = run_folder(spark, "sink_snapshots")
     out = f"{root}/snapshots"
-    write = aggregates.sliding_snapshot_writer(sinks.snapshot_writer(out), keys,
-                                               "60 minutes", "1 minute")
-    runner.run_until_drained(aggregates.complete_pane_sums(rows, keys, "60 minutes",
-                                                           "1 minute"),
-                             "sink_snapshots", f"{root}/checkpoint", output_mode="complete",
+    write = aggregates.sliding_snapshot_writer(sinks.snapshot_writer(out), f"{root}/checkpoint/panes",
+                                               ["day", "package"], "60 minutes", "1 minute")
+    runner.run_until_drained(rows, "sink_snapshots", f"{root}/checkpoint", output_mode="append",
                              write_batch=write)
     return _snapshot(spark, out, usage.day_app_usage_trailing_hour(rows).schema)
 
