@@ -36,6 +36,11 @@ def user_sliding_of_reports(reports: DataFrame) -> DataFrame:
     return user_app_usage_sliding(flatten_usage(brought_together(reports, "userId", "day")))
 
 
+def user_sliding_of_parsed(parsed: DataFrame) -> DataFrame:
+    """``user_app_usage_sliding`` of parsed reports, shuffled before they are flattened."""
+    return user_app_usage_sliding(usage_from_parsed(brought_together(parsed, "user_id", "day")))
+
+
 def user_trailing_hour_of_parsed(parsed: DataFrame) -> DataFrame:
     """``user_app_usage_trailing_hour`` of parsed reports, shuffled before they are flattened."""
     return user_app_usage_trailing_hour(

@@ -76,13 +76,18 @@ def hourly_report_archive(records: DataFrame, out: str, quarantine: str, checkpo
 def user_daily_usage_updates(lines: DataFrame, out: str, checkpoint: str,
                              trigger: Trigger = None,
                              watermark: str | None = None) -> StreamingQuery:
-    """Log lines -> per user, day and app 2-minute sliding totals -> change log (update).
+    """Log lines -> per user, day and app 2-minute sliding totals -> change log (changed totals).
 
-    ``watermark`` (such as ``"48 hours"``) drops the state of windows that ended that long before
-    the latest end time seen. One report dated far ahead would close all windows, so set such
+    The log itself carries the totals from batch to batch. With a ``watermark`` (such as
+    ``"48 hours"``) the stream's state does, which drops the state of windows that ended that long
+    before the latest end time seen. One report dated far ahead would close all windows, so set such
     reports aside first; ``long_running_user_usage`` does both.
     """
     parsed = decoding.parse_reports_lenient(counted(lines), keep=())
+    if not watermark:
+        return _run(parsed.select("user_id", "day", "end_time", "apps"), "user_daily_usage_updates",
+                    checkpoint, trigger, output_mode="append", write_batch=merged_log.adding_writer(
+                        out, WINDOW_KEYS, usage.user_sliding_of_parsed))
     totals = usage.user_app_usage_sliding(
         aggregates.with_watermark(reshape.usage_from_parsed(parsed), watermark))
     return _run(totals, "user_daily_usage_updates", checkpoint, trigger, output_mode="update",
