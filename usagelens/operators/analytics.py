@@ -278,17 +278,15 @@ def app_new_users_daily(usage: DataFrame) -> DataFrame:
     """Per app and day label: users whose first day label with the app (in text order) is
     that day, and all of its users that day.
 
-    Both counts come from ordinary aggregations over (user, app) and (app, day), so a popular
-    app or a heavy user combines map-side.
+    Over usage rows that lie together by user, only counts per app and day are shuffled, and a task
+    holds the apps and days of its own users alone.
     """
     base = usage.where(F.col("package").isNotNull() & F.col("day").isNotNull()
                        & F.col("user_id").isNotNull())
-    first = (base.groupBy("user_id", "package").agg(F.min("day").alias("day"))
-             .groupBy("package", "day").agg(F.count(F.lit(1)).alias("new_users")))
-    users = base.groupBy("package", "day").agg(F.countDistinct("user_id").alias("users"))
-    return (users.join(first, ["package", "day"], "left")
-            .select("package", "day", "users",
-                    F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users")))
+    first = F.min("day").over(Window.partitionBy("user_id", "package"))
+    days = base.select("user_id", "package", "day").distinct().withColumn("first", first)
+    return days.groupBy("package", "day").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("day") == F.col("first")).alias("new_users"))
 
 
 def app_recommendations(usage: DataFrame, before: str, n: int = 10) -> DataFrame:

@@ -498,7 +498,6 @@ def sink_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     The job keeps minute panes between batches and each batch expands them into windows.
     """
     rows = _stream_usage(spark, folder)
-    keys = ["day", "package"]
     root = run_folder(spark, "sink_snapshots")
     out = f"{root}/snapshots"
     write = aggregates.sliding_snapshot_writer(sinks.snapshot_writer(out), f"{root}/checkpoint/panes",
@@ -681,7 +680,7 @@ def app_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per app and day label: its users and how many of them used it for the first time."""
-    return analytics.app_new_users_daily(_usage(spark, folder))
+    return analytics.app_new_users_daily(_usage_by(spark, folder, "userId"))
 
 
 def last_hour_reports(spark: SparkSession, folder: str) -> DataFrame:
