@@ -79,3 +79,13 @@ def test_sum_over_windows_is_input_times_windows_per_row(spark, tables):
     for d, s in [(600, 300), (3600, 120), (300, 60)]:
         got = windows.windowed_usage(u, ["user_id"], d, s).agg(F.sum("active_time")).first()[0]
         assert got == base * d // s
+
+
+def test_more_rows_are_summed_in_more_tasks(spark, tables, monkeypatch):
+    """Totals of users' reports take no more memory in a task when there are more reports."""
+    reports = read_table(spark, tables, "usage_reports")
+    before, rows = usage.user_sliding_of_reports(reports), reshape.flatten_usage(reports).count()
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", rows // 20)
+    after = usage.user_sliding_of_reports(reports)
+    assert after.rdd.getNumPartitions() in (20, 21)
+    assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()

@@ -6,9 +6,10 @@ scan reads only the columns (and nested fields) they use.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import json_key
@@ -16,6 +17,9 @@ from ..functions.keys import json_key
 #: The columns of a report that its usage rows need.
 USAGE_FIELDS = ("userId", "day", "endtime", "data")
 
+#: Usage rows that one task sums up. Their totals in a few windows each take some hundred MB.
+ROWS_PER_TASK = 500_000
+
 
 def explode_apps(reports: DataFrame) -> DataFrame:
     """One row per entry of ``data``, with the report's fields and the entry's 0-based ``pos``.
@@ -46,11 +50,19 @@ def brought_together(reports: DataFrame, *columns: str) -> DataFrame:
     """``reports`` with those that agree in ``columns`` in one partition.
 
     A report is much smaller than its usage rows in all their windows. Totals whose keys include
-    ``columns`` then need no other shuffle. The number of partitions is the session's, since sizes
-    seen here say little about the rows that follow.
+    ``columns`` then need no other shuffle. The list entries are counted first, since the size of the
+    reports says little about the rows that follow; a stream can only count in its batches.
     """
-    partitions = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return reports.repartition(partitions, *columns)
+    rows = 0
+    if not reports.isStreaming:
+        entries = F.size("data.package" if "data" in reports.columns else "apps.package")
+        rows = reports.agg(F.sum(F.greatest(entries, F.lit(0)))).first()[0] or 0
+    return reports.repartition(partitions_for(reports.sparkSession, rows), *columns)
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """As many partitions as the session shuffles to; more where tasks would hold too many usage rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
 
 
 def usage_from_parsed(parsed: DataFrame, *extra: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import tables_io
-from .sinks import BATCH, changelog_writer, with_batch
+from .sinks import BATCH, changelog_writer, reading_once, with_batch
 
 FAN = 8
 _DATE = "_date"
@@ -105,7 +105,7 @@ def adding_writer(path: str, keys: Sequence[str], totals: Callable[[DataFrame],
             append(add_up(known, added, value), batch_id)
         finally:
             added.unpersist()
-    return write
+    return reading_once(write)
 
 
 def add_up(known: DataFrame, added: DataFrame, value: str) -> DataFrame:

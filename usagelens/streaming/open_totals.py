@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import tables_io
 from ..operators.windows import seconds
+from .sinks import reading_once
 
 _CLOCK = "batch_id bigint, closed_upto bigint"
 
@@ -44,14 +45,14 @@ class OpenTotals:
 
     def changed(self, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` writer that gives ``write`` the new total of each window a batch changes."""
-        return lambda rows, batch_id: self._step(
-            rows, batch_id, lambda totals, now: write(totals.where("_new").drop("_new"), batch_id))
+        return reading_once(lambda rows, batch_id: self._step(
+            rows, batch_id, lambda totals, now: write(totals.where("_new").drop("_new"), batch_id)))
 
     def closed(self, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` writer that gives ``write`` each total once, when its window is dropped."""
-        return lambda rows, batch_id: self._step(
+        return reading_once(lambda rows, batch_id: self._step(
             rows, batch_id, lambda totals, now: write(
-                totals.where(F.unix_micros("window_end") <= F.lit(now)).drop("_new"), batch_id))
+                totals.where(F.unix_micros("window_end") <= F.lit(now)).drop("_new"), batch_id)))
 
     def _step(self, rows: DataFrame, batch_id: int,
               emit: Callable[[DataFrame, int | None], None]) -> None:

@@ -17,7 +17,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -35,6 +35,20 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
 
+def reading_once(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` for ``foreachBatch``, with each batch kept on disk meanwhile.
+
+    So a writer can count a batch before it sums it up, and its input is still parsed once.
+    """
+    def write_kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return write_kept
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer appending each batch's rows under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
