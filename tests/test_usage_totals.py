@@ -1,6 +1,7 @@
 """Totals over sliding, hourly and daily windows match their SQL statement."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from usagelens.operators import reshape, usage, windows
 from usagelens.plans import expected_sql as X
@@ -89,3 +90,12 @@ def test_more_rows_are_summed_in_more_tasks(spark, tables, monkeypatch):
     after = usage.user_sliding_of_reports(reports)
     assert after.rdd.getNumPartitions() in (20, 21)
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
+
+
+def test_more_rows_of_an_app_are_summed_in_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).select(F.timestamp_seconds(F.col("id") * 600).alias("end_time"),
+                                    F.when(F.col("id") >= 0, "a").alias("package"), F.lit(1).cast("long").alias("active_time"))
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 50)
+    totals = usage.app_usage_sliding(rows)
+    assert totals.rdd.getNumPartitions() == 20
+    assert totals.agg(F.count("*"), F.sum("active_time")).first() == (5000, 5000)

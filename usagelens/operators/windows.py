@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .reshape import app_map
+from .reshape import app_map, partitions_for
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
@@ -81,14 +81,15 @@ def _totals_by_hour(timed: DataFrame, keys: list[str], d: int, s: int, time: str
 
     Rows go to the others of their keys and hour. One whose windows start in two hours goes to both,
     and each hour sums up the windows that start in it. So a popular key is spread over as many
-    tasks as there are hours, and no task holds more than its share of the totals.
+    tasks as there are hours, and no task holds more than its share of the totals. The rows are
+    counted first, so that this share does not grow with them.
     """
     size, pane = s * math.ceil(max(d, 3600) / s), math.gcd(d, s)
     hour_of = lambda start: start - F.pmod(start, F.lit(size))
     t = F.unix_seconds(time)
     last = t - F.pmod(t, F.lit(s))
     hours = F.sequence(hour_of(last - (math.ceil(d / s) - 1) * s), hour_of(last), F.lit(size).cast("long"))
-    partitions = int(timed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions_for(timed.sparkSession, timed.count())
     together = timed.select(*keys, value, (t - F.pmod(t, F.lit(pane))).alias("_pane"),
                             F.explode(hours).alias("_hour")).repartition(partitions, *keys, "_hour")
     panes = together.groupBy(*keys, "_hour", "_pane").agg(F.sum(value).alias(value))

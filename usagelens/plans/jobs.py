@@ -104,7 +104,8 @@ def app_usage_monitor(lines: DataFrame, out: str, checkpoint: str,
     rows = reshape.usage_from_parsed(decoding.parse_reports_lenient(counted(lines), keep=()))
     table = monitored_usage(out)
     return _run(rows.select("end_time", "package", "active_time"), "app_usage_monitor", checkpoint, trigger,
-                output_mode="append", write_batch=lambda batch, n: table.add(usage.app_usage_sliding(batch), n))
+                output_mode="append", write_batch=sinks.reading_once(
+                    lambda batch, n: table.add(usage.app_usage_sliding(batch), n)))
 
 
 def monitored_usage(out: str) -> KeyedTable:

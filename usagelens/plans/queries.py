@@ -513,7 +513,8 @@ def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "sink_upsert")
     table = KeyedTable(f"{root}/table", usage.app_usage_sliding(rows).schema, ("window_start", "package"))
     runner.run_until_drained(rows, "sink_upsert", f"{root}/checkpoint", output_mode="append",
-                             write_batch=lambda batch, n: table.add(usage.app_usage_sliding(batch), n))
+                             write_batch=sinks.reading_once(
+                                 lambda batch, n: table.add(usage.app_usage_sliding(batch), n)))
     return table.read(spark)
 
 

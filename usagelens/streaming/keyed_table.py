@@ -20,7 +20,7 @@ from .. import tables_io
 
 _CURRENT = "batch_id bigint, places array<int>"
 _EMPTY = -1
-_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
