@@ -1,9 +1,10 @@
-"""Small totals rewritten by each batch, and rows that are shuffled before they are copied."""
+"""Totals that batches add to, and rows that are shuffled before they are copied."""
 
 import uuid
 from datetime import datetime, timedelta
 
 from usagelens.operators import usage, windows
+from usagelens.streaming import aggregates
 from usagelens.streaming.aggregates import WholeTable
 
 
@@ -18,6 +19,38 @@ def test_a_retried_batch_is_added_once(spark, scratch):
     assert {tuple(r) for r in table.read(spark).collect()} == {("a", 3), (None, 5)}
 
 
+def test_a_batch_does_not_rewrite_all_totals_before_it(spark, scratch):
+    rows = lambda key: spark.createDataFrame([(key, 1)], "package string, active_time bigint")
+    state = f"{scratch}/whole-{uuid.uuid4().hex}"
+    table = WholeTable(state, rows("a").schema, ("active_time",))
+    for batch_id in range(10):
+        table.add(rows(f"app {batch_id}"), batch_id)
+    assert spark.read.parquet(state).where("batch_id = 9").count() == 1
+    assert table.read(spark).count() == 10
+
+
+def test_totals_are_right_after_every_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(aggregates, "FAN", 2)  # so that nine batches are merged in several levels
+    schema = "package string, active_time bigint"
+    state = f"{scratch}/whole-{uuid.uuid4().hex}"
+    table = WholeTable(state, spark.createDataFrame([], schema).schema, ("active_time",))
+    batches = [[("a", 1), (None, None)], [], [("a", None), ("b", None)], [(None, 3)], [("a", 4), ("b", None)],
+               [("c", 2)], [], [("a", 1), (None, 1)], []]
+    expected = {}
+    for batch_id, batch in enumerate(batches):
+        before = table.read(spark)
+        want_before = set(expected.items())
+        for package, active_time in batch:
+            values = [v for v in (expected.get(package), active_time) if v is not None]
+            expected[package] = sum(values) if values else None
+        for _ in range(2):  # the second time as after a failure
+            totals = table.add(spark.createDataFrame(batch, schema), batch_id)
+        assert sorted(map(str, map(tuple, totals.collect()))) == sorted(map(str, expected.items()))
+        assert sorted(map(str, map(tuple, table.read(spark).collect()))) == sorted(map(str, expected.items()))
+        if batch_id:
+            assert {tuple(row) for row in before.collect()} == want_before
+
+
 def test_app_totals_shuffle_rows_once_and_equal_those_of_windows(spark):
     start = datetime(2025, 3, 3, 9, 57)
     rows = spark.createDataFrame(

stream_late_data: a batch stores the totals it adds, not the whole table

Symptom: Each batch of the hourly stream read all totals so far, shuffled them and wrote them again, so the work grew with the square of the number of batches.
Evidence: Over ten times the reports, in eight files, one batch shuffled 5 MB of new totals and up to 40 MB of old ones; the run shuffled 29 times as much.
Fix: A batch now stores only what it adds. Every eighth batch merges the last eight, every 64th the last 64, and so on; a reader sums up the few tables that are left. Snapshot jobs keep their panes in the same way. A job that was started before this change needs a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 620 s, shuffle 5.71 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 0.56 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 72 -> 134 MB; at 6 GB of input CPU 7254 -> 2251 s, shuffle 42.70 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 13.98 -> 3.31 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 72 -> 235 MB; with hot keys, at 1 GB of input CPU 1370 -> 581 s, shuffle 6.16 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 0.58 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 72 -> 168 MB.

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from .. import tables_io
 from ..operators.windows import pane_sums, windows_from_panes
+from .merged_log import FAN
 from .sinks import BATCH, with_batch
 
 
@@ -28,39 +29,63 @@ def with_watermark(usage: DataFrame, delay: str | None, time: str = "end_time")
     return usage.withWatermark(time, delay) if delay else usage
 
 
+def _batches_in(batch_id: int) -> int:
+    """How many batches, up to this one, are in the sums that it stores."""
+    held = 1
+    while (batch_id + 1) % (held * FAN) == 0:
+        held *= FAN
+    return held
+
+
 @dataclass(frozen=True)
 class WholeTable:
-    """Running sums of the columns ``sums`` per values of all others, rewritten as a whole by each batch.
+    """Running sums of the columns ``sums`` per values of all others.
 
-    It suits totals that stay few however many rows are added, such as those per hour and app. The
-    folder ``state`` has two places that batches use in turn, so a retried batch finds what the one
-    before it left.
+    A batch stores what it adds. Every ``FAN``-th also takes in the sums of the batches since the last
+    such one, every ``FAN * FAN``-th all since the last of those, and so on. So a total is
+    rewritten a few times, not by every batch, and few folders hold the whole table. Folders are used
+    again only after their sums were taken in by a later batch. So old sums don't pile up, a retried
+    batch finds what those before it left, and a table that was read stays valid during the next batch.
     """
 
     state: str
     schema: StructType
     sums: Sequence[str]
 
-    def _place(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return spark.read.schema(with_batch(self.schema)).parquet(f"{self.state}/place={batch_id % 2}")
+    def _folders(self, first: int, last: int) -> list[str]:
+        """Where the sums of the batches from ``first`` to ``last`` are, in as few folders as hold just these."""
+        folders = []
+        while last >= first:
+            held = _batches_in(last)
+            folders.append(f"{self.state}/batches={held}/place={(last + 1) // held % FAN}")
+            last -= held
+        return folders
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        keys = [name for name in self.schema.names if name not in self.sums]
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.sums)).select(*self.schema.names)
+
+    def _after(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        folders = self._folders(0, batch_id)
+        rows = spark.read.schema(self.schema).parquet(*folders)
+        return rows if len(folders) == 1 else self._summed(rows)
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``changes`` to the totals before this batch. Returns the new totals."""
-        spark, keys = changes.sparkSession, [name for name in self.schema.names if name not in self.sums]
-        if batch_id > 0:
-            known = self._place(spark, batch_id - 1)
-            changes = changes.select(*self.schema.names).union(known.select(*self.schema.names)) \
-                .groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.sums))
-        changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH)) \
-            .write.mode("overwrite").parquet(f"{self.state}/place={batch_id % 2}")
-        return self._place(spark, batch_id).select(*self.schema.names)
+        """Add ``changes``, one row per key, to the totals before this batch. Returns the new totals."""
+        spark, changes = changes.sparkSession, changes.select(*self.schema.names)
+        taken_in = self._folders(batch_id + 1 - _batches_in(batch_id), batch_id - 1)
+        if taken_in:
+            changes = self._summed(changes.union(spark.read.schema(self.schema).parquet(*taken_in)))
+        changes.withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
+            .write.mode("overwrite").parquet(self._folders(batch_id, batch_id)[0])
+        return self._after(spark, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The totals after the last batch; none if there was no batch."""
         if not tables_io.exists(spark, self.state):
             return spark.createDataFrame([], self.schema)
         last = spark.read.schema(with_batch(self.schema)).parquet(self.state).agg(F.max(BATCH)).first()[0]
-        return self._place(spark, last or 0).select(*self.schema.names)
+        return self._after(spark, last or 0)
 
 
 def sliding_snapshot_writer(write: Callable[[DataFrame, int], None], state: str, keys: list[str],
