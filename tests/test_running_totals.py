@@ -1,5 +1,6 @@
 """Totals that run on over batches without keyed state: change log and open windows."""
 
+import re
 from datetime import datetime, timedelta
 
 from usagelens.operators import usage
@@ -34,6 +35,22 @@ def test_change_log_carries_totals_across_batches_and_retries(spark, tmp_path):
     assert sinks.read_changelog(spark, path, want.schema).where("batch_id = 1").count() == 4
 
 
+def test_a_batch_reads_only_the_days_that_it_reaches(spark, tmp_path, monkeypatch):
+    plans, add_up = [], merged_log.add_up
+
+    def watched(known, added, value):
+        plans.append(known._jdf.queryExecution().executedPlan().toString())
+        return add_up(known, added, value)
+
+    monkeypatch.setattr(merged_log, "add_up", watched)
+    write = merged_log.adding_writer(str(tmp_path / "log"), KEYS, usage.user_sliding_of_reports)
+    for n, batch in enumerate(_batches(spark)):
+        write(batch, n)
+    assert len(plans) == 2
+    for plan in plans:  # and shuffles them only once, together with the new totals
+        assert re.search(r"PushedFilters: \[\w+\(_date", plan) and "Exchange" not in plan
+
+
 def test_windows_out_of_reach_leave_the_open_totals(spark, tmp_path):
     batches = _batches(spark)
     totals = OpenTotals(str(tmp_path / "state"), usage.user_sliding_of_reports, KEYS, "1 day")

@@ -41,9 +41,8 @@ def runs(spark: SparkSession, path: str, first: int, stop: int) -> Iterator[tupl
         first += FAN ** level
 
 
-def _latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], first: int,
-            stop: int) -> DataFrame:
-    """Per key, the record of the highest batch from ``first`` to before ``stop``, and that batch."""
+def _records(spark: SparkSession, path: str, schema: StructType, first: int, stop: int) -> DataFrame:
+    """Records of the batches from ``first`` to before ``stop``, with the last of each key among them."""
     parts = list(runs(spark, path, first, stop))
     reader = spark.read.schema(with_batch(schema))
     own = [folder for level, folder in parts if not level]
@@ -53,6 +52,13 @@ def _latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[s
         log = reader.option("basePath", path).parquet(*own)
     if merged:
         log = log.union(spark.read.schema(with_batch(schema)).parquet(*merged))
+    return log
+
+
+def _latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], first: int,
+            stop: int) -> DataFrame:
+    """Per key, the record of the highest batch from ``first`` to before ``stop``, and that batch."""
+    log = _records(spark, path, schema, first, stop)
     values = [name for name in log.columns if name not in keys]
     return log.groupBy(*keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values)) \
         .select(*log.columns)
@@ -101,7 +107,7 @@ def adding_writer(path: str, keys: Sequence[str], totals: Callable[[DataFrame],
         added.persist()
         try:
             dates = [row[0] for row in added.select(_DATE).distinct().collect()]
-            known = _latest(spark, path, added.schema, keys, 0, batch_id).where(F.col(_DATE).isin(dates))
+            known = _records(spark, path, added.schema, 0, batch_id).where(F.col(_DATE).isin(dates))
             append(add_up(known, added, value), batch_id)
         finally:
             added.unpersist()
@@ -109,11 +115,16 @@ def adding_writer(path: str, keys: Sequence[str], totals: Callable[[DataFrame],
 
 
 def add_up(known: DataFrame, added: DataFrame, value: str) -> DataFrame:
-    """The totals that ``added`` changes, each with what is ``known`` for its other columns."""
-    both = known.select(*added.columns, F.lit(False).alias("_new")).union(
-        added.select("*", F.lit(True).alias("_new")))
+    """The totals that ``added`` changes: each with the last one that is ``known`` for its other columns.
+
+    Both are grouped at once, so that the log is shuffled once. Only its records have a batch.
+    """
+    new, last, more = F.col(BATCH).isNull(), F.col("_last"), F.col("_more")
+    both = known.select(*added.columns, BATCH).union(added.select("*", F.lit(None).cast("bigint")))
     return both.groupBy(*(name for name in added.columns if name != value)) \
-        .agg(F.sum(value).alias(value), F.max("_new").alias("_new")).where("_new").select(*added.columns)
+        .agg(F.max_by(value, BATCH).alias("_last"), F.sum(F.when(new, F.col(value))).alias("_more"),
+             F.max(new).alias("_new")) \
+        .where("_new").withColumn(value, F.coalesce(last + more, last, more)).select(*added.columns)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
